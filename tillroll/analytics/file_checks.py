@@ -1,12 +1,16 @@
-"""Checks on CSV exports before they are loaded. Each takes the records of ``csv_exports``."""
+"""Checks on CSV exports before they are loaded, mostly over the records of ``csv_exports``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import BadFileError
+from tillroll.functions.aggregates import is_sale, total
 from tillroll.functions.parsing import is_number, parse_iso_time
+from tillroll.operators.cleaning import clean
+from tillroll.operators.joins import join_lookup
 from tillroll.schema import HEADER_NAMES
-from tillroll.sources.csv_exports import with_fields
+from tillroll.sources.csv_exports import raw_lines, records_of_files, with_fields
+from tillroll.storage.workspace import checkpoint
 
 # Narrowest first. Each number type also holds the values of the number types before it.
 _TYPES = ("int", "bigint", "double", "timestamp", "string")
@@ -50,6 +54,29 @@ def require_valid(validation: DataFrame) -> None:
         raise BadFileError(f"{bad.count()} file(s) failed validation: {'; '.join(reasons)}")
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The deliveries in a table of files whose bytes had come before, and what they add again."""
+    prints = checkpoint(
+        files.select("file_id", "received_at", F.sha2("file_bytes", 256).alias("digest"))
+    )
+    first = F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id")
+    originals = prints.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
+    copies = join_lookup(prints, originals, ["digest"]).where("file_id != first_file_id")
+    resent = checkpoint(join_lookup(files, copies.select("file_id", "first_file_id"), ["file_id"]))
+    added = (
+        clean(raw_lines(records_of_files(resent)), keep=["file_id"])
+        .groupBy("file_id")
+        .agg(F.count("*").alias("lines"), total("amount", is_sale()).alias("revenue"))
+    )
+    return resent.join(added, "file_id", "left").selectExpr(
+        "file_id",
+        "file_name",
+        "first_file_id",
+        "zeroifnull(lines) as excess_lines",
+        "zeroifnull(revenue) as excess_revenue",
+    )
+
+
 def infer_types(records: DataFrame) -> DataFrame:
     """The narrowest type that fits all values, per accepted file and required column."""
     fields = with_fields(records.where(F.col("missing_columns").isNull()))

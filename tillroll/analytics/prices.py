@@ -8,7 +8,7 @@ from tillroll.operators.cleaning import sales
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import exact_percentiles
 
-OUTLIER_FACTOR = 4
+OUTLIER_FACTOR = 4.0
 _SALES_FOR_A_USUAL_PRICE = 10
 
 

@@ -1,12 +1,11 @@
 """Which products earn the money, and which stock codes are really the same product."""
 
-import string
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import sums, total
 from tillroll.functions.money import ratio
+from tillroll.functions.text import product_name
 from tillroll.operators.cleaning import sales
 from tillroll.operators.graph import connected_components
 from tillroll.operators.joins import join_lookup
@@ -43,12 +42,6 @@ def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     )
 
 
-def product_name(description: Column) -> Column:
-    """A description with a-z in upper case and its spaces tidied; nothing else changes."""
-    upper = F.translate(description, string.ascii_lowercase, string.ascii_uppercase)
-    return F.trim(F.regexp_replace(upper, " +", " "))
-
-
 def identity_groups(lines: DataFrame) -> DataFrame:
     """Group the stock codes that a chain of shared names connects, with the group's revenue."""
     spellings = checkpoint(

@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import total
+from tillroll.functions.aggregates import is_sale, total
 from tillroll.functions.dates import seconds_between
 from tillroll.functions.evaluation import once
 from tillroll.functions.money import line_amount
 from tillroll.functions.parsing import PARSERS, parse_int, parse_number, parse_time
+from tillroll.functions.text import ascii_upper
 from tillroll.operators.cleaning import known
+from tillroll.operators.joins import join_lookup
+from tillroll.operators.ordering import accumulate
 from tillroll.schema import RAW_COLUMNS
+from tillroll.storage.workspace import checkpoint
 
 # The fault that an unreadable value in each column is reported as, in reporting order.
 _FAULTS = {
@@ -84,6 +88,80 @@ def inconsistent_invoices(lines: DataFrame) -> DataFrame:
     )
 
 
+def date_formats(raw: DataFrame) -> DataFrame:
+    """Lines by the way their date is written, with the range of the dates that could be read.
+
+    A day-first date is unreadable only when its day is above 12; the others are silently read with
+    day and month swapped. The count under ``day_first`` is the sign that a source writes them.
+    """
+    text, time = F.col("invoice_date"), F.col("invoice_ts")
+    swapped = F.regexp_replace(text, r"\A(\d+)/(\d+)/", "$2/$1/")
+    written_as = (
+        F.when(text.isNull(), "missing")
+        .when(time.isNotNull(), F.when(text.contains("/"), "month_first").otherwise("iso"))
+        .when(parse_time(swapped).isNotNull(), "day_first")
+        .otherwise("unreadable")
+    )
+    return (
+        raw.groupBy(text)
+        .count()
+        .withColumn("invoice_ts", parse_time(text))
+        .groupBy(written_as.alias("date_format"))
+        .agg(
+            F.sum("count").alias("line_count"),
+            F.min(time).alias("first_ts"),
+            F.max(time).alias("last_ts"),
+            F.min(text).alias("example"),
+        )
+    )
+
+
+def key_spellings(lines: DataFrame) -> DataFrame:
+    """Stock codes and countries that differ from a commoner spelling only in case or outer spaces.
+
+    The reports compare text exactly, so each such spelling takes revenue from the proper row.
+    """
+    entries = lines.select("stock_code", "country", "quantity", "amount").unpivot(
+        ["quantity", "amount"], ["stock_code", "country"], "column_name", "spelling"
+    )
+    spellings = checkpoint(
+        known(entries, "spelling")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("line_count"), total("amount", is_sale()).alias("revenue"))
+        .withColumn("meaning", F.trim(ascii_upper(F.col("spelling"))))
+    )
+    key = ["column_name", "meaning"]
+    commonest = F.min(F.struct(-F.col("line_count"), "spelling"))["spelling"]
+    usual = spellings.groupBy(*key).agg(commonest.alias("usual_spelling"), F.count("*").alias("n"))
+    return (
+        join_lookup(spellings, usual.where("n > 1"), key)
+        .where(F.col("spelling") != F.col("usual_spelling"))
+        .select("column_name", "spelling", "usual_spelling", "line_count", "revenue")
+    )
+
+
+def numbering_gaps(raw: DataFrame) -> DataFrame:
+    """The runs of invoice numbers that no raw line carries, which may be exports that never came.
+
+    Invoices and credit notes (``C`` in front) share one sequence. Numbers of any other form
+    belong to no sequence and are left out.
+    """
+    digits = F.regexp_extract("invoice_no", r"\A *C?([0-9]{1,18}) *\z", 1)
+    texts = raw.select("invoice_no").distinct().select(once(digits).alias("digits"))
+    # A gap ends at an unused number just below a used one, and starts after the last used before.
+    marks = (
+        texts.where("digits != ''")
+        .selectExpr("bigint(digits) as number")
+        .selectExpr("stack(2, number, number, number - 1, null) as (at, used)")
+        .groupBy("at")
+        .agg(F.max("used").alias("used"))
+    )
+    ordered = accumulate(marks, [], ["at"], maxima=["used"])
+    return ordered.where("used is null and used_so_far is not null").selectExpr(
+        "used_so_far + 1 as first_missing", "at as last_missing", "at - used_so_far as missing"
+    )
+
+
 def feed_lateness(feed: DataFrame) -> DataFrame:
     """Per posting day of the raw feed: repeated deliveries, and how late the messages came."""
     delay = F.col("delay")

@@ -45,6 +45,11 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.infer_types(export_records(spark, data_dir))
 
 
+def resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV exports that were delivered again, and the revenue that the reports count twice."""
+    return as_doubles(file_checks.resent_files(tables.read_table(spark, data_dir, tables.FILES)))
+
+
 def workbook_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Convert the spreadsheet exports to CSV for the report job, and return their lines."""
     files = tables.read_table(spark, data_dir, tables.WORKBOOKS)
@@ -83,6 +88,21 @@ def invoice_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.inconsistent_invoices(history(spark, data_dir))
 
 
+def invoice_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the history's dates are written, to spot sources that put the day first."""
+    return quality.date_formats(raw_history(spark, data_dir))
+
+
+def key_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt stock codes and countries, and the revenue that they split off in the reports."""
+    return as_doubles(quality.key_spellings(history(spark, data_dir)))
+
+
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of invoice numbers that the history lacks, to check that it is complete."""
+    return quality.numbering_gaps(raw_history(spark, data_dir))
+
+
 def feed_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how often twice the feed delivers, to tell when a day can be trusted."""
     return quality.feed_lateness(feed(spark, data_dir))

@@ -9,6 +9,7 @@ from tillroll.analytics import reports, suite
 from tillroll.analytics.suite import ReportOptions, ReportSuite
 from tillroll.functions.money import as_doubles
 from tillroll.plans.inputs import export_records, history
+from tillroll.sources import tables
 from tillroll.storage.sinks import write_csv
 from tillroll.storage.workspace import checkpoint, output_folder
 
@@ -26,6 +27,19 @@ def csv_to_reports_job(
     return publishing.report_on_exports(records, folder, options, single_file)
 
 
+def workbook_to_reports_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: ReportOptions = ReportOptions(),
+    single_file: bool = False,
+) -> DataFrame:
+    """Convert the spreadsheet exports to CSV, write all reports, and return the ten answers."""
+    folder = output_folder(spark, output_dir, "workbook_to_reports_job")
+    files = tables.read_table(spark, data_dir, tables.WORKBOOKS)
+    return publishing.report_on_workbooks(files, folder, options, single_file)
+
+
 def report_suite(
     spark: SparkSession,
     data_dir: str,

@@ -24,6 +24,7 @@ from tillroll.storage.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 ANSWERS_FILE = "answers.txt"
+CONVERTED_LINES = "converted_lines"
 _REPORTS_AT_ONCE = 6
 _LOGGED_HEADERS = 20
 
@@ -36,11 +37,26 @@ def run_report_job(
     options: ReportOptions = ReportOptions(),
     single_file: bool = False,
 ) -> DataFrame:
-    """Run :func:`report_on_exports` over a CSV file, folder or glob."""
+    """Publish all reports from a file, folder or glob: workbooks if it ends in .xlsx, else CSV."""
+    if str(input_path).lower().endswith(".xlsx"):
+        files = workbooks.read_workbooks(spark, input_path)
+        return report_on_workbooks(files, output_dir, options, single_file)
     records = csv_exports.read_records(spark, input_path, encoding)
     return report_on_exports(records, output_dir, options, single_file)
 
 
+def report_on_workbooks(
+    files: DataFrame,
+    output_dir: str,
+    options: ReportOptions = ReportOptions(),
+    single_file: bool = False,
+) -> DataFrame:
+    """Convert a table of workbooks to CSV and run :func:`report_on_exports` over the result."""
+    convert_workbooks(files, output_dir)
+    records = csv_exports.read_records(files.sparkSession, child(output_dir, CONVERTED_LINES))
+    return report_on_exports(records, output_dir, options, single_file)
+
+
 def report_on_exports(
     records: DataFrame,
     output_dir: str,
@@ -91,11 +107,11 @@ def write_answers(suite: ReportSuite, output_dir: str) -> DataFrame:
 def convert_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the lines of a table of workbooks as CSV exports, and return those lines.
 
-    ``output_dir`` gets ``lines``, which the report job can read, and ``refused_workbooks``.
+    ``output_dir`` gets ``converted_lines``, which the report job reads, and ``refused_workbooks``.
     """
     rows = checkpoint(workbooks.sheet_rows(files))
     lines = workbooks.raw_lines(rows)
-    write_csv(lines.withColumnsRenamed(HEADER_NAMES), child(output_dir, "lines"))
+    write_csv(lines.withColumnsRenamed(HEADER_NAMES), child(output_dir, CONVERTED_LINES))
     write_csv(workbooks.refused_workbooks(rows), child(output_dir, "refused_workbooks"))
     return lines
 
