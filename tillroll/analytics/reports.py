@@ -1,9 +1,4 @@
-"""The twelve standard reports.
-
-A report takes *facts*: rows with additive measures. :func:`measure` makes one fact of each cleaned
-line, and facts that were already added up to the report's ``grain`` give the same result. That is
-how one pass over the lines can serve all twelve.
-"""
+"""The twelve standard reports. Each is a lazy DataFrame built from ``Totals(cleaned_lines)``."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import is_sale, sums
+from tillroll.analytics.totals import BY_CUSTOMER, BY_MONTH, BY_PRODUCT, Totals
+from tillroll.functions.aggregates import sums
 from tillroll.functions.money import rounded_mean
 from tillroll.operators.cleaning import known
 from tillroll.operators.ordering import top_n_per_group
@@ -21,109 +17,82 @@ HOME_COUNTRY = "United Kingdom"
 TOP_COUNTRIES = 5
 TOP_CUSTOMERS = 3
 
-BY_INVOICE = ("invoice_no",)
-BY_CUSTOMER = ("country", "customer_id")
-BY_PRODUCT = ("stock_code", "description")
-BY_MONTH = ("year_month",)
-GRAINS = (BY_INVOICE, BY_CUSTOMER, BY_PRODUCT, BY_MONTH)
-FACT_KEYS = [key for grain in GRAINS for key in grain]
-MEASURES = ["line_count", "coded_lines", "sale_count", "return_count", "units_sold", "sales_total"]
-
-
-def measure(lines: DataFrame) -> DataFrame:
-    """One fact per cleaned line. Units and money are null on anything but a sale."""
-    return lines.select(
-        *FACT_KEYS,
-        F.lit(1).alias("line_count"),
-        F.col("stock_code").isNotNull().cast("int").alias("coded_lines"),
-        F.when(is_sale(), 1).otherwise(0).alias("sale_count"),
-        F.col("is_return").cast("int").alias("return_count"),
-        F.when(is_sale(), F.col("quantity")).alias("units_sold"),
-        F.when(is_sale(), F.col("amount")).alias("sales_total"),
-    )
-
 
-def sold(facts: DataFrame, *required: str) -> DataFrame:
-    """The facts that contain a sale and have a value in all ``required`` columns."""
-    return known(facts.where(F.col("sale_count") > 0), *required)
-
-
-def distinct_invoice_count(facts: DataFrame) -> DataFrame:
+def distinct_invoice_count(totals: Totals) -> DataFrame:
     """The number of invoices, credit notes included; lines without a number are one invoice."""
-    return facts.select("invoice_no").distinct().agg(F.count("*").alias("invoice_count"))
+    return totals.by("invoice_no").agg(F.count("*").alias("invoice_count"))
 
 
-def distinct_customer_count(facts: DataFrame) -> DataFrame:
+def distinct_customer_count(totals: Totals) -> DataFrame:
     """The number of known customers, also those who only returned goods."""
-    return facts.agg(F.count_distinct("customer_id").alias("customer_count"))
+    return totals.by("customer_id").agg(F.count("customer_id").alias("customer_count"))
 
 
-def gross_revenue(facts: DataFrame) -> DataFrame:
+def gross_revenue(totals: Totals) -> DataFrame:
     """The value of all sales, with nothing taken off for returns; null without sales."""
-    return facts.agg(F.sum("sales_total").alias("revenue"))
+    return totals.by().selectExpr("sales_total as revenue")
 
 
-def product_units_rank(facts: DataFrame) -> DataFrame:
+def product_units_rank(totals: Totals) -> DataFrame:
     """Units sold per stock code and description, best seller first."""
-    units = sold(facts).groupBy(*BY_PRODUCT).agg(F.sum("units_sold").alias("units"))
+    units = _with_sales(totals.by(*BY_PRODUCT)).selectExpr(*BY_PRODUCT, "units_sold as units")
     return units.orderBy(*report_order("product_units_rank"))
 
 
-def customer_spend_rank(facts: DataFrame) -> DataFrame:
+def customer_spend_rank(totals: Totals) -> DataFrame:
     """What each known customer spent, biggest first."""
-    spend = sold(facts, "customer_id").groupBy("customer_id").agg(_sales_as("spend"))
+    spend = known(_spend(totals, "customer_id"), "customer_id")
     return spend.orderBy(*report_order("customer_spend_rank"))
 
 
 def top_countries_excl_home(
-    facts: DataFrame, home: str = HOME_COUNTRY, n: int = TOP_COUNTRIES
+    totals: Totals, home: str = HOME_COUNTRY, n: int = TOP_COUNTRIES
 ) -> DataFrame:
     """The ``n`` named countries outside the home market that spent the most."""
-    abroad = sold(facts).where(F.col("country") != home)
-    spend = abroad.groupBy("country").agg(_sales_as("spend"))
-    return spend.orderBy(*report_order("top_countries_excl_home")).limit(n)
+    abroad = _spend(totals, "country").where(F.col("country") != home)
+    return abroad.orderBy(*report_order("top_countries_excl_home")).limit(n)
 
 
-def avg_invoice_ticket(facts: DataFrame) -> DataFrame:
+def avg_invoice_ticket(totals: Totals) -> DataFrame:
     """The mean value of the sales on an invoice, over the invoices that have a sale."""
-    tickets = _per_invoice(facts).where(F.col("sale_count") > 0)
+    tickets = _with_sales(totals.by("invoice_no"))
     return tickets.agg(rounded_mean(F.sum("sales_total"), F.count("*")).alias("avg_ticket"))
 
 
-def lines_per_invoice_stats(facts: DataFrame) -> DataFrame:
+def lines_per_invoice_stats(totals: Totals) -> DataFrame:
     """The least, greatest and mean number of lines with a stock code on an invoice."""
-    return _per_invoice(facts).agg(
+    return totals.by("invoice_no").agg(
         F.min("coded_lines").alias("min_lines"),
         F.max("coded_lines").alias("max_lines"),
         rounded_mean(F.sum("coded_lines"), F.count("*")).alias("avg_lines"),
     )
 
 
-def monthly_sales(facts: DataFrame) -> DataFrame:
+def monthly_sales(totals: Totals) -> DataFrame:
     """Revenue per month, best month first. Undated sales share a null month."""
-    months = sold(facts).groupBy("year_month").agg(_sales_as("sales"))
+    months = _with_sales(totals.by("year_month")).selectExpr("year_month", "sales_total as sales")
     return months.orderBy(*report_order("monthly_sales"))
 
 
-def return_invoice_rate(facts: DataFrame) -> DataFrame:
+def return_invoice_rate(totals: Totals) -> DataFrame:
     """How many of all invoices hold a return, also as a percentage."""
     with_return = F.count_if(F.col("return_count") > 0)
-    return _per_invoice(facts).agg(
+    return totals.by("invoice_no").agg(
         with_return.alias("return_invoices"),
         F.count("*").alias("invoices"),
         rounded_mean(with_return * 100, F.count("*")).alias("pct"),
     )
 
 
-def top_customers_per_country(facts: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
+def top_customers_per_country(totals: Totals, n: int = TOP_CUSTOMERS) -> DataFrame:
     """The ``n`` biggest known customers of each country, by what they spent there."""
-    spend = customer_country_spend(facts)
-    return rank_customers(spend, n).orderBy(*report_order("top_customers_per_country"))
+    leaders = rank_customers(customer_country_spend(totals), n)
+    return leaders.orderBy(*report_order("top_customers_per_country"))
 
 
-def customer_country_spend(facts: DataFrame) -> DataFrame:
+def customer_country_spend(totals: Totals) -> DataFrame:
     """What each known customer spent in each country."""
-    return sold(facts, "customer_id").groupBy(*BY_CUSTOMER).agg(_sales_as("spend"))
+    return known(_spend(totals, *BY_CUSTOMER), "customer_id")
 
 
 def rank_customers(spend: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
@@ -131,21 +100,21 @@ def rank_customers(spend: DataFrame, n: int = TOP_CUSTOMERS) -> DataFrame:
     return top_n_per_group(spend, ["country"], report_order("customer_spend_rank"), n)
 
 
-def product_dim(facts: DataFrame) -> DataFrame:
+def product_dim(totals: Totals) -> DataFrame:
     """One description per stock code: the one on most of its lines, the smallest on a tie.
 
     Stock notes and misspellings are rare, so the commonest text is the product's real name.
     """
-    return _per_product(facts).select("stock_code", "description")
+    return _per_code(totals).select("stock_code", "description")
 
 
-def product_revenue_with_dim(facts: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
+def product_revenue_with_dim(totals: Totals, dimension: DataFrame | None = None) -> DataFrame:
     """Revenue per stock code with the product's description, highest first.
 
     A ``dimension`` with one row per code is left-joined to the revenue. Without one, the
     descriptions are those of :func:`product_dim`, found in the same pass as the revenue.
     """
-    products = sold(_per_product(facts)).select(
+    products = _with_sales(_per_code(totals)).select(
         "stock_code",
         F.col("sales_total").alias("revenue"),
         F.when(F.col("stock_code").isNotNull(), F.col("description")).alias("description"),
@@ -156,27 +125,11 @@ def product_revenue_with_dim(facts: DataFrame, dimension: DataFrame | None = Non
     return products.orderBy(*report_order("product_revenue_with_dim"))
 
 
-def _sales_as(name: str) -> Column:
-    return F.sum("sales_total").alias(name)
-
-
-def _per_invoice(facts: DataFrame) -> DataFrame:
-    return facts.groupBy("invoice_no").agg(*sums(*MEASURES))
-
-
-def _per_product(facts: DataFrame) -> DataFrame:
-    spellings = facts.groupBy(*BY_PRODUCT).agg(*sums(*MEASURES))
-    candidate = F.struct(-F.col("line_count"), "description")
-    commonest = F.min(F.when(F.col("description").isNotNull(), candidate))["description"]
-    return spellings.groupBy("stock_code").agg(commonest.alias("description"), *sums(*MEASURES))
-
-
 @dataclass(frozen=True)
 class Report:
-    """How a report is built, the coarsest facts it can be built from, and its main figure."""
+    """How a report is built, its main figure, and the columns that order its rows."""
 
     build: Callable[..., DataFrame]
-    grain: tuple[str, ...]
     figure: str
     descending: tuple[str, ...] = ()
     ascending: tuple[str, ...] = ()
@@ -185,18 +138,18 @@ class Report:
 REPORTS = {
     report.build.__name__: report
     for report in (
-        Report(distinct_invoice_count, BY_INVOICE, "invoice_count"),
-        Report(distinct_customer_count, BY_CUSTOMER, "customer_count"),
-        Report(gross_revenue, BY_MONTH, "revenue"),
-        Report(product_units_rank, BY_PRODUCT, "units", ("units",), BY_PRODUCT),
-        Report(customer_spend_rank, BY_CUSTOMER, "spend", ("spend",), ("customer_id",)),
-        Report(top_countries_excl_home, BY_CUSTOMER, "spend", ("spend",), ("country",)),
-        Report(avg_invoice_ticket, BY_INVOICE, "avg_ticket"),
-        Report(lines_per_invoice_stats, BY_INVOICE, "avg_lines"),
-        Report(monthly_sales, BY_MONTH, "sales", ("sales",), BY_MONTH),
-        Report(return_invoice_rate, BY_INVOICE, "pct"),
-        Report(top_customers_per_country, BY_CUSTOMER, "spend", (), ("country", "rank")),
-        Report(product_revenue_with_dim, BY_PRODUCT, "revenue", ("revenue",), ("stock_code",)),
+        Report(distinct_invoice_count, "invoice_count"),
+        Report(distinct_customer_count, "customer_count"),
+        Report(gross_revenue, "revenue"),
+        Report(product_units_rank, "units", ("units",), BY_PRODUCT),
+        Report(customer_spend_rank, "spend", ("spend",), ("customer_id",)),
+        Report(top_countries_excl_home, "spend", ("spend",), ("country",)),
+        Report(avg_invoice_ticket, "avg_ticket"),
+        Report(lines_per_invoice_stats, "avg_lines"),
+        Report(monthly_sales, "sales", ("sales",), BY_MONTH),
+        Report(return_invoice_rate, "pct"),
+        Report(top_customers_per_country, "spend", (), ("country", "rank")),
+        Report(product_revenue_with_dim, "revenue", ("revenue",), ("stock_code",)),
     )
 }
 
@@ -205,3 +158,18 @@ def report_order(name: str) -> list[Column]:
     """The order of a report's rows. It has no ties, so every run gives the same files."""
     report = REPORTS[name]
     return [*map(F.desc, report.descending), *map(F.asc, report.ascending)]
+
+
+def _with_sales(groups: DataFrame) -> DataFrame:
+    return groups.where("sale_count > 0")
+
+
+def _spend(totals: Totals, *keys: str) -> DataFrame:
+    return _with_sales(totals.by(*keys)).selectExpr(*keys, "sales_total as spend")
+
+
+def _per_code(totals: Totals) -> DataFrame:
+    candidate = F.struct(-F.col("line_count"), "description")
+    commonest = F.min(F.when(F.col("description").isNotNull(), candidate))["description"]
+    codes = totals.by(*BY_PRODUCT).groupBy("stock_code")
+    return codes.agg(commonest.alias("description"), *sums("sale_count", "sales_total"))

@@ -1,6 +1,7 @@
 """All standard reports from one pass over the lines, and the views that span several of them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -8,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics import reports
-from tillroll.analytics.reports import FACT_KEYS, GRAINS, MEASURES, REPORTS
+from tillroll.analytics.reports import REPORTS
+from tillroll.analytics.totals import Totals, shared_totals
 from tillroll.errors import ReconciliationError
 from tillroll.functions.aggregates import sums, total
 
@@ -22,45 +24,27 @@ class ReportOptions:
     top_customers: int = reports.TOP_CUSTOMERS
 
 
+@dataclass(frozen=True)
 class ReportSuite:
-    """The cleaned input that all reports share, held from ``with`` until the block ends.
+    """The twelve reports over the same totals and with the same options."""
 
-    The lines are read once and added up by invoice, customer, product and month in a single
-    aggregation. Only those totals are cached, and Spark rebuilds any part that an executor loses.
-    """
+    totals: Totals
+    options: ReportOptions = ReportOptions()
 
-    def __init__(self, lines: DataFrame, options: ReportOptions = ReportOptions()):
-        self._arguments = {
-            "top_countries_excl_home": (options.home_country, options.top_countries),
-            "top_customers_per_country": (options.top_customers,),
+    def report(self, name: str) -> DataFrame:
+        """One of the reports, in its order."""
+        arguments = {
+            "top_countries_excl_home": (self.options.home_country, self.options.top_countries),
+            "top_customers_per_country": (self.options.top_customers,),
         }
-        grain = F.coalesce(*(F.when(F.grouping(g[0]) == 0, n) for n, g in enumerate(GRAINS)))
-        self._totals = (
-            reports.measure(lines)
-            .groupingSets(GRAINS, *FACT_KEYS)
-            .agg(grain.alias("grain"), *sums(*MEASURES))
-        )
+        return REPORTS[name].build(self.totals, *arguments.get(name, ()))
 
-    def __enter__(self) -> "ReportSuite":
-        self._totals.persist()
-        try:
-            self._totals.count()
-        except BaseException:
-            self._totals.unpersist()
-            raise
-        return self
 
-    def __exit__(self, *error) -> None:
-        self._totals.unpersist()
-
-    def facts(self, grain: tuple[str, ...]) -> DataFrame:
-        """The measures of all lines, added up to one of the four grains."""
-        return self._totals.where(F.col("grain") == GRAINS.index(grain)).select(*grain, *MEASURES)
-
-    def report(self, name: str) -> DataFrame:
-        """One of the twelve reports, in its order."""
-        report = REPORTS[name]
-        return report.build(self.facts(report.grain), *self._arguments.get(name, ()))
+@contextmanager
+def open_suite(lines: DataFrame, options: ReportOptions = ReportOptions()) -> Iterator[ReportSuite]:
+    """A suite whose reports share one pass over the cleaned lines, until the block ends."""
+    with shared_totals(lines) as totals:
+        yield ReportSuite(totals, options)
 
 
 @dataclass(frozen=True)
@@ -166,11 +150,9 @@ def reconciliation(suite: ReportSuite) -> DataFrame:
     """
 
     def entries(name: str, keys: tuple[str, ...]) -> DataFrame:
-        report = REPORTS[name]
-        shown = suite.report(name).select(
-            *keys, F.col(report.figure).alias("reported"), F.lit(1).alias("report_rows")
-        )
-        sold = suite.facts(report.grain).select(*keys, "sale_count", "sales_total")
+        reported = f"{REPORTS[name].figure} as reported"
+        shown = suite.report(name).selectExpr(*keys, reported, "1 as report_rows")
+        sold = suite.totals.by(*keys).select(*keys, "sale_count", "sales_total")
         # A row without figures keeps the report in the result when there are no lines at all.
         parts = (shown, sold, sold.sparkSession.range(0, 1, 1, 1).drop("id"))
         return _union_all(parts).withColumn("report", F.lit(name))

@@ -28,4 +28,4 @@ def invoice_count(where: Column | None = None) -> Column:
 
 def sums(*columns: str) -> list[Column]:
     """One sum per column, under the column's own name."""
-    return [F.sum(name).alias(name) for name in columns]
+    return [F.expr(f"sum({name}) as {name}") for name in columns]

@@ -9,17 +9,18 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NOT_IN_A_NUMBER = r"[^0-9.eE+\-\s]"
+# Java matches a class that lists its characters about ten times faster than one with ranges.
+_NUMBER_CHARACTERS = r"\A[0123456789.eE+\- \t\n\x0B\f\r]*\z"
 _LARGEST_BIGINT = 2**63 - 1
 
 # The two accepted ways to write a time: M/d/yyyy H:mm and yyyy-MM-dd HH:mm:ss.
-_MONTH_FIRST_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)\z"
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_MONTH_FIRST_TIME = r"\d\d?+/\d\d?+/(?!0000)\d\d\d\d \d\d?+:\d\d"
+_ISO_TIME = r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
 def is_number(text: Column) -> Column:
     """Whether the text is a finite decimal number, apart from surrounding white space."""
-    return ~text.rlike(_NOT_IN_A_NUMBER) & (F.abs(text.try_cast("double")) < math.inf)
+    return text.rlike(_NUMBER_CHARACTERS) & (F.abs(text.try_cast("double")) < math.inf)
 
 
 def parse_number(text: Column) -> Column:
@@ -40,18 +41,29 @@ def parse_bigint(text: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """Exactly ``yyyy-MM-dd HH:mm:ss`` as a wall-clock time."""
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{_ISO_TIME}\z"), text.try_cast("timestamp_ntz"))
 
 
 def parse_time(text: Column) -> Column:
     """Exactly ``M/d/yyyy H:mm`` or ``yyyy-MM-dd HH:mm:ss`` as a wall-clock time."""
-    year_first = F.regexp_replace(text, _MONTH_FIRST_TIME, "$3-$1-$2 $4")
-    month_first = F.when(text.rlike(_MONTH_FIRST_TIME), year_first.try_cast("timestamp_ntz"))
-    return F.coalesce(parse_iso_time(text), month_first)
+    return year_first(text).try_cast("timestamp_ntz")
+
+
+def year_first(text: Column) -> Column:
+    """A time in an accepted form, rewritten to start with ``yyyy-MM``; it may still not exist."""
+    year_and_clock = F.substring_index(text, "/", -1)
+    rewritten = F.concat(
+        F.substring(year_and_clock, 1, 4),
+        F.when(F.substring(text, 2, 1) == "/", "-0").otherwise("-"),
+        F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-")),
+        F.substring(year_and_clock, 5, 6),
+    )
+    accepted = text.rlike(rf"\A(?:{_MONTH_FIRST_TIME}|{_ISO_TIME})\z")
+    return F.when(accepted, F.when(text.contains("/"), rewritten).otherwise(text))
 
 
 def _truncated(text: Column, integer_type: str) -> Column:
-    return F.when(~text.rlike(_NOT_IN_A_NUMBER), text.try_cast("double").try_cast(integer_type))
+    return F.when(text.rlike(_NUMBER_CHARACTERS), text.try_cast("double").try_cast(integer_type))
 
 
 # How each raw column that isn't plain text is read.

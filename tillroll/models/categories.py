@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics import reports
 from tillroll.analytics.baskets import MIN_PAIR_BASKETS, basket_members
+from tillroll.analytics.totals import Totals
 from tillroll.functions.aggregates import total
 from tillroll.functions.money import ratio
 from tillroll.models.clustering import fit_centres, nearest
@@ -36,7 +37,7 @@ def categorise(lines: DataFrame, categories: int = 8) -> DataFrame:
     The category is null for a product whose description has no word that could be placed.
     """
     words = F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(r"\p{L}{3,}"), 0))
-    sold = reports.product_revenue_with_dim(reports.measure(lines))
+    sold = reports.product_revenue_with_dim(Totals(lines))
     products = checkpoint(sold.select("stock_code", "revenue", words.alias("words")))
     vocabulary = _commonest_words(products)
     known_words = F.array_intersect("words", F.split(F.lit(" ".join(vocabulary)), " "))

@@ -1,17 +1,17 @@
 """Turn raw invoice lines into typed ones, and pick the lines that a question is about."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import NoUsableLinesError
 from tillroll.functions.aggregates import is_return, is_sale
-from tillroll.functions.dates import year_month
 from tillroll.functions.evaluation import once
 from tillroll.functions.money import line_amount
-from tillroll.functions.parsing import is_number, parse_bigint, parse_int, parse_time
-from tillroll.schema import RAW_COLUMNS
+from tillroll.functions.parsing import is_number, parse_bigint, parse_int, year_first
+from tillroll.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from tillroll.sources.tables import require_columns
 
 _COSTLY_TO_PARSE = ("invoice_ts", "customer_id")
@@ -25,24 +25,10 @@ def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``keep`` names them. ``amount`` is an exact decimal.
     """
     require_columns(raw, [*keep, *RAW_COLUMNS])
-    typed = raw.where(is_number(F.col("unit_price"))).select(
-        *keep,
-        "invoice_no",
-        "stock_code",
-        "description",
-        parse_int(F.col("quantity")).alias("quantity"),
-        parse_time(F.col("invoice_date")).alias("invoice_ts"),
-        F.col("unit_price").try_cast("double").alias("unit_price"),
-        parse_bigint(F.col("customer_id")).alias("customer_id"),
-        "country",
-    )
-    return typed.withColumns(
-        {
-            "amount": line_amount(F.col("quantity"), F.col("unit_price")),
-            "year_month": year_month("invoice_ts"),
-            "is_return": F.coalesce(is_return(), F.lit(False)),
-        }
-    )
+    lines = raw.where(is_number(F.col("unit_price")))
+    for step in _typing_steps():
+        lines = lines.withColumns(step)
+    return lines.selectExpr(*keep, *CLEAN_COLUMNS)
 
 
 def unpriced(raw: DataFrame) -> DataFrame:
@@ -73,3 +59,23 @@ def known(lines: DataFrame, *columns: str) -> DataFrame:
 def sales(lines: DataFrame, *required: str) -> DataFrame:
     """The lines with a positive quantity that have a value in all ``required`` columns."""
     return known(lines.where(is_sale()), *required)
+
+
+@cache
+def _typing_steps() -> tuple[dict[str, Column], ...]:
+    """The new columns of :func:`clean`; each step uses those of the step before."""
+    month = F.when(F.col("invoice_ts").isNotNull(), F.substring("invoice_date", 1, 7))
+    return (
+        {
+            "quantity": parse_int(F.col("quantity")),
+            "invoice_date": year_first(F.col("invoice_date")),
+            "unit_price": F.col("unit_price").try_cast("double"),
+            "customer_id": parse_bigint(F.col("customer_id")),
+        },
+        {
+            "invoice_ts": F.col("invoice_date").try_cast("timestamp_ntz"),
+            "amount": line_amount(F.col("quantity"), F.col("unit_price")),
+            "is_return": F.coalesce(is_return(), F.lit(False)),
+        },
+        {"year_month": month},
+    )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import publishing
 from tillroll.analytics import reports, suite
-from tillroll.analytics.suite import ReportOptions, ReportSuite
+from tillroll.analytics.suite import ReportOptions, open_suite
+from tillroll.analytics.totals import Totals
 from tillroll.functions.money import as_doubles
 from tillroll.plans.inputs import export_records, history
 from tillroll.sources import tables
@@ -49,7 +50,7 @@ def report_suite(
 ) -> DataFrame:
     """Write all twelve reports from one pass over the history, and return their manifest."""
     folder = output_folder(spark, output_dir, "report_suite")
-    with ReportSuite(history(spark, data_dir), options) as shared:
+    with open_suite(history(spark, data_dir), options) as shared:
         return publishing.write_reports(shared, folder, single_file)
 
 
@@ -61,13 +62,13 @@ def answers_summary(
 ) -> DataFrame:
     """The ten business answers over the history, also written as a text file."""
     folder = output_folder(spark, output_dir, "answers_summary")
-    with ReportSuite(history(spark, data_dir), options) as shared:
+    with open_suite(history(spark, data_dir), options) as shared:
         return publishing.write_answers(shared, folder)
 
 
 def report_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading rows of each ranked report, without publishing anything."""
-    with ReportSuite(history(spark, data_dir)) as shared:
+    with open_suite(history(spark, data_dir)) as shared:
         return checkpoint(suite.previews(shared))
 
 
@@ -75,7 +76,7 @@ def revenue_reconciliation(
     spark: SparkSession, data_dir: str, options: ReportOptions = ReportOptions()
 ) -> DataFrame:
     """Tie each money report back to total revenue; fails if one doesn't add up."""
-    with ReportSuite(history(spark, data_dir), options) as shared:
+    with open_suite(history(spark, data_dir), options) as shared:
         reconciled = checkpoint(suite.reconciliation(shared))
     suite.require_balanced(reconciled)
     return as_doubles(reconciled)
@@ -170,7 +171,7 @@ def product_revenue_with_dim(
 
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """One description for every stock code."""
-    return reports.product_dim(reports.measure(history(spark, data_dir)))
+    return reports.product_dim(Totals(history(spark, data_dir)))
 
 
 def _publish(
@@ -181,6 +182,6 @@ def _publish(
     *parameters: object,
 ) -> DataFrame:
     """Compute a report once, write it as a CSV folder of its name, and return the same rows."""
-    report = checkpoint(build(reports.measure(history(spark, data_dir)), *parameters))
+    report = checkpoint(build(Totals(history(spark, data_dir)), *parameters))
     write_csv(report, output_folder(spark, output_dir, build.__name__))
     return as_doubles(report)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics import file_checks
-from tillroll.analytics.reports import BY_MONTH, REPORTS
-from tillroll.analytics.suite import ReportOptions, ReportSuite, answers, answers_text
+from tillroll.analytics.reports import REPORTS
+from tillroll.analytics.suite import ReportOptions, ReportSuite, answers, answers_text, open_suite
 from tillroll.errors import MissingColumnsError
 from tillroll.functions.aggregates import total
 from tillroll.functions.charsets import DEFAULT_CHARSET
@@ -71,7 +71,7 @@ def report_on_exports(
     """
     files = checkpoint(file_checks.inventory(records))
     _account_for_input(files)
-    with ReportSuite(clean(csv_exports.raw_lines(records)), options) as suite:
+    with open_suite(clean(csv_exports.raw_lines(records)), options) as suite:
         write_reports(suite, output_dir, single_file)
         write_csv(files, child(output_dir, "input_files"))
         return write_answers(suite, output_dir)
@@ -79,8 +79,8 @@ def report_on_exports(
 
 def write_reports(suite: ReportSuite, output_dir: str, single_file: bool = False) -> DataFrame:
     """Write the twelve reports as CSV folders and return a manifest of them as read back."""
-    require_lines(suite.facts(BY_MONTH))
-    spark = suite.facts(BY_MONTH).sparkSession
+    require_lines(suite.totals.by("year_month"))
+    spark = suite.totals.spark
 
     def write(name: str) -> DataFrame:
         report, folder = suite.report(name), child(output_dir, name)

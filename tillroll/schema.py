@@ -28,3 +28,4 @@ PUBLISHED_LINES_SCHEMA = (
     "invoice_ts timestamp_ntz, unit_price double, customer_id bigint, country string, "
     "amount double, year_month string, is_return boolean"
 )
+CLEAN_COLUMNS = [field.split()[0] for field in PUBLISHED_LINES_SCHEMA.split(", ")]

@@ -20,6 +20,7 @@ from tillroll.operators.joins import join_lookup, spread
 from tillroll.schema import HEADER_NAMES, RAW_COLUMNS
 from tillroll.sources.split_csv import SplitRecords, read_split_records
 from tillroll.sources.tables import require_input
+from tillroll.storage.files import listed_paths
 
 # A file up to this size is parsed by one task; a larger one is shared out.
 WHOLE_FILE_BYTES = 8 * 2**20
@@ -58,8 +59,10 @@ def read_records(
     )
     listing = spark.read.format("binaryFile").load(path)
     small = listing.where(~by_line).select(name.alias("file_name"), "content")
+    # A scan skips files without bytes, and those must be reported as refused like any other.
+    empty = listed_paths(listing).subtract(listing.select(name)).withColumn("content", F.lit(b""))
     text = charsets.decode_as(F.col("content"), encoding)
-    records = _explode_records(_bodies(_with_id(small), text))
+    records = _explode_records(_bodies(_with_id(small.union(empty)), text))
 
     large = listing.where(by_line).select(name.alias("file_name"))
     if large.isEmpty():

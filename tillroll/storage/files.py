@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -26,6 +26,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark listed for a scan, spelled as in ``_metadata``.
+
+    The list stays in the JVM; ``inputFiles`` would fetch it into Python one path at a time.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).selectExpr("replace(value, ':///', ':/') as path")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

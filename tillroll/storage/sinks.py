@@ -9,6 +9,7 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -26,7 +27,9 @@ def write_csv(result: DataFrame, folder: str, single_file: bool = False) -> None
     """
     writer = (result.coalesce(1) if single_file else result).write.mode("overwrite")
     limit = 0 if single_file else _RECORDS_PER_FILE
-    writer.options(maxRecordsPerFile=limit, **_CSV_DIALECT).csv(folder)
+    # A lone empty field needs its quotes, or its record would be an empty line and get lost.
+    null = '""' if len(result.columns) == 1 else ""
+    writer.options(maxRecordsPerFile=limit, nullValue=null, **_CSV_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -35,7 +38,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return reader.csv(folder)
 
 
-def store(result: DataFrame, folder: str) -> DataFrame:
+def store(result: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     """Replace ``folder`` with the result as Parquet and return the stored table."""
-    result.write.mode("overwrite").parquet(folder)
+    result.write.mode("overwrite").parquet(folder, partitionBy=partition_by)
     return result.sparkSession.read.schema(result.schema).parquet(folder)

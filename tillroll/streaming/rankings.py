@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics import reports
-from tillroll.analytics.reports import BY_CUSTOMER
+from tillroll.analytics.totals import BY_CUSTOMER, Totals
 from tillroll.functions.aggregates import sums
 from tillroll.incremental.loads import HISTORY
 from tillroll.operators.cleaning import clean, sales
@@ -62,7 +62,7 @@ class TopCustomers(LiveJob):
 
     def start_from(self, history: DataFrame) -> None:
         """Store the history's balances and ranking, unless that was done before."""
-        self.balances.append(reports.customer_country_spend(reports.measure(history)), HISTORY)
+        self.balances.append(reports.customer_country_spend(Totals(history)), HISTORY)
         self.table.replace(self._rank(self.balances.read()), HISTORY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
