@@ -31,7 +31,7 @@ def csv_text(lines: list[dict], columns=RAW_COLUMNS, line_end: str = "\n") -> st
 
 def parse_export(content: bytes, encoding: str | None = None) -> list[dict] | None:
     """The raw lines of a CSV export by Python's own reader; None if a column is missing."""
-    text = content.decode(encoding or "utf-8", "replace").removeprefix("﻿")
+    text = content.decode(encoding or "utf-8", "replace").removeprefix("\ufeff")
     header, *records = [r for r in csv.reader(io.StringIO(text, newline="")) if r] or [[]]
     if not set(HEADER_NAMES.values()) <= set(header):
         return None

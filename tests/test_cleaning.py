@@ -28,7 +28,7 @@ def test_numbers_follow_the_decimal_grammar(spark):
     rng = random.Random(0)
     # Random near-numbers, made up for the test.
     texts = ["".join(rng.choices("0123456789..+-eE \tdfxp,", k=rng.randrange(6))) for _ in range(3000)]
-    texts += ["NaN", "Infinity", "-inf", "0x1p3", "1e999", "\x001", "1\n", "١", "1 ", "1_0"]
+    texts += ["NaN", "Infinity", "-inf", "0x1p3", "1e999", "\x001", "1\n", "١", "1\xa0", "1_0"]
 
     def expected(text):
         if re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", text, re.ASCII):

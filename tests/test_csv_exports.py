@@ -19,7 +19,7 @@ from tillroll.sources import csv_exports
 def awkward_exports(count: int, lines: int) -> list[bytes]:
     """Files in any column order whose fields are full of quotes, commas and line breaks."""
     rng = random.Random(count)
-    pieces = ['"', '""', ",", "\n", "\n\n", "\r\n", "\\", " ", "a", "é", "小", "#", "﻿"]
+    pieces = ['"', '""', ",", "\n", "\n\n", "\r\n", "\\", " ", "a", "é", "小", "#", "\ufeff"]
 
     def export() -> bytes:
         columns = rng.sample([*RAW_COLUMNS, "Till"], 9)
@@ -29,7 +29,7 @@ def awkward_exports(count: int, lines: int) -> list[bytes]:
         ]
         end = rng.choice(("\n", "\r\n"))
         text = csv_text(fields, columns, end) + f"{end}short,record{end}" + "x," * 12
-        return (rng.choice(("", "﻿", end)) + text).encode()
+        return (rng.choice(("", "\ufeff", end)) + text).encode()
 
     unusable = [b"", b"\n\n", HEADER.encode(), HEADER.lower().encode() + b"\n1,2\n"]
     return [export() for _ in range(count)] + unusable
@@ -44,17 +44,17 @@ def expected_lines(files: list[dict]) -> list[tuple]:
 
 
 def descriptions(spark, *files: dict) -> list[str]:
-    records = csv_exports.records_of_files(frame(spark, "files", list(files)))
-    return [row.description for row in csv_exports.raw_lines(records).collect()]
+    exports = csv_exports.from_table(frame(spark, "files", list(files)))
+    return [row.description for row in csv_exports.raw_lines(exports).collect()]
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 100])
 def test_a_table_of_files_reads_as_python_reads_it(spark, monkeypatch, whole_file_bytes):
     monkeypatch.setattr(csv_exports, "_RECORDS_PER_PIECE", 7)
     files = [delivery(*numbered) for numbered in enumerate(awkward_exports(12, 30))]
-    records = csv_exports.records_of_files(frame(spark, "files", files), whole_file_bytes)
-    assert_same_rows(csv_exports.raw_lines(records), expected_lines(files))
-    assert_same_rows(csv_exports.refused_files(records).select("file_id"), [(12,), (13,), (15,)])
+    exports = csv_exports.from_table(frame(spark, "files", files), whole_file_bytes)
+    assert_same_rows(csv_exports.raw_lines(exports), expected_lines(files))
+    assert_same_rows(csv_exports.refused_files(exports).select("file_id"), [(12,), (13,), (15,)])
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
@@ -67,12 +67,12 @@ def test_a_folder_reads_the_same_whole_or_split_over_tasks(
     for number, content in enumerate(contents[1:], 1):
         (tmp_path / f"{number} of 100%.csv").write_bytes(content)
 
-    records = csv_exports.read_records(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
-    records = records.checkpoint()
+    exports = csv_exports.from_path(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    exports = exports.checkpoint()
 
     expected = expected_lines([delivery(0, content) for content in contents])
-    assert_same_rows(csv_exports.raw_lines(records).drop("file_id"), (row[1:] for row in expected))
-    counts = file_checks.validate(records).orderBy("file_name").select("record_count")
+    assert_same_rows(csv_exports.raw_lines(exports).drop("file_id"), (row[1:] for row in expected))
+    counts = file_checks.validate(exports).orderBy("file_name").select("record_count")
     assert [count for count, in rows(counts)] == [122, 122, 122, None, None, 0, None]
 
 
@@ -99,22 +99,22 @@ def test_character_sets(spark):
     text = csv_text([line(description="café")])
     latin = text.encode("latin-1")
     common = [delivery(1, latin, "iso-8859-1"), delivery(2, latin), delivery(3, text.encode())]
-    assert descriptions(spark, *common) == ["café", "caf�", "café"]
+    assert descriptions(spark, *common) == ["café", "caf\ufffd", "café"]
     rare = [delivery(4, text.encode("utf-16"), "UTF-16"), delivery(5, text.encode(), "runes")]
-    assert descriptions(spark, *common, *rare) == ["café", "caf�", "café", "café", "café"]
+    assert descriptions(spark, *common, *rare) == ["café", "caf\ufffd", "café", "café", "café"]
 
 
 @pytest.mark.parametrize("encoding", ["ISO-8859-1", "windows-1252", "UTF-16"])
 def test_a_glob_of_large_files_with_a_chosen_character_set(spark, tmp_path, encoding):
     (tmp_path / "a.csv").write_bytes(csv_text([line(description="café")]).encode(encoding))
     (tmp_path / "notes.txt").write_text(csv_text([line()]))
-    records = csv_exports.read_records(spark, f"{tmp_path}/*.csv", encoding, whole_file_bytes=0)
-    assert rows(csv_exports.raw_lines(records).select("description")) == [("café",)]
+    exports = csv_exports.from_path(spark, f"{tmp_path}/*.csv", encoding, whole_file_bytes=0)
+    assert rows(csv_exports.raw_lines(exports).select("description")) == [("café",)]
 
 
 def test_missing_input_is_named(spark, tmp_path):
     with pytest.raises(InputNotFoundError, match=r"\*\.csv"):
-        csv_exports.read_records(spark, f"{tmp_path}/*.csv")
+        csv_exports.from_path(spark, f"{tmp_path}/*.csv")
 
 
 def test_stray_quotes_lone_returns_and_long_fields_are_kept(spark):
@@ -190,7 +190,7 @@ def test_resent_files_are_traced_to_their_first_delivery(spark, tmp_path):
 
 def test_any_text_survives_the_round_trip(spark, tmp_path):
     rng = random.Random(0)
-    pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "a", "🎁", "#", "﻿", "\0", "'", "null"]
+    pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "a", "🎁", "#", "\ufeff", "\0", "'", "null"]
     texts = ["invoice_no", "stock_code", "description", "country"]
     lines = [
         line(**{name: "".join(rng.choices(pieces, k=rng.randrange(5))) for name in texts})

@@ -73,7 +73,7 @@ def test_the_active_sheet_is_bound_by_its_header_and_bad_workbooks_are_reported(
 
 def test_the_written_csv_reads_back_as_the_same_lines(spark, data_root, tmp_path):
     lines = ingestion.workbook_to_csv(spark, str(data_root / "sf0.01"), str(tmp_path))
-    records = csv_exports.read_records(spark, f"{tmp_path}/workbook_to_csv/converted_lines")
+    records = csv_exports.from_path(spark, f"{tmp_path}/workbook_to_csv/converted_lines")
     expected = rows(lines.select(RAW_COLUMNS))
     assert len(expected) > 1000
     assert_same_rows(csv_exports.raw_lines(records).select(RAW_COLUMNS), expected)

@@ -1,4 +1,4 @@
-"""Checks on CSV exports before they are loaded, mostly over the records of ``csv_exports``."""
+"""Checks on CSV exports before they are loaded, mostly over the frames of ``csv_exports``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tillroll.functions.parsing import is_number, parse_iso_time
 from tillroll.operators.cleaning import clean
 from tillroll.operators.joins import join_lookup
 from tillroll.schema import HEADER_NAMES
-from tillroll.sources.csv_exports import raw_lines, records_of_files, with_fields
+from tillroll.sources import csv_exports
 from tillroll.storage.workspace import checkpoint
 
 # Narrowest first. Each number type also holds the values of the number types before it.
@@ -17,20 +17,19 @@ _TYPES = ("int", "bigint", "double", "timestamp", "string")
 _NAMED_BAD_FILES = 10
 
 
-def inventory(records: DataFrame) -> DataFrame:
+def inventory(exports: DataFrame) -> DataFrame:
     """One row per file with its header, what that lacks, and the number of records read."""
-    files = records.groupBy("file_id", "file_name", "missing_columns", "header")
-    counted = files.agg(F.count("record").alias("record_count"))
-    return counted.withColumn("header", F.array_join("header", ",", ""))
+    files = exports.groupBy("file_id", "file_name", "missing_columns", "header")
+    return files.agg(csv_exports.record_count().alias("record_count"))
 
 
-def validate(records: DataFrame) -> DataFrame:
+def validate(exports: DataFrame) -> DataFrame:
     """Per file: ``ok``, ``missing_columns`` or ``no_valid_lines``, with the counts behind it."""
     accepted = F.col("missing_columns").isNull()
     valid = F.count_if(is_number(F.col("unit_price")))
     status = F.when(~accepted, "missing_columns").when(valid == 0, "no_valid_lines").otherwise("ok")
     return (
-        with_fields(records)
+        csv_exports.records(exports)
         .groupBy("file_id", "file_name", "missing_columns")
         .agg(
             status.alias("status"),
@@ -64,7 +63,7 @@ def resent_files(files: DataFrame) -> DataFrame:
     copies = join_lookup(prints, originals, ["digest"]).where("file_id != first_file_id")
     resent = checkpoint(join_lookup(files, copies.select("file_id", "first_file_id"), ["file_id"]))
     added = (
-        clean(raw_lines(records_of_files(resent)), keep=["file_id"])
+        clean(csv_exports.raw_lines(csv_exports.from_table(resent)), keep=["file_id"])
         .groupBy("file_id")
         .agg(F.count("*").alias("lines"), total("amount", is_sale()).alias("revenue"))
     )
@@ -77,9 +76,9 @@ def resent_files(files: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(records: DataFrame) -> DataFrame:
+def infer_types(exports: DataFrame) -> DataFrame:
     """The narrowest type that fits all values, per accepted file and required column."""
-    fields = with_fields(records.where(F.col("missing_columns").isNull()))
+    fields = csv_exports.records(exports.where(F.col("missing_columns").isNull()))
     values = fields.withColumnsRenamed(HEADER_NAMES).unpivot(
         "file_id", list(HEADER_NAMES.values()), "column_name", "value"
     )

@@ -61,8 +61,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    records = csv_exports.read_records(spark, args.input, args.encoding)
-    validation = checkpoint(file_checks.validate(records))
+    exports = csv_exports.from_path(spark, args.input, args.encoding)
+    validation = checkpoint(file_checks.validate(exports))
     validation.groupBy("status").count().orderBy("status").show()
     if args.strict:
         file_checks.require_valid(validation)

@@ -2,22 +2,26 @@
 
 Commas separate fields and LF or CRLF ends a record. A field that starts with a double quote may
 hold commas, line breaks and doubled quotes. A quote anywhere else, or one that is never closed,
-is an ordinary character, so broken quoting cannot raise an error. All repetition in the patterns
-is possessive, which keeps matching off the call stack however long a field is.
+is an ordinary character, so broken quoting cannot raise an error. No repetition in the patterns
+backtracks, which keeps matching off the call stack however long a field is.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\z){_FIELD}(?:,{_FIELD})*+"
+# Java runs (?>[...]+) as one tight loop, several times faster than the equivalent [...]++.
+_QUOTED = r'"(?>[^"]+|"")*+"'
+_LONE_RETURN = r"\r(?!\n)"
+_FIELD = rf"(?:{_QUOTED})?+(?>[^,]*)"
+_FIELD_START = r"(?:(?<![^,\n])|(?<=\A\ufeff))"
+_RECORD = rf'(?>[^"\r\n]+|{_FIELD_START}{_QUOTED}|"|{_LONE_RETURN})++'
 _LINE_ENDS = r"(?:\r?\n)*+"
-_HEADER = rf"\A\uFEFF?+{_LINE_ENDS}({_RECORD})"
+_HEADER = rf"\A\ufeff?+{_LINE_ENDS}({_RECORD})"
 
 
 def header_of(text: Column) -> Column:
-    """The names in the first record of a file, without any byte order mark."""
-    return F.transform(fields_of(F.regexp_extract(text, _HEADER, 1)), unquoted)
+    """The first record of a file, without any byte order mark; empty if there is none."""
+    return F.regexp_extract(text, _HEADER, 1)
 
 
 def body_of(text: Column) -> Column:
@@ -27,12 +31,12 @@ def body_of(text: Column) -> Column:
 
 def records_of(text: Column) -> Column:
     """The records in a text as an array; empty lines are no records."""
-    return F.regexp_extract_all(text, F.lit(rf"\G{_LINE_ENDS}({_RECORD})"), 1)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def pieces_of(text: Column, records: int) -> Column:
     """A text cut into an array of pieces of so many whole records."""
-    return F.regexp_extract_all(text, F.lit(rf"\G(?:{_LINE_ENDS}{_RECORD}){{1,{records}}}+"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}{_LINE_ENDS}){{1,{records}}}+"), 0)
 
 
 def fields_of(record: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.analytics import file_checks, quality
 from tillroll.functions.money import as_doubles
 from tillroll.operators.cleaning import as_published, require_lines
-from tillroll.plans.inputs import export_records, feed, history, raw_history
+from tillroll.plans.inputs import exports, feed, history, raw_history
 from tillroll.publishing import convert_workbooks
 from tillroll.schema import PUBLISHED_LINES_SCHEMA
 from tillroll.sources import csv_exports, tables
@@ -26,14 +26,14 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The raw lines of all accepted CSV exports. The others are listed in ``refused_files``."""
-    records = export_records(spark, data_dir)
-    write_csv(csv_exports.refused_files(records), output_folder(spark, output_dir, "refused_files"))
-    return csv_exports.raw_lines(records)
+    landed = exports(spark, data_dir)
+    write_csv(csv_exports.refused_files(landed), output_folder(spark, output_dir, "refused_files"))
+    return csv_exports.raw_lines(landed)
 
 
 def file_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether each CSV export can be loaded. With ``strict``, a bad file is an error."""
-    validation = file_checks.validate(export_records(spark, data_dir))
+    validation = file_checks.validate(exports(spark, data_dir))
     if strict:
         validation = checkpoint(validation)
         file_checks.require_valid(validation)
@@ -42,7 +42,7 @@ def file_validation(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column's values suggest in each export, to spot drift between files."""
-    return file_checks.infer_types(export_records(spark, data_dir))
+    return file_checks.infer_types(exports(spark, data_dir))
 
 
 def resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,6 @@ def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, tables.CORRECTIONS)
 
 
-def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all CSV exports that have landed."""
-    return csv_exports.records_of_files(tables.read_table(spark, data_dir, tables.FILES))
+def exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All CSV exports that have landed."""
+    return csv_exports.from_table(tables.read_table(spark, data_dir, tables.FILES))

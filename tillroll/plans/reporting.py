@@ -9,7 +9,7 @@ from tillroll.analytics import reports, suite
 from tillroll.analytics.suite import ReportOptions, open_suite
 from tillroll.analytics.totals import Totals
 from tillroll.functions.money import as_doubles
-from tillroll.plans.inputs import export_records, history
+from tillroll.plans.inputs import exports, history
 from tillroll.sources import tables
 from tillroll.storage.sinks import write_csv
 from tillroll.storage.workspace import checkpoint, output_folder
@@ -24,8 +24,7 @@ def csv_to_reports_job(
 ) -> DataFrame:
     """Read, validate and clean the CSV exports, write all reports, and return the ten answers."""
     folder = output_folder(spark, output_dir, "csv_to_reports_job")
-    records = export_records(spark, data_dir)
-    return publishing.report_on_exports(records, folder, options, single_file)
+    return publishing.report_on_exports(exports(spark, data_dir), folder, options, single_file)
 
 
 def workbook_to_reports_job(

@@ -41,8 +41,8 @@ def run_report_job(
     if str(input_path).lower().endswith(".xlsx"):
         files = workbooks.read_workbooks(spark, input_path)
         return report_on_workbooks(files, output_dir, options, single_file)
-    records = csv_exports.read_records(spark, input_path, encoding)
-    return report_on_exports(records, output_dir, options, single_file)
+    exports = csv_exports.from_path(spark, input_path, encoding)
+    return report_on_exports(exports, output_dir, options, single_file)
 
 
 def report_on_workbooks(
@@ -53,12 +53,12 @@ def report_on_workbooks(
 ) -> DataFrame:
     """Convert a table of workbooks to CSV and run :func:`report_on_exports` over the result."""
     convert_workbooks(files, output_dir)
-    records = csv_exports.read_records(files.sparkSession, child(output_dir, CONVERTED_LINES))
-    return report_on_exports(records, output_dir, options, single_file)
+    exports = csv_exports.from_path(files.sparkSession, child(output_dir, CONVERTED_LINES))
+    return report_on_exports(exports, output_dir, options, single_file)
 
 
 def report_on_exports(
-    records: DataFrame,
+    exports: DataFrame,
     output_dir: str,
     options: ReportOptions = ReportOptions(),
     single_file: bool = False,
@@ -69,9 +69,9 @@ def report_on_exports(
     file's header, missing columns and record count. Each replaces that of an earlier run. Nothing
     is written if no usable line is found.
     """
-    files = checkpoint(file_checks.inventory(records))
+    files = checkpoint(file_checks.inventory(exports))
     _account_for_input(files)
-    with open_suite(clean(csv_exports.raw_lines(records)), options) as suite:
+    with open_suite(clean(csv_exports.raw_lines(exports)), options) as suite:
         write_reports(suite, output_dir, single_file)
         write_csv(files, child(output_dir, "input_files"))
         return write_answers(suite, output_dir)

@@ -2,13 +2,13 @@
 
 Spark's CSV reader applies one file's header to a whole folder, and it either splits large files
 or honours quoted line breaks but cannot do both. Exports need all three, so they are first turned
-into *records*: one row per record after the header, with the columns
+into a frame of *exports*, with one row per small file and many per large one:
 
 * ``file_id`` and ``file_name``,
-* ``header``: the names in the file's first record,
+* ``header``: the file's first record,
 * ``missing_columns``: the required names that it lacks, sorted; null for an accepted file,
 * ``positions``: where each required column stands in a record,
-* ``record``: the record's text. A refused or empty file has a single row, with null here.
+* ``body``: whole records that follow the header. A refused file has a single row, with null here.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import charsets, csv_text
 from tillroll.functions.evaluation import once
-from tillroll.operators.joins import join_lookup, spread
+from tillroll.operators.joins import Lookup, spread
 from tillroll.schema import HEADER_NAMES, RAW_COLUMNS
-from tillroll.sources.split_csv import SplitRecords, read_split_records
+from tillroll.sources.split_csv import read_pieces
 from tillroll.sources.tables import require_input
 from tillroll.storage.files import listed_paths
 
@@ -30,8 +30,8 @@ _COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy)\z"
 _FILE_COLUMNS = ["file_id", "file_name", "header", "missing_columns", "positions"]
 
 
-def records_of_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of a table with file_id, file_name, text_encoding and file_bytes."""
+def from_table(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The exports in a table with file_id, file_name, text_encoding and file_bytes."""
     data, charset = F.col("file_bytes"), F.col("text_encoding")
     is_large = F.length(data) > whole_file_bytes
     rare_charset, any_large = files.agg(
@@ -40,101 +40,118 @@ def records_of_files(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES)
     decode = charsets.decode_any if rare_charset else charsets.decode_common
     text = decode(data, charset)
     if not any_large:
-        return _explode_records(_bodies(files, text))
-    large = _share_out(_bodies(files.where(is_large), text))
-    return _explode_records(_bodies(files.where(~is_large), text).unionByName(large))
+        return _of_whole_files(files, text)
+    large = _share_out(_of_whole_files(files.where(is_large), text))
+    return _of_whole_files(files.where(~is_large), text).unionByName(large)
 
 
-def read_records(
+def from_path(
     spark: SparkSession,
     path: str,
     encoding: str = charsets.DEFAULT_CHARSET,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The records of a CSV file, folder or glob. ``file_id`` is a hash of the file's path."""
+    """The exports in a CSV file, folder or glob. ``file_id`` is a hash of the file's path."""
     require_input(spark, path)
     name = F.col("_metadata.file_path")
-    by_line = F.lit(charsets.splits_at_line_feeds(encoding)) & (
+    is_split = F.lit(charsets.splits_at_line_feeds(encoding)) & (
         (F.col("_metadata.file_size") > whole_file_bytes) | name.rlike(_COMPRESSED_NAME)
     )
     listing = spark.read.format("binaryFile").load(path)
-    small = listing.where(~by_line).select(name.alias("file_name"), "content")
+    small = listing.where(~is_split).select(name.alias("file_name"), "content")
     # A scan skips files without bytes, and those must be reported as refused like any other.
     empty = listed_paths(listing).subtract(listing.select(name)).withColumn("content", F.lit(b""))
     text = charsets.decode_as(F.col("content"), encoding)
-    records = _explode_records(_bodies(_with_id(small.union(empty)), text))
+    exports = _of_whole_files(_with_id(small.union(empty)), text)
 
-    large = listing.where(by_line).select(name.alias("file_name"))
+    large = listing.where(is_split).select(name.alias("file_name"))
     if large.isEmpty():
-        return records
-    split = read_split_records(spark, path, encoding, by_line)
-    return records.unionByName(_bind_split_records(large, split))
-
-
-def with_fields(records: DataFrame) -> DataFrame:
-    """Add the eight raw columns to records, as untrimmed text; empty or absent ones are null."""
-    split = records.withColumn("_fields", once(csv_text.fields_of(F.col("record"))))
-    picked = split.withColumns(
-        {
-            name: F.get("_fields", F.get("positions", index))
-            for index, name in enumerate(RAW_COLUMNS)
-        }
-    )
-    values = {name: csv_text.unquoted(F.col(name)) for name in RAW_COLUMNS}
-    return picked.withColumns(values).drop("_fields")
+        return exports
+    return exports.unionByName(_of_pieces(large, read_pieces(spark, path, encoding, is_split)))
+
+
+def records(exports: DataFrame) -> DataFrame:
+    """One row per ``record``, with its file's columns and the eight raw ones as untrimmed text.
 
+    Empty and absent fields are null. A file without records stays, with a null ``record``.
+    """
+    return _with_fields(exports.withColumn("record", F.explode_outer(_records_of_body())))
 
-def raw_lines(records: DataFrame) -> DataFrame:
+
+def record_count() -> Column:
+    """The aggregate that counts the records in rows of exports."""
+    return F.zeroifnull(F.sum(F.array_size(_records_of_body())))
+
+
+def raw_lines(exports: DataFrame) -> DataFrame:
     """``file_id`` and the eight raw columns for every record of an accepted file."""
-    return with_fields(records.where(F.col("record").isNotNull())).select("file_id", *RAW_COLUMNS)
+    exploded = exports.withColumn("record", F.explode(_records_of_body()))
+    return _with_fields(exploded).select("file_id", *RAW_COLUMNS)
 
 
-def refused_files(records: DataFrame) -> DataFrame:
+def refused_files(exports: DataFrame) -> DataFrame:
     """The files whose header lacks required columns, with the names of those columns."""
-    refused = records.where(F.col("missing_columns").isNotNull())
+    refused = exports.where(F.col("missing_columns").isNotNull())
     return refused.select("file_id", "file_name", "missing_columns")
 
 
+def _records_of_body() -> Column:
+    return csv_text.records_of(F.col("body"))
+
+
+def _with_fields(rows: DataFrame) -> DataFrame:
+    split = rows.withColumn("_fields", once(csv_text.fields_of(F.col("record"))))
+    picked = {
+        name: F.expr(f"get(_fields, positions[{index}])") for index, name in enumerate(RAW_COLUMNS)
+    }
+    values = {name: csv_text.unquoted(F.col(name)) for name in RAW_COLUMNS}
+    return split.withColumns(picked).withColumns(values).drop("_fields", "body")
+
+
 def _with_id(files: DataFrame) -> DataFrame:
     return files.withColumn("file_id", F.xxhash64("file_name"))
 
 
-def _with_header(files: DataFrame, text: Column) -> DataFrame:
-    required = F.array(*map(F.lit, HEADER_NAMES.values()))
-    missing = F.array_sort(F.array_except(required, "header"))
-    positions = F.transform(required, lambda name: F.array_position("header", name) - 1)
-    return files.withColumn("header", once(csv_text.header_of(text))).withColumns(
-        {
-            "missing_columns": F.nullif(F.array_join(missing, ", "), F.lit("")),
-            "positions": positions.cast("array<int>"),
-        }
+def _with_header(files: DataFrame, header: Column) -> DataFrame:
+    required = F.lit(list(HEADER_NAMES.values()))
+    names = F.transform(csv_text.fields_of(F.col("header")), csv_text.unquoted)
+    missing = F.array_sort(F.array_except(required, "_names"))
+    positions = F.transform(required, lambda name: F.array_position("_names", name) - 1)
+    return (
+        files.withColumn("header", once(header))
+        .withColumn("_names", names)
+        .withColumn("missing_columns", F.nullif(F.array_join(missing, ", "), F.lit("")))
+        .withColumn("positions", positions.cast("array<int>"))
+        .drop("_names")
     )
 
 
-def _bodies(files: DataFrame, text: Column) -> DataFrame:
-    """One row per file with its header taken apart and, if accepted, the text that follows."""
-    described = _with_header(files.withColumn("text", text), F.col("text"))
+def _of_whole_files(files: DataFrame, text: Column) -> DataFrame:
+    described = _with_header(files.withColumn("text", text), csv_text.header_of(F.col("text")))
     body = F.when(F.col("missing_columns").isNull(), csv_text.body_of(F.col("text")))
     return described.select(*_FILE_COLUMNS, body.alias("body"))
 
 
-def _share_out(bodies: DataFrame) -> DataFrame:
+def _share_out(exports: DataFrame) -> DataFrame:
     pieces = F.posexplode_outer(csv_text.pieces_of(F.col("body"), _RECORDS_PER_PIECE))
-    cut = bodies.select(*_FILE_COLUMNS, pieces.alias("piece", "body"))
+    cut = exports.select(*_FILE_COLUMNS, pieces.alias("piece", "body"))
     return spread(cut, "file_id", "piece").drop("piece")
 
 
-def _explode_records(bodies: DataFrame) -> DataFrame:
-    record = F.explode_outer(csv_text.records_of(F.col("body")))
-    return bodies.select(*_FILE_COLUMNS, record.alias("record"))
-
-
-def _bind_split_records(names: DataFrame, split: SplitRecords) -> DataFrame:
-    """Give records that were read split by split the header of their file."""
-    listed = _with_id(names).join(split.files, "file_name", "left")
-    files = _with_header(listed, F.coalesce("first_record", F.lit("")))
-    gives_lines = F.col("missing_columns").isNull() & F.col("has_body")
-    accepted = files.where(gives_lines).select(*_FILE_COLUMNS)
-    others = files.where(~gives_lines).select(*_FILE_COLUMNS)
-    bound = join_lookup(split.records, accepted, ["file_name"])
-    return bound.unionByName(others, allowMissingColumns=True)
+def _of_pieces(names: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Give every piece of a file the header that its first piece with a record starts with."""
+    text = F.col("text")
+    openings = (
+        pieces.withColumn("opening", once(csv_text.header_of(text)))
+        .where(F.col("opening") != "")
+        .groupBy("file_name")
+        .agg(F.min("place").alias("header_place"), F.min_by("opening", "place").alias("opening"))
+    )
+    listed = _with_id(names).join(openings, "file_name", "left").fillna({"opening": ""})
+    files = Lookup(_with_header(listed, F.col("opening")), ["file_name"])
+
+    accepted = F.col("missing_columns").isNull()
+    body = F.when(F.col("place") == F.col("header_place"), csv_text.body_of(text)).otherwise(text)
+    bodies = files.join(pieces).where(accepted & (F.col("place") >= F.col("header_place")))
+    refused = files.rows.where(~accepted).select(*_FILE_COLUMNS, F.lit(None))
+    return bodies.select(*_FILE_COLUMNS, body.alias("body")).union(refused)

@@ -2,104 +2,85 @@
 
 A task in the middle of a file cannot tell whether it starts inside quotes. But a record that
 spans lines starts and ends on a line with an odd number of quotes, and no other line has one. So
-the files are read as plain lines, those few lines are paired up, and only the lines between each
-pair are shuffled to be joined again.
+each task packs its lines into runs that those odd lines separate. The odd lines are then paired
+up across tasks, and only what lies between a pair is shuffled to be joined again.
 """
 
-from typing import NamedTuple
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import charsets, csv_text
-from tillroll.operators.joins import Lookup, join_lookup
-from tillroll.operators.ordering import with_position
+from tillroll.functions import charsets
+from tillroll.operators.joins import Lookup
+from tillroll.operators.ordering import accumulate
 from tillroll.storage.workspace import checkpoint
 
 # Odd lines farther apart than this are taken for stray quotes and not for one record.
-_LONGEST_RECORD_LINES = 100_000
+_LONGEST_RECORD_BYTES = 64 * 2**20
 
 
-class SplitRecords(NamedTuple):
-    """``files`` has file_name, first_record and has_body; ``records`` has all later records."""
+def read_pieces(spark: SparkSession, path: str, encoding: str, wanted: Column) -> DataFrame:
+    """The files at ``path`` whose ``_metadata`` meets ``wanted``, in pieces of whole records.
 
-    files: DataFrame
-    records: DataFrame
-
-
-def read_split_records(
-    spark: SparkSession, path: str, encoding: str, wanted: Column
-) -> SplitRecords:
-    """The records of the files at ``path`` whose ``_metadata`` meets the condition ``wanted``."""
-    lines = _numbered_lines(spark, path, encoding, wanted)
-    continued = Lookup(_lines_of_long_records(lines), ["file_name", "line_no"])
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "text")))["text"]
+    A piece has a ``file_name``, a ``place`` that orders it within its file, and its ``text``.
+    """
+    lines = spark.read.text(path, lineSep="\n").where(wanted)
+    runs = checkpoint(
+        _pack_lines(lines).select(
+            "file_name",
+            # The ids count up within a split, and the checkpoint keeps them from changing.
+            F.struct("split", F.monotonically_increasing_id().alias("id")).alias("place"),
+            "odd",
+            charsets.decode_as(F.col("content"), encoding).alias("text"),
+        )
+    )
+    continued = Lookup(_runs_of_long_records(runs), ["place"])
+    if not continued.row_count:
+        return runs.drop("odd")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
     joined = (
-        continued.join(lines)
-        .groupBy("file_name", "first_line", "last_line", "start")
-        .agg(F.array_join(in_order, "").alias("text"))
-        .withColumnRenamed("start", "line_no")
+        continued.join(runs)
+        .groupBy("file_name", "long_record")
+        .agg(F.min("place").alias("place"), F.array_join(in_order, "").alias("text"))
     )
-    texts = continued.join(lines, "left_anti").unionByName(joined)
+    whole = continued.join(runs, "left_anti").drop("odd")
+    return whole.unionByName(checkpoint(joined.drop("long_record")))
 
-    is_first, text = F.col("line_no") == F.col("first_line"), F.col("text")
-    ends_at = F.col("line_no") + F.regexp_count(text, F.lit("\n")) - 1
-    has_body = (ends_at < F.col("last_line")) | (F.size(csv_text.records_of(text)) > 1)
-    body = F.when(is_first, csv_text.body_of(text)).otherwise(text)
-    return SplitRecords(
-        texts.where(is_first).select(
-            "file_name", text.alias("first_record"), has_body.alias("has_body")
-        ),
-        texts.where(F.col("line_no") >= F.col("first_line")).select(
-            "file_name", F.explode(csv_text.records_of(body)).alias("record")
-        ),
-    )
 
+def _pack_lines(lines: DataFrame) -> DataFrame:
+    """Join a split's neighbouring lines; a line with an ``odd`` number of quotes stays alone."""
 
-def _numbered_lines(spark: SparkSession, path: str, encoding: str, wanted: Column) -> DataFrame:
-    """Every line with its line end, its number, and its file's first and last filled line."""
-    decoded = charsets.decode_as(F.col("value").cast("binary"), encoding)
-    # The ids count up within a split, and the checkpoint keeps them the same for every reader.
-    lines = checkpoint(
-        spark.read.text(path, lineSep="\n")
-        .where(wanted)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
-            F.concat(decoded, F.lit("\n")).alias("text"),
-        )
-    )
-    filled_id = F.when(~F.col("text").isin("\n", "\r\n"), F.col("id"))
-    splits = lines.groupBy("file_name", "split").agg(
-        F.count("*").alias("lines"),
-        F.min("id").alias("first_id"),
-        F.min(filled_id).alias("first_filled"),
-        F.max(filled_id).alias("last_filled"),
-    )
-    in_file = Window.partitionBy("file_name")
-    lines_before = F.sum("lines").over(in_file.orderBy("split")) - F.col("lines")
-    shifts = splits.withColumn("shift", lines_before - F.col("first_id")).select(
-        "file_name",
-        "split",
-        "shift",
-        F.min(F.col("first_filled") + F.col("shift")).over(in_file).alias("first_line"),
-        F.max(F.col("last_filled") + F.col("shift")).over(in_file).alias("last_line"),
-    )
-    return join_lookup(lines, shifts, ["file_name", "split"]).selectExpr(
-        "file_name", "id + shift as line_no", "first_line", "last_line", "text"
-    )
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            names, splits, content = batch.columns
+            odd = pc.count_substring(content, '"').to_numpy() % 2 == 1
+            moved = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in (names, splits)))
+            starts = np.flatnonzero(np.r_[True, np.asarray(moved) | odd[1:] | odd[:-1]])
+            runs = pa.ListArray.from_arrays(np.r_[starts, len(batch)], content)
+            joined = pc.binary_join(runs, pa.scalar(b"", content.type))
+            packed = batch.take(starts).set_column(2, "content", joined)
+            yield packed.append_column("odd", pa.array(odd[starts]))
+
+    return lines.selectExpr(
+        "_metadata.file_path as file_name",
+        "_metadata.file_block_start as split",
+        r"cast(value || '\n' as binary) as content",
+    ).mapInArrow(pack, "file_name string, split bigint, content binary, odd boolean")
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """For each line of a record that spans lines, the line on which that record starts."""
-    quotes = F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))
-    odd = lines.where(quotes % 2 == 1).select("file_name", "line_no")
-    spans = (
-        with_position(checkpoint(odd), ["file_name"], ["line_no"])
-        .groupBy("file_name", F.ceil(F.col("position") / 2))
-        .agg(F.min("line_no").alias("start"), F.max("line_no").alias("end"))
-        .where(F.col("end") - F.col("start") < _LONGEST_RECORD_LINES)
+def _runs_of_long_records(runs: DataFrame) -> DataFrame:
+    """The ``place`` of each run within a record that spans lines, and that record's number."""
+    sized = runs.selectExpr("file_name", "place", "int(odd) as odd", "octet_length(text) as bytes")
+    record = ["file_name", "long_record"]
+    inside = (
+        accumulate(sized, ["file_name"], ["place"], sums=["odd"])
+        .where("odd = 1 or odd_so_far % 2 = 1")
+        .withColumn("long_record", F.ceil(F.col("odd_so_far") / 2))
     )
-    line_no = F.explode(F.sequence("start", "end")).alias("line_no")
-    return spans.select("file_name", "start", line_no)
+    lengths = inside.groupBy(*record).agg(F.sum("bytes").alias("length"))
+    strays = lengths.where(F.col("length") > _LONGEST_RECORD_BYTES)
+    return inside.join(strays, record, "left_anti").select("place", "long_record")

@@ -7,6 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import spread
 from tillroll.schema import HEADER_NAMES, RAW_COLUMNS
 from tillroll.sources import xlsx
 from tillroll.sources.tables import require_input
@@ -68,7 +69,9 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
         yield from pa.Table.from_pylist(pending, layout).to_batches()
 
     schema = "workbook_id bigint, row_no int, " + ", ".join(f"{c} string" for c in text_columns)
-    return workbooks.select("workbook_id", "file_name", "file_bytes").mapInArrow(convert, schema)
+    # Unpacking a workbook costs far more than moving it, and a few splits can hold thousands.
+    files = spread(workbooks.select("workbook_id", "file_name", "file_bytes"), "workbook_id")
+    return files.mapInArrow(convert, schema)
 
 
 def raw_lines(rows: DataFrame) -> DataFrame:

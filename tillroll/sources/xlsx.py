@@ -43,19 +43,21 @@ class Workbook:
             for _, row in ElementTree.iterparse(sheet):
                 if row.tag.rpartition("}")[2] != "row":
                     continue
+                # Searching by the full tag is many times faster than by a wildcard.
+                namespace = row.tag.removesuffix("row")
                 row_no, column, texts = int(row.get("r", row_no + 1)), 0, {}
-                for cell in row.findall("{*}c"):
+                for cell in row.findall(f"{namespace}c"):
                     column = _column_number(cell.get("r", "")) or column + 1
-                    if text := self._text(cell):
+                    if text := self._text(cell, namespace):
                         texts[column] = text
                 row.clear()
                 if texts:
                     yield row_no, texts
 
-    def _text(self, cell: Element) -> str | None:
-        kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+    def _text(self, cell: Element, namespace: str) -> str | None:
+        kind, stored = cell.get("t", "n"), cell.findtext(f"{namespace}v")
         if kind == "inlineStr":
-            return "".join(map(_rich_text, cell.findall("{*}is")))
+            return "".join(map(_rich_text, cell.findall(f"{namespace}is")))
         if not stored:
             return None
         if kind == "s":
@@ -102,8 +104,9 @@ def _date_styles(styles: Element) -> set[int]:
 
 
 def _rich_text(item: Element) -> str:
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    text = "".join(run.text or "" for run in runs)
+    namespace = item.tag[: item.tag.find("}") + 1]
+    runs = (item, *item.findall(f"{namespace}r"))
+    text = "".join(run.findtext(f"{namespace}t", "") for run in runs)
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 

@@ -3,6 +3,7 @@
 import posixpath
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,14 +28,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def listed_paths(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file that Spark listed for a scan, spelled as in ``_metadata``.
-
-    The list stays in the JVM; ``inputFiles`` would fetch it into Python one path at a time.
-    """
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    paths = jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
-    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listed.toDF(), spark).selectExpr("replace(value, ':///', ':/') as path")
+    """The ``path`` of every file that Spark listed for a scan, spelled as in ``_metadata``."""
+    listed = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    return scan.sparkSession.createDataFrame(listed).selectExpr("replace(uri, ':///', ':/') as path")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -39,9 +39,9 @@ class CsvMonthlySales(LiveJob):
         return stream.dropDuplicates(["file_id"])
 
     def apply(self, changes: DataFrame, batch: int | str) -> None:
-        records = csv_exports.records_of_files(changes)
-        self.refused.append(csv_exports.refused_files(records), batch)
-        sold = sales(clean(csv_exports.raw_lines(records)))
+        exports = csv_exports.from_table(changes)
+        self.refused.append(csv_exports.refused_files(exports), batch)
+        sold = sales(clean(csv_exports.raw_lines(exports)))
         self.table.merge(
             sold.selectExpr("year_month", "amount as sales", "1L as sale_count"),
             batch,
