@@ -12,7 +12,7 @@ HEADER = ",".join(HEADER_NAMES.values())
 _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 # Cell styles of the test workbooks, by their index.
-PLAIN, BUILT_IN_DATE, CUSTOM_DATE, CUSTOM_NUMBER = range(4)
+BUILT_IN_DATE, CUSTOM_DATE, CUSTOM_NUMBER = 1, 2, 3
 _STYLES = (
     '<numFmts><numFmt numFmtId="164" formatCode="dd\\.mm\\.yyyy"/>'
     '<numFmt numFmtId="165" formatCode="[Red]0.00 &quot;days&quot;"/></numFmts>'

@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import physical_plan, rows
+from tests.support.compare import assert_matches_statement, physical_plan, rows
 from tests.support.tables import cleaned, frame, line, write_tables
 from tillroll.errors import InputNotFoundError, MissingColumnsError, NoUsableLinesError
 from tillroll.functions import parsing
@@ -15,6 +15,7 @@ from tillroll.functions.money import rounded_mean
 from tillroll.operators.cleaning import as_published, clean, sales, unpriced
 from tillroll.plans.ingestion import clean_lines
 from tillroll.plans.inputs import history
+from tillroll.plans.reporting import monthly_sales
 from tillroll.schema import CLEAN_COLUMNS, HEADER_NAMES
 from tillroll.sources.tables import read_raw_lines
 
@@ -27,7 +28,8 @@ def parsed(spark, parser, texts) -> dict:
 def test_numbers_follow_the_decimal_grammar(spark):
     rng = random.Random(0)
     # Random near-numbers, made up for the test.
-    texts = ["".join(rng.choices("0123456789..+-eE \tdfxp,", k=rng.randrange(6))) for _ in range(3000)]
+    alphabet = "0123456789..+-eE \tdfxp,"
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(6))) for _ in range(3000)]
     texts += ["NaN", "Infinity", "-inf", "0x1p3", "1e999", "\x001", "1\n", "١", "1\xa0", "1_0"]
 
     def expected(text):
@@ -118,6 +120,14 @@ def test_cleaned_lines_are_kept_for_later_jobs_and_refreshed_by_a_rerun(spark, t
     spark.catalog.clearCache()
 
 
+def test_stored_cleaned_lines_serve_as_a_data_folder(spark, odd_tables, tmp_path):
+    clean_lines(spark, odd_tables, str(tmp_path))
+    stored = history(spark, str(tmp_path))
+    assert stored.dtypes == history(spark, odd_tables).dtypes
+    assert "GreaterThan(quantity,0)" in physical_plan(sales(stored))
+    assert_matches_statement(monthly_sales(spark, str(tmp_path)), "monthly_sales", odd_tables)
+
+
 def test_a_filter_on_the_date_does_not_parse_it_twice(spark, tmp_path):
     dated = sales(history(spark, write_tables(tmp_path, lines=[line()])), "invoice_ts")
     assert physical_plan(dated).count("as timestamp_ntz") == 1

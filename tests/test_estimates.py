@@ -144,6 +144,7 @@ def test_the_seed_alone_decides_the_sample(spark):
     lines = [line(invoice_no=number) for number in range(400)]
 
     def drawn(ordered, seed):
-        return {row[0] for row in rows(estimates.invoice_sample(cleaned(spark, *ordered), seed=seed))}
+        sample = estimates.invoice_sample(cleaned(spark, *ordered), seed=seed)
+        return {row.invoice_no for row in sample.collect()}
 
     assert drawn(lines, 1) == drawn(reversed(lines), 1) != drawn(lines, 2)

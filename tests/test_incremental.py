@@ -51,6 +51,16 @@ def test_a_rerun_takes_only_what_the_feed_has_gained(spark, tmp_path):
     assert spend(message(1), message(2)) == [(7.5,)]
 
 
+def test_a_stopped_load_loses_nothing_if_the_feed_grows_before_the_rerun(spark, tmp_path):
+    data_dir = write_tables(tmp_path, lines=[line()], feed=[message(1)])
+    # The history and the load's claims are committed, and its totals are not.
+    with stopped_before_commit(3):
+        upkeep.customer_totals_upsert(spark, data_dir, data_dir, 1)
+    write_tables(tmp_path, lines=[line()], feed=[message(1), message(2)])
+    totals = upkeep.customer_totals_upsert(spark, data_dir, data_dir, 1)
+    assert rows(totals.select("spend")) == [(7.5,)]
+
+
 def test_loads_cover_any_ids(spark):
     ids = [-(2**63), -1, 0, 2**63 - 1]
     loads = list(cut_into_loads(frame(spark, "feed", [message(n) for n in ids]), "line_id", 3))

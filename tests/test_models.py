@@ -10,7 +10,7 @@ import pytest
 from tests.support.compare import assert_same_rows, rows, run_statement
 from tests.support.tables import cleaned, line, odd_rows, write_tables
 from tillroll.analytics.customers import recency_frequency_spend
-from tillroll.models import anomalies, customer_outlook, demand, recommendations
+from tillroll.models import anomalies, categories, customer_outlook, demand, recommendations
 from tillroll.models.linear import LinearModel
 from tillroll.models.segments import Segmentation
 from tillroll.plans import predictions
@@ -153,7 +153,8 @@ def test_demand(spark, data_dir, dated, tmp_path):
         (code, week, units.get((code, week), 0)) for code in sorted(codes) for week in range(4)
     ]
     naive = found.stock_code.map(lambda code: units.get((code, -1), 0))
-    error, naive_error = ((f - found.actual_units).abs().sum() for f in (found.forecast_units, naive))
+    error = (found.forecast_units - found.actual_units).abs().sum()
+    naive_error = (naive - found.actual_units).abs().sum()
     assert error < naive_error == quality(tmp_path)["baseline_absolute_error"]
     assert found.forecast_units.min() >= 0
     assert 0.5 < found.forecast_units.sum() / found.actual_units.sum() < 2
@@ -215,14 +216,29 @@ def test_anomaly_scores_are_null_when_units_just_follow_lines(spark):
     assert rows(scores.select("score")) == [(None,)] * 8
 
 
+def test_a_product_with_only_a_rare_word_joins_what_it_is_bought_with(spark):
+    kinds = [("MUG", "TEAPOT", "PLATE"), ("TROWEL", "TWINE", "SPADE")]
+    baskets = [[f"{noun} {size}" for noun in nouns for size in "SML"] for nouns in kinds]
+    baskets[1].append("DIBBER")
+    lines = [
+        line(invoice_no=f"{kind}-{order}", stock_code=name, description=name)
+        for kind, names in enumerate(baskets)
+        for order in range(5)
+        for name in names
+    ]
+    products = categories.categorise(cleaned(spark, *lines), 2)
+    found = dict(rows(products.select("stock_code", "category")))
+    assert found["DIBBER"] == found["SPADE S"] != found["MUG S"]
+
+
 def test_categories_follow_the_kind_of_product_and_not_its_colour(spark, tmp_path):
     kinds = [("MUG", "TEAPOT", "PLATE"), ("TROWEL", "TWINE", "SPADE"), ("KITE", "PUZZLE", "BALL")]
     colours = ("RED", "BLUE", "GREEN")
     lines = [line(stock_code=None), line(stock_code="?", description=None)]
     for kind, nouns in enumerate(kinds):
         names = [f"{colour} {noun}" for colour in colours for noun in nouns]
-        for order in range(5):
-            lines += [line(invoice_no=f"{kind}-{order}", stock_code=n, description=n) for n in names]
+        for number in range(5 * kind, 5 * kind + 5):
+            lines += [line(invoice_no=number, stock_code=name, description=name) for name in names]
     data_dir = write_tables(tmp_path, lines=lines)
 
     report = predictions.product_categories(spark, data_dir, data_dir, count=3).collect()

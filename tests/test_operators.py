@@ -51,7 +51,8 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, large_data, how):
 
 
 def test_a_hot_key_is_dealt_out_and_a_small_lookup_is_broadcast(spark, large_data, configure):
-    facts, names = spark.range(400).selectExpr("id", "id div 400 as key"), spark.range(1).toDF("key")
+    facts = spark.range(400).selectExpr("id", "id div 400 as key")
+    names = spark.range(1).toDF("key")
     joined = joins.join_lookup(facts, names, ["key"])
     assert max(n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())) < 200
     configure({joins.BROADCAST_BYTES_SETTING: "1000"})

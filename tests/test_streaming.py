@@ -96,7 +96,8 @@ def test_a_late_line_joins_two_sessions_across_a_month_end(spark, tmp_path):
 def test_a_trailing_line_moves_its_invoice_to_an_earlier_day(spark, tmp_path):
     dates = [None, "2024-02-01 09:00:00", "2023-12-30 09:00:00"]
     batches = ([message(number, invoice_date=date)] for number, date in enumerate(dates))
-    result = InvoiceKpis(spark, str(tmp_path / "job")).run(Landing(spark, tmp_path).deliver(*batches))
+    stream = Landing(spark, tmp_path).deliver(*batches)
+    result = InvoiceKpis(spark, str(tmp_path / "job")).run(stream)
     assert rows(result) == [(datetime(2023, 12, 30).date(), 1, 0, 7.5, 7.5, 3.0)]
 
 

@@ -1,6 +1,6 @@
 """Cut a backlog into loads, and keep a message from counting in more than one of them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,23 +30,24 @@ def cut_into_loads(backlog: DataFrame, by: str, parts: int) -> Iterator[tuple[st
 
 
 class MessageLedger:
-    """Which load counted which feed message.
+    """The feed messages that each load has seen.
 
-    A load claims its messages here before it changes anything else. If it stops after that, no
-    other load counts them and its own second attempt finds them again. Deliveries of one message
-    share their posting time, so a load reads only the months in which its messages were posted.
+    A load records its messages here before it changes anything else, but the record only binds
+    other loads once that load is complete. A stopped load therefore holds no message back, even if
+    it is never run again. Deliveries of one message share their posting time, so a load reads only
+    the months in which its messages were posted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._claims = StoredTable(spark, path, partition_by="posted_month")
 
-    def claim(self, deliveries: DataFrame, load: str) -> DataFrame:
-        """One row for each message among the deliveries that no other load has claimed."""
+    def claim(self, deliveries: DataFrame, load: str, complete: Sequence[str]) -> DataFrame:
+        """One row for each message among the deliveries that no ``complete`` load has counted."""
         labelled = deliveries.withColumns(
             {"posted_month": year_month("posted_at"), "load": F.lit(load)}
         )
         ids = labelled.select("line_id", "load", "posted_month")
         claims = self._claims.read(self._claims.partitions_of(ids), like=ids)
-        taken = claims.where(F.col("load") != load).select("line_id")
-        self._claims.append(ids.join(taken, "line_id", "left_anti").distinct(), load)
-        return deliveries.join(taken, "line_id", "left_anti").distinct()
+        counted = claims.where(F.col("load").isin(*complete)).select("line_id")
+        self._claims.append(ids.join(counted, "line_id", "left_anti").distinct(), load)
+        return deliveries.join(counted, "line_id", "left_anti").distinct()

@@ -29,7 +29,7 @@ class CustomerTotals:
         message = ["line_id", "posted_at"]
         sold = sales(clean(deliveries, keep=message), "customer_id")
         sold = checkpoint(sold.select(*message, "customer_id", "invoice_ts", "amount"))
-        self._add(self._ledger.claim(sold, load), load, from_feed=True)
+        self._add(self._ledger.claim(sold, load, self.table.loads()), load, from_feed=True)
 
     def read(self) -> DataFrame:
         """One row per customer, with the ``origin`` of their sales: history, feed or both."""

@@ -12,21 +12,22 @@ from pyspark.sql import functions as F
 from tillroll.analytics import reports
 from tillroll.analytics.baskets import MIN_PAIR_BASKETS, basket_members
 from tillroll.analytics.totals import Totals
-from tillroll.functions.aggregates import total
+from tillroll.functions.aggregates import sums, total
 from tillroll.functions.money import ratio
 from tillroll.models.clustering import fit_centres, nearest
 from tillroll.operators.itemsets import frequent_pairs
-from tillroll.operators.joins import Lookup
+from tillroll.operators.joins import Lookup, join_lookup
 from tillroll.operators.ordering import top_n_per_group
 from tillroll.storage.workspace import checkpoint
 
 UNCATEGORISED = "uncategorised"
 
-# Only the table of these words against each other is collected, so this bounds its size.
-_VOCABULARY_SIZE = 256
-_MIN_PRODUCTS_PER_WORD = 2
-# Words on few products have noisy links; this damps them by a multiple of the mean word's links.
-_REGULARISATION = 1.0
+# Every word is placed by its links to this many of the commonest words, the anchors. Only the
+# table of the anchors against each other is collected, so its size is fixed.
+_ANCHORS = 256
+_MIN_PRODUCTS_PER_ANCHOR = 2
+# Coordinates are whole numbers up to this size, so they add up to the same point in any order.
+_GRID = 1e6
 _LABEL_WORDS = 3
 _TRIES = 3
 
@@ -39,13 +40,11 @@ def categorise(lines: DataFrame, categories: int = 8) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(r"\p{L}{3,}"), 0))
     sold = reports.product_revenue_with_dim(Totals(lines))
     products = checkpoint(sold.select("stock_code", "revenue", words.alias("words")))
-    vocabulary = _commonest_words(products)
-    known_words = F.array_intersect("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    products = products.withColumn("words", known_words)
+    anchors = _commonest_words(products)
+    pairs = checkpoint(frequent_pairs(basket_members(lines), MIN_PAIR_BASKETS))
+    links = checkpoint(_word_links(products, pairs, anchors))
 
-    links = frequent_pairs(basket_members(lines), MIN_PAIR_BASKETS)
-    vectors = _place_words(_word_links(products, links, vocabulary), categories)
-    points = checkpoint(_place_products(products, vocabulary, vectors))
+    points = checkpoint(_place_products(products, _place_words(links, anchors, categories)))
     centres = sorted(fit_centres(points, categories, _TRIES))
     placed = points.select("stock_code", nearest(centres)["index"].alias("category"), "keyword")
     return products.drop("words").join(placed, "stock_code", "left")
@@ -71,60 +70,72 @@ def revenue_by_category(products: DataFrame) -> DataFrame:
 
 def _commonest_words(products: DataFrame) -> list[str]:
     counts = products.select(F.explode("words").alias("word")).groupBy("word").count()
-    shared = counts.where(F.col("count") >= _MIN_PRODUCTS_PER_WORD)
-    return [row.word for row in shared.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
+    shared = counts.where(F.col("count") >= _MIN_PRODUCTS_PER_ANCHOR)
+    return [row.word for row in shared.orderBy(F.desc("count"), "word").take(_ANCHORS)]
 
 
-def _word_links(products: DataFrame, links: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often two words stand on different sides of a link, leaving out the shared ones."""
+def _word_links(products: DataFrame, pairs: DataFrame, anchors: list[str]) -> DataFrame:
+    """How often a ``word`` and an ``anchor`` tell the two products of a pair apart."""
     described = Lookup(products.select("stock_code", "words"), ["stock_code"], stored=True)
-    with_a = described.join(checkpoint(links), stock_code="a", words="words_a")
-    counts = (
-        described.join(with_a, stock_code="b", words="words_b")
-        .withColumn("one", F.explode(F.array_except("words_a", "words_b")))
-        .withColumn("other", F.explode(F.array_except("words_b", "words_a")))
-        .groupBy("one", "other")
+    with_a = described.join(pairs, stock_code="a", words="in_a")
+    return (
+        described.join(with_a, stock_code="b", words="in_b")
+        .selectExpr("array_except(in_a, in_b) as a", "array_except(in_b, in_a) as b")
+        .selectExpr("stack(2, a, b, b, a) as (own, other)")
+        .select("own", F.explode("other").alias("anchor"))
+        .where(F.col("anchor").isin(anchors))
+        .select(F.explode("own").alias("word"), "anchor")
+        .groupBy("word", "anchor")
         .count()
     )
-    index = {word: position for position, word in enumerate(vocabulary)}
-    table = np.zeros((len(index), len(index)))
-    for one, other, count in counts.collect():
-        table[index[one], index[other]] = count
-    return table + table.T
-
-
-def _place_words(links: np.ndarray, dimensions: int) -> np.ndarray:
-    """One row per word, from the leading eigenvectors of its links beyond chance."""
-    vectors = np.zeros((len(links), dimensions))
-    if not links.any():
-        return vectors
-    degrees = links.sum(axis=1)
-    damped = np.sqrt(degrees + _REGULARISATION * degrees.mean())
-    surplus = (links - np.outer(degrees, degrees) / degrees.sum()) / np.outer(damped, damped)
-    strengths, directions = np.linalg.eigh(surplus)
-    leading = (directions * strengths.clip(min=0))[:, ::-1][:, :dimensions]
-    vectors[:, : leading.shape[1]] = leading / damped[:, np.newaxis]
-    return vectors / (np.abs(vectors).max() or 1.0)
-
-
-def _place_products(products: DataFrame, vocabulary: list[str], vectors: np.ndarray) -> DataFrame:
-    """Each product's ``point``, the unit-length sum of its words, and its longest word."""
-    # Whole numbers add up to the same point in any order.
-    steps = np.rint(vectors * 1e6).astype(int).tolist()
-    lengths = np.linalg.norm(vectors, axis=1).tolist()
-    table = products.sparkSession.createDataFrame(
-        list(zip(vocabulary, steps, lengths)), "word string, steps array<bigint>, length double"
+
+
+def _place_words(links: DataFrame, anchors: list[str], dimensions: int) -> DataFrame:
+    """Each ``word`` at the mean of the anchors it is linked to, with one column per axis.
+
+    Words on few products have noisy links. So every word also counts as linked to the origin, as
+    often as the mean anchor has links.
+    """
+    index = {word: position for position, word in enumerate(anchors)}
+    table = np.zeros((len(anchors), len(anchors)))
+    for word, anchor, count in links.where(F.col("word").isin(anchors)).collect():
+        table[index[word], index[anchor]] = count
+    damping = float(table.sum()) / max(1, len(anchors))
+
+    coordinates = _anchor_coordinates(table, damping, dimensions).tolist()
+    placed = links.sparkSession.createDataFrame(
+        list(zip(anchors, coordinates)), "anchor string, at array<bigint>"
+    )
+    means = (
+        F.expr(f"rint(sum(count * at[{axis}]) / (sum(count) + {damping})) as axis_{axis}")
+        for axis in range(dimensions)
     )
-    axes = range(vectors.shape[1])
+    return links.join(F.broadcast(placed), "anchor").groupBy("word").agg(*means)
+
+
+def _anchor_coordinates(links: np.ndarray, damping: float, dimensions: int) -> np.ndarray:
+    """One row per anchor, from the leading eigenvectors of the links beyond chance."""
+    coordinates = np.zeros((len(links), dimensions))
+    if links.any():
+        degrees = links.sum(axis=1)
+        scale = np.sqrt(degrees + damping)
+        surplus = (links - np.outer(degrees, degrees) / degrees.sum()) / np.outer(scale, scale)
+        strengths, directions = np.linalg.eigh(surplus)
+        leading = (directions * (strengths > 0))[:, ::-1][:, :dimensions] / scale[:, np.newaxis]
+        coordinates[:, : leading.shape[1]] = leading - np.average(leading, 0, degrees)
+    return np.rint(coordinates * _GRID / (np.abs(coordinates).max(initial=0) or 1)).astype(int)
+
+
+def _place_products(products: DataFrame, words: DataFrame) -> DataFrame:
+    """Each product's ``point``, the unit-length sum of its words, and its farthest ``keyword``."""
+    axes = words.drop("word").columns
+    length = F.sqrt(sum(F.col(axis) ** 2 for axis in axes))
+    mentions = products.select("stock_code", F.explode("words").alias("word"))
     summed = (
-        products.select("stock_code", F.explode("words").alias("word"))
-        .join(F.broadcast(table), "word")
+        join_lookup(mentions, words.withColumn("length", length), ["word"])
         .groupBy("stock_code")
-        .agg(
-            F.array(*(F.sum(F.get("steps", axis)).cast("double") for axis in axes)).alias("sum"),
-            F.max(F.struct("length", "word"))["word"].alias("keyword"),
-        )
-        .withColumn("norm", F.sqrt(F.aggregate("sum", F.lit(0.0), lambda sofar, x: sofar + x * x)))
+        .agg(*sums(*axes), F.max(F.struct("length", "word"))["word"].alias("keyword"))
+        .withColumn("length", length)
     )
-    point = F.transform("sum", lambda x: x / F.col("norm"))
-    return summed.where("norm > 0").select("stock_code", point.alias("point"), "keyword")
+    point = F.array(*(F.col(axis) / F.col("length") for axis in axes))
+    return summed.where("length > 0").select("stock_code", point.alias("point"), "keyword")

@@ -25,21 +25,16 @@ def accumulate(
     order: Order,
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
-    block: Column | None = None,
 ) -> DataFrame:
     """Running sums and maxima within each group of ``keys``, null being a key like any other.
 
     Every named column ``c`` gains ``c_so_far``, which covers the row itself, and ``c_overall``,
-    which covers its whole group. A group is cut into blocks that are accumulated side by side,
-    each starting from the totals of the blocks before it. ``block`` must rise with ``order``, as
-    the day does with the time; without it the rows are cut into ranges of about equal size.
+    which covers its whole group. The rows are cut into blocks of about equal size that are
+    accumulated side by side, each starting from the totals of the blocks before it.
     """
-    if block is None:
-        # Range boundaries come from a sample, so they are fixed before the rows are read twice.
-        ranges = rows.repartitionByRange(*keys, *order)
-        blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
-    else:
-        blocks = rows.withColumn("_block", block)
+    # Range boundaries come from a sample, so they are fixed before the rows are read twice.
+    ranges = rows.repartitionByRange(*keys, *order)
+    blocks = checkpoint(ranges.withColumn("_block", F.spark_partition_id()))
     group = ["_group"] if keys else []
     if keys:
         blocks = blocks.withColumn("_group", F.struct(*keys))

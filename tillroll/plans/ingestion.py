@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import file_checks, quality
 from tillroll.functions.money import as_doubles
-from tillroll.operators.cleaning import as_published, require_lines
+from tillroll.operators.cleaning import as_published, clean, require_lines
 from tillroll.plans.inputs import exports, feed, history, raw_history
 from tillroll.publishing import convert_workbooks
 from tillroll.schema import PUBLISHED_LINES_SCHEMA
@@ -13,14 +13,17 @@ from tillroll.storage.sinks import read_csv, store, write_csv
 from tillroll.storage.workspace import checkpoint, output_folder
 
 
-def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed history without its unpriced lines; fails if none is left.
+def clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The typed history without its unpriced lines, kept for later jobs; fails if none is left.
 
-    The lines stay cached, and later jobs of the session read them instead of parsing the text
-    again. Running this job again refreshes them, and ``spark.catalog.clearCache()`` frees them.
+    With ``output_dir`` the lines are stored there, and any job on the history can take that folder
+    as its data folder. Without it they are cached, and later jobs of the session on the same data
+    folder read the cache until ``spark.catalog.clearCache()`` frees it.
     """
-    lines = history(spark, data_dir).unpersist()
+    lines = clean(raw_history(spark, data_dir)).unpersist()
     require_lines(lines)
+    if output_dir:
+        return as_published(store(lines, tables.table_path(output_dir, tables.CLEANED_LINES)))
     return as_published(lines.persist())
 
 

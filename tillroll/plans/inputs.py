@@ -1,5 +1,7 @@
 """The inputs that jobs start from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean
@@ -12,7 +14,14 @@ def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned trading history; Spark serves it from cache once ``clean_lines`` has run."""
+    """The cleaned trading history.
+
+    A data folder may hold the table that ``clean_lines`` stores in place of the raw one. Nothing
+    is parsed then, and filters on dates and numbers reach the files.
+    """
+    has_table = partial(tables.has_table, spark, data_dir)
+    if not has_table(tables.LINES) and has_table(tables.CLEANED_LINES):
+        return tables.read_table(spark, data_dir, tables.CLEANED_LINES)
     return clean(raw_history(spark, data_dir))
 
 

@@ -15,9 +15,6 @@ RAW_COLUMNS = list(HEADER_NAMES)
 RAW_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 
 FEED_SCHEMA = f"line_id bigint, posted_at timestamp_ntz, {RAW_SCHEMA}"
-CORRECTIONS_SCHEMA = (
-    f"correction_id bigint, corrected_at timestamp_ntz, is_void boolean, {RAW_SCHEMA}"
-)
 FILES_SCHEMA = (
     "file_id bigint, file_name string, received_at timestamp_ntz, text_encoding string, "
     "file_bytes binary"

@@ -9,6 +9,7 @@ from tillroll.schema import HEADER_NAMES, RAW_COLUMNS
 from tillroll.storage.files import child, matches_anything
 
 LINES = "invoice_lines"
+CLEANED_LINES = "cleaned_lines"
 FILES = "invoice_files"
 WORKBOOKS = "invoice_workbooks"
 FEED = "invoice_feed"
@@ -33,6 +34,11 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds a table."""
+    return matches_anything(spark, table_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, as it is."""
     path = table_path(data_dir, name)

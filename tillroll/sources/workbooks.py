@@ -1,6 +1,7 @@
 """Read spreadsheet exports into raw invoice lines, many workbooks side by side."""
 
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -40,33 +41,32 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
         + [(name, pa.string()) for name in text_columns]
     )
 
-    def read(content: bytes) -> list[dict]:
-        try:
-            rows = dict(xlsx.Workbook(content).rows())
-        # A damaged archive can fail in the zip, XML or number readers, each in its own way.
-        except Exception as error:
-            if isinstance(error, MemoryError):
-                raise
-            return [{"refusal": f"cannot be opened: {error}"}]
-        header = {name: column for column, name in reversed(rows.pop(1, {}).items())}
+    def read(origin: dict, content: bytes) -> Iterator[dict]:
+        rows = xlsx.Workbook(content).rows()
+        first_row_no, names = next(rows, (1, {}))
+        header = {name: column for column, name in reversed(names.items()) if first_row_no == 1}
         if missing := sorted(set(required) - set(header)):
-            return [{"refusal": f"missing columns: {', '.join(missing)}"}]
+            yield origin | {"refusal": f"missing columns: {', '.join(missing)}"}
+            return
         columns = {raw: header[name] for raw, name in zip(RAW_COLUMNS, required)}
-        return [
-            {"row_no": row_no} | {raw: texts.get(column) for raw, column in columns.items()}
-            for row_no, texts in rows.items()
-        ]
+        for row_no, texts in rows:
+            yield origin | {"row_no": row_no} | {raw: texts.get(at) for raw, at in columns.items()}
+
+    def in_batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, layout)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for workbook_id, file_name, content in zip(*batch.columns):
-                origin = {"workbook_id": workbook_id.as_py(), "file_name": file_name.as_py()}
-                pending += [origin | row for row in read(content.as_py())]
-                if len(pending) >= _ROWS_PER_BATCH:
-                    yield from pa.Table.from_pylist(pending, layout).to_batches(_ROWS_PER_BATCH)
-                    pending = []
-        yield from pa.Table.from_pylist(pending, layout).to_batches()
+        for origin in chain.from_iterable(batch.to_pylist() for batch in batches):
+            content = origin.pop("file_bytes")
+            try:
+                sheet = list(in_batches(read(origin, content)))
+            except MemoryError:
+                raise
+            # A damaged archive can fail in the zip, XML or number readers, each in its own way.
+            except Exception as error:
+                sheet = in_batches(iter([origin | {"refusal": f"cannot be opened: {error}"}]))
+            yield from sheet
 
     schema = "workbook_id bigint, row_no int, " + ", ".join(f"{c} string" for c in text_columns)
     # Unpacking a workbook costs far more than moving it, and a few splits can hold thousands.

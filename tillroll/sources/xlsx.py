@@ -75,7 +75,8 @@ class Workbook:
     def _date_text(self, stored: str) -> str:
         days = float(stored)
         # The usual calendar has a 29 February 1900, so days before it count from a day later.
-        epoch = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 30 + (0 < days < 60))
+        usual_epoch = datetime(1899, 12, 31 if 0 < days < 60 else 30)
+        epoch = datetime(1904, 1, 1) if self._from_1904 else usual_epoch
         try:
             return _to_the_second(epoch + timedelta(days=days))
         except (OverflowError, ValueError):

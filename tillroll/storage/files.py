@@ -29,8 +29,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def listed_paths(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark listed for a scan, spelled as in ``_metadata``."""
-    listed = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    return scan.sparkSession.createDataFrame(listed).selectExpr("replace(uri, ':///', ':/') as path")
+    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
+    return scan.sparkSession.createDataFrame(uris).selectExpr("replace(uri, ':///', ':/') as path")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
