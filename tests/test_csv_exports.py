@@ -13,7 +13,7 @@ from tillroll.analytics import file_checks
 from tillroll.errors import BadFileError, InputNotFoundError
 from tillroll.plans import ingestion, reporting
 from tillroll.schema import RAW_COLUMNS
-from tillroll.sources import csv_exports
+from tillroll.sources import csv_exports, split_csv
 
 
 def awkward_exports(count: int, lines: int) -> list[bytes]:
@@ -76,6 +76,21 @@ def test_a_folder_reads_the_same_whole_or_split_over_tasks(
     assert [count for count, in rows(counts)] == [122, 122, 122, None, None, 0, None]
 
 
+def test_a_record_may_span_many_blocks_and_a_stray_quote_loses_nothing(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    monkeypatch.setattr(split_csv, "_LONGEST_RECORD_BYTES", 500)
+    long, plain = line(description="a,b\n" * 30), [line(description=n) for n in range(40)]
+    (tmp_path / "a.csv").write_text(csv_text([line(), long, *plain]).replace("MUG", '10" POT'))
+    (tmp_path / "b.csv").write_text(csv_text([line(), *plain]).replace("MUG", 'POT 10"'))
+
+    exports = csv_exports.from_path(spark, str(tmp_path), whole_file_bytes=0)
+
+    expected = ['10" POT', 'POT 10"', *(row["description"] for row in [long, *plain, *plain])]
+    assert_same_rows(csv_exports.raw_lines(exports).select("description"), zip(expected))
+
+
 def test_the_sample_exports_read_as_python_reads_them(spark, data_root, tmp_path):
     data_dir = data_root / "sf0.01"
     files = pq.read_table(data_dir / "invoice_files.parquet").to_pylist()

@@ -11,6 +11,7 @@ into a frame of *exports*, with one row per small file and many per large one:
 * ``body``: whole records that follow the header. A refused file has a single row, with null here.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,6 @@ from tillroll.operators.joins import Lookup, spread
 from tillroll.schema import HEADER_NAMES, RAW_COLUMNS
 from tillroll.sources.split_csv import read_pieces
 from tillroll.sources.tables import require_input
-from tillroll.storage.files import listed_paths
 
 # A file up to this size is parsed by one task; a larger one is shared out.
 WHOLE_FILE_BYTES = 8 * 2**20
@@ -58,16 +58,21 @@ def from_path(
         (F.col("_metadata.file_size") > whole_file_bytes) | name.rlike(_COMPRESSED_NAME)
     )
     listing = spark.read.format("binaryFile").load(path)
-    small = listing.where(~is_split).select(name.alias("file_name"), "content")
-    # A scan skips files without bytes, and those must be reported as refused like any other.
-    empty = listed_paths(listing).subtract(listing.select(name)).withColumn("content", F.lit(b""))
-    text = charsets.decode_as(F.col("content"), encoding)
-    exports = _of_whole_files(_with_id(small.union(empty)), text)
-
-    large = listing.where(is_split).select(name.alias("file_name"))
-    if large.isEmpty():
+    listed = listing.inputFiles()
+    with_bytes, to_split = listing.agg(F.count("*"), F.count_if(is_split)).first()
+
+    whole = listing.where(~is_split).select(name.alias("file_name"), "content")
+    if with_bytes < len(listed):
+        # A scan skips files without bytes, and those must be reported as refused like any other.
+        names = spark.createDataFrame(pa.table({"uri": listed}))
+        empty = names.selectExpr("replace(uri, ':///', ':/')").subtract(listing.select(name))
+        whole = whole.union(empty.withColumn("content", F.lit(b"")))
+    exports = _of_whole_files(_with_id(whole), charsets.decode_as(F.col("content"), encoding))
+    if not to_split:
         return exports
-    return exports.unionByName(_of_pieces(large, read_pieces(spark, path, encoding, is_split)))
+    large = listing.where(is_split).select(name.alias("file_name"))
+    split = _of_pieces(large, read_pieces(spark, path, encoding, is_split))
+    return split if to_split == len(listed) else exports.unionByName(split)
 
 
 def records(exports: DataFrame) -> DataFrame:

@@ -2,24 +2,27 @@
 
 A task in the middle of a file cannot tell whether it starts inside quotes. But a record that
 spans lines starts and ends on a line with an odd number of quotes, and no other line has one. So
-each task packs its lines into runs that those odd lines separate. The odd lines are then paired
-up across tasks, and only what lies between a pair is shuffled to be joined again.
+each task packs its lines into blocks and counts those odd lines. A block that comes after an odd
+number of them starts inside a record, and hands the rest of that record back to an earlier block.
+Only these remainders and the counts are shuffled.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import charsets
-from tillroll.operators.joins import Lookup
-from tillroll.operators.ordering import accumulate
+from tillroll.operators.joins import Lookup, join_lookup
 from tillroll.storage.workspace import checkpoint
 
-# Odd lines farther apart than this are taken for stray quotes and not for one record.
+# A quote in the middle of a field, such as an inch mark; xBF ends a byte order mark.
+_STRAY_QUOTE = r'[^,"\xBF]"[^,"\r\n]'
+# Odd lines farther apart than this are taken for stray quotes too, and not for one record.
 _LONGEST_RECORD_BYTES = 64 * 2**20
 
 
@@ -28,59 +31,66 @@ def read_pieces(spark: SparkSession, path: str, encoding: str, wanted: Column) -
 
     A piece has a ``file_name``, a ``place`` that orders it within its file, and its ``text``.
     """
-    lines = spark.read.text(path, lineSep="\n").where(wanted)
-    runs = checkpoint(
-        _pack_lines(lines).select(
+    blocks = checkpoint(
+        _pack_lines(spark.read.text(path, lineSep="\n").where(wanted)).select(
             "file_name",
             # The ids count up within a split, and the checkpoint keeps them from changing.
             F.struct("split", F.monotonically_increasing_id().alias("id")).alias("place"),
-            "odd",
-            charsets.decode_as(F.col("content"), encoding).alias("text"),
+            "odd_lines",
+            *(charsets.decode_as(F.col(part), encoding).alias(part) for part in ("head", "rest")),
         )
     )
-    continued = Lookup(_runs_of_long_records(runs), ["place"])
-    if not continued.row_count:
-        return runs.drop("odd")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    joined = (
-        continued.join(runs)
-        .groupBy("file_name", "long_record")
-        .agg(F.min("place").alias("place"), F.array_join(in_order, "").alias("text"))
-    )
-    whole = continued.join(runs, "left_anti").drop("odd")
-    return whole.unionByName(checkpoint(joined.drop("long_record")))
+    parts = ["head", "rest"]
+    continuing = Lookup(_continuing_blocks(blocks), ["place"])
+    if continuing.row_count:
+        heads = F.sort_array(F.collect_list(F.struct("place", "head")))["head"]
+        remainders = continuing.join(blocks).groupBy("continues").agg(F.array_join(heads, ""))
+        marked = continuing.join(blocks, "left")
+        blocks = join_lookup(marked, remainders.toDF("place", "remainder"), ["place"], "left")
+        parts = [F.when(F.col("continues").isNull(), F.col("head")), "rest", "remainder"]
+    return blocks.select("file_name", "place", F.concat_ws("", *parts).alias("text"))
 
 
 def _pack_lines(lines: DataFrame) -> DataFrame:
-    """Join a split's neighbouring lines; a line with an ``odd`` number of quotes stays alone."""
+    """Blocks of a split's lines: a ``head`` that ends with the first odd line, and the ``rest``."""
+
+    def find_odd(texts: pa.Array) -> np.ndarray:
+        odd = np.flatnonzero(pc.count_substring(texts, '"').to_numpy() % 2)
+        return odd[pc.count_substring_regex(texts.take(odd), _STRAY_QUOTE).to_numpy() % 2 == 0]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            names, splits, content = batch.columns
-            odd = pc.count_substring(content, '"').to_numpy() % 2 == 1
-            moved = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in (names, splits)))
-            starts = np.flatnonzero(np.r_[True, np.asarray(moved) | odd[1:] | odd[:-1]])
-            runs = pa.ListArray.from_arrays(np.r_[starts, len(batch)], content)
-            joined = pc.binary_join(runs, pa.scalar(b"", content.type))
-            packed = batch.take(starts).set_column(2, "content", joined)
-            yield packed.append_column("odd", pa.array(odd[starts]))
+            origin, texts = batch.drop_columns("line"), batch["line"]
+            moved = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in origin.columns))
+            for start, end in pairwise([0, *np.flatnonzero(moved) + 1, len(batch)]):
+                odd = find_odd(texts[start:end])
+                cut = start + odd[0] + 1 if len(odd) else end
+                halves = pa.ListArray.from_arrays([start, cut, end], texts)
+                joined = pc.binary_join(halves, pa.scalar(b"", texts.type))
+                block = {"odd_lines": [len(odd)], "head": joined[:1], "rest": joined[1:]}
+                yield pa.record_batch(origin.slice(start, 1).to_pydict() | block)
 
     return lines.selectExpr(
         "_metadata.file_path as file_name",
         "_metadata.file_block_start as split",
-        r"cast(value || '\n' as binary) as content",
-    ).mapInArrow(pack, "file_name string, split bigint, content binary, odd boolean")
-
-
-def _runs_of_long_records(runs: DataFrame) -> DataFrame:
-    """The ``place`` of each run within a record that spans lines, and that record's number."""
-    sized = runs.selectExpr("file_name", "place", "int(odd) as odd", "octet_length(text) as bytes")
-    record = ["file_name", "long_record"]
-    inside = (
-        accumulate(sized, ["file_name"], ["place"], sums=["odd"])
-        .where("odd = 1 or odd_so_far % 2 = 1")
-        .withColumn("long_record", F.ceil(F.col("odd_so_far") / 2))
+        r"cast(value || '\n' as binary) as line",
+    ).mapInArrow(pack, "file_name string, split bigint, odd_lines bigint, head binary, rest binary")
+
+
+def _continuing_blocks(blocks: DataFrame) -> DataFrame:
+    """The ``place`` of each block that starts inside a record, and of the block it ``continues``.
+
+    The windows hold a few numbers per block, and a block stands for thousands of lines.
+    """
+    in_file = Window.partitionBy("file_name").orderBy("place")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    can_start_a_record = ~F.col("inside") | (F.col("odd_lines") > 0)
+    return (
+        blocks.selectExpr("file_name", "place", "odd_lines", "octet_length(head) as bytes")
+        .withColumn("inside", F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2 == 1)
+        .withColumn("continues", F.max(F.when(can_start_a_record, F.col("place"))).over(earlier))
+        .where("inside")
+        .withColumn("bytes", F.sum("bytes").over(Window.partitionBy("file_name", "continues")))
+        .where(F.col("bytes") <= _LONGEST_RECORD_BYTES)
+        .select("place", "continues")
     )
-    lengths = inside.groupBy(*record).agg(F.sum("bytes").alias("length"))
-    strays = lengths.where(F.col("length") > _LONGEST_RECORD_BYTES)
-    return inside.join(strays, record, "left_anti").select("place", "long_record")
