@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics import reports
 from tillroll.analytics.reports import REPORTS
-from tillroll.analytics.totals import Totals, shared_totals
+from tillroll.analytics.totals import ALL_GRAINS, BY_INVOICE, Totals, shared_totals
 from tillroll.errors import ReconciliationError
 from tillroll.functions.aggregates import sums, total
 
@@ -41,9 +41,15 @@ class ReportSuite:
 
 
 @contextmanager
-def open_suite(lines: DataFrame, options: ReportOptions = ReportOptions()) -> Iterator[ReportSuite]:
-    """A suite whose reports share one pass over the cleaned lines, until the block ends."""
-    with shared_totals(lines) as totals:
+def open_suite(
+    lines: DataFrame, options: ReportOptions = ReportOptions(), rankings_only: bool = False
+) -> Iterator[ReportSuite]:
+    """A suite whose reports share one pass over the cleaned lines, until the block ends.
+
+    ``rankings_only`` leaves out the totals per invoice, which are by far the largest.
+    """
+    grains = [grain for grain in ALL_GRAINS if not (rankings_only and grain == BY_INVOICE)]
+    with shared_totals(lines, grains) as totals:
         yield ReportSuite(totals, options)
 
 

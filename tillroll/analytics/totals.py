@@ -1,7 +1,8 @@
 """The additive measures of the cleaned lines, from which all standard reports follow."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +12,15 @@ from tillroll.storage.files import ScratchFolder, child
 from tillroll.storage.sinks import store
 from tillroll.storage.workspace import shared_folder
 
+Grain = tuple[str, ...]
+
 BY_INVOICE = ("invoice_no",)
 BY_CUSTOMER = ("country", "customer_id")
 BY_PRODUCT = ("stock_code", "description")
 BY_MONTH = ("year_month",)
 
 # Smallest first, so that a question is answered from the smallest totals that can answer it.
-_GRAINS = (BY_MONTH, BY_CUSTOMER, BY_PRODUCT, BY_INVOICE)
-_KEYS = [key for grain in _GRAINS for key in grain]
+ALL_GRAINS = (BY_MONTH, BY_CUSTOMER, BY_PRODUCT, BY_INVOICE)
 # What one line adds to each measure. Units and money stay null in a group without a sale.
 _MEASURES = {
     "line_count": "1",
@@ -36,7 +38,7 @@ class Totals:
     def __init__(self, lines: DataFrame):
         self.spark = lines.sparkSession
         measures = (f"{value} as {name}" for name, value in _MEASURES.items())
-        self._facts = lines.selectExpr(*_KEYS, *measures)
+        self._facts = lines.selectExpr(*chain(*ALL_GRAINS), *measures)
 
     def by(self, *keys: str) -> DataFrame:
         """One row of measures for each value of the keys, null included."""
@@ -44,16 +46,17 @@ class Totals:
 
 
 class _StoredTotals(Totals):
-    """Answers from totals by month, customer, product and invoice that are written up front."""
+    """Answers from totals that are written up front, and from the lines where those cannot."""
 
-    def __init__(self, lines: DataFrame, folder: str):
+    def __init__(self, lines: DataFrame, grains: Sequence[Grain], folder: str):
         super().__init__(lines)
-        grain = F.coalesce(*(F.when(F.grouping(g[0]) == 0, n) for n, g in enumerate(_GRAINS)))
-        grouped = self._facts.groupingSets(_GRAINS, *_KEYS)
+        self._grains = grains
+        grain = F.coalesce(*(F.when(F.grouping(g[0]) == 0, n) for n, g in enumerate(grains)))
+        grouped = self._facts.groupingSets(grains, *chain(*grains))
         self._stored = store(grouped.agg(*sums(*_MEASURES), grain.alias("grain")), folder, "grain")
 
     def by(self, *keys: str) -> DataFrame:
-        for number, grain in enumerate(_GRAINS):
+        for number, grain in enumerate(self._grains):
             if set(keys) <= set(grain):
                 rows = self._stored.where(f"grain = {number}").selectExpr(*keys, *_MEASURES)
                 is_coarser = len(keys) < len(grain)
@@ -62,12 +65,12 @@ class _StoredTotals(Totals):
 
 
 @contextmanager
-def shared_totals(lines: DataFrame) -> Iterator[Totals]:
+def shared_totals(lines: DataFrame, grains: Sequence[Grain] = ALL_GRAINS) -> Iterator[Totals]:
     """One cleaned input for many reports, released when the block ends.
 
-    Caching the lines would keep all of them. They are instead read once, and added up at all four
+    Caching the lines would keep all of them. They are instead read once, and added up at all the
     grains in a single aggregation that goes to the shared folder. Results that must outlive the
     block have to be written or checkpointed inside it.
     """
     with ScratchFolder(lines.sparkSession, shared_folder(lines.sparkSession)) as scratch:
-        yield _StoredTotals(lines, child(scratch, "totals"))
+        yield _StoredTotals(lines, grains, child(scratch, "totals"))

@@ -52,7 +52,9 @@ def tastes(all_orders: DataFrame) -> DataFrame:
     """Per customer and product: ``interest`` by the cutoff (null if not bought), and ``later``."""
     earlier = F.when(F.col("age") > 0, F.col("age"))
     interest = F.sqrt(F.count(earlier)) * F.pow(0.5, F.min(earlier) / _HALF_LIFE_DAYS)
-    pairs = spread(all_orders.withColumnRenamed("item", "stock_code"), *_PAIR).groupBy(*_PAIR)
+    # Ranges cut up a large customer, and let the votes of all others add up before a shuffle.
+    bought = spread(all_orders.withColumnRenamed("item", "stock_code"), *_PAIR, in_ranges=True)
+    pairs = bought.groupBy(*_PAIR)
     return checkpoint(pairs.agg(interest.alias("interest"), (F.min("age") <= 0).alias("later")))
 
 

@@ -1,5 +1,6 @@
 """Join many facts to a table with one row per key, whatever its size and however hot a key is."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ HOT_KEY_ROWS_SETTING = "spark.tillroll.hotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES_SETTING: 64 * 2**20, HOT_KEY_ROWS_SETTING: 500_000}
 # A key that isn't among the thousand largest holds at most a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
+_SAMPLED_ROWS_PER_TASK = 100
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -48,12 +50,17 @@ def join_lookup(
 
 
 def hot_keys(facts: DataFrame, keys: Sequence[str], task_rows: int | None = None) -> dict[int, int]:
-    """For the hash of each key with more than ``task_rows`` facts, the tasks that it needs."""
+    """For the hash of each key with more than about ``task_rows`` facts, the tasks that it needs.
+
+    The facts are counted in a sample. That can only affect how evenly a join is spread.
+    """
     task_rows = task_rows or _setting(facts.sparkSession, HOT_KEY_ROWS_SETTING)
-    counts = facts.groupBy(F.xxhash64(*keys).alias("key")).count()
-    crowded = counts.where(F.col("count") > task_rows)
+    per_task = min(task_rows, _SAMPLED_ROWS_PER_TASK)
+    sample = facts.sample(per_task / task_rows, seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
+    crowded = counts.where(F.col("count") > per_task)
     largest = crowded.orderBy(F.desc("count"), "key").take(_MOST_HOT_KEYS)
-    return {key: -(-count // task_rows) for key, count in largest}
+    return {key: math.ceil(count / per_task) for key, count in largest}
 
 
 def salted_join(
@@ -76,14 +83,16 @@ def salted_join(
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows over all shuffle partitions ahead of a step that multiplies them.
+def spread(rows: DataFrame, *keys: str, in_ranges: bool = False) -> DataFrame:
+    """Share rows out over all shuffle partitions ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input and would merge such partitions into a few.
+    Keys are hashed, unless ``in_ranges`` asks to keep neighbouring ones together.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    repartition = rows.repartitionByRange if in_ranges else rows.repartition
+    return repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
 def _setting(spark: SparkSession, name: str) -> int:

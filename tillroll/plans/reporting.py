@@ -67,7 +67,7 @@ def answers_summary(
 
 def report_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading rows of each ranked report, without publishing anything."""
-    with open_suite(history(spark, data_dir)) as shared:
+    with open_suite(history(spark, data_dir), rankings_only=True) as shared:
         return checkpoint(suite.previews(shared))
 
 
@@ -75,7 +75,7 @@ def revenue_reconciliation(
     spark: SparkSession, data_dir: str, options: ReportOptions = ReportOptions()
 ) -> DataFrame:
     """Tie each money report back to total revenue; fails if one doesn't add up."""
-    with open_suite(history(spark, data_dir), options) as shared:
+    with open_suite(history(spark, data_dir), options, rankings_only=True) as shared:
         reconciled = checkpoint(suite.reconciliation(shared))
     suite.require_balanced(reconciled)
     return as_doubles(reconciled)
