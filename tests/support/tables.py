@@ -90,6 +90,8 @@ def odd_rows(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     lines = [row for number in range(150) for row in _invoice(rng, number, datetime(2022, 9, 1))]
     lines += rng.choices(lines, k=40) + [dict.fromkeys(RAW_COLUMNS)] * 2
+    write_off = line(quantity=-3, unit_price=0, customer_id=None)
+    lines += [write_off | {"stock_code": code} for code in ("P1", "P1", "UNSOLD", None)]
 
     fresh = [row for number in range(200, 260) for row in _invoice(rng, number, NEW_YEAR, days=40)]
     delays = (-0.5, 0, 3_600, 3_600.5, 3_601, 86_400, 86_401, 4_000_000)

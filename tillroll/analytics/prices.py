@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.aggregates import total
 from tillroll.functions.dates import invoice_day
-from tillroll.operators.cleaning import sales
+from tillroll.functions.money import line_amount
+from tillroll.operators.cleaning import clean, sales, unpriced
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import exact_percentiles
 
@@ -62,6 +64,22 @@ def outlier_lines(lines: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame
     return judged.where(F.col("direction").isNotNull())
 
 
+def unpriced_sales(raw: DataFrame) -> DataFrame:
+    """Per month, the sales that cleaning drops and what they would have brought at usual prices."""
+    dropped = sales(clean(unpriced(raw).withColumn("unit_price", F.lit("0"))))
+    return _at_usual_prices(dropped, usual_prices(clean(raw)), "year_month")
+
+
+def write_offs(lines: DataFrame) -> DataFrame:
+    """Per stock code, the stock that was written off and its value at the usual price.
+
+    A write-off is a return at price 0 without a customer, so no money report shows its cost.
+    """
+    written_off = lines.where("is_return and unit_price = 0 and customer_id is null")
+    lost = written_off.withColumn("quantity", -F.col("quantity").cast("bigint"))
+    return _at_usual_prices(lost, usual_prices(lines), "stock_code")
+
+
 def elasticity(lines: DataFrame, min_sales: int = 30, min_prices: int = 3) -> DataFrame:
     """Per product, the least-squares line of ln(quantity) on ln(price) over its sales."""
     units, price = F.log("quantity"), F.log("unit_price")
@@ -85,5 +103,16 @@ def elasticity(lines: DataFrame, min_sales: int = 30, min_prices: int = 3) -> Da
     return fits.where("enough").drop("enough")
 
 
+def _at_usual_prices(lines: DataFrame, usual: DataFrame, per: str) -> DataFrame:
+    """Lines and units for each value of ``per``, and the value of those with a usual price."""
+    priced = join_lookup(lines, usual, ["stock_code"], "left")
+    return priced.groupBy(per).agg(
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("units"),
+        F.count("usual_price").alias("valued_lines"),
+        total(line_amount(F.col("quantity"), F.col("usual_price"))).alias("value"),
+    )
+
+
 def _priced_sales(lines: DataFrame, *required: str) -> DataFrame:
     return sales(lines.where(F.col("unit_price") > 0), "stock_code", *required)

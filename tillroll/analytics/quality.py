@@ -1,17 +1,17 @@
 """Audits that show what is wrong with the lines and what it does to the reports."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import is_sale, total
-from tillroll.functions.dates import seconds_between
+from tillroll.functions.aggregates import invoice_count, is_sale, total
+from tillroll.functions.dates import invoice_day, seconds_between
 from tillroll.functions.evaluation import once
 from tillroll.functions.money import line_amount
 from tillroll.functions.parsing import PARSERS, parse_int, parse_number, parse_time
 from tillroll.functions.text import ascii_upper
 from tillroll.operators.cleaning import known
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.ordering import accumulate
+from tillroll.operators.ordering import accumulate, fill_calendar
 from tillroll.schema import RAW_COLUMNS
 from tillroll.storage.workspace import checkpoint
 
@@ -162,6 +162,21 @@ def numbering_gaps(raw: DataFrame) -> DataFrame:
     )
 
 
+def daily_volumes(lines: DataFrame, weeks: int = 3, factor: float = 2.0) -> DataFrame:
+    """Each calendar day's invoices against the median of its weekday in the ``weeks`` around it.
+
+    A day that is off by more than ``factor`` has the ``alert`` low or high, which may be an export
+    that never came or one with wrong dates. The window holds one row per day.
+    """
+    days = known(lines, "invoice_ts").groupBy(invoice_day().alias("invoice_day"))
+    counted = fill_calendar(days.agg(invoice_count().alias("invoices")), "invoice_day")
+    same_weekday = Window.partitionBy(F.weekday("invoice_day")).orderBy("invoice_day")
+    median = F.percentile("invoices", 0.5).over(same_weekday.rowsBetween(-weeks, weeks))
+    invoices, usual = F.col("invoices"), F.col("usual_invoices")
+    alert = F.when(invoices * factor < usual, "low").when(invoices > usual * factor, "high")
+    return counted.withColumn("usual_invoices", median).withColumn("alert", alert)
+
+
 def feed_lateness(feed: DataFrame) -> DataFrame:
     """Per posting day of the raw feed: repeated deliveries, and how late the messages came."""
     delay = F.col("delay")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import invoice_count, is_return, is_sale, total
-from tillroll.functions.dates import invoice_day
-from tillroll.functions.money import ratio
+from tillroll.functions.dates import invoice_day, year_month
+from tillroll.functions.money import line_amount, ratio
 from tillroll.operators.cleaning import known, sales
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import accumulate
@@ -72,6 +72,28 @@ def match_to_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def net_sales_by_sale_month(lines: DataFrame) -> DataFrame:
+    """Each month's sales less the refunds on those sales, whenever they were paid.
+
+    Booked by their own date, January's refunds would flatter December. A return that
+    :func:`match_to_sales` finds no sale for stays in its own month as ``unmatched_refunds``.
+    """
+    matched = F.col("sale_ts").isNotNull()
+    refund = line_amount(F.col("quantity"), F.col("return_price"))
+    refunds = match_to_sales(lines).select(
+        year_month(F.coalesce("sale_ts", "return_ts")).alias("year_month"),
+        F.when(matched, refund).alias("refunds"),
+        F.when(~matched, refund).alias("unmatched_refunds"),
+    )
+    sold = sales(lines).selectExpr("year_month", "amount as sales")
+    return (
+        sold.unionByName(refunds, allowMissingColumns=True)
+        .groupBy("year_month")
+        .agg(*(total(name).alias(name) for name in ("sales", "refunds", "unmatched_refunds")))
+        .withColumn("net_sales", F.col("sales") + F.col("refunds") + F.col("unmatched_refunds"))
+    )
+
+
 def allocate_fifo(lines: DataFrame) -> DataFrame:
     """Allocate each day's returned units to the days they were sold, oldest first.
 

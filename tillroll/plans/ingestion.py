@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.analytics import file_checks, quality
+from tillroll.analytics import file_checks, prices, quality
 from tillroll.functions.money import as_doubles
 from tillroll.operators.cleaning import as_published, clean, require_lines
 from tillroll.plans.inputs import exports, feed, history, raw_history
@@ -106,6 +106,16 @@ def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.numbering_gaps(raw_history(spark, data_dir))
 
 
+def daily_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's invoices against the usual number for its weekday, to spot missing exports."""
+    return quality.daily_volumes(history(spark, data_dir))
+
+
+def unpriced_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that each month's reports lack because sales came without a readable price."""
+    return as_doubles(prices.unpriced_sales(raw_history(spark, data_dir)))
+
+
 def feed_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how often twice the feed delivers, to tell when a day can be trusted."""
     return quality.feed_lateness(feed(spark, data_dir))

@@ -54,6 +54,16 @@ def return_fifo_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.allocate_fifo(history(spark, data_dir))
 
 
+def net_sales_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales net of refunds, each refund booked in the month of the sale it undoes."""
+    return as_doubles(returns.net_sales_by_sale_month(history(spark, data_dir)))
+
+
+def stock_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock written off per product, valued at its usual price."""
+    return as_doubles(prices.write_offs(history(spark, data_dir)))
+
+
 def basket_pair_rules(
     spark: SparkSession, data_dir: str, min_baskets: int = baskets.MIN_PAIR_BASKETS
 ) -> DataFrame:
