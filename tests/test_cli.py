@@ -62,6 +62,12 @@ def test_validate(tillroll, exports):
     assert tillroll("validate", exports / "good.csv", "--strict")[0] == 0
 
 
+def test_loaded_exports_are_the_history_of_later_jobs(tillroll, exports, tmp_path):
+    status, printed = tillroll("load", exports, tmp_path / "data", "--encoding", "latin1")
+    assert status == 0 and "Stored 2 lines" in printed
+    assert "CAFETIÈRE" in tillroll("run", "product_dim", tmp_path / "data")[1]
+
+
 def test_convert_takes_only_the_workbooks_of_a_folder(tillroll, exports, tmp_path):
     (exports / "lines.xlsx").write_bytes(workbook_of([line()] * 3))
     status, printed = tillroll("convert", exports, tmp_path / "out")

@@ -11,7 +11,7 @@ from tests.support.exports import HEADER, csv_text, parse_export
 from tests.support.tables import delivery, frame, line, write_tables
 from tillroll.analytics import file_checks
 from tillroll.errors import BadFileError, InputNotFoundError
-from tillroll.plans import ingestion, reporting
+from tillroll.plans import ingestion, live, reporting
 from tillroll.schema import RAW_COLUMNS
 from tillroll.sources import csv_exports, split_csv
 
@@ -110,6 +110,14 @@ def test_the_report_job_answers_for_the_lines_of_all_accepted_files(spark, data_
     assert (len(listed), sum(int(record[-1]) for record in listed)) == (len(files), len(lines))
 
 
+def test_the_stream_of_sample_exports_ends_at_their_monthly_sales(spark, data_root, tmp_path):
+    data_dir = data_root / "sf0.01"
+    files = pq.read_table(data_dir / "invoice_files.parquet").to_pylist()
+    lines = [dict(zip(RAW_COLUMNS, row[1:])) for row in expected_lines(files)]
+    months = live.stream_csv_monthly_sales(spark, str(data_dir)).drop("sale_count")
+    assert_matches_statement(months, "monthly_sales", write_tables(tmp_path, lines=lines))
+
+
 def test_character_sets(spark):
     text = csv_text([line(description="café")])
     latin = text.encode("latin-1")

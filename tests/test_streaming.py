@@ -12,13 +12,14 @@ from tests.support.exports import csv_text
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import arrow_table, cleaned, delivery, line, message, odd_rows
 from tillroll.functions.money import as_doubles
+from tillroll.plans import live
 from tillroll.plans.inputs import history
 from tillroll.schema import FEED_SCHEMA, FILES_SCHEMA
+from tillroll.sources.streams import read_stream
 from tillroll.streaming import rankings
 from tillroll.streaming.behaviour import CustomerSessions, QuickReturns
 from tillroll.streaming.figures import HourlyCountrySales, InvoiceKpis
 from tillroll.streaming.intake import CleanLines, CsvMonthlySales, PriceAlerts
-from tillroll.streaming.job import read_stream
 from tillroll.streaming.rankings import TopCustomers, TrendingProducts
 
 
@@ -119,3 +120,14 @@ def test_monthly_sales_from_landing_files(spark, tmp_path):
     result = job.run(landing.deliver([delivery(1, export), delivery(3, export)]))
     assert_same_rows(result, [("2023-01", 5, 2), (None, 5, 2)])
     assert rows(job.refused.read().select("file_id")) == [(2,)]
+
+
+def test_a_folder_of_plain_exports_is_followed_across_runs(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for count in (1, 2):
+        (landing / f"{count}.csv").write_text(csv_text([line()]), "utf-16")
+        result = live.stream_csv_monthly_sales(
+            spark, str(tmp_path), str(tmp_path), landing=str(landing), encoding="UTF-16"
+        )
+        assert rows(result) == [("2023-01", 2.5 * count, count)]

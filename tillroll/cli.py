@@ -69,6 +69,11 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     validation.where("status != 'ok'").orderBy("file_name").show(_SHOWN_ROWS, truncate=False)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    exports = csv_exports.from_path(spark, args.input, args.encoding)
+    print(f"Stored {publishing.load_history(exports, args.data).count()} lines in {args.data}")
+
+
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     lines = publishing.convert_workbooks(workbooks.read_workbooks(spark, args.input), args.output)
     print(f"Wrote {lines.count()} lines to {child(args.output, publishing.CONVERTED_LINES)}")
@@ -144,6 +149,12 @@ def _parser() -> argparse.ArgumentParser:
     validate.add_argument("--strict", action="store_true", help="fail if any file is bad")
     validate.set_defaults(handler=_validate)
 
+    load = commands.add_parser("load", help="store CSV exports as the history that 'run' reads")
+    load.add_argument("input", help="a file, folder or glob")
+    load.add_argument("data", help="the data folder; its invoice_lines.parquet is replaced")
+    load.add_argument("--encoding", type=_charset, default=DEFAULT_CHARSET)
+    load.set_defaults(handler=_load)
+
     convert = commands.add_parser("convert", help="turn workbooks into CSV exports")
     convert.add_argument("input", help="a file, folder or glob")
     convert.add_argument("output", help="the folder for the lines and the refused workbooks")

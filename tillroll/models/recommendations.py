@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.aggregates import total
 from tillroll.functions.dates import invoice_day
 from tillroll.operators import itemsets
-from tillroll.operators.cleaning import sales
+from tillroll.operators.cleaning import known, sales
 from tillroll.operators.joins import Lookup, spread
 from tillroll.operators.ordering import top_n_per_group, with_position
 from tillroll.storage.files import child
@@ -36,16 +36,9 @@ _PAIR = ["customer_id", "stock_code"]
 def orders(lines: DataFrame, cutoff: date) -> DataFrame:
     """Who bought which ``item`` in which ``basket``, and its ``age`` in days at the cutoff."""
     age = F.datediff(F.lit(cutoff), invoice_day())
-    return checkpoint(
-        sales(lines, "stock_code", "customer_id", "invoice_ts")
-        .select(
-            "customer_id",
-            F.xxhash64("customer_id", "invoice_no", age).alias("basket"),
-            F.col("stock_code").alias("item"),
-            age.alias("age"),
-        )
-        .distinct()
-    )
+    sold = sales(lines, "stock_code", "customer_id", "invoice_ts").withColumn("age", age)
+    columns = "customer_id", "invoice_no as basket", "stock_code as item", "age"
+    return checkpoint(sold.selectExpr(*columns).distinct())
 
 
 def tastes(all_orders: DataFrame) -> DataFrame:
@@ -120,7 +113,7 @@ class Recommender:
 
 def _nearest_neighbours(training: DataFrame) -> DataFrame:
     """Link each product to those most often in its baskets, by their share of its baskets."""
-    members = training.select("basket", "item")
+    members = checkpoint(known(training, "basket").select("basket", "item").distinct())
     items = itemsets.frequent_items(members, _MIN_JOINT_BASKETS)
     links = itemsets.frequent_pairs(members, _MIN_JOINT_BASKETS, items).selectExpr(
         "stack(2, a, b, b, a) as (item, neighbour)", "baskets as together"

@@ -6,15 +6,17 @@ By default a job processes what has arrived, stops and returns its result; run a
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.charsets import DEFAULT_CHARSET
 from tillroll.functions.money import as_doubles
 from tillroll.plans.inputs import history
 from tillroll.schema import FEED_SCHEMA, FILES_SCHEMA
 from tillroll.sources import tables
+from tillroll.sources.streams import read_landing_folder, read_stream
 from tillroll.storage.workspace import output_folder
 from tillroll.streaming.behaviour import CustomerSessions, QuickReturns
 from tillroll.streaming.figures import HourlyCountrySales, InvoiceKpis
 from tillroll.streaming.intake import CleanLines, CsvMonthlySales, PriceAlerts
-from tillroll.streaming.job import LiveJob, read_stream
+from tillroll.streaming.job import LiveJob
 from tillroll.streaming.rankings import TopCustomers, TrendingProducts
 
 
@@ -23,15 +25,28 @@ def stream_clean_lines(
 ) -> DataFrame:
     """Clean the feed into a stored table, each message once, with unpriced ones set aside."""
     job = CleanLines(spark, output_folder(spark, output_dir, "stream_clean_lines"))
-    return _follow(job, data_dir, every)
+    return _follow_feed(job, data_dir, every)
 
 
 def stream_csv_monthly_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    landing: str | None = None,
+    encoding: str = DEFAULT_CHARSET,
 ) -> DataFrame:
-    """Keep monthly sales current as CSV exports land."""
+    """Keep monthly sales current as CSV exports land.
+
+    The exports come from the data folder's table of files, or from a ``landing`` folder of plain
+    CSV files in one ``encoding``.
+    """
     job = CsvMonthlySales(spark, output_folder(spark, output_dir, "stream_csv_monthly_sales"))
-    return _follow(job, data_dir, every, tables.FILES, FILES_SCHEMA)
+    if landing:
+        files = read_landing_folder(spark, landing, encoding)
+    else:
+        files = read_stream(spark, tables.table_path(data_dir, tables.FILES), FILES_SCHEMA)
+    return as_doubles(job.run(files, every))
 
 
 def stream_hourly_country_sales(
@@ -39,7 +54,7 @@ def stream_hourly_country_sales(
 ) -> DataFrame:
     """Live sales and returns per country and hour."""
     job = HourlyCountrySales(spark, output_folder(spark, output_dir, "stream_hourly_country_sales"))
-    return _follow(job, data_dir, every)
+    return _follow_feed(job, data_dir, every)
 
 
 def stream_invoice_kpis(
@@ -47,7 +62,7 @@ def stream_invoice_kpis(
 ) -> DataFrame:
     """Live daily invoice figures, from lines that may arrive days apart."""
     job = InvoiceKpis(spark, output_folder(spark, output_dir, "stream_invoice_kpis"))
-    return _follow(job, data_dir, every)
+    return _follow_feed(job, data_dir, every)
 
 
 def stream_trending_products(
@@ -55,7 +70,7 @@ def stream_trending_products(
 ) -> DataFrame:
     """Live best sellers over a seven-day window that moves on daily."""
     job = TrendingProducts(spark, output_folder(spark, output_dir, "stream_trending_products"))
-    return _follow(job, data_dir, every)
+    return _follow_feed(job, data_dir, every)
 
 
 def stream_top_customers_per_country(
@@ -64,7 +79,7 @@ def stream_top_customers_per_country(
     """Each country's biggest customers, starting from the history and adding the feed."""
     job = TopCustomers(spark, output_folder(spark, output_dir, "stream_top_customers_per_country"))
     job.start_from(history(spark, data_dir))
-    return _follow(job, data_dir, every)
+    return _follow_feed(job, data_dir, every)
 
 
 def stream_customer_sessions(
@@ -72,7 +87,7 @@ def stream_customer_sessions(
 ) -> DataFrame:
     """Live buying sessions, so that split and follow-up orders count as one visit."""
     job = CustomerSessions(spark, output_folder(spark, output_dir, "stream_customer_sessions"))
-    return _follow(job, data_dir, every)
+    return _follow_feed(job, data_dir, every)
 
 
 def stream_quick_returns(
@@ -80,7 +95,7 @@ def stream_quick_returns(
 ) -> DataFrame:
     """Live returns that come within seven days of the purchase."""
     job = QuickReturns(spark, output_folder(spark, output_dir, "stream_quick_returns"))
-    return _follow(job, data_dir, every)
+    return _follow_feed(job, data_dir, every)
 
 
 def stream_price_alerts(
@@ -89,15 +104,9 @@ def stream_price_alerts(
     """Live sales whose price is odd by the history, or whose product has no usual price."""
     job = PriceAlerts(spark, output_folder(spark, output_dir, "stream_price_alerts"))
     job.start_from(history(spark, data_dir))
-    return _follow(job, data_dir, every)
+    return _follow_feed(job, data_dir, every)
 
 
-def _follow(
-    job: LiveJob,
-    data_dir: str,
-    every: str | None,
-    table: str = tables.FEED,
-    schema: str = FEED_SCHEMA,
-) -> DataFrame:
-    stream = read_stream(job.spark, tables.table_path(data_dir, table), schema)
+def _follow_feed(job: LiveJob, data_dir: str, every: str | None) -> DataFrame:
+    stream = read_stream(job.spark, tables.table_path(data_dir, tables.FEED), FEED_SCHEMA)
     return as_doubles(job.run(stream, every))

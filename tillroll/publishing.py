@@ -1,4 +1,4 @@
-"""From exports to published reports: the work behind the ``report`` and ``convert`` commands."""
+"""From exports to published reports: the work behind ``report``, ``load`` and ``convert``."""
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
@@ -16,15 +16,16 @@ from tillroll.functions.aggregates import total
 from tillroll.functions.charsets import DEFAULT_CHARSET
 from tillroll.operators.cleaning import clean, require_lines
 from tillroll.schema import HEADER_NAMES
-from tillroll.sources import csv_exports, workbooks
+from tillroll.sources import csv_exports, tables, workbooks
 from tillroll.storage.files import child, write_text
-from tillroll.storage.sinks import read_csv, write_csv
+from tillroll.storage.sinks import read_csv, store, write_csv
 from tillroll.storage.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 ANSWERS_FILE = "answers.txt"
 CONVERTED_LINES = "converted_lines"
+INPUT_FILES = "input_files"
 _REPORTS_AT_ONCE = 6
 _LOGGED_HEADERS = 20
 
@@ -69,11 +70,10 @@ def report_on_exports(
     file's header, missing columns and record count. Each replaces that of an earlier run. Nothing
     is written if no usable line is found.
     """
-    files = checkpoint(file_checks.inventory(exports))
-    _account_for_input(files)
+    files = _take_inventory(exports)
     with open_suite(clean(csv_exports.raw_lines(exports)), options) as suite:
         write_reports(suite, output_dir, single_file)
-        write_csv(files, child(output_dir, "input_files"))
+        write_csv(files, child(output_dir, INPUT_FILES))
         return write_answers(suite, output_dir)
 
 
@@ -104,6 +104,12 @@ def write_answers(suite: ReportSuite, output_dir: str) -> DataFrame:
     return rows
 
 
+def load_history(exports: DataFrame, data_dir: str) -> DataFrame:
+    """Store the raw lines of CSV exports as the history of a data folder, and return them."""
+    write_csv(_take_inventory(exports), child(data_dir, INPUT_FILES))
+    return store(csv_exports.raw_lines(exports), tables.table_path(data_dir, tables.LINES))
+
+
 def convert_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     """Write the lines of a table of workbooks as CSV exports, and return those lines.
 
@@ -116,8 +122,9 @@ def convert_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     return lines
 
 
-def _account_for_input(files: DataFrame) -> None:
-    """Log the rows read and the commonest headers; fail if every file was refused."""
+def _take_inventory(exports: DataFrame) -> DataFrame:
+    """List the files, logging the rows read and the commonest headers; fail if all are refused."""
+    files = checkpoint(file_checks.inventory(exports))
     read = files.selectExpr(
         "count(*) as files",
         "count(missing_columns) as refused",
@@ -134,3 +141,4 @@ def _account_for_input(files: DataFrame) -> None:
         headers = accepted.groupBy("header").agg(total("record_count").alias("rows"))
         for header, rows in headers.orderBy(F.desc("rows"), "header").take(_LOGGED_HEADERS):
             log.info("Input schema of %d rows, all text: %s", rows, header)
+    return files

@@ -1,11 +1,9 @@
-"""What all live jobs share: a file stream, and micro-batches that take effect exactly once.
+"""What all live jobs share: micro-batches that take effect exactly once.
 
 The feed gives no bound on how late a line or a repeated delivery may come, so no job sets a
 watermark. State is kept in RocksDB instead, on the executors' disks and in the job's checkpoint.
 """
 
-import posixpath
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,30 +11,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sources.tables import require_input
 from tillroll.storage.files import ScratchFolder, child
 from tillroll.storage.sinks import store
 from tillroll.storage.table import StoredTable, no_rows
 from tillroll.storage.workspace import shared_folder
 
-_BYTES_PER_BATCH = 64 * 2**30
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a Parquet file, folder or glob. A backlog comes in batches of bounded size."""
-    require_input(spark, path)
-    parent, name = posixpath.split(str(path).rstrip("/"))
-    # Spark streams a single file only if a glob names it.
-    pattern = path if re.search(r"[*?\[{]", str(path)) else child(parent, f"{{{name}}}")
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(pattern)
-
-
 def each_message_once(lines: DataFrame, *columns: str) -> DataFrame:
     """``line_id`` and some columns of a stream, without the deliveries after a message's first."""
     return lines.select("line_id", *columns).dropDuplicates(["line_id"])
