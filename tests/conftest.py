@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import tables
+from tillroll.operators import joins
 from tillroll.session import build_session
 
 
@@ -41,6 +42,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def large_data(configure):
+    """Nothing may be broadcast, small keys count as hot, and partitions are not merged."""
+    configure(
+        {
+            joins.BROADCAST_BYTES_SETTING: "0",
+            joins.HOT_KEY_ROWS_SETTING: "20",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at three scales."""

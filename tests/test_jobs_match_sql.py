@@ -9,6 +9,7 @@ from tillroll.plans.catalog import JOBS
 
 STATED = [name for name in JOBS if sql.has_statement(name)]
 NEED_LINES = ["clean_lines", "report_suite", "csv_to_reports_job", "workbook_to_reports_job"]
+WITH_LOOKUPS = ["basket_pair_rules", "monthly_sales_restatement", "return_to_sale_matching"]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -24,6 +25,11 @@ def test_sample_tables(spark, data_root, name):
     assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
 
 
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_odd_rows_without_broadcasts(spark, odd_tables, large_data, name):
+    assert_matches_statement(JOBS[name](spark, odd_tables), name, odd_tables)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, empty_tables, name):
     if name in NEED_LINES:

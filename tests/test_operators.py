@@ -8,24 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_same_rows, physical_plan, rows
+from tests.support.compare import assert_same_rows, physical_plan, rows, run_statement
 from tillroll.operators import graph, itemsets, joins, ordering, similarity
+from tillroll.plans.products import product_centrality
 from tillroll.storage.workspace import checkpoint
 
 
-@pytest.fixture
-def large_data(configure):
-    """Nothing may be broadcast, small keys count as hot, and partitions are not merged."""
-    configure(
-        {
-            joins.BROADCAST_BYTES_SETTING: "0",
-            joins.HOT_KEY_ROWS_SETTING: "20",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
-
-
 def table(spark, values, schema):
     return checkpoint(spark.createDataFrame(list(values), schema))
 
@@ -109,21 +97,30 @@ def test_components_follow_long_chains_stars_and_rings(spark):
     assert sorted(found.values(), key=min) == expected
 
 
+def assert_solves_pagerank(found, links):
+    nodes = sorted({node for link in links for node in link[:2]})
+    weights = np.zeros((len(nodes), len(nodes)))
+    for a, b, weight in links:
+        weights[nodes.index(a), nodes.index(b)] = weights[nodes.index(b), nodes.index(a)] = weight
+    system = np.eye(len(nodes)) - 0.85 * weights / weights.sum(axis=0)
+    exact = np.linalg.solve(system, np.full(len(nodes), 0.15 / len(nodes)))
+
+    found = sorted(rows(found))
+    assert [row[:2] for row in found] == list(zip(nodes, np.count_nonzero(weights, axis=0)))
+    np.testing.assert_allclose([row[2] for row in found], exact, rtol=1e-3)
+
+
 def test_pagerank_solves_the_linear_system(spark, configure):
     configure({joins.HOT_KEY_ROWS_SETTING: "50"})
     rng = random.Random(0)
     links = [(0, leaf, rng.randrange(5, 500)) for leaf in range(1, 150)]
     links += [(n, n + 1, 5) for n in range(149, 180)] + [(181, 182, 9)]
-    weights = np.zeros((183, 183))
-    for a, b, weight in links:
-        weights[a, b] = weights[b, a] = weight
-    system = np.eye(183) - 0.85 * weights / weights.sum(axis=0)
-    exact = np.linalg.solve(system, np.full(183, 0.15 / 183))
+    assert_solves_pagerank(graph.pagerank(table(spark, links, "a int, b int, weight int")), links)
 
-    found = sorted(rows(graph.pagerank(table(spark, links, "a int, b int, weight int"))))
 
-    assert [row[1] for row in found] == np.count_nonzero(weights, axis=0).tolist()
-    np.testing.assert_allclose([row[2] for row in found], exact, rtol=1e-3)
+def test_centrality_is_the_pagerank_of_the_frequent_pairs(spark, odd_tables):
+    links = [rule[:3] for rule in run_statement("basket_pair_rules", odd_tables)[1]]
+    assert_solves_pagerank(product_centrality(spark, odd_tables), links)
 
 
 @pytest.mark.parametrize(("min_baskets", "tile_items"), [(1, 4), (5, 4), (12, 7), (3, 512)])

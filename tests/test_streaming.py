@@ -77,6 +77,15 @@ def test_every_message_is_stored_or_rejected_exactly_once(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_storm_of_repeats_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    job = CleanLines(spark, str(tmp_path / "job"))
+    query = job.start(Landing(spark, tmp_path).deliver([message(1)] * 25_000))
+    query.awaitTermination()
+    [state] = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert job.read().count() == 1
+
+
 def test_a_job_that_has_seen_no_file_has_an_empty_result(spark, tmp_path):
     result = InvoiceKpis(spark, str(tmp_path / "job")).run(Landing(spark, tmp_path).deliver())
     assert (result.columns[0], result.count()) == ("invoice_day", 0)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillroll.analytics.customers import purchases
 from tillroll.analytics.trends import tickets
 from tillroll.functions.aggregates import sums, total
-from tillroll.functions.dates import month_label, month_number
 from tillroll.operators.cleaning import known, sales
 from tillroll.operators.joins import join_lookup
 from tillroll.storage.workspace import checkpoint
@@ -50,29 +49,22 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 
 def monthly_buyer_sketches(lines: DataFrame) -> DataFrame:
     """Per month, a theta sketch of its buyers; unlike HyperLogLog, these can be intersected."""
-    months = purchases(lines).groupBy(month_number("invoice_ts").alias("month"))
-    sketches = months.agg(F.theta_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers"))
-    return sketches.withColumn("year_month", month_label(F.col("month")))
+    buyers = F.theta_sketch_agg("customer_id", _SKETCH_BITS)
+    return purchases(lines).groupBy("year_month").agg(buyers.alias("buyers"))
 
 
 def customer_overlap(sketches: DataFrame) -> DataFrame:
     """Buyers in both and in either of any two months, from the monthly sketches alone."""
-    last = sketches.agg(F.max("month")).scalar()
-    earlier = sketches.withColumn("last", last).selectExpr(
-        "year_month as month_a", "buyers as a", "explode(sequence(month, last)) as month"
+    earlier = (
+        sketches.withColumn("months", sketches.agg(F.collect_list("year_month")).scalar())
+        .selectExpr("year_month as month_a", "buyers as a", "explode(months) as month_b")
+        .where("month_a < month_b")
     )
-    later = sketches.selectExpr("year_month as month_b", "buyers as b", "month")
+    later = sketches.selectExpr("year_month as month_b", "buyers as b")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _SKETCH_BITS))
-    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    return (
-        earlier.join(later, "month")
-        .where(F.col("month_a") < F.col("month_b"))
-        .select(
-            "month_a",
-            "month_b",
-            F.least(both, either).alias("both_months"),
-            either.alias("either_month"),
-        )
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
+    return earlier.join(later, "month_b").select(
+        "month_a", "month_b", both.alias("both_months"), either.alias("either_month")
     )
 
 

@@ -8,6 +8,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,8 +22,19 @@ _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStore
 
 
 def each_message_once(lines: DataFrame, *columns: str) -> DataFrame:
-    """``line_id`` and some columns of a stream, without the deliveries after a message's first."""
-    return lines.select("line_id", *columns).dropDuplicates(["line_id"])
+    """``line_id`` and some columns of a stream, without the deliveries after a message's first.
+
+    On a stream, ``dropDuplicates`` shuffles every row as it is. Each task first drops the copies
+    that it can see itself, so a storm of repeats doesn't land on the one task that owns the id.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["line_id"], return_index=True)
+            yield batch.take(firsts)
+
+    messages = lines.select("line_id", *columns)
+    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["line_id"])
 
 
 class LiveJob(ABC):

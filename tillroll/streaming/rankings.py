@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.analytics import reports
 from tillroll.analytics.totals import BY_CUSTOMER, Totals
 from tillroll.functions.aggregates import sums
+from tillroll.functions.dates import invoice_day
 from tillroll.incremental.loads import HISTORY
-from tillroll.operators.cleaning import clean, sales
+from tillroll.operators.cleaning import clean, known, sales
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import top_n_per_group
 from tillroll.streaming.job import LiveJob, each_message_once
@@ -29,21 +30,29 @@ class TrendingProducts(LiveJob):
         self.n = n
 
     def changes(self, stream: DataFrame) -> DataFrame:
+        # One row of state holds a week's seven windows, so a sale changes two rows and not seven.
         sold = sales(clean(stream, keep=["line_id"]), "stock_code", "invoice_ts")
-        window_start = F.window("invoice_ts", "7 days", "1 day")["start"].cast("date")
+        week = F.window("invoice_ts", "13 days", "7 days")["start"].cast("date")
+        day, units = F.datediff(invoice_day(), "week"), F.col("quantity")
+        windows = (F.sum(F.when(day.between(first, first + 6), units)) for first in range(7))
         return (
             each_message_once(sold, "stock_code", "invoice_ts", "quantity")
-            .withColumn("window_start", window_start)
-            .groupBy("window_start", "stock_code")
-            .agg(F.sum("quantity").alias("units"))
+            .withColumn("week", week)
+            .groupBy("week", "stock_code")
+            .agg(F.array(*windows).alias("windows"))
         )
 
     def apply(self, changes: DataFrame, batch: int | str) -> None:
-        self.table.merge(changes.withColumn("rank", F.lit(None).cast("int")), batch, self._rank)
+        windows = changes.selectExpr("*", "posexplode(windows) as (first, units)")
+        changed = known(windows, "units").withColumn("window_start", F.date_add("week", "first"))
+        self.table.merge(self._rank(changed), batch, self._rank_latest)
 
-    def _rank(self, contenders: DataFrame) -> DataFrame:
-        latest = contenders.groupBy("window_start", "stock_code").agg(F.max("units").alias("units"))
-        leaders = top_n_per_group(latest, ["window_start"], [F.desc("units"), "stock_code"], self.n)
+    def _rank_latest(self, contenders: DataFrame) -> DataFrame:
+        versions = contenders.groupBy("window_start", "stock_code")
+        return self._rank(versions.agg(F.max("units").alias("units")))
+
+    def _rank(self, totals: DataFrame) -> DataFrame:
+        leaders = top_n_per_group(totals, ["window_start"], [F.desc("units"), "stock_code"], self.n)
         return leaders.select("window_start", "rank", "stock_code", "units")
 
 
