@@ -3,7 +3,7 @@ from unittest import mock
 
 import pytest
 
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, physical_plan
 from tests.support.stops import stopped_before_commit
 from tillroll.errors import StorageError
 from tillroll.storage import files
@@ -44,6 +44,20 @@ def test_a_stopped_load_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert len(table.unused_folders()) == 2
 
 
+def test_a_reader_sees_the_loads_that_another_object_commits(spark, tmp_path):
+    reader, writer = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
+    assert not reader.exists()
+    for batch in range(3):
+        writer.append(entries(spark, ("2023-01", "a", batch)), batch)
+    assert reader.read().count() == 3
+
+
+def test_the_first_upsert_has_nothing_to_join_with(spark, tmp_path):
+    changes = entries(spark, ("2023-01", "a", 1))
+    stored = StoredTable(spark, tmp_path).read(like=changes)
+    assert "Join" not in physical_plan(stored.join(changes, "key", "left_anti"))
+
+
 def test_a_table_without_loads_cannot_be_read(spark, tmp_path):
     with pytest.raises(StorageError, match="No load"):
         StoredTable(spark, tmp_path).read()

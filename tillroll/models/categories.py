@@ -6,6 +6,7 @@ lands near the origin. A product is the direction of its words, and k-means grou
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,7 +105,7 @@ def _place_words(links: DataFrame, anchors: list[str], dimensions: int) -> DataF
 
     coordinates = _anchor_coordinates(table, damping, dimensions).tolist()
     placed = links.sparkSession.createDataFrame(
-        list(zip(anchors, coordinates)), "anchor string, at array<bigint>"
+        pa.table({"anchor": anchors, "at": coordinates}), "anchor string, at array<bigint>"
     )
     means = (
         F.expr(f"rint(sum(count * at[{axis}]) / (sum(count) + {damping})) as axis_{axis}")

@@ -1,8 +1,9 @@
-"""Join many facts to a table with one row per key, whatever its size and however hot a key is."""
+"""Join many facts to a table with few rows per key, whatever its size and however hot a key is."""
 
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -20,7 +21,7 @@ _ROW_OVERHEAD_BYTES = 32
 
 
 class Lookup:
-    """A table with one row per key, computed and measured once and then joined to facts.
+    """A table with few rows per key, computed and measured once and then joined to facts.
 
     It is broadcast if its measured size allows. Otherwise both sides are shuffled and the facts of
     hot keys are salted.
@@ -69,8 +70,8 @@ def salted_join(
     """A shuffle join in which each of the :func:`hot_keys` is dealt out over several tasks."""
     if not hot:
         return facts.join(rows, list(keys), how)
-    spark = facts.sparkSession
-    fanouts = F.broadcast(spark.createDataFrame(list(hot.items()), "_key bigint, _fanout bigint"))
+    listed = pa.table({"_key": list(hot), "_fanout": list(hot.values())})
+    fanouts = F.broadcast(facts.sparkSession.createDataFrame(listed))
     fanout = F.coalesce("_fanout", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:

@@ -11,6 +11,12 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder of exactly this name."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def matches_anything(spark: SparkSession, pattern: str) -> bool:
     """Whether a file, folder or glob names anything that exists."""
     system, location = _locate(spark, pattern)

@@ -23,6 +23,7 @@ from tillroll.storage import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+_NO_COMMIT = {"number": 0, "loads": [], "batch": -1, "schema": None, "folders": {}}
 
 
 class StoredTable:
@@ -33,6 +34,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark, self.path, self.partition_by = spark, str(path), partition_by
+        self._last_seen = _NO_COMMIT
 
     def exists(self) -> bool:
         """Whether any load is complete."""
@@ -142,24 +144,29 @@ class StoredTable:
         values = (_NULL_PARTITION if value is None else value for value in partitions)
         return {f"{self.partition_by}={value}" for value in values}
 
+    def _commit_file(self, number: int) -> str:
+        return files.child(self.path, "commits", f"{number:010d}.json")
+
     def _head(self) -> dict:
-        folder = files.child(self.path, "commits")
-        commits = files.list_names(self.spark, folder)
-        if not commits:
-            return {"number": 0, "loads": [], "batch": -1, "schema": None, "folders": {}}
-        return json.loads(files.read_text(self.spark, files.child(folder, commits[-1])))
+        """The latest commit. The folder is listed only if another object or job has added one."""
+        if files.exists(self.spark, self._commit_file(self._last_seen["number"] + 1)):
+            folder = files.child(self.path, "commits")
+            latest = files.child(folder, files.list_names(self.spark, folder)[-1])
+            self._last_seen = json.loads(files.read_text(self.spark, latest))
+        return self._last_seen
 
     def _commit(self, state: dict) -> None:
-        number = state["number"] + 1
-        path = files.child(self.path, "commits", f"{number:010d}.json")
-        if not files.publish_text(self.spark, path, json.dumps(state | {"number": number})):
+        commit = state | {"number": state["number"] + 1}
+        path = self._commit_file(commit["number"])
+        if not files.publish_text(self.spark, path, json.dumps(commit)):
             raise StorageError(f"Another job wrote to {self.path} during this load")
+        self._last_seen = commit
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame with the given columns, which the optimizer knows to be empty."""
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(0).select(*columns).where(F.lit(False))
 
 
 def _contains(head: dict, load: str | int) -> bool:
