@@ -1,7 +1,7 @@
 """Recommend what goes with the things a customer has bought.
 
-The model is each product's nearest neighbours by joint purchases. Scoring follows those links from
-a customer's own products, so it never pairs all customers with all products.
+The model is a set of rules: baskets with one product often hold another. Scoring follows the rules
+from a customer's own products, so it never pairs all customers with all products.
 """
 
 from dataclasses import dataclass
@@ -22,13 +22,15 @@ from tillroll.storage.files import child
 from tillroll.storage.sinks import store
 from tillroll.storage.workspace import checkpoint
 
-_NEIGHBOURS = 30
+# A rule needs this many baskets with both products, and this share of those with the first.
 _MIN_JOINT_BASKETS = 3
-# Extra baskets in the denominator of a link's strength, so that rare products don't look certain.
+_MIN_CONFIDENCE = 0.08
+# Extra baskets in the denominator of a confidence, so that rare products don't look certain.
 _PRIOR_BASKETS = 5
 _HALF_LIFE_DAYS = 180
-# Popularity only breaks ties and fills up lists, so it weighs less than any real link.
-_POPULARITY_WEIGHT = 1e-6
+# Votes are whole steps, which add up to the same score in any order. A place in the popularity
+# ranking is worth one step, so popularity only breaks ties and fills up lists.
+_VOTE_STEP = 2.0**-36
 _POSITIONS_PER_ROW = 10_000
 _PAIR = ["customer_id", "stock_code"]
 
@@ -53,9 +55,9 @@ def tastes(all_orders: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Recommender:
-    """Each product's ``neighbours``, and all products by ``popularity``."""
+    """The ``rules`` from a product to what is ``bought_with`` it, and the ``popularity`` order."""
 
-    neighbours: DataFrame
+    rules: DataFrame
     popularity: DataFrame
 
     @classmethod
@@ -67,24 +69,21 @@ class Recommender:
         )
         popularity = with_position(buyers, [], [F.desc("buyers"), "stock_code"])
         return cls(
-            store(_nearest_neighbours(training), child(folder, "neighbours")),
+            store(_find_rules(training), child(folder, "rules")),
             store(popularity.select("position", "stock_code"), child(folder, "popularity")),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The model that was stored in ``folder``."""
-        return cls(*(spark.read.parquet(child(folder, n)) for n in ("neighbours", "popularity")))
+        return cls(*(spark.read.parquet(child(folder, n)) for n in ("rules", "popularity")))
 
     def recommend(self, customer_tastes: DataFrame, n: int = 10) -> DataFrame:
         """For each customer with a purchase, the ``n`` best products that they haven't bought."""
         bought = _bought(customer_tastes)
-        votes = (
-            Lookup(self.neighbours, ["stock_code"], stored=True)
-            .join(bought)
-            .selectExpr("customer_id", "interest", "inline(links)")
-            .selectExpr("customer_id", "neighbour as stock_code", "interest * strength as score")
-        )
+        followed = Lookup(self.rules, ["stock_code"], stored=True).join(bought)
+        steps = F.rint(F.col("interest") * F.col("confidence") / _VOTE_STEP)
+        votes = followed.select("customer_id", "bought_with", steps)
         return _best_unbought(bought, [votes, self._popular(bought, n)], n)
 
     def quality(self, customer_tastes: DataFrame, recommended: DataFrame, n: int = 10) -> dict:
@@ -107,23 +106,20 @@ class Recommender:
             "customer_id",
             f"explode(sequence(first, least(last, first + {_POSITIONS_PER_ROW - 1}))) as position",
         )
-        offered = Lookup(self.popularity, ["position"], stored=True).join(positions)
-        return offered.select(*_PAIR, (_POPULARITY_WEIGHT / F.col("position")).alias("score"))
+        ranking = Lookup(self.popularity, ["position"], stored=True)
+        return ranking.join(positions).select(*_PAIR, ranking.row_count - F.col("position") + 1)
 
 
-def _nearest_neighbours(training: DataFrame) -> DataFrame:
-    """Link each product to those most often in its baskets, by their share of its baskets."""
+def _find_rules(training: DataFrame) -> DataFrame:
     members = checkpoint(known(training, "basket").select("basket", "item").distinct())
     items = itemsets.frequent_items(members, _MIN_JOINT_BASKETS)
-    links = itemsets.frequent_pairs(members, _MIN_JOINT_BASKETS, items).selectExpr(
-        "stack(2, a, b, b, a) as (item, neighbour)", "baskets as together"
-    )
-    nearest = top_n_per_group(links, ["item"], [F.desc("together"), "neighbour"], _NEIGHBOURS)
-    strength = F.col("together") / (F.col("baskets") + _PRIOR_BASKETS)
+    pairs = checkpoint(itemsets.frequent_pairs(members, _MIN_JOINT_BASKETS, items))
+    both_ways = pairs.selectExpr("stack(2, a, b, b, a) as (item, bought_with)", "baskets as joint")
+    confidence = (F.col("joint") / (F.col("baskets") + _PRIOR_BASKETS)).alias("confidence")
     return (
-        nearest.join(items.rows, "item")
-        .groupBy(F.col("item").alias("stock_code"))
-        .agg(F.collect_list(F.struct("neighbour", strength.alias("strength"))).alias("links"))
+        items.join(both_ways)
+        .select(F.col("item").alias("stock_code"), "bought_with", confidence)
+        .where(F.col("confidence") >= _MIN_CONFIDENCE)
     )
 
 
@@ -132,15 +128,14 @@ def _bought(customer_tastes: DataFrame) -> DataFrame:
 
 
 def _best_unbought(bought: DataFrame, votes: list[DataFrame], n: int) -> DataFrame:
-    """Add up the votes per customer and product; a purchase is a vote without a score."""
-    vetoes = bought.select(*_PAIR, F.lit(None).cast("double").alias("score"))
-    # Rounding makes equal scores tie however their votes were added up.
+    """Add up votes, each a customer, a product and its steps; a purchase is a vote without any."""
+    vetoes = bought.select(*_PAIR, F.lit(None).cast("double").alias("steps"))
     scores = (
         reduce(DataFrame.union, votes, vetoes)
         .groupBy(*_PAIR)
         .agg(
-            (F.rint(total("score") * 2.0**40) / 2.0**40).alias("score"),
-            F.bool_or(F.isnull("score")).alias("owned"),
+            (total("steps") * _VOTE_STEP).alias("score"),
+            F.bool_or(F.isnull("steps")).alias("owned"),
         )
         .where("not owned")
     )
