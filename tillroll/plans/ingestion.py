@@ -16,8 +16,8 @@ from tillroll.storage.workspace import checkpoint, output_folder
 def clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed history without its unpriced lines, kept for later jobs; fails if none is left.
 
-    With ``output_dir`` the lines are stored there, and any job on the history can take that folder
-    as its data folder. Without it they are cached, and later jobs of the session on the same data
+    With ``output_dir`` the lines are stored there, and jobs on cleaned lines can take that folder
+    as their data folder. Without it they are cached, and later jobs of the session on the same data
     folder read the cache until ``spark.catalog.clearCache()`` frees it.
     """
     lines = clean(raw_history(spark, data_dir)).unpersist()

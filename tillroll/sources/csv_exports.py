@@ -22,26 +22,30 @@ from tillroll.schema import HEADER_NAMES, RAW_COLUMNS
 from tillroll.sources.split_csv import read_pieces
 from tillroll.sources.tables import require_input
 
-# A file up to this size is parsed by one task; a larger one is shared out.
-WHOLE_FILE_BYTES = 8 * 2**20
-
+# A file below the first size isn't worth sharing out, and one above the second always is.
+_SMALL_FILE_BYTES, _LARGE_FILE_BYTES = 8 * 2**20, 64 * 2**20
 _RECORDS_PER_PIECE = 5_000
 _COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy)\z"
 _FILE_COLUMNS = ["file_id", "file_name", "header", "missing_columns", "positions"]
 
 
-def from_table(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The exports in a table with file_id, file_name, text_encoding and file_bytes."""
+def from_table(files: DataFrame, whole_file_bytes: int | None = None) -> DataFrame:
+    """The exports in a table with file_id, file_name, text_encoding and file_bytes.
+
+    A file above ``whole_file_bytes``, by default one core's share, is parsed by several tasks.
+    """
     data, charset = F.col("file_bytes"), F.col("text_encoding")
-    is_large = F.length(data) > whole_file_bytes
-    rare_charset, any_large = files.agg(
-        F.bool_or(~charsets.is_common(charset)), F.bool_or(is_large)
+    rare_charset, all_bytes, most_bytes = files.agg(
+        F.bool_or(~charsets.is_common(charset)), F.sum(F.length(data)), F.max(F.length(data))
     ).first()
     decode = charsets.decode_any if rare_charset else charsets.decode_common
     text = decode(data, charset)
-    if not any_large:
+    if whole_file_bytes is None:
+        whole_file_bytes = _share_of_one_core(files.sparkSession, all_bytes)
+    if (most_bytes or 0) <= whole_file_bytes:
         return _of_whole_files(files, text)
-    large = _share_out(_of_whole_files(files.where(is_large), text))
+    is_large = F.length(data) > whole_file_bytes
+    large = checkpoint(_share_out(_of_whole_files(files.where(is_large), text)))
     return _of_whole_files(files.where(~is_large), text).unionByName(large)
 
 
@@ -49,17 +53,21 @@ def from_path(
     spark: SparkSession,
     path: str,
     encoding: str = charsets.DEFAULT_CHARSET,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    whole_file_bytes: int | None = None,
 ) -> DataFrame:
-    """The exports in a CSV file, folder or glob. ``file_id`` is a hash of the file's path."""
+    """The exports in a CSV file, folder or glob. ``file_id`` is a hash of the file's path.
+
+    A file above ``whole_file_bytes``, by default one core's share, is read by several tasks.
+    """
     require_input(spark, path)
-    name = F.col("_metadata.file_path")
-    is_split = F.lit(charsets.splits_at_line_feeds(encoding)) & (
-        (F.col("_metadata.file_size") > whole_file_bytes) | name.rlike(_COMPRESSED_NAME)
-    )
     listing = spark.read.format("binaryFile").load(path)
+    name, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
     listed = listing.inputFiles()
-    with_bytes, to_split = listing.agg(F.count("*"), F.count_if(is_split)).first()
+    with_bytes, all_bytes = listing.agg(F.count("*"), F.sum("length")).first()
+    if whole_file_bytes is None:
+        whole_file_bytes = _share_of_one_core(spark, all_bytes)
+    is_large = (size > whole_file_bytes) | name.rlike(_COMPRESSED_NAME)
+    is_split = is_large & F.lit(charsets.splits_at_line_feeds(encoding))
 
     whole = listing.where(~is_split).select(name.alias("file_name"), "content")
     if with_bytes < len(listed):
@@ -68,9 +76,11 @@ def from_path(
         empty = names.selectExpr("replace(uri, ':///', ':/')").subtract(listing.select(name))
         whole = whole.union(empty.withColumn("content", F.lit(b"")))
     exports = _of_whole_files(_with_id(whole), charsets.decode_as(F.col("content"), encoding))
+
+    large = listing.where(is_split).select(name.alias("file_name"))
+    to_split = large.count()
     if not to_split:
         return exports
-    large = listing.where(is_split).select(name.alias("file_name"))
     split = _of_pieces(large, read_pieces(spark, path, encoding, is_split))
     return split if to_split == len(listed) else exports.unionByName(split)
 
@@ -100,6 +110,11 @@ def refused_files(exports: DataFrame) -> DataFrame:
     return refused.select("file_id", "file_name", "missing_columns")
 
 
+def _share_of_one_core(spark: SparkSession, all_bytes: int | None) -> int:
+    share = (all_bytes or 0) // spark.sparkContext.defaultParallelism
+    return min(max(share, _SMALL_FILE_BYTES), _LARGE_FILE_BYTES)
+
+
 def _records_of_body() -> Column:
     return csv_text.records_of(F.col("body"))
 
