@@ -111,13 +111,18 @@ def test_missing_or_unusable_input_fails(spark, tmp_path):
         clean_lines(spark, write_tables(tmp_path, lines=[line(unit_price="tbc")]))
 
 
-def test_cleaned_lines_are_kept_for_later_jobs_and_refreshed_by_a_rerun(spark, tmp_path):
+def test_later_jobs_reuse_the_cleaned_lines_until_the_raw_ones_change(spark, tmp_path):
+    def read_from():
+        lines = history(spark, data_dir)
+        return lines.count(), ["cleaned_lines.parquet" in path for path in lines.inputFiles()]
+
     data_dir = write_tables(tmp_path, lines=[line()])
-    assert clean_lines(spark, data_dir).count() == 1
-    assert "InMemoryTableScan" in physical_plan(sales(history(spark, data_dir), "invoice_ts"))
+    clean_lines(spark, data_dir, data_dir)
+    assert read_from() == (1, [True])
     write_tables(tmp_path, lines=[line()] * 2)
-    assert clean_lines(spark, data_dir).count() == 2
-    spark.catalog.clearCache()
+    assert read_from() == (2, [False])
+    clean_lines(spark, data_dir, data_dir)
+    assert read_from() == (2, [True])
 
 
 def test_stored_cleaned_lines_serve_as_a_data_folder(spark, odd_tables, tmp_path):

@@ -16,7 +16,6 @@ WITH_LOOKUPS = ["basket_pair_rules", "monthly_sales_restatement", "return_to_sal
 def test_odd_rows(spark, odd_tables, name):
     assert run_statement(name, odd_tables)[1], "the odd rows should give this job something to find"
     assert_matches_statement(JOBS[name](spark, odd_tables), name, odd_tables)
-    spark.catalog.clearCache()
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -15,6 +15,7 @@ from tillroll.operators.joins import Lookup, join_lookup, spread
 from tillroll.storage.workspace import checkpoint
 
 TILE_ITEMS = 512
+# Each basket set aside lowers the bar for proposed pairs; large baskets beyond these are tiled.
 _MOST_SET_ASIDE = 8
 
 

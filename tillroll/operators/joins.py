@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
+from tillroll.session import shuffle_partitions
 from tillroll.storage.workspace import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.tillroll.broadcastBytes"
@@ -90,10 +91,8 @@ def spread(rows: DataFrame, *keys: str, in_ranges: bool = False) -> DataFrame:
     Adaptive execution sizes tasks by their input and would merge such partitions into a few.
     Keys are hashed, unless ``in_ranges`` asks to keep neighbouring ones together.
     """
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     repartition = rows.repartitionByRange if in_ranges else rows.repartition
-    return repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+    return repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _setting(spark: SparkSession, name: str) -> int:

@@ -9,22 +9,21 @@ from tillroll.plans.inputs import exports, feed, history, raw_history
 from tillroll.publishing import convert_workbooks
 from tillroll.schema import PUBLISHED_LINES_SCHEMA
 from tillroll.sources import csv_exports, tables
+from tillroll.storage import cleaned
 from tillroll.storage.sinks import read_csv, store, write_csv
-from tillroll.storage.workspace import checkpoint, output_folder
+from tillroll.storage.workspace import checkpoint, fresh_folder, output_folder
 
 
 def clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The typed history without its unpriced lines, kept for later jobs; fails if none is left.
+    """Store and return the typed history without its unpriced lines; fails if none is left.
 
-    With ``output_dir`` the lines are stored there, and jobs on cleaned lines can take that folder
-    as their data folder. Without it they are cached, and later jobs of the session on the same data
-    folder read the cache until ``spark.catalog.clearCache()`` frees it.
+    Jobs that get ``output_dir`` as their data folder then read these lines and parse nothing.
+    It may be ``data_dir`` itself: the stored lines are passed over once the raw ones change.
     """
-    lines = clean(raw_history(spark, data_dir)).unpersist()
+    source = cleaned.fingerprint(spark, data_dir)
+    lines = clean(raw_history(spark, data_dir))
     require_lines(lines)
-    if output_dir:
-        return as_published(store(lines, tables.table_path(output_dir, tables.CLEANED_LINES)))
-    return as_published(lines.persist())
+    return as_published(cleaned.keep(lines, source, output_dir or fresh_folder(spark)))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,10 @@
 """The inputs that jobs start from."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean
 from tillroll.sources import csv_exports, tables
+from tillroll.storage import cleaned
 
 
 def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,15 +13,9 @@ def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned trading history.
-
-    A data folder may hold the table that ``clean_lines`` stores in place of the raw one. Nothing
-    is parsed then, and filters on dates and numbers reach the files.
-    """
-    has_table = partial(tables.has_table, spark, data_dir)
-    if not has_table(tables.LINES) and has_table(tables.CLEANED_LINES):
-        return tables.read_table(spark, data_dir, tables.CLEANED_LINES)
-    return clean(raw_history(spark, data_dir))
+    """The cleaned history: the table that ``clean_lines`` stored, if it is still up to date."""
+    stored = cleaned.kept(spark, data_dir)
+    return clean(raw_history(spark, data_dir)) if stored is None else stored
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:

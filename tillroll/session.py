@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""The Spark session that the command line starts, and what the jobs ask of any session."""
 
 from collections.abc import Mapping
 
@@ -21,3 +21,17 @@ def build_session(
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tillroll").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions for a shuffle that adaptive execution won't resize; at least one per core."""
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    # Spark's default of 200 swamps a single machine.
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        return cores
+    return max(int(spark.conf.get(setting)), cores)

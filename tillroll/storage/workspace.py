@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import StorageError
+from tillroll.session import is_local
 from tillroll.storage.files import child
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise StorageError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillroll-")
     if not context.getCheckpointDir():
@@ -24,10 +25,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def fresh_folder(spark: SparkSession) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return child(shared_folder(spark), f"tillroll-{uuid.uuid4().hex}")
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """The folder ``name`` under ``output_dir``, or under a fresh folder of the workspace."""
-    root = output_dir or child(shared_folder(spark), f"tillroll-{uuid.uuid4().hex}")
-    return child(root, name)
+    """The folder ``name`` under ``output_dir``, or under a :func:`fresh_folder`."""
+    return child(output_dir or fresh_folder(spark), name)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

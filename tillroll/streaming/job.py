@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.session import shuffle_partitions
 from tillroll.storage.files import ScratchFolder, child
 from tillroll.storage.sinks import store
 from tillroll.storage.table import StoredTable, no_rows
@@ -104,10 +105,8 @@ def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
     }
-    if spark.sparkContext.master.startswith("local"):
-        # The number of state stores is fixed for good, and Spark's 200 swamp a single machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
