@@ -1,40 +1,62 @@
 """Every job whose result SQL can state gives the rows and column types of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support.compare import assert_matches_statement, run_statement
 from tillroll.errors import NoUsableLinesError
 from tillroll.plans import sql
 from tillroll.plans.catalog import JOBS
+from tillroll.storage.workspace import checkpoint
 
 STATED = [name for name in JOBS if sql.has_statement(name)]
 NEED_LINES = ["clean_lines", "report_suite", "csv_to_reports_job", "workbook_to_reports_job"]
 WITH_LOOKUPS = ["basket_pair_rules", "monthly_sales_restatement", "return_to_sale_matching"]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_odd_rows(spark, odd_tables, name):
-    assert run_statement(name, odd_tables)[1], "the odd rows should give this job something to find"
-    assert_matches_statement(JOBS[name](spark, odd_tables), name, odd_tables)
+@pytest.fixture(scope="module")
+def folders(odd_tables, empty_tables, data_root):
+    return {"odd": odd_tables, "sample": str(data_root / "sf0.001"), "empty": empty_tables}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The jobs of all selected tests, run side by side because each leaves most cores idle."""
+
+    def run(name, tables):
+        return checkpoint(JOBS[name](spark, folders[tables]))
+
+    cases = (test.callspec.params for test in request.session.items if "runs" in test.fixturenames)
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_matches_statement(JOBS[name](spark, data_dir), name, data_dir)
+def test_the_odd_rows_give_the_job_something_to_find(odd_tables, name):
+    assert run_statement(name, odd_tables)[1]
 
 
-@pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_odd_rows_without_broadcasts(spark, odd_tables, large_data, name):
-    assert_matches_statement(JOBS[name](spark, odd_tables), name, odd_tables)
+@pytest.mark.parametrize("tables", ["odd", "sample"])
+@pytest.mark.parametrize("name", STATED)
+def test_filled_tables(runs, folders, name, tables):
+    assert_matches_statement(runs[name, tables].result(), name, folders[tables])
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables(spark, empty_tables, name):
+def test_empty_tables(runs, folders, name, tables):
+    run = runs[name, tables]
     if name in NEED_LINES:
         with pytest.raises(NoUsableLinesError):
-            JOBS[name](spark, empty_tables)
+            run.result()
     elif name in STATED:
-        assert_matches_statement(JOBS[name](spark, empty_tables), name, empty_tables)
+        assert_matches_statement(run.result(), name, folders[tables])
     else:
-        assert JOBS[name](spark, empty_tables).collect() == []
+        assert run.result().collect() == []
+
+
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_odd_rows_without_broadcasts(spark, odd_tables, large_data, name):
+    assert_matches_statement(JOBS[name](spark, odd_tables), name, odd_tables)

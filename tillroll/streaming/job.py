@@ -4,6 +4,7 @@ The feed gives no bound on how late a line or a repeated delivery may come, so n
 watermark. State is kept in RocksDB instead, on the executors' disks and in the job's checkpoint.
 """
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from tillroll.storage.table import StoredTable, no_rows
 from tillroll.storage.workspace import shared_folder
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Jobs that start from several threads share one session's settings.
+_STARTING = threading.Lock()
 
 
 def each_message_once(lines: DataFrame, *columns: str) -> DataFrame:
@@ -78,7 +81,7 @@ class LiveJob(ABC):
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
         )
-        with _streaming_defaults(self.spark):
+        with _STARTING, _streaming_defaults(self.spark):
             return writer.start()
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
