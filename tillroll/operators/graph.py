@@ -20,12 +20,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     that comes first in a freshly hashed order, or stays, and nodes that land together are merged.
     That shrinks even a long chain by a steady fraction, so the passes grow with the logarithm of
     the size (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In every fourth pass no node may stay, which merges all the leaves of a large star at once.
     """
     links = checkpoint(links.where(F.col("a") != F.col("b")).select("a", "b"))
     labels = links.toDF("node", "component").limit(0)
     passes = []
     for seed in count():
-        reach = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, target)")
+        options = "2, a, b, b, a" if seed % 4 == 3 else "4, a, b, b, a, a, a, b, b"
+        reach = links.selectExpr(f"stack({options}) as (node, target)")
         first = F.min(F.struct(F.xxhash64(F.lit(seed), "target"), "target"))["target"]
         moves = Lookup(reach.groupBy("node").agg(first.alias("target")), ["node"])
         if not moves.row_count:
