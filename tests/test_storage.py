@@ -44,6 +44,20 @@ def test_a_stopped_load_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert len(table.unused_folders()) == 2
 
 
+@pytest.mark.parametrize("partition_by", ["month", None])
+def test_compaction_keeps_the_rows_and_the_record_of_batches(spark, tmp_path, partition_by):
+    table = StoredTable(spark, tmp_path, partition_by)
+    expected = [("2023-01", "a", batch) for batch in range(3)]
+    for batch, row in enumerate(expected):
+        table.append(entries(spark, row), batch)
+
+    table.compact()
+
+    assert_same_rows(table.read(), expected)
+    assert len(table.read().inputFiles()) == 1
+    assert table.has(2) and not table.has(3)
+
+
 def test_a_reader_sees_the_loads_that_another_object_commits(spark, tmp_path):
     reader, writer = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
     assert not reader.exists()

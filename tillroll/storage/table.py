@@ -128,6 +128,12 @@ class StoredTable:
             kept = stored.join(changed, F.struct(*keys) == F.col("_key"), "left_anti")
             self.replace(kept.unionByName(changes), load, touched)
 
+    def compact(self, partitions: Sequence | None = None) -> None:
+        """Rewrite the small files of many loads as a few large ones, in all partitions or some."""
+        columns = [self.partition_by] if self.partition_by else []
+        rows = self.read(partitions).hint("rebalance", *columns)
+        self.replace(rows, f"compaction-after-commit-{self._head()['number']}", partitions)
+
     def unused_folders(self) -> list[str]:
         """Data folders that later loads replaced or that a stopped load left behind.
 
