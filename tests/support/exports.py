@@ -21,9 +21,9 @@ _STYLES = (
 )
 
 
-def csv_text(lines: list[dict], columns=RAW_COLUMNS, line_end: str = "\n") -> str:
+def csv_text(lines: list[dict], columns=RAW_COLUMNS, line_end: str = "\n", **dialect) -> str:
     text = io.StringIO()
-    writer = csv.writer(text, lineterminator=line_end)
+    writer = csv.writer(text, lineterminator=line_end, **dialect)
     writer.writerow(HEADER_NAMES.get(name, name) for name in columns)
     writer.writerows([line.get(name) for name in columns] for line in lines)
     return text.getvalue()

@@ -1,5 +1,6 @@
 """Reading CSV exports. The damaged files in here are made up for the tests."""
 
+import csv
 import gzip
 import random
 
@@ -76,6 +77,18 @@ def test_a_folder_reads_the_same_whole_or_split_over_tasks(
     assert [count for count, in rows(counts)] == [122, 122, 122, None, None, 0, None]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0])
+def test_a_file_that_quotes_every_field_after_a_byte_order_mark(
+    spark, tmp_path, configure, whole_file_bytes
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    lines = parse_export(awkward_exports(1, 200)[0])
+    text = csv_text(lines, ["Till,\nor shop", *RAW_COLUMNS], "\r\n", quoting=csv.QUOTE_ALL)
+    (tmp_path / "quoted.csv").write_bytes(text.encode("utf-8-sig"))
+    exports = csv_exports.from_path(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+    assert_same_rows(csv_exports.raw_lines(exports).drop("file_id"), map(dict.values, lines))
+
+
 def test_a_record_may_span_many_blocks_and_a_stray_quote_loses_nothing(
     spark, tmp_path, configure, monkeypatch
 ):

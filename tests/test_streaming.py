@@ -33,9 +33,10 @@ class Landing:
     def deliver(self, *batches):
         for batch in batches:
             number = len(os.listdir(self.folder))
-            path = self.folder / f"{number}.parquet"
-            pq.write_table(arrow_table(self.kind, batch), path)
-            os.utime(path, (10**9 + number, 10**9 + number))
+            draft = self.folder.parent / "draft.parquet"
+            pq.write_table(arrow_table(self.kind, batch), draft)
+            os.utime(draft, (10**9 + number, 10**9 + number))
+            draft.rename(self.folder / f"{number}.parquet")
         schema = FEED_SCHEMA if self.kind == "feed" else FILES_SCHEMA
         return read_stream(self.spark, str(self.folder), schema, files_per_batch=1)
 
@@ -86,6 +87,20 @@ def test_a_storm_of_repeats_is_thinned_out_before_the_shuffle(spark, tmp_path):
     assert job.read().count() == 1
 
 
+def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path):
+    landing, job = Landing(spark, tmp_path), HourlyCountrySales(spark, str(tmp_path / "job"))
+    query = job.start(landing.deliver(), every="1 second")
+    try:
+        for count in (1, 2):
+            landing.deliver([message(1), message(count)])
+            # The first wait may end on a listing that was taken before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows(job.read().select("line_count")) == [(count,)]
+    finally:
+        query.stop()
+
+
 def test_a_job_that_has_seen_no_file_has_an_empty_result(spark, tmp_path):
     result = InvoiceKpis(spark, str(tmp_path / "job")).run(Landing(spark, tmp_path).deliver())
     assert (result.columns[0], result.count()) == ("invoice_day", 0)
