@@ -24,15 +24,15 @@ def pair_rules(lines: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFra
     items = itemsets.frequent_items(members, min_baskets)
     pairs = checkpoint(itemsets.frequent_pairs(members, min_baskets, items))
     pairs = items.join(items.join(pairs, item="a", baskets="with_a"), item="b", baskets="with_b")
-    together = F.col("baskets")
+    together, with_a, with_b = (F.col(n).cast("double") for n in ("baskets", "with_a", "with_b"))
     return pairs.select(
         F.col("a").alias("code_a"),
         F.col("b").alias("code_b"),
-        together,
+        "baskets",
         (together / all_baskets).alias("support"),
-        (together / F.col("with_a")).alias("confidence_ab"),
-        (together / F.col("with_b")).alias("confidence_ba"),
-        (together / F.col("with_a") * all_baskets / F.col("with_b")).alias("lift"),
+        (together / with_a).alias("confidence_ab"),
+        (together / with_b).alias("confidence_ba"),
+        (together * all_baskets / (with_a * with_b)).alias("lift"),
     )
 
 
