@@ -58,6 +58,8 @@ def large_data(configure):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at three scales."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -47,6 +47,37 @@ def test_a_hot_key_is_dealt_out_and_a_small_lookup_is_broadcast(spark, large_dat
     assert "SortMergeJoin" not in physical_plan(joins.join_lookup(facts, names, ["key"]))
 
 
+def test_equal_rows_of_a_hot_key_are_dealt_out(spark, large_data, configure):
+    configure({joins.HOT_KEY_ROWS_SETTING: "1000"})
+    facts = checkpoint(spark.range(100_000, numPartitions=1).selectExpr("0L as key", "'x' as v"))
+    joined = joins.join_lookup(facts, spark.range(1).toDF("key"), ["key"])
+    shares = [n for _, n in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(shares) == 100_000 and len(shares) == 8 and max(shares) < 25_000
+
+
+def test_a_task_deals_its_rows_the_same_way_in_whatever_order_they_come(spark, large_data):
+    facts = spark.range(600, numPartitions=1).selectExpr("id", "id % 7 as v", "0L as key")
+    hot, names = joins.hot_keys(facts, ["key"]), spark.range(1).toDF("key")
+
+    def dealt(order):
+        arrived = checkpoint(facts.sortWithinPartitions(order).drop("id"))
+        return joins.salted_join(arrived, names, ["key"], hot).select("v", F.spark_partition_id())
+
+    assert_same_rows(dealt(F.asc("id")), rows(dealt(F.desc("id"))))
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    facts = spark.range(30_000).selectExpr("id % 3000 as key")
+    hot = joins.hot_keys(facts, ["key"], task_rows=5)
+    assert hot.num_rows > 2980 and set(hot["tasks"].to_pylist()) == {2}
+
+
+def test_salting_leaves_the_columns_of_the_facts_alone(spark, large_data):
+    facts = spark.range(100).selectExpr("0L as key", "id as _salt", "map(1, id) as `a.b`")
+    joined = joins.join_lookup(facts, spark.range(1).toDF("key"), ["key"])
+    assert sorted(rows(joined), key=lambda row: row[1]) == rows(facts)
+
+
 def test_running_totals_carry_over_from_block_to_block(spark, large_data):
     rng = random.Random(0)
     values = [
@@ -84,7 +115,9 @@ def test_percentiles_are_exact(spark, large_data):
     )
 
 
-def test_components_follow_long_chains_stars_and_rings(spark):
+@pytest.mark.parametrize("task_rows", ["1", "40", "1000"])
+def test_components_follow_long_chains_stars_and_rings(spark, configure, task_rows):
+    configure({joins.HOT_KEY_ROWS_SETTING: task_rows})
     chain = [(n, n + 1) for n in range(200)]
     star = [(1000, n) for n in range(1001, 1100)]
     ring = [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000)]

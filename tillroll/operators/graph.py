@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import Lookup, hot_keys, join_lookup, salted_join
+from tillroll.operators.joins import Lookup, hot_keys, join_lookup, rows_per_task, salted_join
 from tillroll.storage.workspace import checkpoint
 
 _STEPS_PER_CHECKPOINT = 5
@@ -21,30 +23,47 @@ def connected_components(links: DataFrame) -> DataFrame:
     That shrinks even a long chain by a steady fraction, so the passes grow with the logarithm of
     the size (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     In every fourth pass no node may stay, which merges all the leaves of a large star at once.
+    The passes end when the links left are no more than one task may hold of a single key.
     """
     links = checkpoint(links.where(F.col("a") != F.col("b")).select("a", "b"))
-    labels = links.toDF("node", "component").limit(0)
     passes = []
-    for seed in count():
+    while links.count() > rows_per_task(links.sparkSession):
+        seed = len(passes)
         options = "2, a, b, b, a" if seed % 4 == 3 else "4, a, b, b, a, a, a, b, b"
         reach = links.selectExpr(f"stack({options}) as (node, target)")
         first = F.min(F.struct(F.xxhash64(F.lit(seed), "target"), "target"))["target"]
         moves = Lookup(reach.groupBy("node").agg(first.alias("target")), ["node"])
-        if not moves.row_count:
-            break
         passes.append(moves.rows)
         moved = moves.join(moves.join(links, node="a", target="x"), node="b", target="y")
         merged = moved.where("x != y").select(F.least("x", "y"), F.greatest("x", "y"))
         links = checkpoint(merged.toDF("a", "b").distinct())
 
-    if passes:
-        labels = passes.pop().toDF("node", "component")
+    labels = checkpoint(_union_find(links))
     for moves in reversed(passes):
         followed = join_lookup(moves, labels.toDF("target", "component"), ["target"], "left")
         labels = followed.select("node", F.coalesce("component", "target").alias("component"))
     return labels
 
 
+def _union_find(links: DataFrame) -> DataFrame:
+    """The components of a counted, small number of links, each named after its smallest node."""
+
+    def label(table: pa.Table) -> pa.Table:
+        ends = pa.chunked_array(table["a"].chunks + table["b"].chunks)
+        nodes, numbers = np.unique(ends.to_numpy(), return_inverse=True)
+        a, b = numbers.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        nodes = pa.array(nodes, ends.type)
+        return pa.table({"node": nodes, "component": nodes.take(root)})
+
+    kind = links.schema["a"].dataType.simpleString()
+    return links.groupBy().applyInArrow(label, f"node {kind}, component {kind}")
+
+
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``node``, ``neighbours`` and ``score`` for undirected links (``a``, ``b``, ``weight``).
 

@@ -1,13 +1,13 @@
 """Join many facts to a table with few rows per key, whatever its size and however hot a key is."""
 
-import math
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
+from tillroll.functions.columns import row_hash, unused_name
 from tillroll.session import shuffle_partitions
 from tillroll.storage.workspace import checkpoint
 
@@ -15,8 +15,8 @@ BROADCAST_BYTES_SETTING = "spark.tillroll.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.tillroll.hotKeyRows"
 
 _DEFAULTS = {BROADCAST_BYTES_SETTING: 64 * 2**20, HOT_KEY_ROWS_SETTING: 500_000}
-# A key that isn't among the thousand largest holds at most a thousandth of the rows.
-_MOST_HOT_KEYS = 1000
+# Hot keys are listed by a slot of their hash, which bounds the list however many there are.
+_HOT_KEY_SLOTS = 2**20
 _SAMPLED_ROWS_PER_TASK = 100
 _ROW_OVERHEAD_BYTES = 32
 
@@ -51,38 +51,47 @@ def join_lookup(
     return Lookup(rows, keys).join(facts, how)
 
 
-def hot_keys(facts: DataFrame, keys: Sequence[str], task_rows: int | None = None) -> dict[int, int]:
-    """For the hash of each key with more than about ``task_rows`` facts, the tasks that it needs.
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of one key a single task may be given."""
+    return _setting(spark, HOT_KEY_ROWS_SETTING)
 
-    The facts are counted in a sample. That can only affect how evenly a join is spread.
+
+def hot_keys(facts: DataFrame, keys: Sequence[str], task_rows: int | None = None) -> pa.Table:
+    """The hash slot of every key with more than about ``task_rows`` facts, and the tasks it needs.
+
+    The facts are counted in a sample, and keys that share a slot are split alike. Both can only
+    affect how evenly a join is spread.
     """
-    task_rows = task_rows or _setting(facts.sparkSession, HOT_KEY_ROWS_SETTING)
+    task_rows = task_rows or rows_per_task(facts.sparkSession)
     per_task = min(task_rows, _SAMPLED_ROWS_PER_TASK)
     sample = facts.sample(per_task / task_rows, seed=0)
     counts = sample.groupBy(F.xxhash64(*keys).alias("key")).count()
     crowded = counts.where(F.col("count") > per_task)
-    largest = crowded.orderBy(F.desc("count"), "key").take(_MOST_HOT_KEYS)
-    return {key: math.ceil(count / per_task) for key, count in largest}
+    slots = crowded.groupBy(F.pmod("key", F.lit(_HOT_KEY_SLOTS)).alias("slot"))
+    return slots.agg(F.ceil(F.max("count") / per_task).alias("tasks")).toArrow()
 
 
 def salted_join(
-    facts: DataFrame, rows: DataFrame, keys: Sequence[str], hot: dict[int, int], how: str = "inner"
+    facts: DataFrame, rows: DataFrame, keys: Sequence[str], hot: pa.Table, how: str = "inner"
 ) -> DataFrame:
     """A shuffle join in which each of the :func:`hot_keys` is dealt out over several tasks."""
-    if not hot:
+    if not hot.num_rows:
         return facts.join(rows, list(keys), how)
-    listed = pa.table({"_key": list(hot), "_fanout": list(hot.values())})
-    fanouts = F.broadcast(facts.sparkSession.createDataFrame(listed))
-    fanout = F.coalesce("_fanout", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(fanouts, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_fanout")
-
-    # The salt depends on the row alone, so a task that is run again sends its rows the same way.
-    dealt = with_salt(facts, F.pmod(F.xxhash64(*facts.columns), fanout))
+    slot, tasks, salt = (unused_name(name, facts, rows) for name in ("_slot", "_tasks", "_salt"))
+    listed = F.broadcast(facts.sparkSession.createDataFrame(hot).toDF(slot, tasks))
+    fanout = F.coalesce(tasks, F.lit(1))
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        slotted = side.withColumn(slot, F.pmod(F.xxhash64(*keys), F.lit(_HOT_KEY_SLOTS)))
+        return slotted.join(listed, slot, "left").withColumn(salt, value).drop(slot, tasks)
+
+    # Salting by position parts even equal rows. Each task first puts its rows in an order that
+    # depends on their content alone, so a task that is run again sends them the same way.
+    ordered = facts.withColumn(salt, row_hash(facts)).sortWithinPartitions(salt)
+    numbered = ordered.withColumn(salt, F.monotonically_increasing_id())
+    dealt = with_salt(numbered, F.pmod(F.xxhash64(salt), fanout))
     copied = with_salt(rows, F.explode(F.sequence(F.lit(0), fanout - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
 def spread(rows: DataFrame, *keys: str, in_ranges: bool = False) -> DataFrame:
@@ -102,7 +111,7 @@ def _setting(spark: SparkSession, name: str) -> int:
 def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(_ROW_OVERHEAD_BYTES + 16 * len(rows.columns)).cast("bigint")
     for field in rows.schema:
-        if isinstance(field.dataType, StringType | ArrayType | StructType):
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | StructType):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         if isinstance(field.dataType, ArrayType):
             size += 16 * F.coalesce(F.array_size(field.name), F.lit(0))
