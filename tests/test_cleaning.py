@@ -11,11 +11,11 @@ from tests.support.compare import assert_matches_statement, physical_plan, rows
 from tests.support.tables import cleaned, frame, line, write_tables
 from tillroll.errors import InputNotFoundError, MissingColumnsError, NoUsableLinesError
 from tillroll.functions import parsing
-from tillroll.functions.money import rounded_mean
-from tillroll.operators.cleaning import as_published, clean, sales, unpriced
+from tillroll.functions.money import amount_total, rounded_mean
+from tillroll.operators.cleaning import clean, sales, unpriced
+from tillroll.plans import reporting
 from tillroll.plans.ingestion import clean_lines
 from tillroll.plans.inputs import history
-from tillroll.plans.reporting import monthly_sales
 from tillroll.schema import CLEAN_COLUMNS, HEADER_NAMES
 from tillroll.sources.tables import read_raw_lines
 
@@ -65,10 +65,27 @@ def test_times_have_exactly_two_forms(spark):
 
 def test_amounts_round_the_shortest_decimal_half_away_from_zero(spark):
     pairs = [(quantity, price / 1000) for quantity in (1, -1, 3, 7) for price in range(5, 3000, 10)]
+    pairs += [(q, 10**n + mills / 1000) for q in (1, -3) for n in range(16) for mills in range(20)]
     lines = cleaned(spark, *(line(quantity=q, unit_price=p) for q, p in pairs))
     expected = [Decimal(repr(q * p)).quantize(Decimal("0.01"), ROUND_HALF_UP) for q, p in pairs]
-    assert [row.amount for row in lines.collect()] == expected
-    assert [row.amount for row in as_published(lines).collect()] == list(map(float, expected))
+    assert [row.amount for row in lines.collect()] == list(map(float, expected))
+
+
+@pytest.mark.parametrize("huge", [9e25, 1e26, 1e40])
+def test_no_amount_is_too_large_to_count(spark, tmp_path, huge):
+    dimes = [line(unit_price="0.1")] * 1003
+    large = [line(invoice_no=2, customer_id=8, unit_price=huge)] * 2
+    data_dir = write_tables(tmp_path, lines=dimes + large)
+    amounts = [row.amount for row in clean_lines(spark, data_dir).collect()]
+    assert rows(reporting.gross_revenue(spark, data_dir)) == [(math.fsum(amounts),)]
+    assert rows(reporting.customer_spend_rank(spark, data_dir)) == [(8, 2 * huge), (7, 100.3)]
+    assert rows(reporting.avg_invoice_ticket(spark, data_dir)) == [(huge,)]
+
+
+def test_cents_survive_beside_huge_amounts_that_cancel(spark):
+    huge = [line(quantity=sign, unit_price=price) for sign in (1, -1) for price in (1e20, 1e40)]
+    lines = cleaned(spark, line(unit_price="0.1"), *huge, line(unit_price="0.2"))
+    assert rows(lines.agg(amount_total("amount"))) == [(0.3,)]
 
 
 def test_a_mean_is_rounded_only_once(spark):
@@ -130,7 +147,8 @@ def test_stored_cleaned_lines_serve_as_a_data_folder(spark, odd_tables, tmp_path
     stored = history(spark, str(tmp_path))
     assert stored.dtypes == history(spark, odd_tables).dtypes
     assert "GreaterThan(quantity,0)" in physical_plan(sales(stored))
-    assert_matches_statement(monthly_sales(spark, str(tmp_path)), "monthly_sales", odd_tables)
+    months = reporting.monthly_sales(spark, str(tmp_path))
+    assert_matches_statement(months, "monthly_sales", odd_tables)
 
 
 def test_a_filter_on_the_date_does_not_parse_it_twice(spark, tmp_path):

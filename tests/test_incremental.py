@@ -5,7 +5,6 @@ import pytest
 from tests.support.compare import assert_matches_statement, assert_same_rows, rows
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import cleaned, correction, frame, line, message, odd_rows, write_tables
-from tillroll.functions.money import as_doubles
 from tillroll.incremental.corrections import CorrectedLines, PublishedMonths, invoice_versions
 from tillroll.incremental.lines import LineTable, month_totals
 from tillroll.incremental.loads import cut_into_loads
@@ -38,7 +37,7 @@ def test_overlapping_loads_with_a_stop(spark, odd_tables, tmp_path, kind, name,
     table.apply(late, "late")
 
     result = month_totals(table.read()) if kind is LineTable else table.read()
-    assert_matches_statement(as_doubles(result), name, odd_tables)
+    assert_matches_statement(result, name, odd_tables)
     assert table.table.loads() == ["history", "early", "late"]
 
 
@@ -75,7 +74,7 @@ def test_corrections_in_any_order_with_stops(spark, odd_tables, tmp_path):
     lines.start_from(history(spark, odd_tables))
 
     def check():
-        versions = as_doubles(invoice_versions(lines.read()))
+        versions = invoice_versions(lines.read())
         assert_matches_statement(versions, "invoice_correction_merge", odd_tables)
 
     lines.apply(newer, "newer")

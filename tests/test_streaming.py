@@ -11,7 +11,6 @@ from tests.support.compare import assert_matches_statement, assert_same_rows, ro
 from tests.support.exports import csv_text
 from tests.support.stops import stopped_before_commit
 from tests.support.tables import arrow_table, cleaned, delivery, line, message, odd_rows
-from tillroll.functions.money import as_doubles
 from tillroll.plans import live
 from tillroll.plans.inputs import history
 from tillroll.schema import FEED_SCHEMA, FILES_SCHEMA
@@ -67,7 +66,7 @@ def test_shuffled_batches_with_a_stop(spark, odd_tables, tmp_path, kind, name, c
         restarted().run(landing.deliver(feed[:150], feed[150:300]))
     result = restarted().run(landing.deliver(feed[300:] + feed[:50]))
 
-    assert_matches_statement(as_doubles(result), name, odd_tables)
+    assert_matches_statement(result, name, odd_tables)
 
 
 def test_every_message_is_stored_or_rejected_exactly_once(spark, tmp_path):

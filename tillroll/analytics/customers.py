@@ -7,9 +7,9 @@ customer therefore see a calendar's worth of rows at most, however much that cus
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import invoice_count, total
+from tillroll.functions.aggregates import invoice_count
 from tillroll.functions.dates import invoice_day, month_label, month_number
-from tillroll.functions.money import ratio
+from tillroll.functions.money import amount_sum, amount_total, ratio
 from tillroll.operators.cleaning import sales
 from tillroll.operators.ordering import exact_percentiles, fill_calendar, with_position
 from tillroll.storage.workspace import checkpoint
@@ -30,7 +30,7 @@ def recency_frequency_spend(lines: DataFrame) -> DataFrame:
         .agg(
             F.max(invoice_day()).alias("last_day"),
             invoice_count().alias("frequency"),
-            total("amount").alias("spend"),
+            amount_total("amount").alias("spend"),
         )
     )
     latest = customers.agg(F.max(F.unix_date("last_day"))).first()[0]
@@ -66,18 +66,18 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
 
 def spend_deciles(lines: DataFrame) -> DataFrame:
     """Customers and spend in each tenth of the spend ranking, the biggest spenders first."""
-    spend = sales(lines, "customer_id").groupBy("customer_id").agg(total("amount").alias("spend"))
+    spend = sales(lines, "customer_id").groupBy("customer_id").agg(amount_total("amount").alias("spend"))
     ranked = with_position(spend, [], [F.desc("spend"), "customer_id"])
     decile = F.expr("cast(1 + 10 * (position - 1) div positions as int)")
     deciles = ranked.groupBy(decile.alias("decile")).agg(
         F.count("*").alias("customers"),
-        F.sum("spend").alias("spend"),
+        amount_sum("spend").alias("spend"),
         F.min("spend").alias("min_spend"),
         F.max("spend").alias("max_spend"),
     )
     so_far = Window.orderBy("decile")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = ratio(F.sum("spend").over(so_far), F.sum("spend").over(overall))
+    share = ratio(amount_sum("spend", over=so_far), amount_sum("spend", over=overall))
     return deciles.withColumn("cumulative_share", share)
 
 
@@ -88,7 +88,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
         _customer_months(lines)
         .withColumn("cohort", cohort)
         .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("active_customers"), amount_sum("revenue").alias("revenue"))
     )
     size = F.max("active_customers").over(Window.partitionBy("cohort"))
     return cells.select(
@@ -185,4 +185,4 @@ def _customer_days(lines: DataFrame) -> DataFrame:
 
 def _customer_months(lines: DataFrame) -> DataFrame:
     months = purchases(lines).groupBy("customer_id", month_number("invoice_ts").alias("month"))
-    return months.agg(F.sum("amount").alias("revenue"))
+    return months.agg(amount_sum("amount").alias("revenue"))

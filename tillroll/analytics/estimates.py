@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.customers import purchases
 from tillroll.analytics.trends import tickets
 from tillroll.functions.aggregates import sums, total
+from tillroll.functions.money import amount_sums, amount_total
 from tillroll.operators.cleaning import known, sales
 from tillroll.operators.joins import join_lookup
 from tillroll.storage.workspace import checkpoint
@@ -71,7 +72,7 @@ def customer_overlap(sketches: DataFrame) -> DataFrame:
 def ticket_quantiles(lines: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per month, real invoice values within 0.05% in rank of the given percentiles."""
     fractions = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx(F.col("ticket").cast("double"), fractions, _QUANTILE_ACCURACY)
+    estimates = F.percentile_approx("ticket", fractions, _QUANTILE_ACCURACY)
     months = (
         tickets(lines, "year_month")
         .groupBy("year_month")
@@ -124,9 +125,9 @@ def invoice_sample(
     invoices = checkpoint(
         known(lines, "invoice_no")
         .groupBy("invoice_no", "country")
-        .agg(F.count("*").alias("line_count"), total("amount").alias("net_total"))
+        .agg(F.count("*").alias("line_count"), amount_total("amount").alias("net_total"))
         .groupBy("invoice_no")
-        .agg(F.min("country").alias("country"), *sums("line_count", "net_total"))
+        .agg(F.min("country").alias("country"), *sums("line_count"), *amount_sums("net_total"))
         .withColumn("stratum", F.struct("country"))
     )
     chance = F.least(F.lit(1.0), F.greatest(F.lit(rate), per_country / F.count("*")))

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import BadFileError
-from tillroll.functions.aggregates import is_sale, total
+from tillroll.functions.aggregates import is_sale
+from tillroll.functions.money import amount_total
 from tillroll.functions.parsing import is_number, parse_iso_time
 from tillroll.operators.cleaning import clean
 from tillroll.operators.joins import join_lookup
@@ -65,7 +66,7 @@ def resent_files(files: DataFrame) -> DataFrame:
     added = (
         clean(csv_exports.raw_lines(csv_exports.from_table(resent)), keep=["file_id"])
         .groupBy("file_id")
-        .agg(F.count("*").alias("lines"), total("amount", is_sale()).alias("revenue"))
+        .agg(F.count("*").alias("lines"), amount_total("amount", is_sale()).alias("revenue"))
     )
     return resent.join(added, "file_id", "left").selectExpr(
         "file_id",

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import total
 from tillroll.functions.dates import invoice_day
-from tillroll.functions.money import line_amount
+from tillroll.functions.money import amount_total, line_amount
 from tillroll.operators.cleaning import clean, sales, unpriced
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import exact_percentiles
@@ -106,11 +105,12 @@ def elasticity(lines: DataFrame, min_sales: int = 30, min_prices: int = 3) -> Da
 def _at_usual_prices(lines: DataFrame, usual: DataFrame, per: str) -> DataFrame:
     """Lines and units for each value of ``per``, and the value of those with a usual price."""
     priced = join_lookup(lines, usual, ["stock_code"], "left")
-    return priced.groupBy(per).agg(
+    valued = priced.withColumn("value", line_amount(F.col("quantity"), F.col("usual_price")))
+    return valued.groupBy(per).agg(
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
         F.count("usual_price").alias("valued_lines"),
-        total(line_amount(F.col("quantity"), F.col("usual_price"))).alias("value"),
+        amount_total("value").alias("value"),
     )
 
 

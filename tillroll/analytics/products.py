@@ -3,8 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import sums, total
-from tillroll.functions.money import ratio
+from tillroll.functions.money import (
+    amount_sum,
+    amount_sums,
+    amount_total,
+    cents,
+    excess,
+    from_parts,
+    ratio,
+)
 from tillroll.functions.text import product_name
 from tillroll.operators.cleaning import sales
 from tillroll.operators.graph import connected_components
@@ -19,7 +26,7 @@ def top_per_country_and_month(lines: DataFrame, n: int = 3) -> DataFrame:
     products = (
         sales(lines, "stock_code")
         .groupBy(*market, "stock_code")
-        .agg(F.sum("amount").alias("revenue"), F.sum("quantity").alias("units"))
+        .agg(amount_sum("amount").alias("revenue"), F.sum("quantity").alias("units"))
     )
     leaders = top_n_per_group(products, market, [F.desc("revenue"), "stock_code"], n)
     return leaders.select(*market, "rank", "stock_code", "revenue", "units")
@@ -27,12 +34,18 @@ def top_per_country_and_month(lines: DataFrame, n: int = 3) -> DataFrame:
 
 def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Class each earning product by the share of revenue that the products ahead of it hold."""
-    revenue = sales(lines, "stock_code").groupBy("stock_code").agg(F.sum("amount").alias("revenue"))
-    earning = revenue.where(F.col("revenue") > 0).withColumn("codes", F.lit(1))
-    ranked = accumulate(earning, [], [F.desc("revenue"), "stock_code"], sums=["codes", "revenue"])
-    so_far, overall = F.col("revenue_so_far"), F.col("revenue_overall")
-    ahead = (so_far - F.col("revenue")) * 100
-    abc_class = F.when(ahead < overall * a_percent, "A").when(ahead < overall * b_percent, "B")
+    revenue = sales(lines, "stock_code").groupBy("stock_code").agg(amount_sum("amount"))
+    parts = {"codes": F.lit(1), "cents": cents("revenue"), "excess": excess("revenue")}
+    earning = revenue.toDF("stock_code", "revenue").where("revenue > 0").withColumns(parts)
+    ranked = accumulate(earning, [], [F.desc("revenue"), "stock_code"], sums=list(parts))
+    so_far = from_parts(F.col("cents_so_far"), F.col("excess_so_far"))
+    overall = from_parts(F.col("cents_overall"), F.col("excess_overall"))
+
+    def ahead_is_below(percent: int) -> Column:
+        lead = "({0}_so_far - zeroifnull({0})) * 100 - {0}_overall * {1}"
+        return from_parts(*(F.expr(lead.format(part, percent)) for part in ("cents", "excess"))) < 0
+
+    abc_class = F.when(ahead_is_below(a_percent), "A").when(ahead_is_below(b_percent), "B")
     return ranked.select(
         "stock_code",
         "revenue",
@@ -47,7 +60,7 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     spellings = checkpoint(
         sales(lines, "stock_code")
         .groupBy("stock_code", "description")
-        .agg(total("amount").alias("revenue"))
+        .agg(amount_total("amount").alias("revenue"))
         .select("stock_code", product_name(F.col("description")).alias("name"), "revenue")
     )
     # Linking every code of a name to one of them connects them all, with one link per code.
@@ -57,13 +70,13 @@ def identity_groups(lines: DataFrame) -> DataFrame:
 
     codes = checkpoint(
         spellings.groupBy("stock_code")
-        .agg(*sums("revenue"))
+        .agg(*amount_sums("revenue"))
         .join(components, "stock_code", "left")
         .withColumn("component", F.coalesce("component", "stock_code"))
     )
     groups = codes.groupBy("component").agg(
         F.min("stock_code").alias("group_code"),
         F.count("*").alias("group_size"),
-        F.sum("revenue").alias("group_revenue"),
+        amount_sum("revenue").alias("group_revenue"),
     )
     return join_lookup(codes.drop("revenue"), groups, ["component"]).drop("component")

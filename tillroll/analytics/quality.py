@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.aggregates import invoice_count, is_sale, total
 from tillroll.functions.dates import invoice_day, seconds_between
 from tillroll.functions.evaluation import once
-from tillroll.functions.money import line_amount
+from tillroll.functions.money import amount_total, line_amount, whole_cents
 from tillroll.functions.parsing import PARSERS, parse_int, parse_number, parse_time
 from tillroll.functions.text import ascii_upper
 from tillroll.operators.cleaning import known
@@ -67,7 +67,8 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
     """Each raw line that was recorded more than once, and the money its extra copies add."""
     amount = line_amount(parse_int(F.col("quantity")), parse_number(F.col("unit_price")))
     repeated = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies")).where("copies > 1")
-    return repeated.withColumn("excess_amount", (F.col("copies") - 1) * amount)
+    extra = whole_cents((F.col("copies") - 1) * F.col("amount"))
+    return repeated.withColumn("amount", amount).withColumn("excess_amount", extra).drop("amount")
 
 
 def inconsistent_invoices(lines: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def key_spellings(lines: DataFrame) -> DataFrame:
     spellings = checkpoint(
         known(entries, "spelling")
         .groupBy("column_name", "spelling")
-        .agg(F.count("*").alias("line_count"), total("amount", is_sale()).alias("revenue"))
+        .agg(F.count("*").alias("line_count"), amount_total("amount", is_sale()).alias("revenue"))
         .withColumn("meaning", F.trim(ascii_upper(F.col("spelling"))))
     )
     key = ["column_name", "meaning"]

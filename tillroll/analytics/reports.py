@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.totals import BY_CUSTOMER, BY_MONTH, BY_PRODUCT, Totals
 from tillroll.functions.aggregates import sums
-from tillroll.functions.money import rounded_mean
+from tillroll.functions.money import from_parts, ratio, rounded_mean
 from tillroll.operators.cleaning import known
 from tillroll.operators.ordering import top_n_per_group
 
@@ -56,7 +56,9 @@ def top_countries_excl_home(
 def avg_invoice_ticket(totals: Totals) -> DataFrame:
     """The mean value of the sales on an invoice, over the invoices that have a sale."""
     tickets = _with_sales(totals.by("invoice_no"))
-    return tickets.agg(rounded_mean(F.sum("sales_total"), F.count("*")).alias("avg_ticket"))
+    mean = rounded_mean(F.expr("sum(sales_cents) * 0.01BD"), F.count("*")).cast("double")
+    beyond = F.zeroifnull(ratio(F.sum("sales_excess"), F.count("*")))
+    return tickets.agg((mean + beyond).alias("avg_ticket"))
 
 
 def lines_per_invoice_stats(totals: Totals) -> DataFrame:
@@ -64,7 +66,7 @@ def lines_per_invoice_stats(totals: Totals) -> DataFrame:
     return totals.by("invoice_no").agg(
         F.min("coded_lines").alias("min_lines"),
         F.max("coded_lines").alias("max_lines"),
-        rounded_mean(F.sum("coded_lines"), F.count("*")).alias("avg_lines"),
+        rounded_mean(F.sum("coded_lines"), F.count("*")).cast("double").alias("avg_lines"),
     )
 
 
@@ -80,7 +82,7 @@ def return_invoice_rate(totals: Totals) -> DataFrame:
     return totals.by("invoice_no").agg(
         with_return.alias("return_invoices"),
         F.count("*").alias("invoices"),
-        rounded_mean(with_return * 100, F.count("*")).alias("pct"),
+        rounded_mean(with_return * 100, F.count("*")).cast("double").alias("pct"),
     )
 
 
@@ -172,4 +174,5 @@ def _per_code(totals: Totals) -> DataFrame:
     candidate = F.struct(-F.col("line_count"), "description")
     commonest = F.min(F.when(F.col("description").isNotNull(), candidate))["description"]
     codes = totals.by(*BY_PRODUCT).groupBy("stock_code")
-    return codes.agg(commonest.alias("description"), *sums("sale_count", "sales_total"))
+    revenue = from_parts(F.sum("sales_cents"), F.sum("sales_excess")).alias("sales_total")
+    return codes.agg(commonest.alias("description"), *sums("sale_count"), revenue)

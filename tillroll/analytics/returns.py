@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import invoice_count, is_return, is_sale, total
 from tillroll.functions.dates import invoice_day, year_month
-from tillroll.functions.money import line_amount, ratio
+from tillroll.functions.money import amount_total, line_amount, ratio
 from tillroll.operators.cleaning import known, sales
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import accumulate
@@ -26,7 +26,7 @@ def product_return_rates(lines: DataFrame) -> DataFrame:
             returned.alias("units_returned"),
             ratio(returned, sold).alias("return_rate"),
             invoice_count(is_return()).alias("return_invoices"),
-            total("amount").alias("net_revenue"),
+            amount_total("amount").alias("net_revenue"),
         )
     )
 
@@ -86,11 +86,12 @@ def net_sales_by_sale_month(lines: DataFrame) -> DataFrame:
         F.when(~matched, refund).alias("unmatched_refunds"),
     )
     sold = sales(lines).selectExpr("year_month", "amount as sales")
+    parts = ("sales", "refunds", "unmatched_refunds")
     return (
         sold.unionByName(refunds, allowMissingColumns=True)
+        .withColumn("net_sales", F.coalesce(*parts))
         .groupBy("year_month")
-        .agg(*(total(name).alias(name) for name in ("sales", "refunds", "unmatched_refunds")))
-        .withColumn("net_sales", F.col("sales") + F.col("refunds") + F.col("unmatched_refunds"))
+        .agg(*(amount_total(name).alias(name) for name in (*parts, "net_sales")))
     )
 
 

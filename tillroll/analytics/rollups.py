@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import invoice_count, is_return, is_sale, sums, total
-from tillroll.functions.money import ratio
+from tillroll.functions.money import amount_sums, amount_total, ratio
 
 _CUBE_LEVELS = {
     "country_month": ("country", "year_month"),
@@ -19,7 +19,7 @@ def by_return_flag(lines: DataFrame) -> DataFrame:
     return lines.groupBy("is_return").agg(
         F.count("*").alias("line_count"),
         total("quantity").alias("units"),
-        total("amount").alias("total"),
+        amount_total("amount").alias("total"),
     )
 
 
@@ -34,8 +34,8 @@ def invoice_measures() -> list[Column]:
         F.count("*").alias("line_count"),
         F.count("stock_code").alias("coded_lines"),
         F.count_if(is_sale()).alias("sale_count"),
-        total("amount", is_sale()).alias("sales_total"),
-        total("amount", is_return()).alias("return_total"),
+        amount_total("amount", is_sale()).alias("sales_total"),
+        amount_total("amount", is_return()).alias("return_total"),
         F.bool_or("is_return").alias("has_return"),
         F.min("invoice_ts").alias("first_ts"),
     ]
@@ -46,9 +46,9 @@ def by_customer_and_country(lines: DataFrame) -> DataFrame:
     return lines.groupBy("country", "customer_id").agg(
         invoice_count().alias("invoices"),
         F.count_if(is_sale()).alias("sale_count"),
-        total("amount", is_sale()).alias("sales_total"),
-        total("amount", is_return()).alias("return_total"),
-        (total("amount", is_sale()) + total("amount", is_return())).alias("net_total"),
+        amount_total("amount", is_sale()).alias("sales_total"),
+        amount_total("amount", is_return()).alias("return_total"),
+        amount_total("amount").alias("net_total"),
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
     )
@@ -64,7 +64,7 @@ def kpi_cube(lines: DataFrame) -> DataFrame:
     condensed = lines.groupBy(*keys).agg(
         F.count_if(is_sale()).alias("sales"),
         F.count_if(is_return()).alias("returns"),
-        total("amount", is_sale()).alias("revenue"),
+        amount_total("amount", is_sale()).alias("revenue"),
     )
     lists = [
         [*columns, member]
@@ -75,10 +75,11 @@ def kpi_cube(lines: DataFrame) -> DataFrame:
     members = condensed.groupingSets(lists, *keys).agg(
         F.get(F.lit(list(_CUBE_LEVELS)), level_index).alias("level"),
         (F.grouping("invoice_no") == 0).alias("is_invoice"),
-        *sums("sales", "returns", "revenue"),
+        *sums("sales", "returns"),
+        *amount_sums("revenue"),
     )
     is_invoice = F.col("is_invoice")
-    revenue = total("revenue", is_invoice)
+    revenue = amount_total("revenue", is_invoice)
     return members.groupBy("level", "country", "year_month").agg(
         F.count_if(is_invoice).alias("invoices"),
         F.count_if(is_invoice & (F.col("returns") > 0)).alias("return_invoices"),

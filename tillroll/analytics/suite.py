@@ -13,6 +13,7 @@ from tillroll.analytics.reports import REPORTS
 from tillroll.analytics.totals import ALL_GRAINS, BY_INVOICE, Totals, shared_totals
 from tillroll.errors import ReconciliationError
 from tillroll.functions.aggregates import sums, total
+from tillroll.functions.money import amount_sums, amount_total
 
 
 @dataclass(frozen=True)
@@ -165,21 +166,26 @@ def reconciliation(suite: ReportSuite) -> DataFrame:
 
     ledger = _union_all(entries(name, keys) for name, keys in _MONEY_REPORT_KEYS.items())
     figures = ("reported", "report_rows", "sale_count", "sales_total")
-    matched = ledger.groupBy(*(c for c in ledger.columns if c not in figures)).agg(*sums(*figures))
+    matched = ledger.groupBy(*(name for name in ledger.columns if name not in figures)).agg(
+        *sums("report_rows", "sale_count"), *amount_sums("reported", "sales_total")
+    )
     absent = F.col("report_rows").isNull()
     return matched.groupBy("report").agg(
-        total("reported").alias("reported"),
-        total("sales_total", absent).alias("left_out"),
+        amount_total("reported").alias("reported"),
+        amount_total("sales_total", absent).alias("left_out"),
         total("sale_count", absent).alias("left_out_lines"),
-        total("sales_total").alias("revenue"),
+        amount_total("sales_total").alias("revenue"),
     )
 
 
 def require_balanced(reconciled: DataFrame) -> None:
-    """Fail if any row of a :func:`reconciliation` is off by a cent or more."""
-    broken = reconciled.where("reported + left_out != revenue").collect()
-    if broken:
-        details = (f"{r.report} ({r.reported} + {r.left_out} != {r.revenue})" for r in broken)
+    """Fail if any row of a :func:`reconciliation` is off by a cent, where a double can tell."""
+    noise = "greatest(0.005, 1e-15 * (abs(reported) + abs(left_out)))"
+    off = f"reported + left_out != revenue and abs(reported + left_out - revenue) > {noise}"
+    if broken := reconciled.where(off).collect():
+        details = (
+            f"{r.report} ({r.reported:.2f} + {r.left_out:.2f} != {r.revenue:.2f})" for r in broken
+        )
         raise ReconciliationError(f"Reports don't tie back to revenue: {', '.join(details)}")
 
 

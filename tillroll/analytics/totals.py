@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import sums
+from tillroll.functions.money import cents, excess, from_parts
 from tillroll.storage.files import ScratchFolder, child
 from tillroll.storage.sinks import store
 from tillroll.storage.workspace import shared_folder
@@ -18,18 +19,21 @@ BY_INVOICE = ("invoice_no",)
 BY_CUSTOMER = ("country", "customer_id")
 BY_PRODUCT = ("stock_code", "description")
 BY_MONTH = ("year_month",)
+# For lines that say which input they came from, so that the same pass accounts for every file.
+BY_FILE = ("file", "is_record")
 
 # Smallest first, so that a question is answered from the smallest totals that can answer it.
 ALL_GRAINS = (BY_MONTH, BY_CUSTOMER, BY_PRODUCT, BY_INVOICE)
-# What one line adds to each measure. Units and money stay null in a group without a sale.
-_MEASURES = {
-    "line_count": "1",
+# What one line adds to each count. Units and money stay null in a group without a sale.
+_COUNTS = {
+    "row_count": "1",
+    "line_count": "int(unit_price is not null)",
     "coded_lines": "int(stock_code is not null)",
     "sale_count": "if(quantity > 0, 1, 0)",
     "return_count": "int(is_return)",
     "units_sold": "if(quantity > 0, quantity, null)",
-    "sales_total": "if(quantity > 0, amount, null)",
 }
+_MEASURES = (*_COUNTS, "sales_cents", "sales_excess")
 
 
 class Totals:
@@ -37,12 +41,19 @@ class Totals:
 
     def __init__(self, lines: DataFrame):
         self.spark = lines.sparkSession
-        measures = (f"{value} as {name}" for name, value in _MEASURES.items())
-        self._facts = lines.selectExpr(*chain(*ALL_GRAINS), *measures)
+        counts = (f"{value} as {name}" for name, value in _COUNTS.items())
+        counted = lines.selectExpr("*", *counts, "if(quantity > 0, amount, null) as sale")
+        parts = {"sales_cents": cents("sale"), "sales_excess": excess("sale")}
+        self._facts = counted.withColumns(parts)
+        self._sums = sums(*_MEASURES)
+        self._sales_total = from_parts(*map(F.col, parts))
 
     def by(self, *keys: str) -> DataFrame:
-        """One row of measures for each value of the keys, null included."""
-        return self._facts.groupBy(*keys).agg(*sums(*_MEASURES))
+        """One row of measures, with ``sales_total``, for each value of the keys, null included."""
+        return self._measures(keys).withColumn("sales_total", self._sales_total)
+
+    def _measures(self, keys: Grain) -> DataFrame:
+        return self._facts.groupBy(*keys).agg(*self._sums)
 
 
 class _StoredTotals(Totals):
@@ -53,15 +64,18 @@ class _StoredTotals(Totals):
         self._grains = grains
         grain = F.coalesce(*(F.when(F.grouping(g[0]) == 0, n) for n, g in enumerate(grains)))
         grouped = self._facts.groupingSets(grains, *chain(*grains))
-        self._stored = store(grouped.agg(*sums(*_MEASURES), grain.alias("grain")), folder, "grain")
+        self._stored = store(grouped.agg(*self._sums, grain.alias("grain")), folder, "grain")
 
-    def by(self, *keys: str) -> DataFrame:
+    def _measures(self, keys: Grain) -> DataFrame:
+        # The blank rows of unpriced lines count only for the files that they came in.
+        filled = "true" if keys == BY_FILE else "line_count > 0"
         for number, grain in enumerate(self._grains):
             if set(keys) <= set(grain):
-                rows = self._stored.where(f"grain = {number}").selectExpr(*keys, *_MEASURES)
-                is_coarser = len(keys) < len(grain)
-                return rows.groupBy(*keys).agg(*sums(*_MEASURES)) if is_coarser else rows
-        return super().by(*keys)
+                rows = self._stored.where(f"grain = {number} and {filled}")
+                if len(keys) == len(grain):
+                    return rows.selectExpr(*keys, *_MEASURES)
+                return rows.groupBy(*keys).agg(*self._sums)
+        return self._facts.where(filled).groupBy(*keys).agg(*self._sums)
 
 
 @contextmanager

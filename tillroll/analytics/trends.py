@@ -3,12 +3,12 @@
 The windows here run over one row per day or month, so the calendar bounds their size.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import invoice_count, sums, total
 from tillroll.functions.dates import invoice_day, month_label, month_number
-from tillroll.functions.money import ratio
+from tillroll.functions.money import amount_sum, amount_sums, amount_total, ratio
 from tillroll.operators.cleaning import sales
 from tillroll.operators.ordering import exact_percentiles, fill_calendar
 
@@ -18,18 +18,23 @@ def monthly_growth(lines: DataFrame) -> DataFrame:
     months = (
         sales(lines, "invoice_ts")
         .groupBy("country", month_number("invoice_ts").alias("month"))
-        .agg(F.sum("amount").alias("revenue"))
+        .agg(amount_sum("amount").alias("revenue"))
     )
     revenue, month = F.col("revenue"), F.col("month")
     in_country = Window.partitionBy("country").orderBy(month)
     in_year = Window.partitionBy("country", F.floor(month / 12)).orderBy(month)
+
+    def against(months_back: int) -> Column:
+        then = in_country.rangeBetween(-months_back, -months_back)
+        return ratio(revenue, F.max(revenue).over(then))
+
     return months.select(
         "country",
         month_label(month).alias("year_month"),
         revenue,
-        ratio(revenue, F.sum(revenue).over(in_country.rangeBetween(-1, -1))).alias("month_ratio"),
-        ratio(revenue, F.sum(revenue).over(in_country.rangeBetween(-12, -12))).alias("year_ratio"),
-        F.sum(revenue).over(in_year).alias("year_to_date"),
+        against(1).alias("month_ratio"),
+        against(12).alias("year_ratio"),
+        amount_sum("revenue", over=in_year).alias("year_to_date"),
     )
 
 
@@ -38,14 +43,14 @@ def daily_trend(lines: DataFrame) -> DataFrame:
     days = (
         sales(lines, "invoice_ts")
         .groupBy(invoice_day().alias("sale_date"))
-        .agg(F.sum("amount").alias("revenue"), invoice_count().alias("invoices"))
+        .agg(amount_sum("amount").alias("revenue"), invoice_count().alias("invoices"))
     )
     so_far = Window.orderBy("sale_date")
     week = so_far.rowsBetween(-6, 0)
     return fill_calendar(days, "sale_date").withColumns(
         {
-            "mean_7d": ratio(F.sum("revenue").over(week), F.count("*").over(week)),
-            "running_revenue": F.sum("revenue").over(so_far),
+            "mean_7d": ratio(amount_sum("revenue", over=week), F.count("*").over(week)),
+            "running_revenue": amount_sum("revenue", over=so_far),
         }
     )
 
@@ -60,16 +65,16 @@ def seasonality(lines: DataFrame) -> DataFrame:
     totals = (
         sales(lines, "invoice_ts")
         .groupBy("invoice_no", "invoice_ts")
-        .agg(*sums("amount"))
+        .agg(*amount_sums("amount"))
         .withColumns(slots)
         .unpivot(["invoice_no", "amount"], list(slots), "grain", "slot")
         .groupBy("grain", "slot")
-        .agg(F.sum("amount").alias("revenue"), invoice_count().alias("invoices"))
+        .agg(amount_sum("amount").alias("revenue"), invoice_count().alias("invoices"))
     )
     in_grain = Window.partitionBy("grain")
     return totals.withColumns(
         {
-            "share": ratio(F.col("revenue"), F.sum("revenue").over(in_grain)),
+            "share": ratio(F.col("revenue"), amount_sum("revenue", over=in_grain)),
             "rank": F.row_number().over(in_grain.orderBy(F.desc("revenue"), "slot")),
         }
     )
@@ -77,7 +82,7 @@ def seasonality(lines: DataFrame) -> DataFrame:
 
 def tickets(lines: DataFrame, per: str) -> DataFrame:
     """The ``ticket`` of each invoice, the value of its sales, within each value of ``per``."""
-    return sales(lines).groupBy(per, "invoice_no").agg(total("amount").alias("ticket"))
+    return sales(lines).groupBy(per, "invoice_no").agg(amount_total("amount").alias("ticket"))
 
 
 def ticket_percentiles(lines: DataFrame) -> DataFrame:
@@ -92,16 +97,16 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
     sold = (
         sales(lines, "invoice_ts")
         .groupBy("stock_code", month_number("invoice_ts").alias("sold_in"))
-        .agg(*sums("quantity", "amount"))
+        .agg(*sums("quantity"), *amount_sums("amount"))
     )
     # A product's month is needed twice: as itself, and as the month before the next one.
     twice = sold.withColumn("month", F.explode(F.array("sold_in", F.col("sold_in") + 1)))
     is_current = F.col("month") == F.col("sold_in")
     products = twice.groupBy("stock_code", "month").agg(
         total("quantity", is_current).alias("units"),
-        total("amount", is_current).alias("value"),
+        amount_total("amount", is_current).alias("value"),
         total("quantity", ~is_current).alias("units_before"),
-        total("amount", ~is_current).alias("value_before"),
+        amount_total("amount", ~is_current).alias("value_before"),
     )
     now, before = F.col("units") > 0, F.col("units_before") > 0
     old_price = ratio(F.col("value_before"), F.col("units_before"))
@@ -110,12 +115,12 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
         products.groupBy(month_label(F.col("month")).alias("year_month"))
         .agg(
             (F.bool_or(now) & F.bool_or(before)).alias("comparable"),
-            total("value_before").alias("previous_revenue"),
-            total("value").alias("revenue"),
-            total("value_before", ~now).alias("lost_revenue"),
-            total("value", ~before).alias("gained_revenue"),
-            ratio(at_old_prices, total("value_before", now & before)).alias("volume_index"),
-            ratio(total("value", now & before), at_old_prices).alias("price_index"),
+            amount_total("value_before").alias("previous_revenue"),
+            amount_total("value").alias("revenue"),
+            amount_total("value_before", ~now).alias("lost_revenue"),
+            amount_total("value", ~before).alias("gained_revenue"),
+            ratio(at_old_prices, amount_total("value_before", now & before)).alias("volume_index"),
+            ratio(amount_total("value", now & before), at_old_prices).alias("price_index"),
         )
         .where("comparable")
         .drop("comparable")

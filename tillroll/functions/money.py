@@ -1,20 +1,75 @@
 """Exact money arithmetic.
 
-Amounts are decimals, so a sum doesn't depend on the order in which partitions arrive and ties in
-a ranking are real ties. They become doubles only when a result is handed over.
+An amount is a double that stands for a whole number of cents. Amounts are never added as doubles,
+but as decimal cents, so a sum doesn't depend on the order in which partitions arrive and ties in a
+ranking are real ties. An amount too large for a decimal is carried in a second, floating-point
+measure, its *excess*, so no amount is ever left out.
 """
 
-from pyspark.sql import Column, DataFrame
+import sys
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-# Spark gives a sum ten more digits than its input, which makes this the widest safe type.
-MONEY = DecimalType(28, 2)
+# Below this, a hundred times an amount is well within half a cent of its true value.
+_SAFE_TO_SCALE = 1e11
+# Spark gives a sum ten more digits than its input, which leaves 28 digits for an amount's cents.
+_FITS_A_DECIMAL = 1e26
+
+
+def whole_cents(value: Column) -> Column:
+    """A double's shortest decimal form rounded to cents, with halves away from zero."""
+    # Spark rounds by way of text, which is slow and matters only close to half a cent.
+    nearest = F.rint(value * 100)
+    clear = (F.abs(value) < _SAFE_TO_SCALE) & (F.abs(value * 100 - nearest) < 0.49)
+    return F.when(clear, nearest / 100 + 0.0).otherwise(F.round(value, 2))
 
 
 def line_amount(quantity: Column, unit_price: Column) -> Column:
-    """Quantity times price, rounded to cents with halves away from zero; null from 1e26 on."""
-    return (quantity * unit_price).try_cast(MONEY)
+    """Quantity times price in :func:`whole_cents`."""
+    return whole_cents(quantity * unit_price)
+
+
+def cents(amount: str) -> Column:
+    """A column of amounts as exact decimal cents; 0 where the amount is all :func:`excess`."""
+    return F.expr(
+        f"""case when abs({amount}) < {_SAFE_TO_SCALE}D then bigint(rint({amount} * 100))
+            when abs({amount}) < {_FITS_A_DECIMAL}D
+                then cast(cast({amount} as decimal(28, 2)) * 100 as decimal(28))
+            when {amount} is not null then 0 end"""
+    )
+
+
+def excess(amount: str) -> Column:
+    """The amounts that :func:`cents` cannot hold, and null for all others."""
+    return F.expr(f"if(abs({amount}) < {_FITS_A_DECIMAL}D, null, {amount})")
+
+
+def from_parts(all_cents: Column, all_excess: Column) -> Column:
+    """The amount that sums of :func:`cents` and of :func:`excess` make together."""
+    return (all_cents * F.expr("0.01BD")).cast("double") + F.coalesce(all_excess, F.lit(0.0))
+
+
+def amount_sum(amount: str, where: Column | None = None, over: WindowSpec | None = None) -> Column:
+    """The exact sum of a column of amounts, in a group or ``over`` a window; null without any."""
+    parts = cents(amount), excess(amount)
+    sums = (F.sum(part if where is None else F.when(where, part)) for part in parts)
+    return from_parts(*(part if over is None else part.over(over) for part in sums))
+
+
+def amount_total(amount: str, where: Column | None = None) -> Column:
+    """An :func:`amount_sum` that is 0 if there is nothing to add."""
+    return F.coalesce(amount_sum(amount, where), F.lit(0.0))
+
+
+def amount_sums(*amounts: str) -> list[Column]:
+    """One :func:`amount_sum` per column, under the column's own name."""
+    return [amount_sum(name).alias(name) for name in amounts]
+
+
+def finite(amount: Column) -> Column:
+    """An amount fit for a model: one that overflowed a double counts as the largest there is."""
+    return F.when(amount > sys.float_info.max, sys.float_info.max).otherwise(amount)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -32,12 +87,13 @@ def rounded_mean(total: Column, count: Column) -> Column:
     return F.when(total < 0, -magnitude).otherwise(magnitude).cast("decimal(38,2)")
 
 
-def as_doubles(result: DataFrame) -> DataFrame:
-    """Turn every decimal column of a finished result into a double."""
-    return result.withColumns(
-        {
-            field.name: F.col(field.name).cast("double")
-            for field in result.schema
-            if isinstance(field.dataType, DecimalType)
-        }
+def with_two_decimals(report: DataFrame) -> DataFrame:
+    """A report with its doubles as plain text like ``12500000.00``, for people to read."""
+    return report.selectExpr(
+        *(
+            f"coalesce(string(try_cast({name} as decimal(38, 2))), string({name})) as {name}"
+            if kind == "double"
+            else name
+            for name, kind in report.dtypes
+        )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import total
+from tillroll.functions.money import amount_total
 from tillroll.incremental.loads import HISTORY
 from tillroll.operators.cleaning import clean, known, sales
 from tillroll.operators.joins import Lookup
@@ -89,7 +89,7 @@ def invoice_versions(corrected: DataFrame) -> DataFrame:
     return corrected.groupBy("invoice_no").agg(
         F.max("correction_id").alias("correction_id"),
         F.count("*").alias("line_count"),
-        total("amount").alias("net_total"),
+        amount_total("amount").alias("net_total"),
     )
 
 
@@ -108,14 +108,15 @@ def restate_months(history: DataFrame, corrections: DataFrame, feed: DataFrame)
     messages = sales(clean(feed, keep=["line_id"])).select("line_id", "year_month", "amount")
     for more in (reissued, messages.distinct().selectExpr("year_month", "amount as from_feed")):
         entries = entries.unionByName(more, allowMissingColumns=True)
+    figures = ("published", "corrected", "from_feed", "restated", "difference")
     return (
-        entries.groupBy("year_month")
+        entries.withColumn("restated", F.coalesce("corrected", "from_feed"))
+        .withColumn("difference", F.zeroifnull("restated") - F.zeroifnull("published"))
+        .groupBy("year_month")
         .agg(
             (F.count("published") > 0).alias("was_published"),
-            *(total(name).alias(name) for name in ("published", "corrected", "from_feed")),
+            *(amount_total(name).alias(name) for name in figures),
         )
-        .withColumn("restated", F.col("corrected") + F.col("from_feed"))
-        .withColumn("difference", F.col("restated") - F.col("published"))
         .withColumn("changed", F.col("difference") != 0)
     )
 

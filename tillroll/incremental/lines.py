@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import is_return, is_sale, total
+from tillroll.functions.aggregates import is_return, is_sale
+from tillroll.functions.money import amount_total
 from tillroll.incremental.loads import HISTORY
 from tillroll.operators.cleaning import clean
 from tillroll.storage.table import StoredTable
@@ -44,6 +45,6 @@ def month_totals(stored: DataFrame) -> DataFrame:
     return stored.groupBy("year_month").agg(
         F.count("*").alias("line_count"),
         F.count("line_id").alias("feed_lines"),
-        total("amount", is_sale()).alias("sales_total"),
-        total("amount", is_return()).alias("return_total"),
+        amount_total("amount", is_sale()).alias("sales_total"),
+        amount_total("amount", is_return()).alias("return_total"),
     )

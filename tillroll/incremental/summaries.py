@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import is_sale, sums
+from tillroll.functions.money import amount_sums
 from tillroll.incremental.loads import HISTORY, MessageLedger
 from tillroll.operators.cleaning import clean, known, sales
 from tillroll.storage.files import child
@@ -86,7 +87,8 @@ class ProductDimension:
 
 def _add_up_customers(entries: DataFrame) -> DataFrame:
     return entries.groupBy("customer_id").agg(
-        *sums("spend", "sale_count", "feed_sales"),
+        *amount_sums("spend"),
+        *sums("sale_count", "feed_sales"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
     )

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import amount_sum, finite
 from tillroll.operators.cleaning import sales
 from tillroll.storage.workspace import checkpoint
 
@@ -23,11 +24,11 @@ def invoice_scores(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("sale_count"),
             F.sum("quantity").alias("units"),
-            F.sum("amount").cast("double").alias("ticket"),
+            amount_sum("amount").alias("ticket"),
         )
         .where(F.col("ticket") > 0)
     )
-    axes = [F.log(name) for name in ("sale_count", "units", "ticket")]
+    axes = [F.log(finite(F.col(name))) for name in ("sale_count", "units", "ticket")]
     means, covariance = invoices.agg(
         F.array(*map(F.avg, axes)),
         F.array(*(F.zeroifnull(F.covar_pop(one, other)) for one in axes for other in axes)),

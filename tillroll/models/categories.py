@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.analytics import reports
 from tillroll.analytics.baskets import MIN_PAIR_BASKETS, basket_members
 from tillroll.analytics.totals import Totals
-from tillroll.functions.aggregates import sums, total
-from tillroll.functions.money import ratio
+from tillroll.functions.aggregates import sums
+from tillroll.functions.money import amount_sum, amount_total, ratio
 from tillroll.models.clustering import fit_centres, nearest
 from tillroll.operators.itemsets import frequent_pairs
 from tillroll.operators.joins import Lookup, join_lookup
@@ -57,7 +57,7 @@ def revenue_by_category(products: DataFrame) -> DataFrame:
     leading = top_n_per_group(keywords, ["category"], [F.desc("count"), "keyword"], _LABEL_WORDS)
     label = F.array_join(F.sort_array(F.collect_list(F.struct("rank", "keyword")))["keyword"], ", ")
     totals = products.groupBy("category").agg(
-        F.count("stock_code").alias("products"), total("revenue").alias("revenue")
+        F.count("stock_code").alias("products"), amount_total("revenue").alias("revenue")
     )
     labels = leading.groupBy("category").agg(label.alias("label"))
     return totals.join(labels, "category", "left").select(
@@ -65,7 +65,7 @@ def revenue_by_category(products: DataFrame) -> DataFrame:
         F.coalesce("label", F.lit(UNCATEGORISED)).alias("label"),
         "products",
         "revenue",
-        ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy())).alias("share"),
+        ratio(F.col("revenue"), amount_sum("revenue").over(Window.partitionBy())).alias("share"),
     )
 
 

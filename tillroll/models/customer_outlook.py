@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.customers import purchases
 from tillroll.functions.aggregates import total
 from tillroll.functions.dates import invoice_day
+from tillroll.functions.money import amount_sum, amount_total, finite
 from tillroll.models.artifacts import StoredModel
 from tillroll.models.linear import LinearModel
 from tillroll.models.metrics import areas_under_roc, rank_correlations
@@ -48,7 +49,7 @@ def snapshots(
     taken = checkpoint(
         purchases(lines)
         .groupBy("customer_id", invoice_day().alias("day"))
-        .agg(total("amount").alias("amount"))
+        .agg(amount_total("amount").alias("amount"))
         .withColumn("days_back", F.explode(F.lit(days_back)))
         .withColumn("age", F.datediff(F.lit(cutoff), "day") - F.col("days_back"))
         .groupBy("customer_id", "days_back")
@@ -57,9 +58,9 @@ def snapshots(
             F.max(age).alias("tenure_days"),
             F.count_if(past).alias("purchase_days"),
             total(F.exp(-age / _MEMORY_DAYS), past).alias("recent_days"),
-            total("amount", past).alias("past_spend"),
+            amount_total("amount", past).alias("past_spend"),
             F.count_if(ahead).alias("actual_days"),
-            total("amount", ahead).alias("actual_spend"),
+            amount_total("amount", ahead).alias("actual_spend"),
         )
         .where(F.col("purchase_days") > 0)
         .withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
@@ -120,13 +121,13 @@ class SpendModel(StoredModel):
 def spend_quality(scores: DataFrame) -> dict:
     """Rank correlation with actual spend against that of past spend, and the two totals."""
     correlations = rank_correlations(scores, "actual_spend", ["predicted_spend", "past_spend"])
-    totals = scores.selectExpr(
-        "count(*) as customers",
-        "sum(predicted_spend) as predicted_total",
-        "double(sum(actual_spend)) as actual_total",
+    totals = scores.agg(
+        F.count("*").alias("customers"),
+        F.sum("predicted_spend").alias("predicted_total"),
+        amount_sum("actual_spend").alias("actual_total"),
     )
     return totals.first().asDict() | dict(zip(("spearman", "baseline_spearman"), correlations))
 
 
 def _spent() -> Column:
-    return F.greatest(F.col("past_spend").cast("double"), F.lit(0.0))
+    return F.greatest(finite(F.col("past_spend")), F.lit(0.0))

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import finite
 from tillroll.models.artifacts import StoredModel
 from tillroll.models.clustering import Centres, fit_centres, nearest
 
@@ -46,4 +47,4 @@ class Segmentation(StoredModel):
 
 
 def _logarithms() -> list[Column]:
-    return [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
+    return [F.log1p(F.greatest(finite(F.col(name)), F.lit(0.0))) for name in _MEASURES]

@@ -22,13 +22,17 @@ def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     An unreadable price is the only reason to drop a line; any other unreadable field becomes
     null. Text is left as it is and repeated lines stay. Further columns are dropped unless
-    ``keep`` names them. ``amount`` is an exact decimal.
+    ``keep`` names them. ``amount`` is in whole cents; add it up with ``functions.money``.
     """
     require_columns(raw, [*keep, *RAW_COLUMNS])
-    lines = raw.where(is_number(F.col("unit_price")))
-    for step in _typing_steps():
-        lines = lines.withColumns(step)
-    return lines.selectExpr(*keep, *CLEAN_COLUMNS)
+    return _typed(raw.where(is_number(F.col("unit_price"))), keep)
+
+
+def clean_or_blank(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Like :func:`clean`, but an unpriced line stays, without any value, so that it is counted."""
+    marked = raw.withColumn("_priced", once(is_number(F.col("unit_price"))))
+    blanked = (f"if(_priced, {name}, null) as {name}" for name in RAW_COLUMNS)
+    return _typed(marked.selectExpr(*keep, *blanked), keep)
 
 
 def unpriced(raw: DataFrame) -> DataFrame:
@@ -36,11 +40,6 @@ def unpriced(raw: DataFrame) -> DataFrame:
     return raw.where(~F.coalesce(is_number(F.col("unit_price")), F.lit(False)))
 
 
-def as_published(lines: DataFrame) -> DataFrame:
-    """Cleaned lines as other tools get them: ``amount`` is a double and has no upper limit."""
-    return lines.withColumn("amount", F.round(F.col("quantity") * F.col("unit_price"), 2))
-
-
 def require_lines(lines: DataFrame) -> None:
     """Fail if cleaning left nothing."""
     if lines.isEmpty():
@@ -61,6 +60,12 @@ def sales(lines: DataFrame, *required: str) -> DataFrame:
     return known(lines.where(is_sale()), *required)
 
 
+def _typed(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
+    for step in _typing_steps():
+        raw = raw.withColumns(step)
+    return raw.selectExpr(*keep, *CLEAN_COLUMNS)
+
+
 @cache
 def _typing_steps() -> tuple[dict[str, Column], ...]:
     """The new columns of :func:`clean`; each step uses those of the step before."""

@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import customers
-from tillroll.functions.money import as_doubles
 from tillroll.plans.inputs import history
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer scored 1 to 5 on recency, frequency and spend, for targeting."""
-    return as_doubles(customers.rfm_scores(history(spark, data_dir)))
+    return customers.rfm_scores(history(spark, data_dir))
 
 
 def customer_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated revenue is, by tenths of the customer ranking."""
-    return as_doubles(customers.spend_deciles(history(spark, data_dir)))
+    return customers.spend_deciles(history(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers buy again later, and what they spend."""
-    return as_doubles(customers.cohort_retention(history(spark, data_dir)))
+    return customers.cohort_retention(history(spark, data_dir))
 
 
 def customer_monthly_movement(spark: SparkSession, data_dir: str) -> DataFrame:

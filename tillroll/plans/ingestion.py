@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import file_checks, prices, quality
-from tillroll.functions.money import as_doubles
-from tillroll.operators.cleaning import as_published, clean, require_lines
+from tillroll.operators.cleaning import clean, require_lines
 from tillroll.plans.inputs import exports, feed, history, raw_history
 from tillroll.publishing import convert_workbooks
 from tillroll.schema import PUBLISHED_LINES_SCHEMA
@@ -23,7 +22,7 @@ def clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     source = cleaned.fingerprint(spark, data_dir)
     lines = clean(raw_history(spark, data_dir))
     require_lines(lines)
-    return as_published(cleaned.keep(lines, source, output_dir or fresh_folder(spark)))
+    return cleaned.keep(lines, source, output_dir or fresh_folder(spark))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +48,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV exports that were delivered again, and the revenue that the reports count twice."""
-    return as_doubles(file_checks.resent_files(tables.read_table(spark, data_dir, tables.FILES)))
+    return file_checks.resent_files(tables.read_table(spark, data_dir, tables.FILES))
 
 
 def workbook_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,7 +62,7 @@ def csv_roundtrip_clean(
 ) -> DataFrame:
     """Export the cleaned history as CSV and return it as read back."""
     folder = output_folder(spark, output_dir, "csv_roundtrip_clean")
-    write_csv(as_published(history(spark, data_dir)), folder)
+    write_csv(history(spark, data_dir), folder)
     return read_csv(spark, folder, PUBLISHED_LINES_SCHEMA)
 
 
@@ -82,7 +81,7 @@ def faulty_line_quarantine(
 
 def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines recorded more than once, and the money that the copies add to the reports."""
-    return as_doubles(quality.duplicate_lines(raw_history(spark, data_dir)))
+    return quality.duplicate_lines(raw_history(spark, data_dir))
 
 
 def invoice_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def invoice_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelt stock codes and countries, and the revenue that they split off in the reports."""
-    return as_doubles(quality.key_spellings(history(spark, data_dir)))
+    return quality.key_spellings(history(spark, data_dir))
 
 
 def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ def daily_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpriced_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that each month's reports lack because sales came without a readable price."""
-    return as_doubles(prices.unpriced_sales(raw_history(spark, data_dir)))
+    return prices.unpriced_sales(raw_history(spark, data_dir))
 
 
 def feed_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:

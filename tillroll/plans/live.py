@@ -7,7 +7,6 @@ By default a job processes what has arrived, stops and returns its result; run a
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.charsets import DEFAULT_CHARSET
-from tillroll.functions.money import as_doubles
 from tillroll.plans.inputs import history
 from tillroll.schema import FEED_SCHEMA, FILES_SCHEMA
 from tillroll.sources import tables
@@ -46,7 +45,7 @@ def stream_csv_monthly_sales(
         files = read_landing_folder(spark, landing, encoding)
     else:
         files = read_stream(spark, tables.table_path(data_dir, tables.FILES), FILES_SCHEMA)
-    return as_doubles(job.run(files, every))
+    return job.run(files, every)
 
 
 def stream_hourly_country_sales(
@@ -109,4 +108,4 @@ def stream_price_alerts(
 
 def _follow_feed(job: LiveJob, data_dir: str, every: str | None) -> DataFrame:
     stream = read_stream(job.spark, tables.table_path(data_dir, tables.FEED), FEED_SCHEMA)
-    return as_doubles(job.run(stream, every))
+    return job.run(stream, every)

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics.customers import recency_frequency_spend
-from tillroll.functions.money import as_doubles
 from tillroll.models import (
     anomalies,
     categories,
@@ -36,7 +35,7 @@ def customer_segments(
     customers = recency_frequency_spend(history(spark, data_dir))
     model = Segmentation.fit(customers, segments)
     model.save(spark, output_folder(spark, output_dir, "customer_segments"))
-    return as_doubles(model.assign(customers))
+    return model.assign(customers)
 
 
 def churn_prediction(
@@ -62,7 +61,7 @@ def customer_spend_forecast(
     model.save(spark, folder)
     scores = model.score(current)
     report_quality(spark, folder, customer_outlook.spend_quality(scores))
-    return as_doubles(scores)
+    return scores
 
 
 def product_recommendations(
@@ -116,4 +115,4 @@ def product_categories(
     """Revenue per learned product category; each product's category is stored as a table."""
     products = categories.categorise(history(spark, data_dir), count)
     stored = store(products, output_folder(spark, output_dir, "product_categories"))
-    return as_doubles(categories.revenue_by_category(stored))
+    return categories.revenue_by_category(stored)

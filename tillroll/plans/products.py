@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import baskets, prices, products, returns
-from tillroll.functions.money import as_doubles
 from tillroll.plans.inputs import history
 
 
 def top_products_per_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three products with the highest revenue in each country and month."""
-    return as_doubles(products.top_per_country_and_month(history(spark, data_dir)))
+    return products.top_per_country_and_month(history(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by their cumulative share of revenue."""
-    return as_doubles(products.abc_classes(history(spark, data_dir)))
+    return products.abc_classes(history(spark, data_dir))
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes reunited across renamings, so that rankings don't split a product."""
-    return as_doubles(products.identity_groups(history(spark, data_dir)))
+    return products.identity_groups(history(spark, data_dir))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units returned against units sold, and net revenue, for every product."""
-    return as_doubles(returns.product_return_rates(history(spark, data_dir)))
+    return returns.product_return_rates(history(spark, data_dir))
 
 
 def return_to_sale_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +55,12 @@ def return_fifo_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_sales_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales net of refunds, each refund booked in the month of the sale it undoes."""
-    return as_doubles(returns.net_sales_by_sale_month(history(spark, data_dir)))
+    return returns.net_sales_by_sale_month(history(spark, data_dir))
 
 
 def stock_write_offs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock written off per product, valued at its usual price."""
-    return as_doubles(prices.write_offs(history(spark, data_dir)))
+    return prices.write_offs(history(spark, data_dir))
 
 
 def basket_pair_rules(

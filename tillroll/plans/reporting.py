@@ -8,7 +8,7 @@ from tillroll import publishing
 from tillroll.analytics import reports, suite
 from tillroll.analytics.suite import ReportOptions, open_suite
 from tillroll.analytics.totals import Totals
-from tillroll.functions.money import as_doubles
+from tillroll.functions.money import with_two_decimals
 from tillroll.plans.inputs import exports, history
 from tillroll.sources import tables
 from tillroll.storage.sinks import write_csv
@@ -78,7 +78,7 @@ def revenue_reconciliation(
     with open_suite(history(spark, data_dir), options, rankings_only=True) as shared:
         reconciled = checkpoint(suite.reconciliation(shared))
     suite.require_balanced(reconciled)
-    return as_doubles(reconciled)
+    return reconciled
 
 
 def distinct_invoice_count(
@@ -182,5 +182,5 @@ def _publish(
 ) -> DataFrame:
     """Compute a report once, write it as a CSV folder of its name, and return the same rows."""
     report = checkpoint(build(Totals(history(spark, data_dir)), *parameters))
-    write_csv(report, output_folder(spark, output_dir, build.__name__))
-    return as_doubles(report)
+    write_csv(with_two_decimals(report), output_folder(spark, output_dir, build.__name__))
+    return report

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.analytics import estimates, rollups, trends
-from tillroll.functions.money import as_doubles
 from tillroll.plans.inputs import history
 from tillroll.storage.sinks import store
 from tillroll.storage.workspace import output_folder
@@ -11,13 +10,13 @@ from tillroll.storage.workspace import output_folder
 
 def return_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and money of returns and of everything else."""
-    return as_doubles(rollups.by_return_flag(history(spark, data_dir)))
+    return rollups.by_return_flag(history(spark, data_dir))
 
 
 def invoice_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return one summary row per invoice."""
     rollup = rollups.by_invoice(history(spark, data_dir))
-    return as_doubles(store(rollup, output_folder(spark, output_dir, "invoice_rollup")))
+    return store(rollup, output_folder(spark, output_dir, "invoice_rollup"))
 
 
 def customer_country_rollup(
@@ -25,37 +24,37 @@ def customer_country_rollup(
 ) -> DataFrame:
     """Store and return the gross, returned and net value of each customer in each country."""
     rollup = rollups.by_customer_and_country(history(spark, data_dir))
-    return as_doubles(store(rollup, output_folder(spark, output_dir, "customer_country_rollup")))
+    return store(rollup, output_folder(spark, output_dir, "customer_country_rollup"))
 
 
 def country_month_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures by country and month, with subtotals and a grand total."""
-    return as_doubles(rollups.kpi_cube(history(spark, data_dir)))
+    return rollups.kpi_cube(history(spark, data_dir))
 
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's monthly revenue against the month and the year before."""
-    return as_doubles(trends.monthly_growth(history(spark, data_dir)))
+    return trends.monthly_growth(history(spark, data_dir))
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue on a calendar without gaps, with a weekly mean and a running total."""
-    return as_doubles(trends.daily_trend(history(spark, data_dir)))
+    return trends.daily_trend(history(spark, data_dir))
 
 
 def sales_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """When sales happen: by month of the year, day of the week and hour of the day."""
-    return as_doubles(trends.seasonality(history(spark, data_dir)))
+    return trends.seasonality(history(spark, data_dir))
 
 
 def ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact spread of invoice values per country, which the mean ticket hides."""
-    return as_doubles(trends.ticket_percentiles(history(spark, data_dir)))
+    return trends.ticket_percentiles(history(spark, data_dir))
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in revenue, explained by volume, price and the range of products."""
-    return as_doubles(trends.price_volume_bridge(history(spark, data_dir)))
+    return trends.price_volume_bridge(history(spark, data_dir))
 
 
 def approx_distinct_counts(
@@ -94,4 +93,4 @@ def stratified_invoice_sample(
     sample = estimates.invoice_sample(lines, seed=seed)
     folder = output_folder(spark, output_dir, "stratified_invoice_sample")
     store(estimates.sampled_lines(lines, sample), folder)
-    return as_doubles(sample)
+    return sample

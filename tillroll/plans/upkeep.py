@@ -6,7 +6,6 @@ the history and the loads that are complete.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.money import as_doubles
 from tillroll.incremental.corrections import (
     CorrectedLines,
     PublishedMonths,
@@ -25,7 +24,7 @@ def incremental_line_load(
 ) -> DataFrame:
     """Add the feed to the month-partitioned table of lines, and return each month's totals."""
     lines = LineTable(spark, output_folder(spark, output_dir, "incremental_line_load"))
-    return as_doubles(month_totals(_load_feed(lines, spark, data_dir, loads)))
+    return month_totals(_load_feed(lines, spark, data_dir, loads))
 
 
 def customer_totals_upsert(
@@ -33,7 +32,7 @@ def customer_totals_upsert(
 ) -> DataFrame:
     """Merge the feed into the table of customer totals, and return that table."""
     totals = CustomerTotals(spark, output_folder(spark, output_dir, "customer_totals_upsert"))
-    return as_doubles(_load_feed(totals, spark, data_dir, loads))
+    return _load_feed(totals, spark, data_dir, loads)
 
 
 def product_dim_upsert(
@@ -53,7 +52,7 @@ def invoice_correction_merge(
     for name, load in cut_into_loads(corrections(spark, data_dir), "correction_id", loads):
         lines.apply(load, name)
     lines.compact()
-    return as_doubles(invoice_versions(lines.read()))
+    return invoice_versions(lines.read())
 
 
 def monthly_sales_restatement(
@@ -65,7 +64,7 @@ def monthly_sales_restatement(
     report = PublishedMonths(spark, output_folder(spark, output_dir, "monthly_sales_restatement"))
     report.start_from(restatement)
     report.restate(restatement)
-    return as_doubles(restatement.drop("was_published"))
+    return restatement.drop("was_published")
 
 
 def _load_feed(

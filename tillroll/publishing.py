@@ -14,6 +14,7 @@ from tillroll.analytics.suite import ReportOptions, ReportSuite, answers, answer
 from tillroll.errors import MissingColumnsError
 from tillroll.functions.aggregates import total
 from tillroll.functions.charsets import DEFAULT_CHARSET
+from tillroll.functions.money import amount_sum, with_two_decimals
 from tillroll.operators.cleaning import clean, require_lines
 from tillroll.schema import HEADER_NAMES
 from tillroll.sources import csv_exports, tables, workbooks
@@ -84,11 +85,11 @@ def write_reports(suite: ReportSuite, output_dir: str, single_file: bool = False
 
     def write(name: str) -> DataFrame:
         report, folder = suite.report(name), child(output_dir, name)
-        write_csv(report, folder, single_file)
+        write_csv(with_two_decimals(report), folder, single_file)
         return read_csv(spark, folder, report.schema).select(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            F.sum(REPORTS[name].figure).cast("double").alias("measure_total"),
+            amount_sum(f"double({REPORTS[name].figure})").alias("measure_total"),
         )
 
     # Most reports are too small to fill a cluster, so several run at a time.

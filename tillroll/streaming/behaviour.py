@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.analytics.returns import PURCHASE_KEYS
-from tillroll.functions.aggregates import invoice_count, is_return, is_sale, sums, total
+from tillroll.functions.aggregates import invoice_count, is_return, is_sale, sums
 from tillroll.functions.dates import year_month
+from tillroll.functions.money import amount_sums, amount_total
 from tillroll.operators.cleaning import clean, known
 from tillroll.operators.joins import Lookup, join_lookup
 from tillroll.operators.ordering import accumulate
@@ -67,7 +68,7 @@ class CustomerSessions(LiveJob):
                 F.min("invoice_ts").alias("first_ts"),
                 F.max("invoice_ts").alias("last_ts"),
                 F.count("*").alias("line_count"),
-                total("amount").alias("net_total"),
+                amount_total("amount").alias("net_total"),
             )
             .withColumn("year_month", year_month("first_ts"))
         )
@@ -83,10 +84,11 @@ class CustomerSessions(LiveJob):
             .withColumn("after_break", pause > self.gap)
             .select("customer_id", "slot", F.count_if("after_break").over(in_order).alias("visit"))
         )
+        invoices = invoice_count().alias("invoices")
         return (
             activity.join(slots, ["customer_id", "slot"])
             .groupBy("customer_id", "visit")
-            .agg(*span, *sums("line_count"), invoice_count().alias("invoices"), *sums("net_total"))
+            .agg(*span, *sums("line_count"), invoices, *amount_sums("net_total"))
             .drop("visit")
             .withColumn("end_month", year_month("last_ts"))
         )

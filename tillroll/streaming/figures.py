@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.analytics.rollups import invoice_measures
 from tillroll.functions.aggregates import is_return, is_sale, sums, total
 from tillroll.functions.dates import year_month
-from tillroll.functions.money import ratio
+from tillroll.functions.money import amount_total, cents, excess, from_parts, ratio
 from tillroll.operators.cleaning import clean, known
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import top_n_per_group
@@ -28,8 +28,8 @@ class HourlyCountrySales(LiveJob):
             .agg(
                 F.count("*").alias("line_count"),
                 total("quantity", is_sale()).alias("units_sold"),
-                total("amount", is_sale()).alias("sales_total"),
-                total("amount", is_return()).alias("return_total"),
+                amount_total("amount", is_sale()).alias("sales_total"),
+                amount_total("amount", is_return()).alias("return_total"),
             )
             .withColumn("year_month", year_month("hour_start"))
         )
@@ -71,12 +71,13 @@ class InvoiceKpis(LiveJob):
         self.table.merge(entries, batch, _add_up_days)
 
     def read(self) -> DataFrame:
+        revenue = from_parts(F.col("cents"), F.col("excess"))
         return self.table.read().select(
             "invoice_day",
             "invoices",
             "return_invoices",
-            "revenue",
-            ratio(F.col("revenue"), F.col("sale_invoices")).alias("avg_ticket"),
+            revenue.alias("revenue"),
+            ratio(revenue, F.col("sale_invoices")).alias("avg_ticket"),
             ratio(F.col("coded_lines"), F.col("invoices")).alias("avg_lines"),
         )
 
@@ -92,12 +93,15 @@ class InvoiceKpis(LiveJob):
 
 
 def _day_entries(invoices: DataFrame, sign: int) -> DataFrame:
-    return invoices.selectExpr(
+    # Kept apart, a day's cents survive a huge invoice being added and taken out again.
+    parts = {"cents": cents("sales_total"), "excess": excess("sales_total")}
+    return invoices.withColumns(parts).selectExpr(
         "cast(first_ts as date) as invoice_day",
         f"{sign}L as invoices",
         f"if(has_return, {sign}L, 0) as return_invoices",
         f"if(sale_count > 0, {sign}L, 0) as sale_invoices",
-        f"{sign} * sales_total as revenue",
+        f"{sign} * cents as cents",
+        f"{sign} * excess as excess",
         f"{sign} * coded_lines as coded_lines",
     )
 

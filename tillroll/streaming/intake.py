@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics import prices
 from tillroll.functions.aggregates import sums
+from tillroll.functions.money import amount_sums
 from tillroll.incremental.loads import HISTORY
-from tillroll.operators.cleaning import as_published, clean, sales, unpriced
+from tillroll.operators.cleaning import clean, sales, unpriced
 from tillroll.operators.joins import Lookup
 from tillroll.schema import RAW_COLUMNS
 from tillroll.sources import csv_exports
@@ -25,7 +26,7 @@ class CleanLines(LiveJob):
 
     def apply(self, changes: DataFrame, batch: int | str) -> None:
         self.rejects.append(unpriced(changes), batch)
-        self.table.append(as_published(clean(changes, keep=["line_id", "posted_at"])), batch)
+        self.table.append(clean(changes, keep=["line_id", "posted_at"]), batch)
 
 
 class CsvMonthlySales(LiveJob):
@@ -45,7 +46,7 @@ class CsvMonthlySales(LiveJob):
         self.table.merge(
             sold.selectExpr("year_month", "amount as sales", "1L as sale_count"),
             batch,
-            lambda entries: entries.groupBy("year_month").agg(*sums("sales", "sale_count")),
+            lambda rows: rows.groupBy("year_month").agg(*amount_sums("sales"), *sums("sale_count")),
         )
 
 

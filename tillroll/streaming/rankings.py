@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics import reports
 from tillroll.analytics.totals import BY_CUSTOMER, Totals
-from tillroll.functions.aggregates import sums
 from tillroll.functions.dates import invoice_day
+from tillroll.functions.money import amount_sums
 from tillroll.incremental.loads import HISTORY
 from tillroll.operators.cleaning import clean, known, sales
 from tillroll.operators.joins import join_lookup
@@ -99,4 +99,4 @@ class TopCustomers(LiveJob):
 
 
 def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*BY_CUSTOMER).agg(*sums("spend"))
+    return entries.groupBy(*BY_CUSTOMER).agg(*amount_sums("spend"))
