@@ -66,7 +66,8 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
 
 def spend_deciles(lines: DataFrame) -> DataFrame:
     """Customers and spend in each tenth of the spend ranking, the biggest spenders first."""
-    spend = sales(lines, "customer_id").groupBy("customer_id").agg(amount_total("amount").alias("spend"))
+    customers = sales(lines, "customer_id").groupBy("customer_id")
+    spend = customers.agg(amount_total("amount").alias("spend"))
     ranked = with_position(spend, [], [F.desc("spend"), "customer_id"])
     decile = F.expr("cast(1 + 10 * (position - 1) div positions as int)")
     deciles = ranked.groupBy(decile.alias("decile")).agg(
