@@ -28,8 +28,8 @@ def with_clashing_columns(docs):
 
 
 def prose(seed, words=60, lang="en"):
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 5))) for _ in range(words))
+    rng, syllables = random.Random(seed), SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 5))) for _ in range(words))
 
 
 def odd_documents():

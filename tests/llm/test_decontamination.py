@@ -38,9 +38,8 @@ def test_findings_match_a_search_by_hand_however_the_items_are_blocked(spark, au
     items += [(9, text(5)), (None, text(4)), (2, items[1][1]), (3, None)]
     documents = [(n, text(n % 50)) for n in range(150)]
     documents += documents[:30]
-    found = decontamination.find_overlaps(
-        table(spark, documents), table(spark, items, ITEMS), window=4, automaton_words=automaton_words
-    )
+    tables = table(spark, documents), table(spark, items, ITEMS)
+    found = decontamination.find_overlaps(*tables, window=4, automaton_words=automaton_words)
     assert_same_rows(
         found.select("doc_id", "n_words", "n_hit", "item_ids"),
         ((doc_id, *plain_findings(text, items, 4)) for doc_id, text in documents),

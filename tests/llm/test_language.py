@@ -82,7 +82,8 @@ def test_the_filter_keeps_whole_rows_of_the_wanted_languages(odd_docs, model):
 
 def test_a_model_without_languages_rejects_only_letterless_texts(odd_docs, no_docs, model):
     empty = language.train(no_docs.withColumn("lang", F.lit("en")))
-    assert set(rows(language.identify(odd_docs, empty).select("lang_pred", "score"))) == {("und", 0)}
+    found = language.identify(odd_docs, empty)
+    assert set(rows(found.select("lang_pred", "score"))) == {("und", 0)}
     assert language.keep_identified(odd_docs, empty).count() == 7
     assert not language.identify(no_docs, model).collect()
 

@@ -43,7 +43,8 @@ def test_seeds_are_the_matches_of_the_plain_patterns(text):
 
 
 def test_each_kind_is_checked():
-    text = "😀 a@b.io 10.0.0.255, 1.2.3.256, 4242-4242-4242-4242, 4242424242424241, +1 (555) 555-0100"
+    text = "😀 a@b.io 10.0.0.255, 1.2.3.256, 4242-4242-4242-4242, 4242424242424241, "
+    text += "+1 (555) 555-0100"
     assert recognise(text) == [("email", 2, 8), ("ip", 9, 19), ("card", 32, 51), ("phone", 71, 88)]
 
 

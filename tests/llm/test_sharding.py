@@ -54,8 +54,8 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
     files = ds.dataset(tmp_path / "shards")
     assert files.count_rows() == 1024
     for name in "xy":
-        needed = [file for file in files.get_fragments() if file.subset(ds.field(name) == 9).row_groups]
-        assert len(needed) == 4
+        pruned = (file.subset(ds.field(name) == 9) for file in files.get_fragments())
+        assert sum(bool(file.row_groups) for file in pruned) == 4
 
 
 def test_odd_rows_all_get_a_place(odd_docs):

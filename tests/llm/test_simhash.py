@@ -39,7 +39,9 @@ def signed(value):
 
 
 @pytest.mark.parametrize(
-    "text", ["", " \n", "One", "one\x0bTWO", "a b c d", "É\u00a0b c\x1cd e", "a b " * 40_000], ids=len
+    "text",
+    ["", " \n", "One", "one\x0bTWO", "a b c d", "É\u00a0b c\x1cd e", "a b " * 40_000],
+    ids=len,
 )
 def test_fingerprints_follow_the_majority_of_shingle_bits(text):
     assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)

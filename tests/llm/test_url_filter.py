@@ -28,7 +28,7 @@ def test_the_cascade_is_exact_over_its_universe(spark):
 def test_odd_urls_are_judged_without_a_join_or_python(spark):
     long_host = "a." * 50_000 + "net"
     cases = [
-        ("https://WWW.Example.NET/en/1?x#y", "www.example.net", "/en/1", "example.net/en/", "allow"),
+        ("http://WWW.Example.NET/en/1?x#y", "www.example.net", "/en/1", "example.net/en/", "allow"),
         ("https://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.com/de/", "example.com", "/de/", "example.com/de/", "block"),

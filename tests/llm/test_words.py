@@ -32,5 +32,6 @@ def test_hashes_are_equal_exactly_for_equal_words_and_ngrams(vocabulary, length)
     ]
     word, hashes = spellings.ngrams(length)
     assert word.tolist() == [number for number, _ in expected]
-    for texts, values in (([gram for _, gram in expected], hashes), (vocabulary, spellings.whole())):
+    grams = [gram for _, gram in expected]
+    for texts, values in ((grams, hashes), (vocabulary, spellings.whole())):
         assert len(set(texts)) == len(np.unique(values)) == len(set(zip(texts, values)))

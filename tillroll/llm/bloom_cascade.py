@@ -84,6 +84,7 @@ def _address(key: Column, depth: int, number: Column, size: int) -> tuple[Column
 
 def _fill(keys: DataFrame, depth: int, hashes: int, size: int) -> Level:
     numbered = keys.select("key", F.explode(F.sequence(F.lit(1), F.lit(hashes))).alias("number"))
-    bits = numbered.select(*_address(F.col("key"), depth, F.col("number"), size)).toDF("word", "bit")
+    address = _address(F.col("key"), depth, F.col("number"), size)
+    bits = numbered.select(*address).toDF("word", "bit")
     filled = dict(bits.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))")).collect())
     return Level(depth, hashes, [filled.get(word, 0) for word in range(size)])

@@ -147,8 +147,9 @@ def scan(
     if earlier is None:
         return docs.withColumn(name, _findings(spark, block, window)), name
 
-    parts = (F.flatten(F.collect_set(f"found.{part}")).alias(part) for part in ("item_ids", "spans"))
-    known = frames.attach(docs, earlier.groupBy("digest").agg(F.struct(*parts).alias("found")), name)
+    lists = (F.flatten(F.collect_set(f"found.{of}")).alias(of) for of in ("item_ids", "spans"))
+    merged = earlier.groupBy("digest").agg(F.struct(*lists).alias("found"))
+    known = frames.attach(docs, merged, name)
     return known.withColumn(name, _findings(spark, block, window, F.col(name))), name
 
 
@@ -161,7 +162,8 @@ def _findings(spark: SparkSession, items: list[Item], window: int, *earlier: Col
 def _items(benchmark: DataFrame, fields: Sequence[str]) -> Iterator[Item]:
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     texts = F.explode(F.array(*(column(name).cast("string") for name in fields)))
-    for item, text in benchmark.select(item_id, texts).toDF("id", "text").dropna().toLocalIterator():
+    rows = benchmark.select(item_id, texts).toDF("id", "text").dropna()
+    for item, text in rows.toLocalIterator():
         if words := text.encode().translate(_NORMALISED).split():
             yield item, words
 

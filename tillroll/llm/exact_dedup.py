@@ -1,11 +1,11 @@
 """Exact deduplication by a tree merge of sorted runs of digests.
 
 Each partition sorts its digests into runs that hold one entry per text. The runs are then exchanged
-between the nodes of a merge network in binomial rounds: in round *r*, the nodes whose numbers differ
-only in digit *r* swap runs, and each takes the digests whose digit *r* is its own. Every digest so
-climbs a binomial tree, but each range of digests has its own root, and no node ever holds more than
-its share. Equal entries are folded at every level, so a text with a billion copies reaches its root
-as a handful of entries.
+between the nodes of a merge network in binomial rounds: in round *r*, the nodes whose numbers
+differ only in digit *r* swap runs, and each takes the digests whose digit *r* is its own. Every
+digest so climbs a binomial tree, but each range of digests has its own root, and no node ever holds
+more than its share. Equal entries are folded at every level, so a text with a billion copies
+reaches its root as a handful of entries.
 """
 
 import hashlib

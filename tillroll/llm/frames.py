@@ -29,7 +29,8 @@ def text_digest() -> Column:
 
 def row_key() -> Column:
     """What tells documents apart even where ids are null or repeated: the id with the text."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text()).alias("hash"))
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64(text()).alias("hash"))
 
 
 def per_text(measure: Callable[..., Sequence], schema: str, *more: Column) -> Column:

@@ -35,11 +35,10 @@ class Frequencies:
     def __init__(self, entries: pa.Table, languages: int):
         entries = entries.sort_by([("key", "ascending"), ("language", "ascending")])
         keys, starts = np.unique(entries["key"].to_numpy(), return_index=True)
-        values = [entries[name].combine_chunks() for name in ("language", "gain")]
+        names = ["language", "gain"]
+        pairs = pa.StructArray.from_arrays([entries[n].combine_chunks() for n in names], names)
         self._keys = pd.Index(keys)
-        self._entries = pa.ListArray.from_arrays(
-            np.append(starts, len(entries)), pa.StructArray.from_arrays(values, ["language", "gain"])
-        )
+        self._entries = pa.ListArray.from_arrays(np.append(starts, len(entries)), pairs)
         self._languages = languages
 
     def mean_gains(self, word: np.ndarray, hashes: np.ndarray, words: int) -> np.ndarray:
@@ -172,8 +171,8 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         for part in chunks(batch["text"]):
             owner, words = letter_words(batch["text"][part])
-            seen = {"lang": batch["lang"][part].take(owner), "word": words, "n": np.ones_like(owner)}
-            held.append(_sum_by(pa.table(seen), "lang", "word"))
+            seen = [batch["lang"][part].take(owner), words, np.ones_like(owner)]
+            held.append(_sum_by(pa.table(seen, ["lang", "word", "n"]), "lang", "word"))
             if sum(map(len, held)) > _WORDS_HELD_BY_A_TASK:
                 yield _sum_by(pa.concat_tables(held), "lang", "word")
                 held = []

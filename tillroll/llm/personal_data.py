@@ -143,9 +143,9 @@ def _list_mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for part in chunks(telling["text"], _MENTION_CHUNK_BYTES):
             texts = dict(zip(*telling[part].to_pydict().values()))
             rows = [
-                (digest, start, end, seed, _hash(text[start:end]), patterns_around(text, start, end))
+                (digest, *span, seed, _hash(text[slice(*span)]), patterns_around(text, *span))
                 for digest, text in texts.items()
-                for start, end, seed in _slots(text)
+                for *span, seed in _slots(text)
             ]
             if rows:
                 yield pa.record_batch([list(values) for values in zip(*rows)], schema=_MENTIONS)

@@ -17,7 +17,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 
 def recognise(text: str) -> list[Span]:
-    """(kind, start, end) by start and then in the order of :data:`KINDS`; code points, end excluded.
+    """(kind, start, end) by start, then in the order of :data:`KINDS`; code points, end excluded.
 
     Each kind takes its leftmost matches that don't overlap, and drops those that fail its check:
     address parts of at most 255, 12 to 19 card digits that pass Luhn's test, 9 to 15 phone digits.

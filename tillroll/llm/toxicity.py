@@ -51,7 +51,7 @@ HOMOGLYPHS = {
 # Digits and signs that are written for letters.
 SUBSTITUTIONS = {"a": "4@", "b": "8", "e": "3", "g": "9", "i": "1!", "o": "0", "s": "5$", "t": "7"}
 # Characters without width, which can be slipped into a word.
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # Harmless phrases that hold a word of abuse.
 EXCEPTIONS = ("clown fish", "idiot proof", "pond scum", "soap scum", "trash bag", "trash can")
 

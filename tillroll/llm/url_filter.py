@@ -50,7 +50,8 @@ def judge(
     keys = _keys(F.col("host"), F.col("path"), shapes)
 
     every_rule, universe = rules.select("key"), located.select(F.explode(keys).alias("key"))
-    listed = bloom_cascade.build(every_rule, universe, pages.count() * len(shapes), max_filter_bytes)
+    most_keys = pages.count() * len(shapes)
+    listed = bloom_cascade.build(every_rule, universe, most_keys, max_filter_bytes)
     blocking = bloom_cascade.build(
         rules.where("blocks").select("key"), every_rule, rules.count(), max_filter_bytes
     )
