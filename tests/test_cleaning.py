@@ -128,17 +128,18 @@ def test_missing_or_unusable_input_fails(spark, tmp_path):
         clean_lines(spark, write_tables(tmp_path, lines=[line(unit_price="tbc")]))
 
 
-def test_later_jobs_reuse_the_cleaned_lines_until_the_raw_ones_change(spark, tmp_path):
+@pytest.mark.parametrize("in_place", [True, False])
+def test_later_jobs_reuse_the_cleaned_lines_until_the_raw_ones_change(spark, tmp_path, in_place):
     def read_from():
         lines = history(spark, data_dir)
         return lines.count(), ["cleaned_lines.parquet" in path for path in lines.inputFiles()]
 
     data_dir = write_tables(tmp_path, lines=[line()])
-    clean_lines(spark, data_dir, data_dir)
+    clean_lines(spark, data_dir, data_dir if in_place else None)
     assert read_from() == (1, [True])
     write_tables(tmp_path, lines=[line()] * 2)
     assert read_from() == (2, [False])
-    clean_lines(spark, data_dir, data_dir)
+    clean_lines(spark, data_dir, data_dir if in_place else None)
     assert read_from() == (2, [True])
 
 

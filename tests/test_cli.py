@@ -37,27 +37,51 @@ def test_report(tillroll, exports, tmp_path, caplog):
     assert status == 0
     assert "CAFETIÈRE (units 2)" in printed and "abroad: Peru (spend 2.50)\n" in printed
     assert (out / "answers.txt").read_text("utf-8") in printed
-    assert {path.name for path in out.glob("[!.]*")} == {*REPORTS, "answers.txt", "input_files"}
+    written = {path.name for path in out.glob("[!.]*")}
+    assert written == {*REPORTS, "answers.txt", "overview.txt", "input_files"}
+    assert "UnitPrice | double | 2" in caplog.text and "monthly_sales | 1 | 2023-01" in caplog.text
     assert "Read 2 rows from 1 files" in caplog.text and "Input schema" in caplog.text
     assert "bad.csv lacks InvoiceNo, StockCode" in caplog.text
 
 
-def test_report_explains_unusable_input_and_writes_nothing(tillroll, exports, tmp_path):
+def test_report_explains_unusable_input_and_writes_no_report(tillroll, exports, tmp_path):
     (exports / "unpriced.csv").write_text(csv_text([line(unit_price="tbc")]))
+    (exports / "bare.csv").write_text("")
+    (exports / "vacant").mkdir()
     reasons = {
+        "vacant": "Neither a workbook nor a CSV file",
         "absent.csv": "No input found",
         "bad.csv": "lacks InvoiceNo, StockCode",
         "unpriced.csv": "No line with a readable price",
+        "ba*.csv": "bare.csv lacks Country, CustomerID",
     }
     for name, reason in reasons.items():
         status, printed = tillroll("report", exports / name, tmp_path / "out")
         assert status == 1 and reason in printed
-    assert not (tmp_path / "out").exists()
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["input_files"]
+    _, listed = read_csv_folder(tmp_path / "out" / "input_files")
+    assert [record[3] for record in listed] == ["refused"] * 2 and "bad.csv lacks" in printed
+
+
+def test_report_finds_workbooks_and_prefers_them_to_their_csv(tillroll, exports, tmp_path):
+    (exports / "Year 1.xlsx").write_bytes(workbook_of([line(unit_price=100)]))
+    (exports / "Year 1.csv").write_text(csv_text([line(unit_price=1000)]))
+    (exports / "cut off.xlsx").write_bytes(b"")
+    status, printed = tillroll("report", exports, tmp_path / "out", "--brief")
+    assert status == 0 and "Revenue from sales: 107.50" in printed
+    _, listed = read_csv_folder(tmp_path / "out" / "input_files")
+    assert sorted((record[0], record[3], record[-1]) for record in listed) == [
+        ("csv", "loaded", "7.5"),
+        ("csv", "refused", ""),
+        ("csv", "superseded", ""),
+        ("workbook", "loaded", "100.0"),
+        ("workbook", "refused", ""),
+    ]
 
 
 def test_validate(tillroll, exports):
-    status, printed = tillroll("validate", exports)
-    assert status == 0 and "bad.csv" in printed
+    status, printed = tillroll("validate", exports, "--schema")
+    assert status == 0 and "bad.csv" in printed and "timestamp" in printed and "Peru" in printed
     assert tillroll("validate", exports, "--strict")[0] == 1
     assert tillroll("validate", exports / "good.csv", "--strict")[0] == 0
 

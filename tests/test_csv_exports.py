@@ -7,12 +7,18 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_matches_statement, assert_same_rows, read_csv_folder, rows
-from tests.support.exports import HEADER, csv_text, parse_export
+from tests.support.compare import (
+    assert_matches_statement,
+    assert_same_rows,
+    physical_plan,
+    read_csv_folder,
+    rows,
+)
+from tests.support.exports import HEADER, csv_text, parse_export, workbook_of
 from tests.support.tables import delivery, frame, line, write_tables
 from tillroll.analytics import file_checks
 from tillroll.errors import BadFileError, InputNotFoundError
-from tillroll.plans import ingestion, live, reporting
+from tillroll.plans import ingestion, inputs, live, reporting
 from tillroll.schema import RAW_COLUMNS
 from tillroll.sources import csv_exports, split_csv
 
@@ -89,21 +95,87 @@ def test_a_file_that_quotes_every_field_after_a_byte_order_mark(
     assert_same_rows(csv_exports.raw_lines(exports).drop("file_id"), map(dict.values, lines))
 
 
-def test_a_record_may_span_many_blocks_and_a_stray_quote_loses_nothing(
-    spark, tmp_path, configure, monkeypatch
-):
+def test_a_record_may_span_many_blocks_and_a_stray_quote_loses_nothing(spark, tmp_path, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
-    monkeypatch.setattr(split_csv, "_LONGEST_RECORD_BYTES", 500)
     long, plain = line(description="a,b\n" * 30), [line(description=n) for n in range(40)]
     (tmp_path / "a.csv").write_text(csv_text([line(), long, *plain]).replace("MUG", '10" POT'))
-    (tmp_path / "b.csv").write_text(csv_text([line(), *plain]).replace("MUG", 'POT 10"'))
+    broken = [line(description=f"two\nlines {n}") for n in range(40)]
+    (tmp_path / "b.csv").write_text(csv_text([line(), *plain, *broken]).replace("MUG", 'POT 10"'))
 
     exports = csv_exports.from_path(spark, str(tmp_path), whole_file_bytes=0)
 
-    expected = ['10" POT', 'POT 10"', *(row["description"] for row in [long, *plain, *plain])]
+    expected = [row["description"] for row in [long, *plain, *plain, *broken]]
+    expected += ['10" POT', 'POT 10"']
     assert_same_rows(csv_exports.raw_lines(exports).select("description"), zip(expected))
 
 
+@pytest.mark.parametrize("lines_per_block", [1, 3])
+def test_files_with_any_quoting_give_the_same_records_whole_and_split(
+    spark, tmp_path, configure, lines_per_block
+):
+    rng = random.Random(lines_per_block)
+    pieces = ['"', '"', '""', ',"', '",', ",", "\n", "\n", "\n", "\r\n", "\r", "a", "🎁", "\ufeff"]
+    for number in range(80):
+        body = "".join(rng.choices(pieces, k=rng.randrange(70)))
+        start = rng.choice(("", "\ufeff", '"x\ny",', '\ufeff"x\ny",'))
+        (tmp_path / f"{number}.csv").write_bytes(f"{start}{HEADER}\n{body}".encode())
+
+    def records(whole_file_bytes):
+        exports = csv_exports.from_path(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
+        return rows(csv_exports.records(exports).dropna(subset="record"))
+
+    whole = records(10**6)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_per_block)})
+    assert len(whole) > 300
+    assert_same_rows(records(0), whole)
+
+
+def test_a_file_with_a_record_too_long_to_hold_is_refused(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    monkeypatch.setattr(split_csv, "_LARGEST_VALUE_BYTES", 200)
+    for lines in (20, 200):
+        (tmp_path / f"{lines}.csv").write_text(csv_text([line(), line(description="a\n" * lines)]))
+    exports = csv_exports.from_path(spark, str(tmp_path), whole_file_bytes=0).checkpoint()
+    [refused] = csv_exports.refused_files(exports).collect()
+    assert refused.file_name.endswith("/200.csv") and "closing quote" in refused.missing_columns
+    assert csv_exports.raw_lines(exports).count() == 2
+
+
+def test_an_unknown_character_set_needs_no_python_and_no_second_scan(spark, tmp_path):
+    content = csv_text([line(description="café")]).encode()
+    data_dir = write_tables(tmp_path, files=[delivery(1, content, "nonsense")])
+    lines = csv_exports.raw_lines(inputs.exports(spark, data_dir))
+    assert "Python" not in physical_plan(lines) and physical_plan(lines).count("FileScan") == 1
+    assert lines.first().description == "café"
+
+
+def test_every_workbook_and_export_of_a_data_folder_is_accounted_for(spark, tmp_path):
+    lines = [line(), line(), line(quantity=-1), line(unit_price="tbc")]
+    books = {"a.xlsx": workbook_of(lines), "b.xlsx": b"cut off", "c.xlsx": workbook_of([])}
+    texts = {"a.csv": csv_text(lines), "b.csv": "", "A.csv": csv_text(lines[1:]), "d.csv": "x"}
+    files = {name: text.encode() for name, text in texts.items()} | {"e.csv": HEADER.encode()}
+
+    def delivered(named):
+        return [delivery(n, named[name]) | {"file_name": name} for n, name in enumerate(named)]
+
+    data_dir = write_tables(tmp_path, workbooks=delivered(books), files=delivered(files))
+    assert_same_rows(
+        reporting.data_folder_job(spark, data_dir, data_dir),
+        [
+            ("workbook", 0, "loaded", 4, 3, 5.0),
+            ("workbook", 1, "refused", None, None, None),
+            ("workbook", 2, "loaded", 0, 0, 0.0),
+            ("csv", 0, "superseded", None, None, None),
+            ("csv", 1, "superseded", None, None, None),
+            ("csv", 2, "loaded", 3, 2, 2.5),
+            ("csv", 3, "refused", None, None, None),
+            ("csv", 4, "loaded", 0, 0, 0.0),
+        ],
+    )
+    assert read_csv_folder(tmp_path / "data_folder_job" / "gross_revenue")[1] == [["7.50"]]
+    assert read_csv_folder(tmp_path / "data_folder_job" / "distinct_invoice_count")[1] == [["1"]]
+
+
 def test_the_sample_exports_read_as_python_reads_them(spark, data_root, tmp_path):
     data_dir = data_root / "sf0.01"
     files = pq.read_table(data_dir / "invoice_files.parquet").to_pylist()
@@ -119,8 +191,9 @@ def test_the_report_job_answers_for_the_lines_of_all_accepted_files(spark, data_
     lines = [dict(zip(RAW_COLUMNS, row[1:])) for row in expected_lines(files)]
     answers = reporting.csv_to_reports_job(spark, str(data_dir), str(tmp_path))
     assert_matches_statement(answers, "answers_summary", write_tables(tmp_path, lines=lines))
-    _, listed = read_csv_folder(tmp_path / "csv_to_reports_job" / "input_files")
-    assert (len(listed), sum(int(record[-1]) for record in listed)) == (len(files), len(lines))
+    header, listed = read_csv_folder(tmp_path / "csv_to_reports_job" / "input_files")
+    counts = [int(record[header.index("record_count")] or 0) for record in listed]
+    assert (len(counts), sum(counts)) == (len(files), len(lines))
 
 
 def test_the_stream_of_sample_exports_ends_at_their_monthly_sales(spark, data_root, tmp_path):

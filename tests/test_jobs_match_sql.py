@@ -12,6 +12,7 @@ from tillroll.storage.workspace import checkpoint
 
 STATED = [name for name in JOBS if sql.has_statement(name)]
 NEED_LINES = ["clean_lines", "report_suite", "csv_to_reports_job", "workbook_to_reports_job"]
+NEED_LINES += ["data_folder_job"]
 WITH_LOOKUPS = ["basket_pair_rules", "monthly_sales_restatement", "return_to_sale_matching"]
 
 

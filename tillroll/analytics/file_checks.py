@@ -18,12 +18,6 @@ _TYPES = ("int", "bigint", "double", "timestamp", "string")
 _NAMED_BAD_FILES = 10
 
 
-def inventory(exports: DataFrame) -> DataFrame:
-    """One row per file with its header, what that lacks, and the number of records read."""
-    files = exports.groupBy("file_id", "file_name", "missing_columns", "header")
-    return files.agg(csv_exports.record_count().alias("record_count"))
-
-
 def validate(exports: DataFrame) -> DataFrame:
     """Per file: ``ok``, ``missing_columns`` or ``no_valid_lines``, with the counts behind it."""
     accepted = F.col("missing_columns").isNull()
@@ -79,15 +73,20 @@ def resent_files(files: DataFrame) -> DataFrame:
 
 def infer_types(exports: DataFrame) -> DataFrame:
     """The narrowest type that fits all values, per accepted file and required column."""
-    fields = csv_exports.records(exports.where(F.col("missing_columns").isNull()))
-    values = fields.withColumnsRenamed(HEADER_NAMES).unpivot(
-        "file_id", list(HEADER_NAMES.values()), "column_name", "value"
+    accepted = exports.where(F.col("missing_columns").isNull())
+    return infer_schema(csv_exports.records(accepted), "file_id")
+
+
+def infer_schema(raw: DataFrame, *per: str) -> DataFrame:
+    """The narrowest type that fits all values of each raw column, overall or ``per`` some keys."""
+    values = raw.withColumnsRenamed(HEADER_NAMES).unpivot(
+        list(per), list(HEADER_NAMES.values()), "column_name", "value"
     )
     typed = values.withColumn("type", _narrowest_type(F.col("value")))
     widest = F.max("type")
     compatible = (widest <= _TYPES.index("double")) | (widest == F.min("type"))
     name = F.when(compatible, F.get(F.lit(list(_TYPES)), widest)).otherwise("string")
-    return typed.groupBy("file_id", "column_name").agg(
+    return typed.groupBy(*per, "column_name").agg(
         name.alias("inferred_type"), F.count("value").alias("value_count")
     )
 

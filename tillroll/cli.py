@@ -55,7 +55,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     options = ReportOptions(args.home_country, args.top_countries, args.top_customers)
     answers = publishing.run_report_job(
-        spark, args.input, args.output, args.encoding, options, args.single_file
+        spark, args.input, args.output, args.encoding, options, args.single_file, not args.brief
     )
     print(answers_text(answers.collect()), end="")
 
@@ -64,6 +64,9 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     exports = csv_exports.from_path(spark, args.input, args.encoding)
     validation = checkpoint(file_checks.validate(exports))
     validation.groupBy("status").count().orderBy("status").show()
+    if args.schema:
+        file_checks.infer_schema(csv_exports.raw_lines(exports)).orderBy("column_name").show()
+        csv_exports.raw_lines(exports).drop("file_id").show(5, truncate=_SHOWN_WIDTH)
     if args.strict:
         file_checks.require_valid(validation)
     validation.where("status != 'ok'").orderBy("file_name").show(_SHOWN_ROWS, truncate=False)
@@ -134,19 +137,21 @@ def _parser() -> argparse.ArgumentParser:
     defaults = ReportOptions()
 
     report = commands.add_parser("report", help="publish all reports from CSV exports or workbooks")
-    report.add_argument("input", help="a file, folder or glob; one ending in .xlsx means workbooks")
+    report.add_argument("input", help="a file, folder or glob with workbooks, CSV files or both")
     report.add_argument("output", help="the folder for the reports and answers.txt")
     report.add_argument("--encoding", type=_charset, default=DEFAULT_CHARSET)
     report.add_argument("--home-country", default=defaults.home_country)
     report.add_argument("--top-countries", type=int, default=defaults.top_countries)
     report.add_argument("--top-customers", type=int, default=defaults.top_customers)
     report.add_argument("--single-file", action="store_true", help="write one file per report")
+    report.add_argument("--brief", action="store_true", help="skip the overview and its extra pass")
     report.set_defaults(handler=_report)
 
     validate = commands.add_parser("validate", help="check CSV exports before loading them")
     validate.add_argument("input", help="a file, folder or glob")
     validate.add_argument("--encoding", type=_charset, default=DEFAULT_CHARSET)
     validate.add_argument("--strict", action="store_true", help="fail if any file is bad")
+    validate.add_argument("--schema", action="store_true", help="show types and leading rows too")
     validate.set_defaults(handler=_validate)
 
     load = commands.add_parser("load", help="store CSV exports as the history that 'run' reads")

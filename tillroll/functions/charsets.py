@@ -1,49 +1,62 @@
-"""Decode bytes by a declared character set, without ever failing on them."""
+"""Decode bytes by a declared character set, without ever failing on them.
+
+UTF-8 and Latin-1 are decoded in the JVM, and so is every unknown name, which means UTF-8. Only
+the other character sets that Python knows, the *rare* ones, need a Python worker.
+"""
 
 import codecs
+import encodings
+import pkgutil
+from encodings.aliases import aliases
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_CHARSET = "UTF-8"
 
-# Spellings of the two character sets that Spark can decode without raising errors.
-_UTF_8 = ("UTF-8", "UTF8")
-_LATIN_1 = ("ISO-8859-1", "LATIN-1", "LATIN1")
+_CODECS = {name: name for _, name, _ in pkgutil.iter_modules(encodings.__path__)} | aliases
+_LATIN_1 = [name for name, codec in _CODECS.items() if codec == "latin_1"]
+_RARE = [name for name, codec in _CODECS.items() if codec not in ("latin_1", "utf_8")]
 
 
-def is_common(charset: Column) -> Column:
-    """Whether :func:`decode_common` can handle the declared character set."""
-    return charset.isNull() | F.upper(charset).isin(*_UTF_8, *_LATIN_1)
+def is_rare(charset: Column) -> Column:
+    """Whether :func:`decode_common` would misread the declared character set."""
+    return _is_one_of(charset, _RARE)
 
 
 def decode_common(data: Column, charset: Column) -> Column:
     """Latin-1 where declared and otherwise UTF-8, with U+FFFD for what cannot be decoded."""
     as_utf_8 = F.make_valid_utf8(data.cast("string"))
-    is_latin_1 = F.upper(charset).isin(*_LATIN_1)
-    return F.when(is_latin_1, F.decode(data, "ISO-8859-1")).otherwise(as_utf_8)
+    return F.when(_is_one_of(charset, _LATIN_1), F.decode(data, "ISO-8859-1")).otherwise(as_utf_8)
 
 
 def decode_any(data: Column, charset: Column) -> Column:
-    """Any character set that Python knows, and UTF-8 for the rest. Needs a Python worker."""
+    """Any character set. The Python worker gets the bytes of the rare ones and no others."""
 
     @F.udf("string", useArrow=True)
-    def decode(content: bytes, name: str | None) -> str:
+    def decode(content: bytes | None, name: str | None) -> str | None:
+        if content is None:
+            return None
         try:
-            text = bytes(content).decode(name or "utf-8", "replace")
+            text = bytes(content).decode(name, "replace")
         except (LookupError, ValueError):
-            text = bytes(content).decode("utf-8", "replace")
+            return None
         return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
-    return decode(data, charset)
+    return F.coalesce(decode(F.when(is_rare(charset), data), charset), decode_common(data, charset))
 
 
 def decode_as(data: Column, charset: str) -> Column:
     """Decode by one chosen character set, in the JVM where that is possible."""
-    decode = decode_common if charset.upper() in _UTF_8 + _LATIN_1 else decode_any
-    return decode(data, F.lit(charset))
+    name = codecs.lookup(charset).name
+    return (decode_common if name in ("utf-8", "iso8859-1") else decode_any)(data, F.lit(name))
 
 
 def splits_at_line_feeds(charset: str) -> bool:
     """Whether undecoded bytes can be cut at LF, unlike UTF-16. Fails on an unknown name."""
     return codecs.lookup(charset).decode(b"\n", "replace")[0] == "\n"
+
+
+def _is_one_of(charset: Column, names: list[str]) -> Column:
+    spelling = F.regexp_replace(F.lower(F.trim(charset)), "[^0-9a-z.]+", "_")
+    return F.array_contains(F.split(F.lit(" ".join(names)), " "), spelling)

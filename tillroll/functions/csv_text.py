@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 # Java runs (?>[...]+) as one tight loop, several times faster than the equivalent [...]++.
 _QUOTED = r'"(?>[^"]+|"")*+"'
-_LONE_RETURN = r"\r(?!\n)"
+_LONE_RETURN = r"\r(?!\n|\z)"
 _FIELD = rf"(?:{_QUOTED})?+(?>[^,]*)"
-_FIELD_START = r"(?:(?<![^,\n])|(?<=\A\ufeff))"
+# A byte order mark is passed over on any line, so a text reads the same wherever it is cut.
+_FIELD_START = r"(?:(?<![^,\n])|(?<=\ufeff)(?<![^\n]\ufeff))"
+_SETTLED_QUOTE = rf'{_FIELD_START}{_QUOTED}|(?!{_FIELD_START})"'
 _RECORD = rf'(?>[^"\r\n]+|{_FIELD_START}{_QUOTED}|"|{_LONE_RETURN})++'
 _LINE_ENDS = r"(?:\r?\n)*+"
 _HEADER = rf"\A\ufeff?+{_LINE_ENDS}({_RECORD})"
@@ -39,6 +41,22 @@ def pieces_of(text: Column, records: int) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}{_LINE_ENDS}){{1,{records}}}+"), 0)
 
 
+def ends_in_quotes(lines: Column) -> Column:
+    """Whether some whole lines open a quoted field that they don't close."""
+    return lines.rlike(rf'\A(?>[^"]+|{_SETTLED_QUOTE})*+"')
+
+
+def starts_with_closed_quotes(lines: Column) -> Column:
+    """Whether some whole lines start with a quoted field and also close it."""
+    return lines.rlike(rf"\A{_QUOTED}")
+
+
+def first_record_length(lines: Column) -> Column:
+    """The characters of the first record with its line end; null if it runs on past the lines."""
+    record = F.regexp_substr(lines, F.lit(rf'\A(?>[^"\n]+|{_SETTLED_QUOTE})*+\n'))
+    return F.length(record)
+
+
 def fields_of(record: Column) -> Column:
     """The fields of a record as an array, still in their quotes."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

@@ -6,30 +6,38 @@ from tillroll.analytics import file_checks, prices, quality
 from tillroll.operators.cleaning import clean, require_lines
 from tillroll.plans.inputs import exports, feed, history, raw_history
 from tillroll.publishing import convert_workbooks
-from tillroll.schema import PUBLISHED_LINES_SCHEMA
+from tillroll.schema import CLEAN_SCHEMA, RAW_COLUMNS
 from tillroll.sources import csv_exports, tables
 from tillroll.storage import cleaned
 from tillroll.storage.sinks import read_csv, store, write_csv
-from tillroll.storage.workspace import checkpoint, fresh_folder, output_folder
+from tillroll.storage.workspace import checkpoint, output_folder
 
 
 def clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the typed history without its unpriced lines; fails if none is left.
 
-    Jobs that get ``output_dir`` as their data folder then read these lines and parse nothing.
-    It may be ``data_dir`` itself: the stored lines are passed over once the raw ones change.
+    Later jobs on ``data_dir`` read these lines from the shared folder and parse nothing, until the
+    raw ones change. With an ``output_dir``, which may be ``data_dir`` itself, they are stored
+    there instead, for the jobs that get it as their data folder.
     """
     source = cleaned.fingerprint(spark, data_dir)
     lines = clean(raw_history(spark, data_dir))
     require_lines(lines)
-    return cleaned.keep(lines, source, output_dir or fresh_folder(spark))
+    if output_dir:
+        return cleaned.keep(lines, source, output_dir)
+    return cleaned.share(lines, source, data_dir)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The raw lines of all accepted CSV exports. The others are listed in ``refused_files``."""
-    landed = exports(spark, data_dir)
-    write_csv(csv_exports.refused_files(landed), output_folder(spark, output_dir, "refused_files"))
-    return csv_exports.raw_lines(landed)
+    """Store the raw lines of all accepted CSV exports; ``refused_files`` lists the others."""
+    records = csv_exports.records(exports(spark, data_dir))
+    wanted = records.where("record is not null or missing_columns is not null")
+    stored = store(
+        wanted.select("file_id", "file_name", "missing_columns", *RAW_COLUMNS),
+        output_folder(spark, output_dir, "csv_ingest"),
+    )
+    write_csv(csv_exports.refused_files(stored), output_folder(spark, output_dir, "refused_files"))
+    return stored.where("missing_columns is null").select("file_id", *RAW_COLUMNS)
 
 
 def file_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -63,7 +71,7 @@ def csv_roundtrip_clean(
     """Export the cleaned history as CSV and return it as read back."""
     folder = output_folder(spark, output_dir, "csv_roundtrip_clean")
     write_csv(history(spark, data_dir), folder)
-    return read_csv(spark, folder, PUBLISHED_LINES_SCHEMA)
+    return read_csv(spark, folder, CLEAN_SCHEMA)
 
 
 def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tillroll.sources.streams import read_landing_folder, read_stream
 from tillroll.storage.workspace import output_folder
 from tillroll.streaming.behaviour import CustomerSessions, QuickReturns
 from tillroll.streaming.figures import HourlyCountrySales, InvoiceKpis
-from tillroll.streaming.intake import CleanLines, CsvMonthlySales, PriceAlerts
+from tillroll.streaming.intake import CleanLines, CsvMonthlySales, LandedMonthlySales, PriceAlerts
 from tillroll.streaming.job import LiveJob
 from tillroll.streaming.rankings import TopCustomers, TrendingProducts
 
@@ -40,10 +40,12 @@ def stream_csv_monthly_sales(
     The exports come from the data folder's table of files, or from a ``landing`` folder of plain
     CSV files in one ``encoding``.
     """
-    job = CsvMonthlySales(spark, output_folder(spark, output_dir, "stream_csv_monthly_sales"))
+    folder = output_folder(spark, output_dir, "stream_csv_monthly_sales")
     if landing:
-        files = read_landing_folder(spark, landing, encoding)
+        job = LandedMonthlySales(spark, folder, landing, encoding)
+        files = read_landing_folder(spark, landing)
     else:
+        job = CsvMonthlySales(spark, folder)
         files = read_stream(spark, tables.table_path(data_dir, tables.FILES), FILES_SCHEMA)
     return job.run(files, every)
 

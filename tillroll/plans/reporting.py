@@ -40,6 +40,23 @@ def workbook_to_reports_job(
     return publishing.report_on_workbooks(files, folder, options, single_file)
 
 
+def data_folder_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: ReportOptions = ReportOptions(),
+    single_file: bool = False,
+    overview: bool = True,
+) -> DataFrame:
+    """Write all reports from workbooks and CSV exports together, and account for every file."""
+    folder = output_folder(spark, output_dir, "data_folder_job")
+    books = tables.read_table(spark, data_dir, tables.WORKBOOKS)
+    published = publishing.report_on_files(
+        books, exports(spark, data_dir), folder, options, single_file, overview
+    )
+    return published.files.drop("file_name", "reason")
+
+
 def report_suite(
     spark: SparkSession,
     data_dir: str,

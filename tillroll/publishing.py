@@ -3,6 +3,7 @@
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,15 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics import file_checks
 from tillroll.analytics.reports import REPORTS
-from tillroll.analytics.suite import ReportOptions, ReportSuite, answers, answers_text, open_suite
-from tillroll.errors import MissingColumnsError
+from tillroll.analytics.suite import ReportOptions, ReportSuite, answers, answers_text, previews
+from tillroll.analytics.totals import ALL_GRAINS, BY_FILE, shared_totals
+from tillroll.errors import InputNotFoundError, MissingColumnsError
 from tillroll.functions.aggregates import total
 from tillroll.functions.charsets import DEFAULT_CHARSET
-from tillroll.functions.money import amount_sum, with_two_decimals
-from tillroll.operators.cleaning import clean, require_lines
+from tillroll.functions.money import amount_sum, amount_total, with_two_decimals
+from tillroll.operators.cleaning import clean, clean_or_blank, require_lines
 from tillroll.schema import HEADER_NAMES
-from tillroll.sources import csv_exports, tables, workbooks
+from tillroll.sources import csv_exports, inputs, tables, workbooks
 from tillroll.storage.files import child, write_text
 from tillroll.storage.sinks import read_csv, store, write_csv
 from tillroll.storage.workspace import checkpoint
@@ -27,8 +29,17 @@ log = logging.getLogger(__name__)
 ANSWERS_FILE = "answers.txt"
 CONVERTED_LINES = "converted_lines"
 INPUT_FILES = "input_files"
+OVERVIEW_FILE = "overview.txt"
 _REPORTS_AT_ONCE = 6
-_LOGGED_HEADERS = 20
+_NAMED_REFUSALS = 20
+_SHOWN_LINES = 5
+
+
+class Publication(NamedTuple):
+    """What a report run gives: an account of every input file, and the ten answers."""
+
+    files: DataFrame
+    answers: DataFrame
 
 
 def run_report_job(
@@ -38,13 +49,35 @@ def run_report_job(
     encoding: str = DEFAULT_CHARSET,
     options: ReportOptions = ReportOptions(),
     single_file: bool = False,
+    overview: bool = True,
 ) -> DataFrame:
-    """Publish all reports from a file, folder or glob: workbooks if it ends in .xlsx, else CSV."""
-    if str(input_path).lower().endswith(".xlsx"):
-        files = workbooks.read_workbooks(spark, input_path)
-        return report_on_workbooks(files, output_dir, options, single_file)
-    exports = csv_exports.from_path(spark, input_path, encoding)
-    return report_on_exports(exports, output_dir, options, single_file)
+    """Publish all reports from the workbooks and CSV exports of a file, folder or glob.
+
+    Files named ``.xlsx`` are workbooks, and all others are taken for CSV in the given ``encoding``.
+    Returns the ten answers; see :func:`report_on_files`.
+    """
+    exports = csv_exports.from_path(
+        spark, str(input_path), encoding, leave_out=workbooks.WORKBOOK_NAME
+    )
+    books = workbooks.read_workbooks(spark, input_path)
+    if not books.isEmpty():
+        return report_on_files(books, exports, output_dir, options, single_file, overview).answers
+    if exports.isEmpty():
+        raise InputNotFoundError(f"Neither a workbook nor a CSV file was found at {input_path}")
+    return publish(inputs.of_exports(exports), output_dir, options, single_file, overview).answers
+
+
+def report_on_files(
+    books: DataFrame,
+    exports: DataFrame,
+    output_dir: str,
+    options: ReportOptions = ReportOptions(),
+    single_file: bool = False,
+    overview: bool = True,
+) -> Publication:
+    """:func:`publish` from a table of workbooks and the CSV exports that aren't copies of them."""
+    records = inputs.of_workbooks_and_exports(checkpoint(workbooks.sheet_rows(books)), exports)
+    return publish(records, output_dir, options, single_file, overview)
 
 
 def report_on_workbooks(
@@ -65,17 +98,43 @@ def report_on_exports(
     options: ReportOptions = ReportOptions(),
     single_file: bool = False,
 ) -> DataFrame:
-    """Validate and clean CSV exports, publish all reports, and return the ten answers.
+    """Validate and clean CSV exports, :func:`publish` all reports, and return the ten answers."""
+    return publish(inputs.of_exports(exports), output_dir, options, single_file).answers
+
+
+def publish(
+    records: DataFrame,
+    output_dir: str,
+    options: ReportOptions = ReportOptions(),
+    single_file: bool = False,
+    overview: bool = False,
+) -> Publication:
+    """Write all reports, and account for all files, from one pass over the inputs' records.
 
     ``output_dir`` gets a CSV folder per report, ``answers.txt``, and ``input_files`` with every
-    file's header, missing columns and record count. Each replaces that of an earlier run. Nothing
-    is written if no usable line is found.
+    file's status, counts and revenue. Each replaces that of an earlier run. If no usable line is
+    found, only ``input_files`` is written. An ``overview``, logged and written as text, shows the
+    schema that the values suggest, some cleaned lines and each ranking's leading rows. It takes a
+    second pass.
     """
-    files = _take_inventory(exports)
-    with open_suite(clean(csv_exports.raw_lines(exports)), options) as suite:
+    lines = clean_or_blank(records, BY_FILE)
+    with shared_totals(lines, (*ALL_GRAINS, BY_FILE)) as totals:
+        per_file = totals.by(*BY_FILE).groupBy("file")
+        files = _account_for(
+            per_file.agg(
+                total("row_count", F.col("is_record")).alias("record_count"),
+                total("line_count").alias("valid_count"),
+                amount_total("sales_total").alias("revenue"),
+            ),
+            output_dir,
+        )
+        suite = ReportSuite(totals, options)
         write_reports(suite, output_dir, single_file)
-        write_csv(files, child(output_dir, INPUT_FILES))
-        return write_answers(suite, output_dir)
+        if overview:
+            text = _overview(inputs.raw_lines(records), suite)
+            write_text(totals.spark, child(output_dir, OVERVIEW_FILE), text)
+            log.info("%s", text)
+        return Publication(files, write_answers(suite, output_dir))
 
 
 def write_reports(suite: ReportSuite, output_dir: str, single_file: bool = False) -> DataFrame:
@@ -107,7 +166,8 @@ def write_answers(suite: ReportSuite, output_dir: str) -> DataFrame:
 
 def load_history(exports: DataFrame, data_dir: str) -> DataFrame:
     """Store the raw lines of CSV exports as the history of a data folder, and return them."""
-    write_csv(_take_inventory(exports), child(data_dir, INPUT_FILES))
+    per_file = inputs.of_exports(exports).groupBy("file")
+    _account_for(per_file.agg(F.count_if("is_record").alias("record_count")), data_dir)
     return store(csv_exports.raw_lines(exports), tables.table_path(data_dir, tables.LINES))
 
 
@@ -123,23 +183,36 @@ def convert_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     return lines
 
 
-def _take_inventory(exports: DataFrame) -> DataFrame:
-    """List the files, logging the rows read and the commonest headers; fail if all are refused."""
-    files = checkpoint(file_checks.inventory(exports))
-    read = files.selectExpr(
-        "count(*) as files",
-        "count(missing_columns) as refused",
-        "zeroifnull(sum(record_count)) as rows",
-        "min(file_name || ' lacks ' || missing_columns) as example",
-    ).first()
-    log.info("Read %d rows from %d files", read.rows, read.files - read.refused)
-    if read.refused and read.refused == read.files:
-        raise MissingColumnsError(f"All {read.files} file(s) were refused: {read.example}")
-    if read.refused:
-        log.warning("Refused %d file(s), for example: %s", read.refused, read.example)
-    if log.isEnabledFor(logging.INFO):
-        accepted = files.where(F.col("missing_columns").isNull())
-        headers = accepted.groupBy("header").agg(total("record_count").alias("rows"))
-        for header, rows in headers.orderBy(F.desc("rows"), "header").take(_LOGGED_HEADERS):
-            log.info("Input schema of %d rows, all text: %s", rows, header)
+def _account_for(per_file: DataFrame, output_dir: str) -> DataFrame:
+    """Write and log what became of every file, and only then fail if none was loaded."""
+    loaded = f"file.status = '{inputs.LOADED}'"
+    figures = (f"if({loaded}, {name}, null) as {name}" for name in per_file.columns[1:])
+    files = checkpoint(per_file.selectExpr("file.*", *figures))
+    folder = child(output_dir, INPUT_FILES)
+    write_csv(files, folder)
+
+    counts = files.agg(total("record_count"), F.count("record_count"), F.count("reason"))
+    rows, read, refused = counts.first()
+    log.info("Read %d rows from %d files", rows, read)
+    log.info("Input schema, all read as text: %s", ", ".join(HEADER_NAMES.values()))
+    if refused:
+        first = files.where("reason is not null").orderBy("file_name").take(_NAMED_REFUSALS)
+        named = "; ".join(f"{file.file_name} {file.reason}" for file in first)
+        message = f"Refused {refused} file(s), all listed in {folder}: {named}"
+        if not read:
+            raise MissingColumnsError(message)
+        log.warning("%s", message)
     return files
+
+
+def _overview(raw: DataFrame, suite: ReportSuite) -> str:
+    sections = {
+        "Inferred schema": file_checks.infer_schema(raw).orderBy("column_name"),
+        "Some cleaned lines": clean(raw).limit(_SHOWN_LINES),
+        "Leading rows": checkpoint(previews(suite)).orderBy("report", "position"),
+    }
+    page = []
+    for title, table in sections.items():
+        rows = (" | ".join(map(str, row)) for row in [table.columns, *table.collect()])
+        page += [f"{title}:", *(f"  {row}" for row in rows), ""]
+    return "\n".join(page)

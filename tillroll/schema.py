@@ -20,9 +20,9 @@ FILES_SCHEMA = (
     "file_bytes binary"
 )
 
-PUBLISHED_LINES_SCHEMA = (
+CLEAN_SCHEMA = (
     "invoice_no string, stock_code string, description string, quantity int, "
     "invoice_ts timestamp_ntz, unit_price double, customer_id bigint, country string, "
     "amount double, year_month string, is_return boolean"
 )
-CLEAN_COLUMNS = [field.split()[0] for field in PUBLISHED_LINES_SCHEMA.split(", ")]
+CLEAN_COLUMNS = [field.split()[0] for field in CLEAN_SCHEMA.split(", ")]

@@ -6,12 +6,15 @@ into a frame of *exports*, with one row per small file and many per large one:
 
 * ``file_id`` and ``file_name``,
 * ``header``: the file's first record,
-* ``missing_columns``: the required names that it lacks, sorted; null for an accepted file,
+* ``missing_columns``: the required names that it lacks, sorted; null for an accepted file.
+  A file with a record too long for Spark to hold is refused too, and this then says so,
 * ``positions``: where each required column stands in a record,
 * ``body``: whole records that follow the header. A refused file has a single row, with null here.
 """
 
-import pyarrow as pa
+import codecs
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,29 +24,27 @@ from tillroll.operators.joins import Lookup, spread
 from tillroll.schema import HEADER_NAMES, RAW_COLUMNS
 from tillroll.sources.split_csv import read_pieces
 from tillroll.sources.tables import require_input
+from tillroll.storage.files import input_paths
 from tillroll.storage.workspace import checkpoint
 
 # A file below the first size isn't worth sharing out, and one above the second always is.
 _SMALL_FILE_BYTES, _LARGE_FILE_BYTES = 8 * 2**20, 64 * 2**20
 _RECORDS_PER_PIECE = 5_000
 _COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy)\z"
+_LACKED_BY_AN_ENDLESS_RECORD = "a closing quote within a gigabyte"
 _FILE_COLUMNS = ["file_id", "file_name", "header", "missing_columns", "positions"]
 
 
 def from_table(files: DataFrame, whole_file_bytes: int | None = None) -> DataFrame:
     """The exports in a table with file_id, file_name, text_encoding and file_bytes.
 
-    A file above ``whole_file_bytes``, by default one core's share, is parsed by several tasks.
+    The bytes are read once, and a task parses the files that it reads. If a few files hold most of
+    the lines, ``whole_file_bytes`` shares out those above that size, at the cost of a second read.
     """
     data, charset = F.col("file_bytes"), F.col("text_encoding")
-    rare_charset, all_bytes, most_bytes = files.agg(
-        F.bool_or(~charsets.is_common(charset)), F.sum(F.length(data)), F.max(F.length(data))
-    ).first()
-    decode = charsets.decode_any if rare_charset else charsets.decode_common
-    text = decode(data, charset)
+    all_common = files.select(charset).where(charsets.is_rare(charset)).isEmpty()
+    text = (charsets.decode_common if all_common else charsets.decode_any)(data, charset)
     if whole_file_bytes is None:
-        whole_file_bytes = _share_of_one_core(files.sparkSession, all_bytes)
-    if (most_bytes or 0) <= whole_file_bytes:
         return _of_whole_files(files, text)
     is_large = F.length(data) > whole_file_bytes
     large = checkpoint(_share_out(_of_whole_files(files.where(is_large), text)))
@@ -52,38 +53,45 @@ def from_table(files: DataFrame, whole_file_bytes: int | None = None) -> DataFra
 
 def from_path(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     encoding: str = charsets.DEFAULT_CHARSET,
     whole_file_bytes: int | None = None,
+    leave_out: str | None = None,
 ) -> DataFrame:
-    """The exports in a CSV file, folder or glob. ``file_id`` is a hash of the file's path.
+    """The exports in a CSV file, folder or glob, or in several. ``file_id`` hashes a file's path.
 
-    A file above ``whole_file_bytes``, by default one core's share, is read by several tasks.
+    A file above ``whole_file_bytes``, by default one core's share, is read by several tasks and
+    gives the same rows. Files whose path matches the expression ``leave_out`` are not opened.
     """
-    require_input(spark, path)
-    listing = spark.read.format("binaryFile").load(path)
+    paths = [path] if isinstance(path, str) else list(path)
+    require_input(spark, paths[0])
+    listing = spark.read.format("binaryFile").load(paths)
     name, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    listed = listing.inputFiles()
-    with_bytes, all_bytes = listing.agg(F.count("*"), F.sum("length")).first()
+
+    def is_wanted(file_name: Column) -> Column:
+        return ~file_name.rlike(leave_out) if leave_out else F.lit(True)
+
     if whole_file_bytes is None:
-        whole_file_bytes = _share_of_one_core(spark, all_bytes)
+        whole_file_bytes = _share_of_one_core(spark, listing.agg(F.sum("length")).first()[0])
     is_large = (size > whole_file_bytes) | name.rlike(_COMPRESSED_NAME)
-    is_split = is_large & F.lit(charsets.splits_at_line_feeds(encoding))
+    is_split = is_wanted(name) & is_large & F.lit(charsets.splits_at_line_feeds(encoding))
 
-    whole = listing.where(~is_split).select(name.alias("file_name"), "content")
-    if with_bytes < len(listed):
-        # A scan skips files without bytes, and those must be reported as refused like any other.
-        names = spark.createDataFrame(pa.table({"uri": listed}))
-        empty = names.selectExpr("replace(uri, ':///', ':/')").subtract(listing.select(name))
-        whole = whole.union(empty.withColumn("content", F.lit(b"")))
-    exports = _of_whole_files(_with_id(whole), charsets.decode_as(F.col("content"), encoding))
+    # Spark's line reader drops a UTF-8 byte order mark in any character set, so this does too.
+    marked = F.substring("content", 1, 3) == F.lit(codecs.BOM_UTF8)
+    content = F.when(marked, F.substr("content", F.lit(4))).otherwise(F.col("content"))
+    whole = listing.where(is_wanted(name) & ~is_split).select(name.alias("file_name"), "content")
+    exports = _of_whole_files(_with_id(whole), charsets.decode_as(content, encoding))
+    exports = exports.union(_without_bytes(listing).where(is_wanted(F.col("file_name"))))
 
     large = listing.where(is_split).select(name.alias("file_name"))
-    to_split = large.count()
-    if not to_split:
+    if large.isEmpty():
         return exports
-    split = _of_pieces(large, read_pieces(spark, path, encoding, is_split))
-    return split if to_split == len(listed) else exports.unionByName(split)
+    return exports.unionByName(_of_pieces(large, read_pieces(spark, paths, encoding, is_split)))
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """Just the exports of a folder or glob that have no bytes."""
+    return _without_bytes(spark.read.format("binaryFile").load(path))
 
 
 def records(exports: DataFrame) -> DataFrame:
@@ -94,11 +102,6 @@ def records(exports: DataFrame) -> DataFrame:
     return _with_fields(exports.withColumn("record", F.explode_outer(_records_of_body())))
 
 
-def record_count() -> Column:
-    """The aggregate that counts the records in rows of exports."""
-    return F.zeroifnull(F.sum(F.array_size(_records_of_body())))
-
-
 def raw_lines(exports: DataFrame) -> DataFrame:
     """``file_id`` and the eight raw columns for every record of an accepted file."""
     exploded = exports.withColumn("record", F.explode(_records_of_body()))
@@ -116,6 +119,12 @@ def _share_of_one_core(spark: SparkSession, all_bytes: int | None) -> int:
     return min(max(share, _SMALL_FILE_BYTES), _LARGE_FILE_BYTES)
 
 
+def _without_bytes(listing: DataFrame) -> DataFrame:
+    """A scan skips files without bytes, and those must be reported as refused like any other."""
+    skipped = input_paths(listing).subtract(listing.select("_metadata.file_path"))
+    return _of_whole_files(_with_id(skipped), F.lit(""))
+
+
 def _records_of_body() -> Column:
     return csv_text.records_of(F.col("body"))
 
@@ -162,14 +171,20 @@ def _share_out(exports: DataFrame) -> DataFrame:
 def _of_pieces(names: DataFrame, pieces: DataFrame) -> DataFrame:
     """Give every piece of a file the header that its first piece with a record starts with."""
     text = F.col("text")
+    place = F.when(F.col("opening") != "", F.col("place"))
     openings = (
         pieces.withColumn("opening", once(csv_text.header_of(text)))
-        .where(F.col("opening") != "")
         .groupBy("file_name")
-        .agg(F.min("place").alias("header_place"), F.min_by("opening", "place").alias("opening"))
+        .agg(
+            F.min(place).alias("header_place"),
+            F.min_by("opening", place).alias("opening"),
+            F.bool_or("too_long").alias("endless"),
+        )
     )
     listed = _with_id(names).join(openings, "file_name", "left").fillna({"opening": ""})
-    files = Lookup(_with_header(listed, F.col("opening")), ["file_name"])
+    lacks = F.coalesce("missing_columns", F.when(F.col("endless"), _LACKED_BY_AN_ENDLESS_RECORD))
+    described = _with_header(listed, F.col("opening")).withColumn("missing_columns", lacks)
+    files = Lookup(described, ["file_name"])
 
     accepted = F.col("missing_columns").isNull()
     body = F.when(F.col("place") == F.col("header_place"), csv_text.body_of(text)).otherwise(text)

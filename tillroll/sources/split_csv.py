@@ -1,13 +1,13 @@
 """Read large CSV files on many tasks although their records may span lines.
 
-A task in the middle of a file cannot tell whether it starts inside quotes. But a record that
-spans lines starts and ends on a line with an odd number of quotes, and no other line has one. So
-each task packs its lines into blocks and counts those odd lines. A block that comes after an odd
-number of them starts inside a record, and hands the rest of that record back to an earlier block.
-Only these remainders and the counts are shuffled.
+A task in the middle of a file cannot tell whether it starts inside a quoted field. So each task
+packs its lines into blocks and works out, by the same grammar that reads small files, how each
+block ends in either case. Chaining those answers gives every block's true state, and a block that
+starts inside a record hands the rest of that record back to an earlier one. Only these remainders
+and a few flags per block are shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -16,81 +16,96 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import charsets
+from tillroll.functions import charsets, csv_text
 from tillroll.operators.joins import Lookup, join_lookup
 from tillroll.storage.workspace import checkpoint
 
-# A quote in the middle of a field, such as an inch mark; xBF ends a byte order mark.
-_STRAY_QUOTE = r'[^,"\xBF]"[^,"\r\n]'
-# Odd lines farther apart than this are taken for stray quotes too, and not for one record.
-_LONGEST_RECORD_BYTES = 64 * 2**20
+# Spark cannot hold a value of 2 GB, and a record is copied while it is cut into fields.
+_LARGEST_VALUE_BYTES = 2**30
 
 
-def read_pieces(spark: SparkSession, path: str, encoding: str, wanted: Column) -> DataFrame:
-    """The files at ``path`` whose ``_metadata`` meets ``wanted``, in pieces of whole records.
+def read_pieces(
+    spark: SparkSession, paths: Sequence[str], encoding: str, wanted: Column
+) -> DataFrame:
+    """The files at ``paths`` whose ``_metadata`` meets ``wanted``, in pieces of whole records.
 
     A piece has a ``file_name``, a ``place`` that orders it within its file, and its ``text``.
+    ``too_long`` marks the pieces of a record that no Spark value could hold.
     """
     blocks = checkpoint(
-        _pack_lines(spark.read.text(path, lineSep="\n").where(wanted)).select(
+        _pack_lines(spark.read.text(list(paths), lineSep="\n").where(wanted)).select(
             "file_name",
             # The ids count up within a split, and the checkpoint keeps them from changing.
             F.struct("split", F.monotonically_increasing_id().alias("id")).alias("place"),
-            "odd_lines",
-            *(charsets.decode_as(F.col(part), encoding).alias(part) for part in ("head", "rest")),
+            charsets.decode_as(F.col("lines"), encoding).alias("text"),
         )
     )
-    parts = ["head", "rest"]
     continuing = Lookup(_continuing_blocks(blocks), ["place"])
-    if continuing.row_count:
-        heads = F.sort_array(F.collect_list(F.struct("place", "head")))["head"]
-        remainders = continuing.join(blocks).groupBy("continues").agg(F.array_join(heads, ""))
-        marked = continuing.join(blocks, "left")
-        blocks = join_lookup(marked, remainders.toDF("place", "remainder"), ["place"], "left")
-        parts = [F.when(F.col("continues").isNull(), F.col("head")), "rest", "remainder"]
-    return blocks.select("file_name", "place", F.concat_ws("", *parts).alias("text"))
+    if not continuing.row_count:
+        return blocks.withColumn("too_long", F.lit(False))
+
+    heads = F.sort_array(F.collect_list(F.expr("struct(place, left(text, handed) as head)")))
+    handing = continuing.join(blocks).where("not too_long")
+    remainders = handing.groupBy("continues").agg(F.array_join(heads["head"], ""))
+    marked = continuing.join(blocks, "left")
+    return join_lookup(marked, remainders.toDF("place", "remainder"), ["place"], "left").selectExpr(
+        "file_name",
+        "place",
+        "concat_ws('', substr(text, zeroifnull(handed) + 1), remainder) as text",
+        "too_long is true as too_long",
+    )
 
 
 def _pack_lines(lines: DataFrame) -> DataFrame:
-    """Blocks of a split's lines: a ``head`` that ends with the first odd line, and the ``rest``."""
-
-    def find_odd(texts: pa.Array) -> np.ndarray:
-        odd = np.flatnonzero(pc.count_substring(texts, '"').to_numpy() % 2)
-        return odd[pc.count_substring_regex(texts.take(odd), _STRAY_QUOTE).to_numpy() % 2 == 0]
+    """The bytes of each split's consecutive lines, joined into blocks without a shuffle."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             origin, texts = batch.drop_columns("line"), batch["line"]
             moved = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in origin.columns))
             for start, end in pairwise([0, *np.flatnonzero(moved) + 1, len(batch)]):
-                odd = find_odd(texts[start:end])
-                cut = start + odd[0] + 1 if len(odd) else end
-                halves = pa.ListArray.from_arrays([start, cut, end], texts)
-                joined = pc.binary_join(halves, pa.scalar(b"", texts.type))
-                block = {"odd_lines": [len(odd)], "head": joined[:1], "rest": joined[1:]}
-                yield pa.record_batch(origin.slice(start, 1).to_pydict() | block)
+                block = pa.ListArray.from_arrays([start, end], texts)
+                joined = pc.binary_join(block, pa.scalar(b"", texts.type))
+                yield origin.slice(start, 1).append_column("lines", joined)
 
     return lines.selectExpr(
         "_metadata.file_path as file_name",
         "_metadata.file_block_start as split",
         r"cast(value || '\n' as binary) as line",
-    ).mapInArrow(pack, "file_name string, split bigint, odd_lines bigint, head binary, rest binary")
+    ).mapInArrow(pack, "file_name string, split bigint, lines binary")
 
 
 def _continuing_blocks(blocks: DataFrame) -> DataFrame:
-    """The ``place`` of each block that starts inside a record, and of the block it ``continues``.
+    """Each block that starts inside a record: which it ``continues``, and how much is ``handed``.
 
     The windows hold a few numbers per block, and a block stands for thousands of lines.
     """
-    in_file = Window.partitionBy("file_name").orderBy("place")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    can_start_a_record = ~F.col("inside") | (F.col("odd_lines") > 0)
+    text = F.col("text")
+    # With an opening quote in front, a block reads as it would from inside a quoted field.
+    from_inside = F.concat(F.lit('"'), text)
+    described = blocks.select(
+        "*",
+        csv_text.ends_in_quotes(text).alias("opens"),
+        csv_text.ends_in_quotes(from_inside).alias("stays_open"),
+        csv_text.starts_with_closed_quotes(from_inside).alias("closes"),
+        (csv_text.first_record_length(from_inside) - 1).alias("record_end"),
+    ).withColumn("handed", F.coalesce("record_end", F.length(text)))
+    flags = described.withColumn("bytes", F.expr("octet_length(left(text, handed))")).drop("text")
+
+    in_file = Window.partitionBy("file_name")
+    earlier = in_file.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    # A block either ends the same way whatever came before it, keeps the state, or flips it.
+    settled = F.expr("if(opens = stays_open, int(opens) + flips, null)")
+    quoted = (F.zeroifnull(F.last(settled, True).over(earlier)) + F.col("flips")) % 2 == 1
+    # A quote that is never closed is an ordinary character.
+    closed_later = F.max("closes").over(in_file.orderBy(F.desc("place")))
+    starts_a_record = ~F.col("inside") | F.isnotnull("record_end")
+    record_bytes = F.sum("bytes").over(Window.partitionBy("file_name", "continues"))
     return (
-        blocks.selectExpr("file_name", "place", "odd_lines", "octet_length(head) as bytes")
-        .withColumn("inside", F.zeroifnull(F.sum("odd_lines").over(earlier)) % 2 == 1)
-        .withColumn("continues", F.max(F.when(can_start_a_record, F.col("place"))).over(earlier))
+        flags.withColumn("flips", F.count_if(F.expr("opens and not stays_open")).over(earlier))
+        .withColumn("inside", quoted & closed_later)
+        .withColumn("continues", F.max(F.when(starts_a_record, F.col("place"))).over(earlier))
         .where("inside")
-        .withColumn("bytes", F.sum("bytes").over(Window.partitionBy("file_name", "continues")))
-        .where(F.col("bytes") <= _LONGEST_RECORD_BYTES)
-        .select("place", "continues")
+        .withColumn("too_long", record_bytes > _LARGEST_VALUE_BYTES)
+        .select("place", "continues", "handed", "too_long")
     )

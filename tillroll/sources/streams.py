@@ -4,13 +4,12 @@ import posixpath
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.functions.charsets import DEFAULT_CHARSET
 from tillroll.sources.tables import require_input
 from tillroll.storage.files import child
 
 _BYTES_PER_BATCH = 64 * 2**30
+_PATHS_PER_BATCH = 10_000
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -32,13 +31,7 @@ def read_stream(
     return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).load(pattern)
 
 
-def read_landing_folder(
-    spark: SparkSession, path: str, encoding: str = DEFAULT_CHARSET
-) -> DataFrame:
-    """Stream a folder or glob of CSV exports as a table of files; ids are hashes of their paths."""
-    return read_stream(spark, path, _BINARY_FILE_SCHEMA, file_format="binaryFile").select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.lit(encoding).alias("text_encoding"),
-        F.col("content").alias("file_bytes"),
-    )
+def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the ``file_path`` of the files in a folder or glob, without opening them."""
+    files = read_stream(spark, path, _BINARY_FILE_SCHEMA, _PATHS_PER_BATCH, "binaryFile")
+    return files.select("_metadata.file_path")

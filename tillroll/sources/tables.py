@@ -39,6 +39,13 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return matches_anything(spark, table_path(data_dir, name))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, ``length`` and ``modificationTime`` of a table's files; opens none."""
+    require_input(spark, path)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.select("_metadata.file_path", "length", "modificationTime")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, as it is."""
     path = table_path(data_dir, name)

@@ -12,10 +12,13 @@ from tillroll.operators.joins import spread
 from tillroll.schema import HEADER_NAMES, RAW_COLUMNS
 from tillroll.sources import xlsx
 from tillroll.sources.tables import require_input
+from tillroll.storage.files import input_paths
 
 # The sheet reader travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
+WORKBOOK_NAME = r"(?i)\.xlsx\z"
+
 _ROWS_PER_BATCH = 10_000
 
 
@@ -23,15 +26,18 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     """The .xlsx files of a file, folder or glob as a table; ids are hashes of their paths."""
     require_input(spark, path)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[xX][lL][sS][xX]")
-    return files.load(path).selectExpr(
-        "xxhash64(path) as workbook_id", "path as file_name", "content as file_bytes"
-    )
+    scan = files.load(path)
+    filled = scan.selectExpr("_metadata.file_path as file_name", "content as file_bytes")
+    empty = input_paths(scan).subtract(filled.select("file_name"))
+    every = filled.union(empty.withColumn("file_bytes", F.lit(b"")))
+    return every.selectExpr("xxhash64(file_name) as workbook_id", "*")
 
 
 def sheet_rows(workbooks: DataFrame) -> DataFrame:
     """The rows below the header of each workbook's active sheet, by that header.
 
-    A workbook that cannot be used gives one row with the reason in ``refusal`` and nothing else.
+    Every workbook also gives one row without a ``row_no``. If it cannot be used, that is its only
+    row and has the reason in ``refusal``.
     A task holds one sheet at a time, which the file format limits to about a million rows.
     """
     required = list(HEADER_NAMES.values())
@@ -49,6 +55,7 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
             yield origin | {"refusal": f"missing columns: {', '.join(missing)}"}
             return
         columns = {raw: header[name] for raw, name in zip(RAW_COLUMNS, required)}
+        yield origin
         for row_no, texts in rows:
             yield origin | {"row_no": row_no} | {raw: texts.get(at) for raw, at in columns.items()}
 
@@ -76,7 +83,7 @@ def sheet_rows(workbooks: DataFrame) -> DataFrame:
 
 def raw_lines(rows: DataFrame) -> DataFrame:
     """``workbook_id``, ``row_no`` and the eight raw columns of the accepted :func:`sheet_rows`."""
-    return rows.where(F.col("refusal").isNull()).select("workbook_id", "row_no", *RAW_COLUMNS)
+    return rows.where(F.col("row_no").isNotNull()).select("workbook_id", "row_no", *RAW_COLUMNS)
 
 
 def refused_workbooks(rows: DataFrame) -> DataFrame:

@@ -1,11 +1,19 @@
-"""The cleaned history as a table of its own, so that the raw text is parsed only once."""
+"""The cleaned history as a table of its own, so that the raw text is parsed only once.
+
+It lies in a data folder of the user's choice or else in the shared folder, and is passed over once
+the files of the raw history change.
+"""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.schema import CLEAN_SCHEMA
 from tillroll.sources import tables
 from tillroll.storage import files
 from tillroll.storage.sinks import store
+from tillroll.storage.workspace import configured_folder, fresh_folder, shared_folder
 
 # Written after the lines, so it also tells that they are complete.
 _SOURCE_FILE = "_SOURCE"
@@ -13,10 +21,8 @@ _SOURCE_FILE = "_SOURCE"
 
 def fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A digest of the names, sizes and times of the raw history's files; opens none of them."""
-    path = tables.table_path(data_dir, tables.LINES)
-    tables.require_input(spark, path)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    listing = tables.list_files(spark, tables.table_path(data_dir, tables.LINES))
+    return listing.agg(F.hex(F.bit_xor(F.xxhash64("*", F.lit(CLEAN_SCHEMA))))).first()[0] or "0"
 
 
 def keep(lines: DataFrame, source: str, data_dir: str) -> DataFrame:
@@ -27,13 +33,40 @@ def keep(lines: DataFrame, source: str, data_dir: str) -> DataFrame:
     return stored
 
 
+def share(lines: DataFrame, source: str, data_dir: str) -> DataFrame:
+    """Store a data folder's cleaned lines in the shared folder, unless they are there already."""
+    spark = lines.sparkSession
+    pointer = files.child(_pointers(spark, data_dir), source)
+    if not files.exists(spark, pointer):
+        folder = tables.table_path(fresh_folder(spark), tables.CLEANED_LINES)
+        store(lines, folder)
+        files.publish_text(spark, pointer, folder)
+    return _read(spark, files.read_text(spark, pointer))
+
+
 def kept(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """A data folder's cleaned lines; None if it has none or they don't match its raw history."""
+    """A data folder's cleaned lines; None if there are none that match its raw history."""
     folder = tables.table_path(data_dir, tables.CLEANED_LINES)
-    source = files.child(folder, _SOURCE_FILE)
-    if not files.exists(spark, source):
-        return None
-    has_raw = tables.has_table(spark, data_dir, tables.LINES)
-    if has_raw and files.read_text(spark, source) != fingerprint(spark, data_dir):
+    marker = files.child(folder, _SOURCE_FILE)
+    has_own = files.exists(spark, marker)
+    has_shared = configured_folder(spark) and files.exists(spark, _pointers(spark, data_dir))
+    if not has_own and not has_shared:
         return None
-    return spark.read.parquet(folder)
+    if not tables.has_table(spark, data_dir, tables.LINES):
+        return _read(spark, folder) if has_own else None
+    source = fingerprint(spark, data_dir)
+    if has_own and files.read_text(spark, marker) == source:
+        return _read(spark, folder)
+    if has_shared and source in files.list_names(spark, _pointers(spark, data_dir)):
+        return _read(spark, files.read_text(spark, files.child(_pointers(spark, data_dir), source)))
+    return None
+
+
+def _pointers(spark: SparkSession, data_dir: str) -> str:
+    """The folder in which a file named after a fingerprint says where those cleaned lines lie."""
+    name = hashlib.sha256(str(data_dir).rstrip("/").encode()).hexdigest()
+    return files.child(shared_folder(spark), "tillroll-cleaned", name)
+
+
+def _read(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(CLEAN_SCHEMA).parquet(folder)

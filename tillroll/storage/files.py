@@ -1,9 +1,11 @@
 """Small files and listings on whatever file system Spark is configured for."""
 
 import posixpath
+import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -11,6 +13,23 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
+def literal_path(file_path: str) -> str:
+    """A scan's ``_metadata.file_path`` as a pattern that matches just that file."""
+    return _escaped(unquote(file_path))
+
+
+def input_paths(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of all files behind a scan, also the empty ones that it skips.
+
+    The list goes from Spark's own file index into a frame without passing through Python.
+    """
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    return listed.selectExpr("replace(value, ':///', ':/') as file_name")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder of exactly this name."""
     system, location = _locate(spark, path)
@@ -32,6 +51,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last in order of a folder's names that match a glob; the others aren't brought over."""
+    system, location = _locate(spark, child(_escaped(folder), pattern))
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().getName() if found else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -60,6 +86,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     return not system.exists(location) and system.rename(_locate(spark, draft)[1], location)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller itself made earlier in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 class ScratchFolder:
     """A context that makes a folder with a fresh name and removes that folder when it ends."""
 
@@ -75,6 +107,10 @@ class ScratchFolder:
         self._system.delete(self._location, True)
 
 
+def _escaped(path: str) -> str:
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

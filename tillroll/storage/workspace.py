@@ -12,17 +12,19 @@ from tillroll.storage.files import child
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def configured_folder(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder, if it has one yet."""
+    return spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without and gets its own."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise StorageError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillroll-")
+    context, folder = spark.sparkContext, configured_folder(spark)
+    if not folder and not is_local(spark):
+        raise StorageError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillroll-"))
+    return folder or context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession) -> str:

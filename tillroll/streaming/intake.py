@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.analytics import prices
-from tillroll.functions.aggregates import sums
-from tillroll.functions.money import amount_sums
+from tillroll.functions.aggregates import is_sale, sums
+from tillroll.functions.money import amount_sum, amount_sums
 from tillroll.incremental.loads import HISTORY
-from tillroll.operators.cleaning import clean, sales, unpriced
+from tillroll.operators.cleaning import clean, clean_or_blank, known, sales, unpriced
 from tillroll.operators.joins import Lookup
-from tillroll.schema import RAW_COLUMNS
+from tillroll.schema import FILES_SCHEMA, RAW_COLUMNS
 from tillroll.sources import csv_exports
+from tillroll.storage.files import literal_path
+from tillroll.storage.workspace import checkpoint
 from tillroll.streaming.job import LiveJob, each_message_once
 
+_PLACE = ("_metadata.file_path", "_metadata.row_index")
+
 
 class CleanLines(LiveJob):
     """Append each message once: cleaned to the result, or unchanged to ``rejects`` if unpriced."""
@@ -30,25 +34,60 @@ class CleanLines(LiveJob):
 
 
 class CsvMonthlySales(LiveJob):
-    """Keep monthly sales current from a stream of CSV files; ``refused`` lists the bad ones."""
+    """Keep monthly sales current from a growing table of CSV files; ``refused`` lists bad ones.
+
+    The stream carries only where each file lies. A batch then reads its files' bytes, once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.refused = self.side_table("refused")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["file_id"])
+        return stream.select("file_id", *_PLACE).dropDuplicates(["file_id"])
 
     def apply(self, changes: DataFrame, batch: int | str) -> None:
-        exports = csv_exports.from_table(changes)
-        self.refused.append(csv_exports.refused_files(exports), batch)
-        sold = sales(clean(csv_exports.raw_lines(exports)))
+        file = F.struct("file_id", "file_name", "missing_columns")
+        records = csv_exports.records(self._exports(changes))
+        marked = records.withColumn("refused", F.when(F.isnotnull("missing_columns"), file))
+        totals = checkpoint(
+            clean_or_blank(marked, ["refused"])
+            .groupBy("refused", "year_month")
+            .agg(amount_sum("amount", is_sale()), F.count_if(is_sale()))
+            .toDF("refused", "year_month", "sales", "sale_count")
+        )
+        self.refused.append(known(totals, "refused").select("refused.*"), batch)
         self.table.merge(
-            sold.selectExpr("year_month", "amount as sales", "1L as sale_count"),
+            totals.where("sale_count > 0").drop("refused"),
             batch,
             lambda rows: rows.groupBy("year_month").agg(*amount_sums("sales"), *sums("sale_count")),
         )
 
+    def _exports(self, changes: DataFrame) -> DataFrame:
+        stored = self.spark.read.schema(FILES_SCHEMA).parquet(*_paths(changes)).select("*", *_PLACE)
+        new = Lookup(changes, ["file_path", "row_index"], stored=True)
+        return csv_exports.from_table(new.join(stored, "left_semi"))
+
+
+class LandedMonthlySales(CsvMonthlySales):
+    """The same for a ``landing`` folder of plain files, read exactly as a batch job reads them."""
+
+    def __init__(self, spark: SparkSession, folder: str, landing: str, encoding: str):
+        super().__init__(spark, folder)
+        self.landing, self.encoding = landing, encoding
+
+    def changes(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def _exports(self, changes: DataFrame) -> DataFrame:
+        # An empty file starts a batch but gives it no row, so the folder is listed for those.
+        exports = csv_exports.empty_files(self.spark, self.landing)
+        if self.refused.exists():
+            exports = exports.join(self.refused.read(), "file_id", "left_anti")
+        if paths := _paths(changes):
+            exports = exports.unionByName(csv_exports.from_path(self.spark, paths, self.encoding))
+        return exports
+
 
 class PriceAlerts(LiveJob):
     """Append an alert for each live sale with an odd price, or of a product without a usual one."""
@@ -73,3 +112,8 @@ class PriceAlerts(LiveJob):
         alert = unknown.otherwise(prices.deviation(self.factor)).alias("alert")
         checked = usual.join(changes, "left").select(*changes.columns, "usual_price", alert)
         self.table.append(checked.where(F.col("alert").isNotNull()), batch)
+
+
+def _paths(changes: DataFrame) -> list[str]:
+    """The files of one batch, whose size the stream bounds."""
+    return [literal_path(path) for (path,) in changes.select("file_path").distinct().collect()]
