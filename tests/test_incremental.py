@@ -1,10 +1,22 @@
 """Stored tables come out the same whatever the cuts, their order, repeats and stops."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_matches_statement, assert_same_rows, rows
 from tests.support.stops import stopped_before_commit
-from tests.support.tables import cleaned, correction, frame, line, message, odd_rows, write_tables
+from tests.support.tables import (
+    arrow_table,
+    cleaned,
+    correction,
+    frame,
+    line,
+    message,
+    odd_rows,
+    write_tables,
+)
 from tillroll.incremental.corrections import CorrectedLines, PublishedMonths, invoice_versions
 from tillroll.incremental.lines import LineTable, month_totals
 from tillroll.incremental.loads import cut_into_loads
@@ -41,7 +53,46 @@ def test_overlapping_loads_with_a_stop(spark, odd_tables, tmp_path, kind, name,
     assert table.table.loads() == ["history", "early", "late"]
 
 
-def test_a_rerun_takes_only_what_the_feed_has_gained(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (upkeep.incremental_line_load, "feed_lines", 2),
+        (upkeep.customer_totals_upsert, "spend", 7.5),
+        (upkeep.product_dim_upsert, "description", "CUP"),
+    ],
+)
+def test_a_rerun_opens_only_the_new_feed_file(spark, tmp_path, job, column, expected):
+    pq.write_table(arrow_table("lines", [line()]), tmp_path / "invoice_lines.parquet")
+    feed = tmp_path / "invoice_feed.parquet"
+    feed.mkdir()
+    pq.write_table(arrow_table("feed", [message(1)]), old := feed / "monday.parquet")
+    stored = job(spark, str(tmp_path), str(tmp_path), 1).inputFiles()
+
+    # The loaded file is spoilt on purpose, keeping its size and time, so opening it would fail.
+    before = old.stat()
+    old.write_bytes(bytes(before.st_size))
+    os.utime(old, ns=(before.st_atime_ns, before.st_mtime_ns))
+    arrivals = [message(1), message(2, description="CUP")]
+    pq.write_table(arrow_table("feed", arrivals), feed / "tuesday [late].parquet")
+
+    result = job(spark, str(tmp_path), str(tmp_path), 1)
+    assert rows(result.select(column)) == [(expected,)]
+    assert set(stored) < set(result.inputFiles())
+
+
+def test_a_correction_load_rewrites_no_file_of_the_history(spark, tmp_path):
+    lines = [line(), line(invoice_no=2)]
+    data_dir = write_tables(tmp_path, lines=lines, corrections=[correction(1, quantity=4)])
+    expected = [("1", 1, 1, 10.0), ("2", None, 1, 2.5)]
+    versions = tmp_path / "invoice_correction_merge" / "lines" / "data"
+    assert_same_rows(upkeep.invoice_correction_merge(spark, data_dir, data_dir), expected)
+    assert len(list(versions.iterdir())) == 1
+    compacted = upkeep.invoice_correction_merge(spark, data_dir, data_dir, compact=True)
+    assert_same_rows(compacted, expected)
+    assert len(list(versions.iterdir())) == 2
+
+
+def test_a_rewritten_feed_file_adds_only_its_new_messages(spark, tmp_path):
     def spend(*feed):
         data_dir = write_tables(tmp_path, lines=[line()], feed=list(feed))
         return rows(upkeep.customer_totals_upsert(spark, data_dir, data_dir, 1).select("spend"))

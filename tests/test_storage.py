@@ -7,6 +7,7 @@ from tests.support.compare import assert_same_rows, physical_plan
 from tests.support.stops import stopped_before_commit
 from tillroll.errors import StorageError
 from tillroll.storage import files
+from tillroll.storage import table as stored_tables
 from tillroll.storage.table import StoredTable
 from tillroll.storage.workspace import output_folder, shared_folder
 
@@ -28,7 +29,6 @@ def test_loads_change_only_their_own_partitions_and_only_once(spark, tmp_path):
     assert_same_rows(table.read(), expected)
     assert table.read(["2023-02"]).inputFiles() == february
     assert table.loads() == ["first", "second"]
-    assert table.partitions_from("2023-02") == ["2023-02"]
 
 
 def test_a_stopped_load_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -58,6 +58,27 @@ def test_compaction_keeps_the_rows_and_the_record_of_batches(spark, tmp_path, pa
     assert table.has(2) and not table.has(3)
 
 
+def test_a_long_run_keeps_folders_and_commits_few_and_removes_only_its_own(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(stored_tables, "_FOLDERS_PER_MERGE", 3)
+    monkeypatch.setattr(stored_tables, "_KEPT_COMMITS", 1)
+    earlier_run = StoredTable(spark, tmp_path, "month")
+    earlier_run.append(entries(spark, ("2023-01", "a", 0)), 0)
+    first_files = earlier_run.read().inputFiles()
+
+    table = StoredTable(spark, tmp_path, "month")
+    for batch in range(1, 11):
+        table.append(spark.sql(f"select '2023-01' month, 'a' key, {batch} value"), batch)
+
+    assert sorted(row.value for row in earlier_run.read().collect()) == list(range(11))
+    assert len(list((tmp_path / "data").iterdir())) == len(table.read().inputFiles()) == 3
+    assert len(list((tmp_path / "commits").glob("*.json"))) == 2
+    for batch in (11, 12):
+        table.replace(entries(spark, ("2023-01", "a", batch)), batch)
+    assert len(table.unused_folders()) == 2 and spark.read.parquet(*first_files).count() == 1
+
+
 def test_a_reader_sees_the_loads_that_another_object_commits(spark, tmp_path):
     reader, writer = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
     assert not reader.exists()

@@ -1,8 +1,11 @@
 """Live jobs end at the batch result whatever the arrival order, batch cuts and restarts."""
 
+import gzip
 import os
+import re
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,8 +17,9 @@ from tests.support.tables import arrow_table, cleaned, delivery, line, message,
 from tillroll.plans import live
 from tillroll.plans.inputs import history
 from tillroll.schema import FEED_SCHEMA, FILES_SCHEMA
+from tillroll.sources import csv_exports
 from tillroll.sources.streams import read_stream
-from tillroll.streaming import rankings
+from tillroll.storage.table import StoredTable
 from tillroll.streaming.behaviour import CustomerSessions, QuickReturns
 from tillroll.streaming.figures import HourlyCountrySales, InvoiceKpis
 from tillroll.streaming.intake import CleanLines, CsvMonthlySales, PriceAlerts
@@ -125,10 +129,46 @@ def test_a_trailing_line_moves_its_invoice_to_an_earlier_day(spark, tmp_path):
     assert rows(result) == [(datetime(2023, 12, 30).date(), 1, 0, 7.5, 7.5, 3.0)]
 
 
-def test_a_customer_outside_the_feed_passes_a_leader_whose_spend_falls(
-    spark, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(rankings, "_BATCHES_PER_COMPACTION", 2)
+@pytest.mark.parametrize("kind", [InvoiceKpis, CustomerSessions, QuickReturns, TopCustomers])
+def test_one_old_line_leaves_other_days_unread_and_unwritten(spark, tmp_path, monkeypatch, kind):
+    landing, job = Landing(spark, tmp_path), kind(spark, str(tmp_path / "job"))
+    trades = product(("2023-07-03", "2023-07-20", "2023-10-02", "2024-01-08"), (1, -1))
+    first = [
+        message(number, invoice_no=day, quantity=quantity, invoice_date=f"{day} 10:00:00")
+        for number, (day, quantity) in enumerate(trades)
+    ]
+    job.run(landing.deliver(first))
+    before, opened, read = set(tmp_path.glob("job/**/*.parquet")), set(), StoredTable.read
+
+    def watched(*arguments, **options):
+        stored = read(*arguments, **options)
+        opened.update(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(StoredTable, "read", watched)
+    late = message(99, invoice_no="2023-07-03", invoice_date="2023-07-03 09:50:00")
+    job.start(landing.deliver([late])).awaitTermination()
+
+    written = set(tmp_path.glob("job/**/*.parquet")) - before
+    days = set(re.findall(r"day=([-\d]+)", " ".join(map(str, opened | written))))
+    assert days == (set() if kind is TopCustomers else {"2023-07-03"})
+    assert opened and not any("balances" in path for path in opened)
+
+
+def test_a_late_line_extends_a_session_of_several_days_and_spares_its_neighbours(spark, tmp_path):
+    start, gap = datetime(2024, 1, 1, 20), timedelta(hours=5)
+    times = [start - 2 * gap, *(start + step * gap for step in range(12)), start + 15 * gap]
+    first = [message(number, invoice_date=time) for number, time in enumerate(times)]
+    late = [message(99, invoice_no=2, invoice_date=start + 12 * gap)]
+    job = CustomerSessions(spark, str(tmp_path / "job"), gap)
+    alone = [(7, time, time, 1, 1, 2.5) for time in (times[0], times[-1])]
+    assert_same_rows(
+        job.run(Landing(spark, tmp_path).deliver(first, late)),
+        [*alone, (7, start, start + 12 * gap, 13, 2, 32.5)],
+    )
+
+
+def test_a_customer_outside_the_feed_passes_a_leader_whose_spend_falls(spark, tmp_path):
     job = TopCustomers(spark, str(tmp_path / "job"), n=1)
     job.start_from(cleaned(spark, line(unit_price=9), line(customer_id=8, unit_price=5)))
     batches = [message(1, unit_price=1)], [message(2, unit_price=-6)]
@@ -154,3 +194,17 @@ def test_a_folder_of_plain_exports_is_followed_across_runs(spark, tmp_path):
             spark, str(tmp_path), str(tmp_path), landing=str(landing), encoding="UTF-16"
         )
         assert rows(result) == [("2023-01", 2.5 * count, count)]
+
+
+def test_a_landing_folder_accepts_and_refuses_what_the_batch_reader_does(spark, tmp_path):
+    landing, export = tmp_path / "landing", csv_text([line()]).encode()
+    landing.mkdir()
+    first = {"a [1] 5%.csv": export, "b.csv.gz": gzip.compress(export), "c.csv": b"", "d.csv": b"x"}
+    for arrivals, refusals in ((first, 2), ({"e.csv": b""}, 3)):
+        for name, content in arrivals.items():
+            (landing / name).write_bytes(content)
+        months = live.stream_csv_monthly_sales(spark, "", str(tmp_path), landing=str(landing))
+        assert rows(months) == [("2023-01", 5.0, 2)]
+        refused = rows(StoredTable(spark, tmp_path / "stream_csv_monthly_sales" / "refused").read())
+        assert len(refused) == refusals
+    assert_same_rows(csv_exports.refused_files(csv_exports.from_path(spark, str(landing))), refused)

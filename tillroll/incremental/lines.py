@@ -25,7 +25,7 @@ class LineTable:
         """Add the messages of a feed load that aren't stored yet, each to its own month.
 
         A message delivered again belongs to the same month as before, so only the ids in this
-        load's months are read. No stored file is rewritten.
+        load's months are read. No file of the history is rewritten.
         """
         if self.table.has(load):
             return
@@ -33,7 +33,7 @@ class LineTable:
         stored = self.table.read(self.table.partitions_of(lines), like=lines)
         stored_ids = stored.select("line_id").where(F.col("line_id").isNotNull())
         fresh = lines.join(stored_ids, "line_id", "left_anti")
-        self.table.append(fresh.select(*stored.columns).hint("rebalance", "year_month"), load)
+        self.table.append(fresh.select(*stored.columns), load)
 
     def read(self) -> DataFrame:
         """All stored lines."""

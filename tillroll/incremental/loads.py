@@ -6,11 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import year_month
+from tillroll.sources.tables import list_files
+from tillroll.storage.files import literal_path
 from tillroll.storage.table import StoredTable
+from tillroll.storage.workspace import checkpoint
 
 # The name of the load that a table starts from.
 HISTORY = "history"
 
+_FILES_AT_ONCE = 10_000
+
+
+class Backlog:
+    """The files of a growing Parquet table that a job has not loaded yet.
+
+    Loaded files are recorded at ``path`` by name, size and time, and are never opened again.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, path: str):
+        self._spark, self._source = spark, source
+        self._taken = StoredTable(spark, path)
+
+    def loads(self, by: str, parts: int) -> Iterator[tuple[str, DataFrame]]:
+        """The new files, oldest first and a bounded number at a time, :func:`cut_into_loads`.
+
+        Files count as loaded once the caller has come back from their last load.
+        """
+        listed = list_files(self._spark, self._source)
+        while True:
+            waiting = listed.subtract(self._taken.read(like=listed))
+            new = checkpoint(waiting.orderBy("modificationTime", "file_path").limit(_FILES_AT_ONCE))
+            if paths := [literal_path(file.file_path) for file in new.collect()]:
+                yield from cut_into_loads(self._spark.read.parquet(*paths), by, parts)
+                self._taken.append(new, self._taken.next_batch())
+            if len(paths) < _FILES_AT_ONCE:
+                return
+
 
 def cut_into_loads(backlog: DataFrame, by: str, parts: int) -> Iterator[tuple[str, DataFrame]]:
     """Name and rows of ``parts`` loads, each an equal range of the whole-number column ``by``.
@@ -43,11 +74,11 @@ class MessageLedger:
 
     def claim(self, deliveries: DataFrame, load: str, complete: Sequence[str]) -> DataFrame:
         """One row for each message among the deliveries that no ``complete`` load has counted."""
-        labelled = deliveries.withColumns(
-            {"posted_month": year_month("posted_at"), "load": F.lit(load)}
-        )
-        ids = labelled.select("line_id", "load", "posted_month")
+        # Copies go first, so that a storm of one message doesn't meet in one task of the join.
+        messages = checkpoint(deliveries.distinct())
+        month = year_month("posted_at").alias("posted_month")
+        ids = messages.select("line_id", F.lit(load).alias("load"), month)
         claims = self._claims.read(self._claims.partitions_of(ids), like=ids)
         counted = claims.where(F.col("load").isin(*complete)).select("line_id")
-        self._claims.append(ids.join(counted, "line_id", "left_anti").distinct(), load)
-        return deliveries.join(counted, "line_id", "left_anti").distinct()
+        self._claims.append(ids.join(counted, "line_id", "left_anti"), load)
+        return messages.join(counted, "line_id", "left_anti")

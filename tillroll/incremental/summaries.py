@@ -1,4 +1,8 @@
-"""Per-customer and per-product tables into which each feed load is merged."""
+"""Per-customer and per-product tables into which each feed load is merged.
+
+A load appends one row for each key that it changes, and readers combine a key's rows. The work of a
+load thus follows its own size and not the table's.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +13,13 @@ from tillroll.incremental.loads import HISTORY, MessageLedger
 from tillroll.operators.cleaning import clean, known, sales
 from tillroll.storage.files import child
 from tillroll.storage.table import StoredTable
-from tillroll.storage.workspace import checkpoint
 
 
 class CustomerTotals:
     """What every known customer has bought, over the history and all feed loads."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, child(path, "totals"))
+        self.table = StoredTable(spark, child(path, "totals"), condense=_add_up_customers)
         self._ledger = MessageLedger(spark, child(path, "messages"))
 
     def start_from(self, history: DataFrame) -> None:
@@ -29,14 +32,15 @@ class CustomerTotals:
             return
         message = ["line_id", "posted_at"]
         sold = sales(clean(deliveries, keep=message), "customer_id")
-        sold = checkpoint(sold.select(*message, "customer_id", "invoice_ts", "amount"))
+        sold = sold.select(*message, "customer_id", "invoice_ts", "amount")
         self._add(self._ledger.claim(sold, load, self.table.loads()), load, from_feed=True)
 
     def read(self) -> DataFrame:
         """One row per customer, with the ``origin`` of their sales: history, feed or both."""
         from_feed = F.col("feed_sales")
         origin = F.when(from_feed == 0, "history").when(from_feed == F.col("sale_count"), "feed")
-        return self.table.read().withColumn("origin", origin.otherwise("both")).drop("feed_sales")
+        totals = _add_up_customers(self.table.read())
+        return totals.withColumn("origin", origin.otherwise("both")).drop("feed_sales")
 
     def _add(self, sold: DataFrame, load: str, from_feed: bool) -> None:
         entries = sold.selectExpr(
@@ -47,7 +51,7 @@ class CustomerTotals:
             "invoice_ts as first_ts",
             "invoice_ts as last_ts",
         )
-        self.table.merge(entries, load, _add_up_customers)
+        self.table.append(_add_up_customers(entries), load)
 
 
 class ProductDimension:
@@ -58,7 +62,7 @@ class ProductDimension:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path)
+        self.table = StoredTable(spark, path, condense=_keep_latest_description)
 
     def start_from(self, history: DataFrame) -> None:
         """Store the dimension of the cleaned history, unless that was done before."""
@@ -70,7 +74,7 @@ class ProductDimension:
 
     def read(self) -> DataFrame:
         """One row per code: description, described_at and first_seen."""
-        return self.table.read()
+        return _keep_latest_description(self.table.read())
 
     def _add(self, lines: DataFrame, load: str) -> None:
         describes = is_sale() & F.col("description").isNotNull()
@@ -82,7 +86,7 @@ class ProductDimension:
                 F.min("invoice_ts").alias("first_seen"),
             )
         )
-        self.table.merge(spellings, load, _keep_latest_description)
+        self.table.append(_keep_latest_description(spellings), load)
 
 
 def _add_up_customers(entries: DataFrame) -> DataFrame:

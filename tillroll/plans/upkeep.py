@@ -1,7 +1,7 @@
 """Jobs that bring stored tables up to date with the feed and the corrections.
 
 Each works through its backlog in several loads. Run again with the same ``output_dir``, it skips
-the history and the loads that are complete.
+the history and opens only the files that have come since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,11 @@ from tillroll.incremental.corrections import (
     restate_months,
 )
 from tillroll.incremental.lines import LineTable, month_totals
-from tillroll.incremental.loads import cut_into_loads
+from tillroll.incremental.loads import Backlog
 from tillroll.incremental.summaries import CustomerTotals, ProductDimension
 from tillroll.plans.inputs import corrections, feed, history
+from tillroll.sources import tables
+from tillroll.storage.files import child
 from tillroll.storage.workspace import checkpoint, output_folder
 
 
@@ -23,35 +25,46 @@ def incremental_line_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Add the feed to the month-partitioned table of lines, and return each month's totals."""
-    lines = LineTable(spark, output_folder(spark, output_dir, "incremental_line_load"))
-    return month_totals(_load_feed(lines, spark, data_dir, loads))
+    folder = output_folder(spark, output_dir, "incremental_line_load")
+    return month_totals(_load_feed(LineTable, spark, data_dir, folder, loads))
 
 
 def customer_totals_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Merge the feed into the table of customer totals, and return that table."""
-    totals = CustomerTotals(spark, output_folder(spark, output_dir, "customer_totals_upsert"))
-    return _load_feed(totals, spark, data_dir, loads)
+    folder = output_folder(spark, output_dir, "customer_totals_upsert")
+    return _load_feed(CustomerTotals, spark, data_dir, folder, loads)
 
 
 def product_dim_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Merge the feed into the product dimension, and return that dimension."""
-    dimension = ProductDimension(spark, output_folder(spark, output_dir, "product_dim_upsert"))
-    return _load_feed(dimension, spark, data_dir, loads)
+    folder = output_folder(spark, output_dir, "product_dim_upsert")
+    return _load_feed(ProductDimension, spark, data_dir, folder, loads)
 
 
 def invoice_correction_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loads: int = 2,
+    compact: bool = False,
 ) -> DataFrame:
-    """Merge reissued and voided invoices into the stored lines, and return a row per invoice."""
-    lines = CorrectedLines(spark, output_folder(spark, output_dir, "invoice_correction_merge"))
+    """Merge reissued and voided invoices into the stored lines, and return a row per invoice.
+
+    Corrections are merged as the lines are read, so no file of the history is rewritten. Now and
+    then, ``compact`` folds them into the months that they touch.
+    """
+    folder = output_folder(spark, output_dir, "invoice_correction_merge")
+    lines = CorrectedLines(spark, folder)
     lines.start_from(history(spark, data_dir))
-    for name, load in cut_into_loads(corrections(spark, data_dir), "correction_id", loads):
+    backlog = _backlog(spark, data_dir, tables.CORRECTIONS, folder)
+    for name, load in backlog.loads("correction_id", loads):
         lines.apply(load, name)
-    lines.compact()
+    if compact:
+        lines.compact()
     return invoice_versions(lines.read())
 
 
@@ -67,13 +80,19 @@ def monthly_sales_restatement(
     return restatement.drop("was_published")
 
 
+def _backlog(spark: SparkSession, data_dir: str, source: str, folder: str) -> Backlog:
+    return Backlog(spark, tables.table_path(data_dir, source), child(folder, "loaded_files"))
+
+
 def _load_feed(
-    table: LineTable | CustomerTotals | ProductDimension,
+    kind: type[LineTable | CustomerTotals | ProductDimension],
     spark: SparkSession,
     data_dir: str,
+    folder: str,
     loads: int,
 ) -> DataFrame:
+    table = kind(spark, folder)
     table.start_from(history(spark, data_dir))
-    for name, deliveries in cut_into_loads(feed(spark, data_dir), "line_id", loads):
+    for name, deliveries in _backlog(spark, data_dir, tables.FEED, folder).loads("line_id", loads):
         table.apply(deliveries, name)
     return table.read()

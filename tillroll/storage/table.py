@@ -8,11 +8,18 @@ which make up the table from then on::
 
 Readers only follow commits. A load that stops halfway therefore changes nothing, and a load whose
 name was already committed is skipped. One job at a time may write to a table.
+
+A job that runs for long keeps its table tidy. The small folders of its appends are merged in tiers,
+so a commit lists a number of folders that grows only with the logarithm of the loads. The commits
+and replaced folders that it wrote itself are removed a few commits later. What earlier runs wrote
+is never removed; :meth:`StoredTable.unused_folders` lists that for housekeeping.
 """
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +31,33 @@ from tillroll.storage import files
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 _NO_COMMIT = {"number": 0, "loads": [], "batch": -1, "schema": None, "folders": {}}
+_FOLDERS_PER_MERGE = 8
+# A reader has this many further commits to finish before the folders it reads may go.
+_KEPT_COMMITS = 10
+
+# The versions that hold rows of each partition, oldest first.
+Folders = dict[str, list[str]]
 
 
 class StoredTable:
     """A table at ``path``, optionally partitioned by one column of months, dates or numbers.
 
     A load is named by a text, or by a number for the batches of a stream, which only ever rise.
+    Where rows add up, ``condense`` says how; it shrinks them whenever folders are merged.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark, self.path, self.partition_by = spark, str(path), partition_by
+        self._condense = condense
         self._last_seen = _NO_COMMIT
+        self._own_versions = set()
+        self._to_remove = deque()
 
     def exists(self) -> bool:
         """Whether any load is complete."""
@@ -44,6 +67,10 @@ class StoredTable:
         """The names of the complete loads, oldest first."""
         return self._head()["loads"]
 
+    def next_batch(self) -> int:
+        """The lowest number that a further numbered load may have."""
+        return self._head()["batch"] + 1
+
     def has(self, load: str | int) -> bool:
         """Whether a load is complete."""
         return _contains(self._head(), load)
@@ -54,52 +81,38 @@ class StoredTable:
         Before its first load the table has no columns, unless ``like`` lends it some.
         """
         head = self._head()
-        if head["schema"] is None and like is None:
+        if head["schema"] is not None:
+            return self._read(head, self._folders(head, partitions))
+        if like is None:
             raise StorageError(f"No load has been committed to {self.path}")
-        schema = like.schema if head["schema"] is None else StructType.fromJson(head["schema"])
-        names = head["folders"] if partitions is None else self._names(partitions)
-        folders = [
-            self._data(version, name) for name in names for version in head["folders"].get(name, ())
-        ]
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._data())
-        return reader.parquet(*folders).select(*schema.names)
+        return no_rows(self.spark, like.schema)
 
-    def partitions_of(self, rows: DataFrame) -> list | None:
+    def partitions_of(self, rows: DataFrame) -> list[str | None] | None:
         """The partitions that some rows fall into; None if the table isn't partitioned."""
         if self.partition_by is None:
             return None
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
-
-    def partitions_from(self, first: str) -> list[str]:
-        """The stored months or days from ``first`` on."""
-        values = (name.partition("=")[2] for name in self._head()["folders"])
-        return [value for value in values if value >= first and value != _NULL_PARTITION]
+        values = rows.select(self.partition_by).distinct()
+        return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
     def append(self, rows: DataFrame, load: str | int) -> None:
-        """Add rows. Nothing that is already stored is read or rewritten."""
+        """Add rows. A partition's first load is never rewritten; later ones are merged in tiers."""
         self.replace(rows, load, partitions=[])
+        for tier in count():
+            head, crowded = self._head(), {}
+            for name, versions in head["folders"].items():
+                peers = [version for version in versions[1:] if _tier(version) == tier]
+                if len(peers) >= _FOLDERS_PER_MERGE:
+                    crowded[name] = peers
+            if not crowded:
+                return
+            self._commit(head, self._condense(self._read(head, crowded)), crowded, tier + 1)
 
     def replace(self, rows: DataFrame, load: str | int, partitions: Iterable | None = None) -> None:
         """Put ``rows`` in place of the given partitions, or of the whole table."""
         head = self._head()
-        if _contains(head, load):
-            return
-        version = f"version=v{uuid.uuid4().hex}"
-        if self.partition_by:
-            rows.write.partitionBy(self.partition_by).parquet(self._data(version))
-            written = files.list_names(self.spark, self._data(version))
-        else:
-            rows.write.parquet(self._data(version))
-            written = [_WHOLE_TABLE]
-
-        dropped = head["folders"] if partitions is None else self._names(partitions)
-        folders = {name: kept for name, kept in head["folders"].items() if name not in dropped}
-        for name in written:
-            folders[name] = [*folders.get(name, ()), version]
-        done = {"batch": load} if isinstance(load, int) else {"loads": [*head["loads"], load]}
-        self._commit(head | done | {"schema": rows.schema.jsonValue(), "folders": folders})
+        if not _contains(head, load):
+            done = {"batch": load} if isinstance(load, int) else {"loads": [*head["loads"], load]}
+            self._commit(head | done, rows, self._folders(head, partitions))
 
     def merge(
         self, changes: DataFrame, load: str | int, combine: Callable[[DataFrame], DataFrame]
@@ -130,43 +143,84 @@ class StoredTable:
 
     def compact(self, partitions: Sequence | None = None) -> None:
         """Rewrite the small files of many loads as a few large ones, in all partitions or some."""
-        columns = [self.partition_by] if self.partition_by else []
-        rows = self.read(partitions).hint("rebalance", *columns)
-        self.replace(rows, f"compaction-after-commit-{self._head()['number']}", partitions)
+        head = self._head()
+        rows = self._condense(self.read(partitions))
+        merged = rows if self.partition_by else rows.hint("rebalance")
+        self._commit(head, merged, self._folders(head, partitions))
 
     def unused_folders(self) -> list[str]:
         """Data folders that later loads replaced or that a stopped load left behind.
 
-        The table deletes nothing. Housekeeping may remove these while no job uses the table.
+        Housekeeping may remove these while no job uses the table.
         """
-        used = {version for versions in self._head()["folders"].values() for version in versions}
+        used = _versions(self._head()["folders"])
         stored = files.list_names(self.spark, self._data())
         return [self._data(version) for version in stored if version not in used]
 
     def _data(self, *names: str) -> str:
         return files.child(self.path, "data", *names)
 
-    def _names(self, partitions: Iterable) -> set[str]:
+    def _folders(self, head: dict, partitions: Iterable | None) -> Folders:
+        if partitions is None:
+            return head["folders"]
         values = (_NULL_PARTITION if value is None else value for value in partitions)
-        return {f"{self.partition_by}={value}" for value in values}
+        names = {f"{self.partition_by}={value}" for value in values}
+        return {name: versions for name, versions in head["folders"].items() if name in names}
+
+    def _read(self, head: dict, folders: Folders) -> DataFrame:
+        schema = StructType.fromJson(head["schema"])
+        paths = [self._data(version, name) for name in folders for version in folders[name]]
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self._data())
+        return reader.parquet(*paths).select(*schema.names)
 
     def _commit_file(self, number: int) -> str:
         return files.child(self.path, "commits", f"{number:010d}.json")
 
     def _head(self) -> dict:
-        """The latest commit. The folder is listed only if another object or job has added one."""
-        if files.exists(self.spark, self._commit_file(self._last_seen["number"] + 1)):
-            folder = files.child(self.path, "commits")
-            latest = files.child(folder, files.list_names(self.spark, folder)[-1])
-            self._last_seen = json.loads(files.read_text(self.spark, latest))
+        """The latest commit. Its file is read only if another object or job has added it."""
+        latest = files.last_name(self.spark, files.child(self.path, "commits"), "*.json")
+        if latest and (number := int(latest.removesuffix(".json"))) > self._last_seen["number"]:
+            self._last_seen = json.loads(files.read_text(self.spark, self._commit_file(number)))
         return self._last_seen
 
-    def _commit(self, state: dict) -> None:
-        commit = state | {"number": state["number"] + 1}
-        path = self._commit_file(commit["number"])
-        if not files.publish_text(self.spark, path, json.dumps(commit)):
+    def _commit(self, head: dict, rows: DataFrame, replaced: Folders, tier: int = 0) -> None:
+        """Write rows as a new version that takes the place of the ``replaced`` folders."""
+        version = f"version=v{uuid.uuid4().hex}-{tier}"
+        if self.partition_by:
+            together = rows.hint("rebalance", self.partition_by)
+            together.write.partitionBy(self.partition_by).parquet(self._data(version))
+            written = files.list_names(self.spark, self._data(version))
+        else:
+            rows.write.parquet(self._data(version))
+            written = [_WHOLE_TABLE]
+        self._own_versions.add(version)
+
+        folders = {}
+        for name in [*head["folders"], *written]:
+            before, gone = head["folders"].get(name, ()), replaced.get(name, ())
+            added = [version] if name in written else []
+            if versions := [old for old in before if old not in gone] + added:
+                folders[name] = versions
+        number = head["number"] + 1
+        commit = head | {"number": number, "schema": rows.schema.jsonValue(), "folders": folders}
+        if not files.publish_text(self.spark, self._commit_file(number), json.dumps(commit)):
             raise StorageError(f"Another job wrote to {self.path} during this load")
         self._last_seen = commit
+        self._tidy(commit, replaced)
+
+    def _tidy(self, commit: dict, replaced: Folders) -> None:
+        """Note what of this object's own writing a commit outdates, and remove what is overdue."""
+        unused = self._own_versions - _versions(commit["folders"])
+        self._own_versions -= unused
+        outdated = [self._commit_file(commit["number"]), *map(self._data, unused)]
+        for name, versions in replaced.items():
+            outdated += (self._data(old, name) for old in versions if old in self._own_versions)
+        self._to_remove.append(outdated)
+        if len(self._to_remove) > _KEPT_COMMITS:
+            for path in self._to_remove.popleft():
+                files.remove_own(self.spark, path)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -175,5 +229,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).where(F.lit(False))
 
 
+def _versions(folders: Folders) -> set[str]:
+    return {version for versions in folders.values() for version in versions}
+
+
+def _tier(version: str) -> int:
+    return int(version.partition("-")[2] or 0)
+
+
 def _contains(head: dict, load: str | int) -> bool:
     return load <= head["batch"] if isinstance(load, int) else load in head["loads"]

@@ -1,8 +1,8 @@
 """Live jobs that follow what single customers do over time.
 
 Spark's session windows and stream-to-stream joins give one customer's rows to one task, and need
-a watermark that would drop late lines. These jobs store condensed activity by month instead, and
-work out again only what a batch can have changed.
+a watermark that would drop late lines. These jobs store condensed activity by day instead, and
+read and work out again only the days that a batch can have changed.
 """
 
 from datetime import timedelta
@@ -12,65 +12,77 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.returns import PURCHASE_KEYS
 from tillroll.functions.aggregates import invoice_count, is_return, is_sale, sums
-from tillroll.functions.dates import year_month
+from tillroll.functions.dates import invoice_day
 from tillroll.functions.money import amount_sums, amount_total
 from tillroll.operators.cleaning import clean, known
 from tillroll.operators.joins import Lookup, join_lookup
 from tillroll.operators.ordering import accumulate
-from tillroll.storage.table import StoredTable
 from tillroll.storage.workspace import checkpoint
 from tillroll.streaming.job import LiveJob, each_message_once
 
 
 class CustomerSessions(LiveJob):
-    """A customer's lines grouped into sessions, which a pause of more than ``gap`` ends."""
+    """A customer's lines grouped into sessions, which a pause of more than ``gap`` ends.
 
-    partition_by = "end_month"
+    A session is stored under every day that it covers, so any line near it finds it.
+    """
+
+    partition_by = "day"
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self.gap = gap
-        self.activity = self.side_table("activity", "year_month")
+        self.activity = self.side_table("activity", "day")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         lines = known(clean(stream, keep=["line_id"]), "customer_id", "invoice_ts")
         return each_message_once(lines, "customer_id", "invoice_no", "invoice_ts", "amount")
 
     def apply(self, changes: DataFrame, batch: int | str) -> None:
-        self.activity.append(self._condense(changes).hint("rebalance", "year_month"), batch)
+        arrived = checkpoint(self._condense(changes))
+        self.activity.append(arrived, batch)
         if not self.table.exists():
-            self.table.replace(self._sessions(self.activity.read()), batch)
+            self.table.replace(self._sessions(arrived), batch)
             return
 
-        # A new line can change a customer's sessions that end no more than one gap before it.
-        arrived = changes.selectExpr("customer_id", "invoice_ts as first_ts")
-        horizons = _earliest_per_customer(arrived, F.col("first_ts") - self.gap)
-        months = _months_since(self.table, horizons)
-        stored = horizons.join(self.table.read(months), "left")
-        reopened = F.coalesce(F.col("last_ts") >= F.col("since"), F.lit(False))
-
-        affected = arrived.union(stored.where(reopened).select("customer_id", "first_ts"))
-        starts = _earliest_per_customer(affected, F.col("first_ts"))
-        recent = starts.join(self.activity.read(_months_since(self.activity, starts)))
-        rebuilt = self._sessions(recent.where(F.col("first_ts") >= F.col("since")))
-        self.table.replace(stored.where(~reopened).drop("since").union(rebuilt), batch, months)
+        scope = self._scope(arrived)
+        days = self.table.partitions_of(scope.rows)
+        within = "exists(spans, span -> first_ts between span.first_ts and span.last_ts)"
+        in_scope = F.expr(f"(whole_day or {within}) is true")
+        rebuilt = self._sessions(scope.join(self.activity.read(days)).where(in_scope))
+        kept = scope.join(self.table.read(days), "left").where(~in_scope)
+        self.table.replace(rebuilt.union(kept.select(*rebuilt.columns)), batch, days)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("end_month")
+        return self.table.read().where("day = date(first_ts)").drop("day")
+
+    def _scope(self, arrived: DataFrame) -> Lookup:
+        """What to work out again, per customer and day.
+
+        That is the ``whole_day`` within a gap of a new line, and on other days the ``spans`` of
+        the sessions that reach into such a day.
+        """
+        key, span = ["customer_id", "day"], [F.col("first_ts"), F.col("last_ts")]
+        near = arrived.select("customer_id", _days(span[0] - self.gap, span[1] + self.gap))
+        touched = Lookup(near.distinct(), key)
+        met = touched.join(self.table.read(self.table.partitions_of(touched.rows)), "left_semi")
+        reopened = met.select("customer_id", *span).distinct().select("*", _days(*span))
+        days = touched.rows.unionByName(reopened, allowMissingColumns=True).groupBy(*key)
+        whole_day = F.bool_or(F.isnull("first_ts")).alias("whole_day")
+        return Lookup(days.agg(whole_day, F.collect_list(F.struct(*span)).alias("spans")), key)
 
     def _condense(self, lines: DataFrame) -> DataFrame:
         """One row per customer, invoice and slot. A slot is one gap long, so no session cuts it."""
         slot = F.window("invoice_ts", f"{int(self.gap.total_seconds())} seconds")["start"]
         return (
             lines.withColumn("slot", slot)
-            .groupBy("customer_id", "slot", "invoice_no")
+            .groupBy("customer_id", invoice_day().alias("day"), "slot", "invoice_no")
             .agg(
                 F.min("invoice_ts").alias("first_ts"),
                 F.max("invoice_ts").alias("last_ts"),
                 F.count("*").alias("line_count"),
                 amount_total("amount").alias("net_total"),
             )
-            .withColumn("year_month", year_month("first_ts"))
         )
 
     def _sessions(self, activity: DataFrame) -> DataFrame:
@@ -90,37 +102,44 @@ class CustomerSessions(LiveJob):
             .groupBy("customer_id", "visit")
             .agg(*span, *sums("line_count"), invoices, *amount_sums("net_total"))
             .drop("visit")
-            .withColumn("end_month", year_month("last_ts"))
+            .select("*", _days(F.col("first_ts"), F.col("last_ts")))
         )
 
 
 class QuickReturns(LiveJob):
     """The returns that come within ``within`` of the same customer buying the same product."""
 
-    partition_by = "year_month"
+    partition_by = "day"
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=168)):
         super().__init__(spark, folder)
         self.within = within
-        self.events = self.side_table("events", "year_month")
+        self.events = self.side_table("events", "day")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         traded = clean(stream, keep=["line_id"]).where(F.col("quantity") != 0)
         moment = [*PURCHASE_KEYS, "invoice_ts"]
-        return each_message_once(known(traded, *moment), *moment, "quantity", "year_month")
+        messages = each_message_once(known(traded, *moment), *moment, "quantity")
+        return messages.withColumn("day", invoice_day())
 
     def apply(self, changes: DataFrame, batch: int | str) -> None:
-        self.events.append(changes.hint("rebalance", "year_month"), batch)
-        # A new line matters to returns from its own time on, and those look one span back.
-        since = (F.min("invoice_ts") - self.within).alias("since")
-        touched = Lookup(changes.groupBy(*PURCHASE_KEYS).agg(since), PURCHASE_KEYS)
-        events = touched.join(self.events.read(_months_since(self.events, touched)))
-        returns = events.where(is_return() & (F.col("invoice_ts") >= F.col("since") + self.within))
-        sold = events.where(is_sale() & (F.col("invoice_ts") >= F.col("since")))
+        self.events.append(changes, batch)
+        returns, sold = changes.where(is_return()), changes.where(is_sale())
+        if self.table.exists():
+            # A new sale matters to the returns of one span after it, and a return looks one back.
+            time = F.col("invoice_ts")
+            after = sold.select(*PURCHASE_KEYS, _days(time, time + self.within)).distinct()
+            reached = Lookup(after, [*PURCHASE_KEYS, "day"])
+            earlier = reached.join(self._events_on(reached.rows).where(is_return()), "left_semi")
+            returns = checkpoint(returns.unionByName(earlier).distinct())
+            sold = self._events_on(returns.select(_days(time - self.within, time))).where(is_sale())
         self.table.upsert(self._flag(returns, sold), batch, ["line_id"])
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("year_month")
+        return self.table.read().drop("day")
+
+    def _events_on(self, days: DataFrame) -> DataFrame:
+        return self.events.read(self.events.partitions_of(days))
 
     def _flag(self, returns: DataFrame, sold: DataFrame) -> DataFrame:
         """Count a return's sales as the rise of a running count over its span, pairing nothing."""
@@ -150,15 +169,10 @@ class QuickReturns(LiveJob):
                 F.max("sale_ts_so_far").alias("last_sale_ts"),
             )
             .where(F.col("matching_sales") > 0)
-            .withColumn("year_month", year_month("return_ts"))
+            .withColumn("day", F.col("return_ts").cast("date"))
         )
 
 
-def _earliest_per_customer(rows: DataFrame, time: Column) -> Lookup:
-    return Lookup(rows.groupBy("customer_id").agg(F.min(time).alias("since")), ["customer_id"])
-
-
-def _months_since(table: StoredTable, starts: Lookup) -> list[str]:
-    """The table's months from the earliest ``since`` on."""
-    first = starts.rows.agg(year_month(F.min("since"))).first()[0]
-    return table.partitions_from(first) if first else []
+def _days(first: Column, last: Column) -> Column:
+    """One row for each ``day`` from one time to another."""
+    return F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("day")

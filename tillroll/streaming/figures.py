@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tillroll.analytics.rollups import invoice_measures
 from tillroll.functions.aggregates import is_return, is_sale, sums, total
-from tillroll.functions.dates import year_month
+from tillroll.functions.dates import invoice_day, year_month
 from tillroll.functions.money import amount_total, cents, excess, from_parts, ratio
 from tillroll.operators.cleaning import clean, known
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import top_n_per_group
+from tillroll.storage.workspace import checkpoint
 from tillroll.streaming.job import LiveJob, each_message_once
 
 
@@ -46,28 +47,35 @@ class InvoiceKpis(LiveJob):
 
     The stream assembles invoices and emits each one again when a line is added, which may also
     move it to an earlier day. The daily totals take the new version in and its predecessor out.
+    Only an invoice that an earlier batch has seen has one, and it is sought only under that
+    invoice's own days, so a new invoice reads nothing however old its date.
     """
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.versions = self.side_table("invoice_versions", "year_month")
+        self.versions = self.side_table("invoice_versions", "day")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         columns = ["invoice_no", "stock_code", "quantity", "invoice_ts", "amount", "is_return"]
         return (
             each_message_once(clean(stream, keep=["line_id"]), *columns)
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy("invoice_no")
-            .agg(*invoice_measures())
-            .withColumn("year_month", year_month("first_ts"))
+            .agg(
+                *invoice_measures(),
+                F.collect_set(invoice_day()).alias("days"),
+                (F.min("batch_time") < F.max("batch_time")).alias("seen_before"),
+            )
+            .withColumn("day", F.col("first_ts").cast("date"))
         )
 
     def apply(self, changes: DataFrame, batch: int | str) -> None:
-        entries = _day_entries(changes, sign=1)
-        if self.versions.exists():
-            entries = entries.union(_day_entries(self._predecessors(changes), sign=-1))
-        self.versions.append(changes.hint("rebalance", "year_month"), batch)
+        entries, revised = _day_entries(changes, sign=1), changes.where("seen_before")
+        if not revised.isEmpty():
+            entries = entries.union(_day_entries(self._predecessors(revised), sign=-1))
+        self.versions.append(changes.drop("days", "seen_before"), batch)
         self.table.merge(entries, batch, _add_up_days)
 
     def read(self) -> DataFrame:
@@ -81,14 +89,19 @@ class InvoiceKpis(LiveJob):
             ratio(F.col("coded_lines"), F.col("invoices")).alias("avg_lines"),
         )
 
-    def _predecessors(self, changes: DataFrame) -> DataFrame:
-        """The latest version of each changed invoice that had fewer lines than it has now."""
-        # An invoice only ever moves back in time, or from no day to its first.
-        earliest = changes.agg(F.min("year_month")).first()[0]
-        months = [None, *(self.versions.partitions_from(earliest) if earliest else ())]
-        now = changes.selectExpr("struct(invoice_no) as invoice", "line_count as lines_now")
-        stored = self.versions.read(months).withColumn("invoice", F.struct("invoice_no"))
-        older = Lookup(now, ["invoice"], stored=True).join(stored).where("line_count < lines_now")
+    def _predecessors(self, revised: DataFrame) -> DataFrame:
+        """The version before each revised one: under the same day, unless the invoice has moved."""
+        now = revised.withColumn("invoice", F.struct("invoice_no"))
+        stayed = checkpoint(self._latest_older(now, now))
+        moved = checkpoint(now.join(stayed.select("invoice"), "invoice", "left_anti"))
+        other_days = moved.selectExpr("explode(array_append(days, date(null))) as day")
+        return stayed.union(self._latest_older(moved, other_days))
+
+    def _latest_older(self, invoices: DataFrame, days: DataFrame) -> DataFrame:
+        sizes = invoices.selectExpr("invoice", "line_count as lines_now")
+        stored = self.versions.read(self.versions.partitions_of(days))
+        keyed = stored.withColumn("invoice", F.struct("invoice_no"))
+        older = Lookup(sizes, ["invoice"], stored=True).join(keyed).where("line_count < lines_now")
         return top_n_per_group(older, ["invoice_no"], [F.desc("line_count")], 1)
 
 

@@ -9,12 +9,12 @@ from tillroll.functions.dates import invoice_day
 from tillroll.functions.money import amount_sums
 from tillroll.incremental.loads import HISTORY
 from tillroll.operators.cleaning import clean, known, sales
-from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import top_n_per_group
+from tillroll.storage.files import child
+from tillroll.storage.sinks import store
+from tillroll.storage.table import StoredTable
 from tillroll.streaming.job import LiveJob, each_message_once
 
-_BATCHES_PER_COMPACTION = 20
-
 
 class TrendingProducts(LiveJob):
     """The ``n`` products with the most units in a seven-day window that starts every day.
@@ -59,44 +59,46 @@ class TrendingProducts(LiveJob):
 class TopCustomers(LiveJob):
     """The ``n`` biggest customers of each country, over the history and the feed.
 
-    ``balances`` holds the opening spend and each batch's additions. A batch usually ranks only the
-    old leaders and the customers it changes. A sale at a negative price can lower a leader's spend
-    and let anyone pass, and then all customers are ranked.
+    Every customer's spend is keyed state, into which the history's balances flow as the first
+    batch. A batch ranks only the old leaders and the customers it changes. If sales at negative
+    prices lower a leader's spend, anyone might pass, and only then are all ``balances`` read.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, n: int = reports.TOP_CUSTOMERS):
         super().__init__(spark, folder)
         self.n = n
-        self.balances = self.side_table("balances")
+        self.balances = StoredTable(spark, child(folder, "balances"), condense=_latest)
+        self._opening = child(folder, "opening_balances")
 
     def start_from(self, history: DataFrame) -> None:
         """Store the history's balances and ranking, unless that was done before."""
-        self.balances.append(reports.customer_country_spend(Totals(history)), HISTORY)
-        self.table.replace(self._rank(self.balances.read()), HISTORY)
+        if not self.table.exists():
+            opening = store(reports.customer_country_spend(Totals(history)), self._opening)
+            self.table.replace(reports.rank_customers(opening, self.n), HISTORY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         sold = sales(clean(stream, keep=["line_id"]), "customer_id")
-        return each_message_once(sold.withColumnRenamed("amount", "spend"), *BY_CUSTOMER, "spend")
+        messages = each_message_once(sold, *BY_CUSTOMER, "amount")
+        entries = messages.selectExpr(*BY_CUSTOMER, "amount as spend")
+        if self.table.has(HISTORY):
+            opening = self.spark.readStream.schema(entries.schema).parquet(self._opening)
+            entries = entries.union(opening)
+        accounts = entries.groupBy(*BY_CUSTOMER)
+        return accounts.agg(*amount_sums("spend"), F.count("*").alias("entries"))
 
     def apply(self, changes: DataFrame, batch: int | str) -> None:
-        additions = _add_up(changes)
-        if isinstance(batch, int) and (batch + 1) % _BATCHES_PER_COMPACTION == 0:
-            self.balances.merge(additions, batch, _add_up)
-        else:
-            self.balances.append(additions, batch)
-
-        account = F.struct(*BY_CUSTOMER).alias("account")
-        leaders = self.table.read(like=additions).select(account)
-        lowered = changes.where(F.col("spend") < 0).select(account)
-        balances = self.balances.read()
-        if not lowered.join(leaders, "account", "left_semi").count():
-            contenders = leaders.union(changes.select(account)).distinct()
-            balances = join_lookup(balances.select("*", account), contenders, ["account"])
-        self.table.replace(self._rank(balances), batch)
-
-    def _rank(self, balances: DataFrame) -> DataFrame:
-        return reports.rank_customers(_add_up(balances), self.n)
-
-
-def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*BY_CUSTOMER).agg(*amount_sums("spend"))
+        self.balances.append(changes, batch)
+        leaders = self.table.read(like=changes).selectExpr(*BY_CUSTOMER, "spend", "0L as entries")
+        contenders = leaders.union(changes)
+        fell = (F.max_by("spend", "entries") < F.max("spend")).alias("fell")
+        if contenders.groupBy(*BY_CUSTOMER).agg(fell).where("fell").count():
+            contenders = self.balances.read()
+        ranking = reports.rank_customers(_latest(contenders).drop("entries"), self.n)
+        self.table.replace(ranking, batch)
+
+
+def _latest(balances: DataFrame) -> DataFrame:
+    spend = F.max_by("spend", "entries").alias("spend")
+    return balances.groupBy(*BY_CUSTOMER).agg(spend, F.max("entries").alias("entries"))
