@@ -183,9 +183,25 @@ def test_the_similarity_join_misses_no_pair(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "_COPIES_PER_RUN", 3)
     baskets = random_baskets(150, (3, 4, 8, 9, 10, 12), 15) + [frozenset(range(10))] * 11
     baskets += [frozenset(range(100, 100 + size)) for size in (200, 249, 250, 251)]
+    rng = random.Random(0)
+    for size in (16, 20, 24, 39, 44, 80):
+        stock = range(1000 * size, 1000 * size + size + 3)
+        baskets += [frozenset(rng.sample(stock, size - fewer)) for fewer in (0, 0, 1, 2, 4, 8)]
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(enumerate(baskets), 2)
         if min(len(x), len(y)) >= 4 and len(x & y) / len(x | y) >= threshold
     ]
     assert_same_rows(similarity.similar_baskets(members_of(spark, baskets), threshold, 4), expected)
+
+
+def test_the_similarity_join_grows_linearly_over_a_fixed_catalogue(spark):
+    def joined_rows(count):
+        originals = random_baskets(count, (10, 12, 15, 25), 600)
+        baskets = originals + [basket | {-1 - n} for n, basket in enumerate(originals[::10])]
+        pairs = [(n, item, len(basket)) for n, basket in enumerate(baskets) for item in basket]
+        items = table(spark, pairs, "basket int, item int, size long")
+        holders = similarity.join_keys(items, 0.8, 10).groupBy("key").count()
+        return holders.agg(F.expr("sum(count * (count - 1) / 2)")).first()[0]
+
+    assert joined_rows(4000) < 2.4 * joined_rows(2000)

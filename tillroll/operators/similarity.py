@@ -1,9 +1,12 @@
 """An exact join of baskets on their Jaccard similarity, without comparing all pairs.
 
-It follows prefix filtering (Xiao and others, "Efficient similarity joins for near duplicate
-detection", 2008). No basket is ever collected into one row.
+Baskets meet on combinations of several of their rarest items (Wang and others, "Local similarity
+search for unstructured text", 2016). Unrelated baskets hardly ever share such a key, even when the
+catalogue stays the same as the baskets multiply. No basket is ever collected into one row.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from tillroll.storage.workspace import checkpoint
 
 # Equal baskets are listed in runs of about this many, so a large group pairs up on many tasks.
 _COPIES_PER_RUN = 256
+_ITEMS_PER_KEY = 4
 # Keeps a bound that is exactly a whole number from being rounded to the wrong side.
 _SLACK = 1e-9
 
@@ -32,7 +36,8 @@ def similar_baskets(members: DataFrame, threshold: float, min_items: int) -> Dat
         )
     )
     items = join_lookup(members, contents.select("basket", "size", "parity"), ["basket"])
-    overlaps = _count_shared(_candidates(items, threshold), members)
+    keys = checkpoint(join_keys(items, threshold, min_items))
+    overlaps = _count_shared(checkpoint(_candidates(keys, threshold)), members)
 
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
     different = overlaps.select("x", "y", "shared", similarity.alias("similarity"))
@@ -41,6 +46,41 @@ def similar_baskets(members: DataFrame, threshold: float, min_items: int) -> Dat
     return _multiply_out(matches, baskets, contents)
 
 
+def join_keys(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
+    """Rows of a ``key`` and a basket's columns, such that similar baskets share at least one key.
+
+    ``items`` has a row per ``item`` of a ``basket``, with its ``size``. Items are hashed into *m*
+    classes. Of the rarest ``m * (k - 1) + 1`` items that two baskets share, *k* must fall into one
+    class, and all are among the rarest of either basket. So the keys are the combinations of *k*
+    rare items of a class. Larger baskets get more classes, which keeps keys to a few per item.
+    """
+    width = max(1, min(_ITEMS_PER_KEY, math.ceil(min_items * threshold * (1 - _SLACK))))
+    fewest_shared = F.ceil(F.col("size") * threshold * (1 - _SLACK))
+
+    def class_bits(smaller_size: Column) -> Column:
+        most = F.least(smaller_size * (1 - threshold) / 2, (smaller_size * threshold - 1) / width)
+        return F.floor(F.log2(F.greatest(most, F.lit(1))))
+
+    # The smaller basket of a pair sets its classes, so a basket serves each possible partner.
+    levels = F.sequence(class_bits(fewest_shared), class_bits(F.col("size")))
+    rarity = items.groupBy("item").agg(F.count("*").alias("holders"))
+    ordered = with_position(join_lookup(items, rarity, ["item"]), ["basket"], ["holders", "item"])
+    classes, basket = F.col("classes"), items.drop("item").columns
+    rare_enough = F.col("position") <= F.col("size") - fewest_shared + classes * (width - 1) + 1
+    chosen = (
+        ordered.withColumn("level", F.explode(levels))
+        .withColumn("classes", F.expr("shiftleft(1, int(level))"))
+        .where(rare_enough & (F.col("holders") > 1))
+        .groupBy(*basket, classes, F.pmod(F.xxhash64("item"), classes))
+        .agg(F.collect_list(F.xxhash64(classes, "item")).alias("rest"), F.expr("0L as key"))
+    )
+    for _ in range(width):
+        picks = chosen.selectExpr(*basket, "key", "rest", "posexplode(rest) as (place, pick)")
+        rest = "slice(rest, place + 2, size(rest)) as rest"
+        chosen = picks.selectExpr(*basket, "key ^ pick as key", rest)
+    return chosen.drop("rest")
+
+
 def _signatures(members: DataFrame) -> DataFrame:
     """Per basket: its size, a 128-bit digest of its items, and 64 parity bits of them."""
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in "lr"))
@@ -51,39 +91,29 @@ def _signatures(members: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(items: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``x``, ``y`` that could be similar enough, with the sum of their ``sizes``.
-
-    With items ordered from rare to common, two similar baskets must share one of their first few.
-    Common items come last and so never bring two baskets together.
-    """
-    rarity = items.groupBy("item").agg(F.count("*").alias("holders"))
-    ordered = with_position(join_lookup(items, rarity, ["item"]), ["basket"], ["holders", "item"])
-    prefixes = checkpoint(
-        ordered.withColumn("reach", F.col("size") - F.col("position") + 1)
-        .where(_at_least(F.col("reach"), F.col("size") * threshold) & (F.col("holders") > 1))
-        .select("item", F.struct("size", "basket", "parity", "reach").alias("entry"))
-    )
-    share = threshold / (1 + threshold)
-    smaller = prefixes.toDF("item", "x").where(
-        _at_least(F.col("x.reach"), F.col("x.size") * 2 * share)
-    )
-    larger = prefixes.toDF("item", "y")
+def _candidates(keys: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``x``, ``y`` that could be similar enough, with the sum of their ``sizes``."""
+    entries = keys.select("key", F.struct("size", "basket", "parity"))
+    smaller, larger = entries.toDF("key", "x"), entries.toDF("key", "y")
     sizes = F.col("x.size") + F.col("y.size")
     # Each item that only one of two baskets holds flips at most one of their parity bits.
     fewest_differences = F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity")))
-    most_shared = F.least("x.reach", "y.reach", (sizes - fewest_differences) / 2)
+    most_shared = F.least("x.size", (sizes - fewest_differences) / 2)
+    could_match = _at_least(most_shared, sizes * threshold / (1 + threshold))
     return (
-        salted_join(larger, smaller, ["item"], hot_keys(larger, ["item"], _COPIES_PER_RUN * 4))
-        .where((F.col("x") < F.col("y")) & _at_least(most_shared, sizes * share))
+        salted_join(larger, smaller, ["key"], hot_keys(larger, ["key"], _COPIES_PER_RUN * 4))
+        .where((F.col("x") < F.col("y")) & could_match)
         .select(F.col("x.basket").alias("x"), F.col("y.basket").alias("y"), sizes.alias("sizes"))
         .distinct()
     )
 
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    in_x = candidates.join(members.selectExpr("basket as x", "item"), "x")
-    in_both = in_x.join(members.selectExpr("basket as y", "item"), ["y", "item"])
+    """Look each item of ``x`` up in ``y``. A basket with many candidates is split in both joins."""
+    busy = hot_keys(candidates, ["x"], _COPIES_PER_RUN * 4)
+    in_x = salted_join(candidates, members.selectExpr("basket as x", "item"), ["x"], busy)
+    of_y, on = members.selectExpr("basket as y", "item"), ["y", "item"]
+    in_both = salted_join(in_x, of_y, on, hot_keys(in_x, on))
     return in_both.groupBy("x", "y", "sizes").agg(F.count("*").alias("shared"))
 
 
