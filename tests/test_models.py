@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from itertools import islice, product
 
 import numpy as np
 import pandas as pd
@@ -231,6 +232,23 @@ def test_a_product_with_only_a_rare_word_joins_what_it_is_bought_with(spark):
     assert found["DIBBER"] == found["SPADE S"] != found["MUG S"]
 
 
+def test_a_family_of_rare_words_gets_a_category_among_over_a_thousand_words(spark):
+    words = iter(map("".join, product("ABCDEFGHIJKL", repeat=3)))
+    names = [[" ".join(islice(words, 30)) for _ in range(9)] for _ in range(4)]
+    baskets = [[f"{name} {size}" for name in kind for size in "SL"] for kind in names]
+    baskets.append(["OBOE", "REED", "TUBA", "MUTE", "VIOLA", "ROSIN"])
+    lines = [
+        line(invoice_no=f"{kind}-{order}", stock_code=name, description=name)
+        for kind, basket in enumerate(baskets)
+        for order in range(5)
+        for name in basket
+    ]
+    products = categories.categorise(cleaned(spark, *lines), 5)
+    found = dict(rows(products.select("stock_code", "category")))
+    kinds = [{found[name] for name in basket} for basket in baskets]
+    assert sorted(map(list, kinds)) == [[0], [1], [2], [3], [4]]
+
+
 def test_categories_follow_the_kind_of_product_and_not_its_colour(spark, tmp_path):
     kinds = [("MUG", "TEAPOT", "PLATE"), ("TROWEL", "TWINE", "SPADE"), ("KITE", "PUZZLE", "BALL")]
     colours = ("RED", "BLUE", "GREEN")

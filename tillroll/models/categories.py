@@ -5,8 +5,9 @@ by what they are bought with: TEAPOT lands near MUG, and a colour, which goes wi
 lands near the origin. A product is the direction of its words, and k-means groups the products.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,18 +18,18 @@ from tillroll.functions.aggregates import sums
 from tillroll.functions.money import amount_sum, amount_total, ratio
 from tillroll.models.clustering import fit_centres, nearest
 from tillroll.operators.itemsets import frequent_pairs
-from tillroll.operators.joins import Lookup, join_lookup
+from tillroll.operators.joins import Lookup, hot_keys, join_lookup, salted_join
 from tillroll.operators.ordering import top_n_per_group
 from tillroll.storage.workspace import checkpoint
 
 UNCATEGORISED = "uncategorised"
 
-# Every word is placed by its links to this many of the commonest words, the anchors. Only the
-# table of the anchors against each other is collected, so its size is fixed.
-_ANCHORS = 256
-_MIN_PRODUCTS_PER_ANCHOR = 2
-# Coordinates are whole numbers up to this size, so they add up to the same point in any order.
-_GRID = 1e6
+# Coordinates are whole numbers of about this size, so they add up to the same point in any order.
+_GRID = 10**10
+_STEPS = 8
+# Each step keeps this much of a word's place, so that the words which avoid each other don't lead.
+_INERTIA = 0.5
+_NEGLIGIBLE = 1e-7
 _LABEL_WORDS = 3
 _TRIES = 3
 
@@ -41,11 +42,10 @@ def categorise(lines: DataFrame, categories: int = 8) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.upper("description"), F.lit(r"\p{L}{3,}"), 0))
     sold = reports.product_revenue_with_dim(Totals(lines))
     products = checkpoint(sold.select("stock_code", "revenue", words.alias("words")))
-    anchors = _commonest_words(products)
     pairs = checkpoint(frequent_pairs(basket_members(lines), MIN_PAIR_BASKETS))
-    links = checkpoint(_word_links(products, pairs, anchors))
+    links = checkpoint(_word_links(products, pairs))
 
-    points = checkpoint(_place_products(products, _place_words(links, anchors, categories)))
+    points = checkpoint(_place_products(products, _place_words(links, categories)))
     centres = sorted(fit_centres(points, categories, _TRIES))
     placed = points.select("stock_code", nearest(centres)["index"].alias("category"), "keyword")
     return products.drop("words").join(placed, "stock_code", "left")
@@ -65,66 +65,83 @@ def revenue_by_category(products: DataFrame) -> DataFrame:
         F.coalesce("label", F.lit(UNCATEGORISED)).alias("label"),
         "products",
         "revenue",
-        ratio(F.col("revenue"), amount_sum("revenue").over(Window.partitionBy())).alias("share"),
+        ratio(F.col("revenue"), amount_sum("revenue", over=Window.partitionBy())).alias("share"),
     )
 
 
-def _commonest_words(products: DataFrame) -> list[str]:
-    counts = products.select(F.explode("words").alias("word")).groupBy("word").count()
-    shared = counts.where(F.col("count") >= _MIN_PRODUCTS_PER_ANCHOR)
-    return [row.word for row in shared.orderBy(F.desc("count"), "word").take(_ANCHORS)]
-
-
-def _word_links(products: DataFrame, pairs: DataFrame, anchors: list[str]) -> DataFrame:
-    """How often a ``word`` and an ``anchor`` tell the two products of a pair apart."""
+def _word_links(products: DataFrame, pairs: DataFrame) -> DataFrame:
+    """How often a ``word`` and an ``other`` tell the two products of a pair apart."""
     described = Lookup(products.select("stock_code", "words"), ["stock_code"], stored=True)
     with_a = described.join(pairs, stock_code="a", words="in_a")
     return (
         described.join(with_a, stock_code="b", words="in_b")
         .selectExpr("array_except(in_a, in_b) as a", "array_except(in_b, in_a) as b")
-        .selectExpr("stack(2, a, b, b, a) as (own, other)")
-        .select("own", F.explode("other").alias("anchor"))
-        .where(F.col("anchor").isin(anchors))
-        .select(F.explode("own").alias("word"), "anchor")
-        .groupBy("word", "anchor")
+        .selectExpr("stack(2, a, b, b, a) as (own, others)")
+        .select("own", F.explode("others").alias("other"))
+        .select(F.explode("own").alias("word"), "other")
+        .groupBy("word", "other")
         .count()
     )
 
 
-def _place_words(links: DataFrame, anchors: list[str], dimensions: int) -> DataFrame:
-    """Each ``word`` at the mean of the anchors it is linked to, with one column per axis.
+def _place_words(links: DataFrame, dimensions: int) -> DataFrame:
+    """Every ``word`` on the leading eigenvectors of the links beyond chance, a column per axis.
 
-    Words on few products have noisy links. So every word also counts as linked to the origin, as
-    often as the mean anchor has links.
+    This is block power iteration. In each step all words move to the mean of those they are linked
+    to, by a join, and the axes are made orthogonal again from a small matrix of their products.
+    Words on few products have noisy links, so every word also counts as linked to the origin, as
+    often as the mean word has links.
     """
-    index = {word: position for position, word in enumerate(anchors)}
-    table = np.zeros((len(anchors), len(anchors)))
-    for word, anchor, count in links.where(F.col("word").isin(anchors)).collect():
-        table[index[word], index[anchor]] = count
-    damping = float(table.sum()) / max(1, len(anchors))
-
-    coordinates = _anchor_coordinates(table, damping, dimensions).tolist()
-    placed = links.sparkSession.createDataFrame(
-        pa.table({"anchor": anchors, "at": coordinates}), "anchor string, at array<bigint>"
-    )
-    means = (
-        F.expr(f"rint(sum(count * at[{axis}]) / (sum(count) + {damping})) as axis_{axis}")
-        for axis in range(dimensions)
-    )
-    return links.join(F.broadcast(placed), "anchor").groupBy("word").agg(*means)
-
-
-def _anchor_coordinates(links: np.ndarray, damping: float, dimensions: int) -> np.ndarray:
-    """One row per anchor, from the leading eigenvectors of the links beyond chance."""
-    coordinates = np.zeros((len(links), dimensions))
-    if links.any():
-        degrees = links.sum(axis=1)
-        scale = np.sqrt(degrees + damping)
-        surplus = (links - np.outer(degrees, degrees) / degrees.sum()) / np.outer(scale, scale)
-        strengths, directions = np.linalg.eigh(surplus)
-        leading = (directions * (strengths > 0))[:, ::-1][:, :dimensions] / scale[:, np.newaxis]
-        coordinates[:, : leading.shape[1]] = leading - np.average(leading, 0, degrees)
-    return np.rint(coordinates * _GRID / (np.abs(coordinates).max(initial=0) or 1)).astype(int)
+    degrees = checkpoint(links.groupBy("word").agg(F.sum("count").alias("degree")))
+    damping = degrees.agg(F.avg("degree")).first()[0] or 0.0
+    words = degrees.withColumn("mass", F.col("degree") + damping)
+    weighed = Lookup(words, ["word"], stored=True).join(links)
+    shares = checkpoint(weighed.selectExpr("word", "other", "count / mass as share"))
+    hubs, axes = hot_keys(shares, ["other"]), range(dimensions)
+
+    at = [f"double(xxhash64({axis}, word) % {_GRID})" for axis in axes]
+    pull = F.expr(_array(f"sum(rint(share * at[{axis}]))" for axis in axes)).alias("pull")
+    # A word's state lists its place, the pull on it, and the share of its links that are real.
+    place = np.eye(2 * dimensions + 1, dimensions)
+    for _ in range(_STEPS):
+        placed = words.selectExpr("word", "degree", "mass", f"{_array(at)} as at")
+        sent = salted_join(shares, placed.selectExpr("word as other", "at"), ["other"], hubs)
+        pulled = placed.join(sent.groupBy("word").agg(pull), "word")
+        state = f"concat(at, pull, array(degree / mass * {_GRID})) as state"
+        words = checkpoint(pulled.selectExpr("word", "degree", "mass", state))
+
+        products = _mean_products(words, len(place))
+        surplus = np.eye(*place.shape, -dimensions)
+        # Chance pulls towards the mean place by links, and links make up half of all mass.
+        surplus[-1] = -2 * products[-1, :dimensions]
+        moved = surplus + _INERTIA * place
+        spread, directions = np.linalg.eigh(moved.T @ products @ moved)
+        scale = (spread > _NEGLIGIBLE) / np.sqrt(np.maximum(spread, _NEGLIGIBLE))
+        at = _blends(moved @ directions * scale)
+
+    strengths, directions = np.linalg.eigh(place.T @ products @ surplus)
+    leading = _blends(surplus @ directions * (strengths > _NEGLIGIBLE))
+    return words.selectExpr("word", *(f"{blend} as axis_{n}" for n, blend in enumerate(leading)))
+
+
+def _mean_products(words: DataFrame, size: int) -> np.ndarray:
+    """The mean by mass of the product of each two entries of the words' states."""
+    entries = words.selectExpr("mass", "state", "posexplode(state) as (entry, value)")
+    means = _array(f"sum(mass * value * state[{other}]) / sum(mass)" for other in range(size))
+    products = np.zeros((size, size))
+    for entry, row in entries.groupBy("entry").agg(F.expr(means)).collect():
+        products[entry] = row
+    return np.round(products / float(_GRID) ** 2, 9)
+
+
+def _blends(weights: np.ndarray) -> list[str]:
+    """For each column of weights, the SQL for that weighted sum of a word's state."""
+    terms = ([f"state[{n}] * ({w!r}D)" for n, w in enumerate(axis)] for axis in weights.T.tolist())
+    return [f"rint({' + '.join(axis)})" for axis in terms]
+
+
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
 
 def _place_products(products: DataFrame, words: DataFrame) -> DataFrame:
