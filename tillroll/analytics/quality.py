@@ -7,7 +7,7 @@ from tillroll.functions.aggregates import invoice_count, is_sale, total
 from tillroll.functions.dates import invoice_day, seconds_between
 from tillroll.functions.evaluation import once
 from tillroll.functions.money import amount_total, line_amount, whole_cents
-from tillroll.functions.parsing import PARSERS, parse_int, parse_number, parse_time
+from tillroll.functions.parsing import PARSERS, parse_int, parse_iso_time, parse_number, parse_time
 from tillroll.functions.text import ascii_upper
 from tillroll.operators.cleaning import known
 from tillroll.operators.joins import join_lookup
@@ -94,13 +94,18 @@ def date_formats(raw: DataFrame) -> DataFrame:
 
     A day-first date is unreadable only when its day is above 12; the others are silently read with
     day and month swapped. The count under ``day_first`` is the sign that a source writes them.
+    Cleaning doesn't read ``date_only`` and ``t_separator`` either, but unlike ``unreadable`` they
+    are real dates that a source could be asked to write in full.
     """
     text, time = F.col("invoice_date"), F.col("invoice_ts")
     swapped = F.regexp_replace(text, r"\A(\d+)/(\d+)/", "$2/$1/")
+    midnight = F.when(text.contains("/"), " 0:00").otherwise(" 00:00:00")
     written_as = (
         F.when(text.isNull(), "missing")
         .when(time.isNotNull(), F.when(text.contains("/"), "month_first").otherwise("iso"))
         .when(parse_time(swapped).isNotNull(), "day_first")
+        .when(parse_time(F.concat(text, midnight)).isNotNull(), "date_only")
+        .when(parse_iso_time(F.translate(text, "T", " ")).isNotNull(), "t_separator")
         .otherwise("unreadable")
     )
     return (

@@ -22,9 +22,6 @@ from tillroll.storage.files import child
 from tillroll.storage.sinks import store
 from tillroll.storage.workspace import checkpoint
 
-# A rule needs this many baskets with both products, and this share of those with the first.
-_MIN_JOINT_BASKETS = 3
-_MIN_CONFIDENCE = 0.08
 # Extra baskets in the denominator of a confidence, so that rare products don't look certain.
 _PRIOR_BASKETS = 5
 _HALF_LIFE_DAYS = 180
@@ -61,15 +58,20 @@ class Recommender:
     popularity: DataFrame
 
     @classmethod
-    def fit(cls, all_orders: DataFrame, folder: str) -> Self:
-        """Learn from the :func:`orders` before the cutoff, and store the model in ``folder``."""
+    def fit(
+        cls, all_orders: DataFrame, folder: str, min_baskets: int = 3, min_confidence: float = 0.08
+    ) -> Self:
+        """Learn from the :func:`orders` before the cutoff, and store the model in ``folder``.
+
+        A rule needs ``min_baskets`` with both products, and ``min_confidence`` of the first one's.
+        """
         training = all_orders.where(F.col("age") > 0)
         buyers = training.groupBy(F.col("item").alias("stock_code")).agg(
             F.count_distinct("customer_id").alias("buyers")
         )
         popularity = with_position(buyers, [], [F.desc("buyers"), "stock_code"])
         return cls(
-            store(_find_rules(training), child(folder, "rules")),
+            store(_find_rules(training, min_baskets, min_confidence), child(folder, "rules")),
             store(popularity.select("position", "stock_code"), child(folder, "popularity")),
         )
 
@@ -110,16 +112,16 @@ class Recommender:
         return ranking.join(positions).select(*_PAIR, ranking.row_count - F.col("position") + 1)
 
 
-def _find_rules(training: DataFrame) -> DataFrame:
+def _find_rules(training: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     members = checkpoint(known(training, "basket").select("basket", "item").distinct())
-    items = itemsets.frequent_items(members, _MIN_JOINT_BASKETS)
-    pairs = checkpoint(itemsets.frequent_pairs(members, _MIN_JOINT_BASKETS, items))
+    items = itemsets.frequent_items(members, min_baskets)
+    pairs = checkpoint(itemsets.frequent_pairs(members, min_baskets, items))
     both_ways = pairs.selectExpr("stack(2, a, b, b, a) as (item, bought_with)", "baskets as joint")
     confidence = (F.col("joint") / (F.col("baskets") + _PRIOR_BASKETS)).alias("confidence")
     return (
         items.join(both_ways)
         .select(F.col("item").alias("stock_code"), "bought_with", confidence)
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
+        .where(F.col("confidence") >= min_confidence)
     )
 
 

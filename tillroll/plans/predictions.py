@@ -65,12 +65,17 @@ def customer_spend_forecast(
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = LAST_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = LAST_QUARTER,
+    min_baskets: int = 3,
+    min_confidence: float = 0.08,
 ) -> DataFrame:
     """Ten products for each customer that they hadn't bought by the cutoff."""
     folder = output_folder(spark, output_dir, "product_recommendations")
     orders = recommendations.orders(history(spark, data_dir), cutoff)
-    model = recommendations.Recommender.fit(orders, folder)
+    model = recommendations.Recommender.fit(orders, folder, min_baskets, min_confidence)
     tastes = recommendations.tastes(orders)
     recommended = checkpoint(model.recommend(tastes))
     report_quality(spark, folder, model.quality(tastes, recommended))
