@@ -155,7 +155,7 @@ def scan(
 
 def _findings(spark: SparkSession, items: list[Item], window: int, *earlier: Column) -> Column:
     shared = spark.sparkContext.broadcast(items)
-    scanner = frames.once_per_task(lambda: Scanner(shared.value, window))
+    scanner = frames.once_per_worker(spark, lambda: Scanner(shared.value, window))
     return frames.per_text(lambda *inputs: scanner().scan(*inputs), _FINDINGS, *earlier)
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -52,14 +52,17 @@ def per_text(measure: Callable[..., Sequence], schema: str, *more: Column) -> Co
     return F.arrow_udf(measure_texts, spark_type)(text(), *more)
 
 
-def once_per_task(build: Callable[[], Tool]) -> Callable[[], Tool]:
-    """A function that builds something when a task first asks for it, and then keeps it."""
-    built = []
+def once_per_worker(spark: SparkSession, build: Callable[[], Tool]) -> Callable[[], Tool]:
+    """A function that builds something when a Python worker first asks for it, and then keeps it.
+
+    A worker holds on to the value of a broadcast from task to task, so that serves as its store.
+    """
+    store = spark.sparkContext.broadcast([])
 
     def get() -> Tool:
-        if not built:
-            built.append(build())
-        return built[0]
+        if not store.value:
+            store.value.append(build())
+        return store.value[0]
 
     return get
 

@@ -92,14 +92,15 @@ def pack(
     other columns are ignored. Among equally good levels, the fullest wins. The tokenizer file is
     read where the job is started and sent to the tasks.
     """
-    definition = Path(tokenizer_path or default_tokenizer_path()).read_text("utf-8")
+    spark, path = docs.sparkSession, Path(tokenizer_path or default_tokenizer_path())
+    definition = spark.sparkContext.broadcast(path.read_text("utf-8"))
+    encoder = frames.once_per_worker(spark, lambda: Encoder(definition.value))
 
     def pack_stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows = None, Windows(window, max_padding)
+        windows = Windows(window, max_padding)
         for batch in batches:
-            encoder = encoder or Encoder(definition)
             for part in chunks(batch["text"]):
-                yield _place_documents(batch[part], encoder, windows, end_id)
+                yield _place_documents(batch[part], encoder(), windows, end_id)
 
     streams = docs.select(F.col("doc_id").cast("bigint"), frames.text(), F.spark_partition_id())
     streams = streams.toDF("doc_id", "text", "stream")

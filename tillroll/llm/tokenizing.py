@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.words import distinct, utf8
 
-_CACHED_WORDS = 600_000
-_CACHED_BYTES = 16 * 2**20
+_CACHED_WORDS = 690_000
+_LONGEST_CACHED_WORD = 32
 _WORDS_PER_CALL = 4000
 _SENTENCE_MARKS = ".,:;!?"
 
@@ -36,8 +36,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _keeps_words_apart(json.loads(definition))
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._cache: dict[str, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -47,15 +46,26 @@ class Encoder:
         if not self._by_words:
             return [self._encode(text) for text in texts.to_pylist()]
         words, text_ends = _cut_into_words(utf8(texts))
-        known, places = distinct(pa.concat_arrays([self._words, words]))
-        places, new = places[len(self._words) :], known[len(self._words) :]
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._words, self._ids = known, pa.concat_arrays([self._ids, *map(self._word_ids, calls)])
-        ids = self._ids.take(places)
-        if len(known) > _CACHED_WORDS or known.nbytes > _CACHED_BYTES:
-            frequent = np.flatnonzero(np.bincount(places) > 1)
-            self._words, self._ids = self._words.take(frequent), self._ids.take(frequent)
-        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[text_ends])[:-1]
+        different, places = distinct(words)
+        _, offsets, data = self._look_up(different).take(places).buffers()
+        ends = np.frombuffer(offsets, np.int32, len(places) + 1) // 4
+        return np.split(np.frombuffer(data, np.uint32, ends[-1]), ends[text_ends])[:-1]
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes, from the cache where they are known."""
+        spellings = words.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._cache.get, spellings), object, len(words))
+        new = np.flatnonzero(~ids.astype(bool))
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            some = new[start : start + _WORDS_PER_CALL]
+            ids[some] = self._word_ids(words.take(some)).to_numpy(zero_copy_only=False)
+        short = new[pc.binary_length(words).to_numpy()[new] <= _LONGEST_CACHED_WORD]
+        self._cache.update(zip(spellings[short], ids[short]))
+        if len(self._cache) > _CACHED_WORDS:
+            # Common words come early, so it is the latest that make room.
+            while len(self._cache) > 0.75 * _CACHED_WORDS:
+                self._cache.popitem()
+        return pa.array(ids, pa.binary())
 
     def _encode(self, text: str) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -73,7 +83,7 @@ class Encoder:
         ids = np.array(encoding.ids, np.uint32)
         word_ends = np.cumsum(pc.binary_length(words).to_numpy())
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
-        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+        return _slices(ids.tobytes(), 4 * np.append(0, ends), pa.binary())
 
 
 def _keeps_words_apart(definition: dict) -> bool:
@@ -118,7 +128,10 @@ def _cut_into_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     cut[ends - 1] = False
     cut[1:-1] |= pairs == 1
     cut[ends] = True
-    offsets = np.flatnonzero(cut).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(joined)]
-    words = pa.Array.from_buffers(pa.string(), len(offsets) - 1, buffers)
-    return words, np.searchsorted(offsets, ends[1:])
+    offsets = np.flatnonzero(cut)
+    return _slices(joined, offsets, pa.string()), np.searchsorted(offsets, ends[1:])
+
+
+def _slices(data: bytes, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)

@@ -123,7 +123,7 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         density, terms = matcher().measure(texts)
         return _logistic(lexicon.slope * np.sqrt(density) + lexicon.intercept), density, terms
 
-    matcher = frames.once_per_task(lambda: Matcher(lexicon))
+    matcher = frames.once_per_worker(docs.sparkSession, lambda: Matcher(lexicon))
     schema = "score double, density double, terms array<string>"
     return frames.annotate(docs, frames.per_text(measure, schema))
 
@@ -227,7 +227,7 @@ def _calibrate(lexicon: Lexicon, examples: DataFrame, by_label: Sequence[Lexicon
             density[own] = matcher.measure(texts.filter(own))[0]
         return [np.rint(np.sqrt(np.minimum(density, 1)) * _DENSITY_STEPS) / _DENSITY_STEPS]
 
-    matchers = frames.once_per_task(lambda: list(map(Matcher, by_label)))
+    matchers = frames.once_per_worker(examples.sparkSession, lambda: list(map(Matcher, by_label)))
     root = frames.per_text(measure, "root double", F.col("label"))["root"].alias("root")
     bins = examples.select(root, "label").groupBy("root", "label").count().collect()
     roots, labels, sizes = np.array(sorted(bins), float).T
