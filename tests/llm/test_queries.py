@@ -8,6 +8,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tillroll.llm import queries, statements
+from tillroll.llm.__main__ import JOBS, main
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +97,8 @@ def test_personal_data_is_counted_and_plain_prose_is_left_alone(spark, samples):
     assert found.n_email.sum() and found.n_email.equals(found.text.str.count("@"))
     assert found.n_phone.equals(found.spans.str.count(r"phone:\d+:\d+"))
     assert (found.spans[~found.text.str.contains(r"\d")] == "").all()
+
+
+def test_the_command_line_writes_a_jobs_result(spark, samples, tmp_path):
+    main(["benchmark_overlaps", str(samples), str(tmp_path / "result")])
+    assert len(JOBS) == 10 and len(pd.read_parquet(tmp_path / "result")) == 1000
