@@ -5,10 +5,13 @@ but the last return those rows' columns unchanged, extra ones included, and give
 for an empty input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import decontamination, exact_dedup, language, packing, simhash
+from tillroll.session import build_session
 from tillroll.sources.tables import read_table
 from tillroll.storage.files import child
 from tillroll.storage.workspace import fresh_folder
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(child(folder, name))
         docs = spark.read.parquet(child(folder, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where each stage writes a new Parquet folder")
+    arguments = parser.parse_args()
+    print(f"Packed {run(build_session(), arguments.data, arguments.output).count()} pieces")
