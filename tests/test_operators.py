@@ -178,8 +178,10 @@ def test_itemsets_have_no_limit_on_size(spark):
     assert_same_rows(itemsets.frequent_sets(members_of(spark, baskets), 4), expected)
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
-def test_the_similarity_join_misses_no_pair(spark, monkeypatch, threshold):
+@pytest.mark.parametrize(("threshold", "width"), [(0.5, 4), (0.8, 4), (1.0, 4), (0.8, 6)])
+def test_the_similarity_join_misses_no_pair(spark, monkeypatch, threshold, width):
+    fewest = 2 * width - 4
+    monkeypatch.setattr(similarity, "_NARROWEST_KEY", width)
     monkeypatch.setattr(similarity, "_COPIES_PER_RUN", 3)
     baskets = random_baskets(150, (3, 4, 8, 9, 10, 12), 15) + [frozenset(range(10))] * 11
     baskets += [frozenset(range(100, 100 + size)) for size in (200, 249, 250, 251)]
@@ -190,9 +192,10 @@ def test_the_similarity_join_misses_no_pair(spark, monkeypatch, threshold):
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(enumerate(baskets), 2)
-        if min(len(x), len(y)) >= 4 and len(x & y) / len(x | y) >= threshold
+        if min(len(x), len(y)) >= fewest and len(x & y) / len(x | y) >= threshold
     ]
-    assert_same_rows(similarity.similar_baskets(members_of(spark, baskets), threshold, 4), expected)
+    found = similarity.similar_baskets(members_of(spark, baskets), threshold, fewest)
+    assert_same_rows(found, expected)
 
 
 def test_the_similarity_join_grows_linearly_over_a_fixed_catalogue(spark):
@@ -201,7 +204,7 @@ def test_the_similarity_join_grows_linearly_over_a_fixed_catalogue(spark):
         baskets = originals + [basket | {-1 - n} for n, basket in enumerate(originals[::10])]
         pairs = [(n, item, len(basket)) for n, basket in enumerate(baskets) for item in basket]
         items = table(spark, pairs, "basket int, item int, size long")
-        holders = similarity.join_keys(items, 0.8, 10).groupBy("key").count()
+        holders = similarity.join_keys(items, 0.8, 4).groupBy("key").count()
         return holders.agg(F.expr("sum(count * (count - 1) / 2)")).first()[0]
 
     assert joined_rows(4000) < 2.4 * joined_rows(2000)

@@ -16,7 +16,9 @@ from tillroll.storage.workspace import checkpoint
 
 # Equal baskets are listed in runs of about this many, so a large group pairs up on many tasks.
 _COPIES_PER_RUN = 256
-_ITEMS_PER_KEY = 4
+# Each further item in a key about doubles the keys and cuts chance meetings to a third, so more
+# baskets get wider keys. The result is the same for any width.
+_NARROWEST_KEY, _WIDEST_KEY = 4, 6
 # Keeps a bound that is exactly a whole number from being rounded to the wrong side.
 _SLACK = 1e-9
 
@@ -36,7 +38,9 @@ def similar_baskets(members: DataFrame, threshold: float, min_items: int) -> Dat
         )
     )
     items = join_lookup(members, contents.select("basket", "size", "parity"), ["basket"])
-    keys = checkpoint(join_keys(items, threshold, min_items))
+    wanted = min(max(int(math.log10(contents.count() + 1)), _NARROWEST_KEY), _WIDEST_KEY)
+    width = max(1, min(wanted, math.ceil(min_items * threshold * (1 - _SLACK))))
+    keys = checkpoint(join_keys(items, threshold, width))
     overlaps = _count_shared(checkpoint(_candidates(keys, threshold)), members)
 
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
@@ -46,15 +50,15 @@ def similar_baskets(members: DataFrame, threshold: float, min_items: int) -> Dat
     return _multiply_out(matches, baskets, contents)
 
 
-def join_keys(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
+def join_keys(items: DataFrame, threshold: float, width: int) -> DataFrame:
     """Rows of a ``key`` and a basket's columns, such that similar baskets share at least one key.
 
     ``items`` has a row per ``item`` of a ``basket``, with its ``size``. Items are hashed into *m*
     classes. Of the rarest ``m * (k - 1) + 1`` items that two baskets share, *k* must fall into one
     class, and all are among the rarest of either basket. So the keys are the combinations of *k*
     rare items of a class. Larger baskets get more classes, which keeps keys to a few per item.
+    ``width`` is *k*, and may not exceed the items that any two similar baskets share.
     """
-    width = max(1, min(_ITEMS_PER_KEY, math.ceil(min_items * threshold * (1 - _SLACK))))
     fewest_shared = F.ceil(F.col("size") * threshold * (1 - _SLACK))
 
     def class_bits(smaller_size: Column) -> Column:
@@ -71,9 +75,10 @@ def join_keys(items: DataFrame, threshold: float, min_items: int) -> DataFrame:
         ordered.withColumn("level", F.explode(levels))
         .withColumn("classes", F.expr("shiftleft(1, int(level))"))
         .where(rare_enough & (F.col("holders") > 1))
-        .groupBy(*basket, classes, F.pmod(F.xxhash64("item"), classes))
+        .groupBy(*basket, classes, F.pmod(F.xxhash64("item"), classes).alias("item_class"))
         .agg(F.collect_list(F.xxhash64(classes, "item")).alias("rest"), F.expr("0L as key"))
     )
+    chosen = spread(chosen, "basket", "item_class")
     for _ in range(width):
         picks = chosen.selectExpr(*basket, "key", "rest", "posexplode(rest) as (place, pick)")
         rest = "slice(rest, place + 2, size(rest)) as rest"
