@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -24,6 +25,10 @@ def sold(lines):
     return [row for row in lines if (row.quantity or 0) > 0]
 
 
+def exact(amount):
+    return Decimal(repr(amount or 0))
+
+
 def close(estimate, truth, scale):
     return abs(estimate - truth) <= max(2, 0.05 * scale)
 
@@ -77,7 +82,7 @@ def test_ticket_quantiles(spark, data):
     data_dir, lines = data
     months = defaultdict(Counter)
     for row in sold(lines):
-        months[row.year_month][row.invoice_no] += row.amount
+        months[row.year_month][row.invoice_no] += exact(row.amount)
     found = rows(sales.approx_ticket_quantiles(spark, data_dir))
     assert {row[:2] for row in found} == {(month, p) for month in months for p in (50, 90, 99)}
     for month, percent, n, ticket in found:
@@ -130,7 +135,7 @@ def test_the_sample_covers_every_country_and_keeps_invoices_whole(spark, data, t
     for number, country, weight, line_count, net_total in sample:
         assert (country, line_count) == (home[number], len(invoices[number]))
         assert weight == pytest.approx(1 / chance[country])
-        assert net_total == float(sum(row.amount or 0 for row in invoices[number]))
+        assert net_total == float(sum(exact(row.amount) for row in invoices[number]))
     drawn = Counter(row[1] for row in sample)
     for country, n in sizes.items():
         r = chance[country]
