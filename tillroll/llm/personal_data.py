@@ -167,13 +167,14 @@ def _discovered_spans(docs: DataFrame, **options) -> DataFrame:
 def _all_spans(discovered: Column) -> Column:
     order = {kind: place for place, kind in enumerate((*KINDS, DISCOVERED))}
 
-    def merge(text: str | None, added: list[dict] | None) -> list[tuple]:
-        spans = recognise(text) + [tuple(span.values()) for span in added or ()] if text else []
+    def merge(text: str, telling: bool, added: list[dict] | None) -> list[tuple]:
+        spans = recognise(text) if telling else []
+        spans += (tuple(span.values()) for span in added or ())
         return sorted(spans, key=lambda span: (span[1], order[span[0]]))
 
     def list_spans(texts: pa.Array, added: pa.Array) -> list:
-        telling = pc.if_else(pc.match_substring_regex(texts, _TELLTALE), texts, None)
-        return [list(map(merge, telling.to_pylist(), added.to_pylist()))]
+        telling = pc.match_substring_regex(texts, _TELLTALE)
+        return [list(map(merge, texts.to_pylist(), telling.to_pylist(), added.to_pylist()))]
 
     schema = "spans array<struct<kind: string, start: long, end: long>>"
     return frames.per_text(list_spans, schema, discovered)["spans"]
