@@ -2,7 +2,9 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return those rows' columns unchanged, extra ones included, and give an empty result
-for an empty input.
+for an empty input. Texts are always read whole and a null text counts as empty. A null in another
+column drops no row, and a null id loses every tie. Repeated rows are copies of each other: the two
+deduplicating stages keep one, and the other stages treat each alike.
 """
 
 import argparse
