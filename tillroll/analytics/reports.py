@@ -20,7 +20,7 @@ TOP_CUSTOMERS = 3
 
 def distinct_invoice_count(totals: Totals) -> DataFrame:
     """The number of invoices, credit notes included; lines without a number are one invoice."""
-    return totals.by("invoice_no").agg(F.count("*").alias("invoice_count"))
+    return totals.over_invoices().selectExpr("invoices as invoice_count")
 
 
 def distinct_customer_count(totals: Totals) -> DataFrame:
@@ -55,19 +55,16 @@ def top_countries_excl_home(
 
 def avg_invoice_ticket(totals: Totals) -> DataFrame:
     """The mean value of the sales on an invoice, over the invoices that have a sale."""
-    tickets = _with_sales(totals.by("invoice_no"))
-    mean = rounded_mean(F.expr("sum(sales_cents) * 0.01BD"), F.count("*")).cast("double")
-    beyond = F.zeroifnull(ratio(F.sum("sales_excess"), F.count("*")))
-    return tickets.agg((mean + beyond).alias("avg_ticket"))
+    invoices = F.col("sale_invoices")
+    mean = rounded_mean(F.expr("sales_cents * 0.01BD"), invoices).cast("double")
+    beyond = F.zeroifnull(ratio(F.col("sales_excess"), invoices))
+    return totals.over_invoices().select((mean + beyond).alias("avg_ticket"))
 
 
 def lines_per_invoice_stats(totals: Totals) -> DataFrame:
     """The least, greatest and mean number of lines with a stock code on an invoice."""
-    return totals.by("invoice_no").agg(
-        F.min("coded_lines").alias("min_lines"),
-        F.max("coded_lines").alias("max_lines"),
-        rounded_mean(F.sum("coded_lines"), F.count("*")).cast("double").alias("avg_lines"),
-    )
+    mean = rounded_mean(F.col("coded_lines"), F.col("invoices")).cast("double")
+    return totals.over_invoices().select("min_lines", "max_lines", mean.alias("avg_lines"))
 
 
 def monthly_sales(totals: Totals) -> DataFrame:
@@ -78,12 +75,8 @@ def monthly_sales(totals: Totals) -> DataFrame:
 
 def return_invoice_rate(totals: Totals) -> DataFrame:
     """How many of all invoices hold a return, also as a percentage."""
-    with_return = F.count_if(F.col("return_count") > 0)
-    return totals.by("invoice_no").agg(
-        with_return.alias("return_invoices"),
-        F.count("*").alias("invoices"),
-        rounded_mean(with_return * 100, F.count("*")).cast("double").alias("pct"),
-    )
+    share = rounded_mean(F.col("return_invoices") * 100, F.col("invoices")).cast("double")
+    return totals.over_invoices().select("return_invoices", "invoices", share.alias("pct"))
 
 
 def top_customers_per_country(totals: Totals, n: int = TOP_CUSTOMERS) -> DataFrame:

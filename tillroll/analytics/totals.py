@@ -11,7 +11,7 @@ from tillroll.functions.aggregates import sums
 from tillroll.functions.money import cents, excess, from_parts
 from tillroll.storage.files import ScratchFolder, child
 from tillroll.storage.sinks import store
-from tillroll.storage.workspace import shared_folder
+from tillroll.storage.workspace import checkpoint, shared_folder
 
 Grain = tuple[str, ...]
 
@@ -52,6 +52,17 @@ class Totals:
         """One row of measures, with ``sales_total``, for each value of the keys, null included."""
         return self._measures(keys).withColumn("sales_total", self._sales_total)
 
+    def over_invoices(self) -> DataFrame:
+        """One row with all that the reports ask about invoices."""
+        return self.by(*BY_INVOICE).selectExpr(
+            "count(*) as invoices",
+            "count_if(sale_count > 0) as sale_invoices",
+            "count_if(return_count > 0) as return_invoices",
+            "min(coded_lines) as min_lines",
+            "max(coded_lines) as max_lines",
+            *(f"sum({name}) as {name}" for name in ("coded_lines", "sales_cents", "sales_excess")),
+        )
+
     def _measures(self, keys: Grain) -> DataFrame:
         return self._facts.groupBy(*keys).agg(*self._sums)
 
@@ -65,6 +76,12 @@ class _StoredTotals(Totals):
         grain = F.coalesce(*(F.when(F.grouping(g[0]) == 0, n) for n, g in enumerate(grains)))
         grouped = self._facts.groupingSets(grains, *chain(*grains))
         self._stored = store(grouped.agg(*self._sums, grain.alias("grain")), folder, "grain")
+        # The totals per invoice are by far the largest, so four reports share one read of them.
+        summary = super().over_invoices()
+        self._over_invoices = checkpoint(summary) if BY_INVOICE in grains else summary
+
+    def over_invoices(self) -> DataFrame:
+        return self._over_invoices
 
     def _measures(self, keys: Grain) -> DataFrame:
         # The blank rows of unpriced lines count only for the files that they came in.

@@ -129,12 +129,14 @@ def publish(
             output_dir,
         )
         suite = ReportSuite(totals, options)
-        write_reports(suite, output_dir, single_file)
+        with ThreadPoolExecutor(1) as pool:
+            answering = pool.submit(inheritable_thread_target(totals.spark)(_answer_rows), suite)
+            write_reports(suite, output_dir, single_file)
         if overview:
             text = _overview(inputs.raw_lines(records), suite)
             write_text(totals.spark, child(output_dir, OVERVIEW_FILE), text)
             log.info("%s", text)
-        return Publication(files, write_answers(suite, output_dir))
+        return Publication(files, _write_page(answering.result(), output_dir))
 
 
 def write_reports(suite: ReportSuite, output_dir: str, single_file: bool = False) -> DataFrame:
@@ -159,9 +161,7 @@ def write_reports(suite: ReportSuite, output_dir: str, single_file: bool = False
 
 def write_answers(suite: ReportSuite, output_dir: str) -> DataFrame:
     """Write the ten answers as a text file and return their rows."""
-    rows = checkpoint(answers(suite))
-    write_text(rows.sparkSession, child(output_dir, ANSWERS_FILE), answers_text(rows.collect()))
-    return rows
+    return _write_page(_answer_rows(suite), output_dir)
 
 
 def load_history(exports: DataFrame, data_dir: str) -> DataFrame:
@@ -183,6 +183,15 @@ def convert_workbooks(files: DataFrame, output_dir: str) -> DataFrame:
     return lines
 
 
+def _answer_rows(suite: ReportSuite) -> DataFrame:
+    return checkpoint(answers(suite))
+
+
+def _write_page(rows: DataFrame, output_dir: str) -> DataFrame:
+    write_text(rows.sparkSession, child(output_dir, ANSWERS_FILE), answers_text(rows.collect()))
+    return rows
+
+
 def _account_for(per_file: DataFrame, output_dir: str) -> DataFrame:
     """Write and log what became of every file, and only then fail if none was loaded."""
     loaded = f"file.status = '{inputs.LOADED}'"
