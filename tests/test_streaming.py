@@ -90,6 +90,14 @@ def test_a_storm_of_repeats_is_thinned_out_before_the_shuffle(spark, tmp_path):
     assert job.read().count() == 1
 
 
+def test_large_ids_stay_apart_beside_a_null_id(spark, tmp_path):
+    ids = [2**60, 2**60 + 1, None]
+    deliveries = [message(1) | {"line_id": line_id} for line_id in ids * 2]
+    job = CleanLines(spark, str(tmp_path / "job"))
+    stored = job.run(Landing(spark, tmp_path).deliver(deliveries))
+    assert_same_rows(stored.select("line_id"), zip(ids))
+
+
 def test_a_running_job_takes_in_files_as_they_land(spark, tmp_path):
     landing, job = Landing(spark, tmp_path), HourlyCountrySales(spark, str(tmp_path / "job"))
     query = job.start(landing.deliver(), every="1 second")

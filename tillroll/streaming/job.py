@@ -11,7 +11,9 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.session import shuffle_partitions
@@ -30,15 +32,14 @@ def each_message_once(lines: DataFrame, *columns: str) -> DataFrame:
 
     On a stream, ``dropDuplicates`` shuffles every row as it is. Each task first drops the copies
     that it can see itself, so a storm of repeats doesn't land on the one task that owns the id.
+    Only the ids leave the JVM for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["line_id"], return_index=True)
-            yield batch.take(firsts)
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
 
-    messages = lines.select("line_id", *columns)
-    return messages.mapInArrow(thin_out, messages.schema).dropDuplicates(["line_id"])
+    is_first = F.arrow_udf(first_in_batch, "boolean").asNondeterministic()
+    return lines.select("line_id", *columns).where(is_first("line_id")).dropDuplicates(["line_id"])
 
 
 class LiveJob(ABC):
