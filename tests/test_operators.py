@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, physical_plan, rows, run_statement
 from tillroll.operators import graph, itemsets, joins, ordering, similarity
+from tillroll.operators.sieve import Sieve
 from tillroll.plans.products import product_centrality
 from tillroll.storage.workspace import checkpoint
 
@@ -36,6 +37,27 @@ def test_a_lookup_too_large_to_broadcast_joins_the_same(spark, large_data, how):
     lookup = joins.Lookup(names, ["key"])
     assert not lookup.fits
     assert_same_rows(lookup.join(facts, how), rows(facts.join(names, "key", how)))
+    assert_same_rows(lookup.join_sparse(facts, how), rows(facts.join(names, "key", how)))
+
+
+@pytest.mark.parametrize("size", [0, 3, 20_000])
+def test_a_sieve_passes_every_listed_key_and_few_others(spark, size):
+    sieve = Sieve(spark.range(size), ["id"], size)
+    possible, unmatched = sieve.split(spark.range(100_000), ["id"], "block")
+    assert possible.where(F.col("id") < size).count() == size
+    assert possible.count() == 100_000 - unmatched.count() <= size + 1500
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_sieves_the_facts_before_it_shuffles_them(spark, large_data, how):
+    joined = joins.Lookup(spark.range(10), ["id"]).join_sparse(spark.range(1000), how)
+    plan = physical_plan(joined)
+    assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("BroadcastHashJoin")
+
+
+def test_a_sparse_join_matches_keys_of_different_types(spark, large_data):
+    lookup = joins.Lookup(spark.range(10).selectExpr("int(id) as id"), ["id"])
+    assert lookup.join_sparse(spark.range(1000)).count() == 10
 
 
 def test_a_hot_key_is_dealt_out_and_a_small_lookup_is_broadcast(spark, large_data, configure):

@@ -1,6 +1,6 @@
 """Join many facts to a table with few rows per key, whatever its size and however hot a key is."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from tillroll.functions.columns import row_hash, unused_name
+from tillroll.operators.sieve import USEFUL_KEYS, Sieve
 from tillroll.session import shuffle_partitions
 from tillroll.storage.workspace import checkpoint
 
@@ -37,12 +38,34 @@ class Lookup:
 
     def join(self, facts: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
         """``facts`` joined to this table (inner, left, semi or anti), its columns ``renamed``."""
-        rows = self.rows.toDF(*(renamed.get(name, name) for name in self.rows.columns))
-        keys = [renamed.get(key, key) for key in self.keys]
+        rows, keys = self._renamed(renamed)
         if self.fits:
             return facts.join(F.broadcast(rows), keys, how)
         return salted_join(facts, rows, keys, hot_keys(facts, keys), how)
 
+    def join_sparse(self, facts: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
+        """The same as :meth:`join`, for wide facts of which most match nothing.
+
+        If the table is too large to broadcast, only the facts that pass a :class:`Sieve` of its
+        keys are shuffled. A left or anti join then reads ``facts`` again for the others.
+        """
+        rows, keys = self._renamed(renamed)
+        hash_alike = facts.select(*keys).dtypes == rows.select(*keys).dtypes
+        if self.fits or self.row_count > USEFUL_KEYS or not hash_alike:
+            return self.join(facts, how, **renamed)
+        sieve, block = Sieve(rows, keys, self.row_count), unused_name("_block", facts, rows)
+        possible, unmatched = sieve.split(facts, keys, block)
+        # With a key that comes from the sieve, the optimizer cannot move this join in front of it.
+        rows, keys = rows.withColumn(block, sieve.block(keys)), [*keys, block]
+        joined = salted_join(possible, rows, keys, hot_keys(possible, keys), how).drop(block)
+        if how == "inner" or how.endswith("semi"):
+            return joined
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+
+    def _renamed(self, names: Mapping[str, str]) -> tuple[DataFrame, list[str]]:
+        rows = self.rows.toDF(*(names.get(name, name) for name in self.rows.columns))
+        return rows, [names.get(key, key) for key in self.keys]
+
 
 def join_lookup(
     facts: DataFrame, rows: DataFrame, keys: Sequence[str], how: str = "inner"
