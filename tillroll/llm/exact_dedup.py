@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillroll.errors import TillrollError
 from tillroll.llm import frames
 from tillroll.llm.words import utf8
-from tillroll.operators.joins import Lookup, join_lookup
+from tillroll.operators.joins import Lookup
 from tillroll.session import shuffle_partitions
 from tillroll.storage.workspace import checkpoint
 
@@ -196,6 +196,6 @@ def _confirm(docs: DataFrame, judged: DataFrame, groups: int) -> None:
     """Fail unless the rows of the groups hold exactly one text per group."""
     keys = judged.where("group_size > 1").select("row").distinct()
     texts = docs.select(frames.row_key().alias("row"), frames.text().alias("text"))
-    copies = join_lookup(texts, keys, ["row"], "left_semi")
+    copies = Lookup(keys, ["row"]).join_sparse(texts, "left_semi")
     if copies.select(F.translate("text", WHITE_SPACE.decode(), "")).distinct().count() != groups:
         raise DigestCollisionError("Different texts were taken for copies; use a stronger digest")

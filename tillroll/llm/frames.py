@@ -79,7 +79,8 @@ def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add the column ``name`` from (``digest``, ``found``): null if a text's digest isn't there."""
     key = unused_name("_digest", docs)
     keyed = docs.withColumn(key, text_digest())
-    return Lookup(findings, ["digest"]).join(keyed, "left", digest=key, found=name).drop(key)
+    known = Lookup(findings, ["digest"])
+    return known.join_sparse(keyed, "left", digest=key, found=name).drop(key)
 
 
 def binary_labels(labels: DataFrame, label: str) -> Lookup:
@@ -98,12 +99,12 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     outcomes = verdicts.groupBy("row").agg(F.max("kept").alias("some"), F.min("kept").alias("all"))
     doubted = Lookup(outcomes.where(~F.col("all")).select("row", "some"), ["row"])
     key = unused_name("_row", docs)
-    kept = doubted.join(docs.withColumn(key, row_key()), "left_anti", row=key).drop(key)
+    kept = doubted.join_sparse(docs.withColumn(key, row_key()), "left_anti", row=key).drop(key)
     shared_keys = doubted.rows.where(F.col("some"))
     if not shared_keys.count():
         return kept
     packed = docs.select(row_key(), row_hash(docs), F.struct("*")).toDF("row", "hash", "whole")
-    twins = Lookup(shared_keys, ["row"], stored=True).join(packed, "left_semi")
+    twins = Lookup(shared_keys, ["row"], stored=True).join_sparse(packed, "left_semi")
     return kept.union(top_n_per_group(twins, ["row"], ["hash"], 1).select("whole.*"))
 
 

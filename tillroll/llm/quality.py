@@ -168,7 +168,7 @@ def _sample(
     text = frames.text()
     texts = docs.select("doc_id", text, F.xxhash64(text), F.octet_length(text))
     texts = texts.toDF("doc_id", "text", "hash", "size").where(F.col("size") <= max_bytes)
-    labelled = known.join(texts)
+    labelled = known.join_sparse(texts)
     sizes = labelled.select("hash", "label", "size").distinct().orderBy("hash", "label")
     lowest = sizes.take(max_examples)
     fitting = int(np.searchsorted(np.cumsum([row.size for row in lowest]), max_bytes, "right"))

@@ -146,7 +146,7 @@ def learn(
     is nothing to learn and ``start`` is returned.
     """
     texts = docs.select("doc_id", frames.text().alias("text"))
-    examples = frames.binary_labels(labels, label).join(texts).select("text", "label")
+    examples = frames.binary_labels(labels, label).join_sparse(texts).select("text", "label")
     counts = examples.mapInArrow(_count_documents, "word string, toxic long, clean long")
     counts = counts.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
     precise = F.col("toxic") >= min_precision * (F.col("toxic") + F.col("clean"))
