@@ -1,10 +1,13 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import odd_documents, prose, table
 from tests.support.compare import assert_same_rows, rows
@@ -94,3 +97,10 @@ def test_one_whole_row_of_each_component_stays(odd_docs):
 
 def test_an_empty_corpus_has_no_components(no_docs):
     assert not simhash.near_duplicate_groups(no_docs).collect()
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.text("aBé \n\x0b\x1c\x85", max_size=40), st.integers(1, 9))
+def test_a_fingerprint_is_the_same_wherever_the_text_is_cut(text, size):
+    with patch("tillroll.llm.words.STRETCH_BYTES", size):
+        assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)

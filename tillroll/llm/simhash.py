@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import frames
-from tillroll.llm.words import scramble, utf8
+from tillroll.llm.words import scramble, stretches, utf8
 from tillroll.operators.graph import connected_components
 from tillroll.operators.joins import join_lookup
 from tillroll.session import shuffle_partitions
@@ -26,7 +26,6 @@ from tillroll.storage.workspace import checkpoint
 
 SEED = 42
 
-_SHINGLES_AT_ONCE = 2**16 - 1
 _VARIANTS_AT_ONCE = 2_000_000
 _BUCKETS_FED_BY_A_TASK = 8
 
@@ -38,15 +37,18 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     XXH64 of more than half of the shingles, repeats included. A text with fewer words than a
     shingle is one shingle, and a text without words has the fingerprint zero.
     """
-    words = text.lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), ">u8")
-    votes = np.zeros(64, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes())
+    words, votes, voters = [], np.zeros(64, np.int64), 0
+    for stretch in stretches(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch.lower().split()
+        shifted = (islice(words, skip, None) for skip in range(shingle_words))
+        shingles = map(b" ".join, zip(*shifted))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), ">u8")
+        # A stretch has too few words to overflow 16 bits.
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        voters += len(hashes)
+    if words and not voters:
+        return xxhash.xxh64_intdigest(b" ".join(words), SEED)
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes())
 
 
 def near_duplicate_groups(

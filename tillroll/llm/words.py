@@ -1,5 +1,6 @@
 """Cut texts into words and character n-grams inside a task, many texts at a time."""
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -8,7 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 * 2**20
+STRETCH_BYTES = 2**16
 
+_WHITE_SPACE = re.compile(rb"\s")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -22,6 +25,18 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
 
 
+def stretches(text: bytes, cut_before: re.Pattern = _WHITE_SPACE) -> Iterator[bytes]:
+    """A text in one or more parts, each ending at the first cut past ``STRETCH_BYTES``.
+
+    Words take many times the memory of their text, so a long text is taken apart bit by bit.
+    """
+    start = 0
+    while cut := cut_before.search(text, start + STRETCH_BYTES):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text."""
     return texts.cast(pa.binary()).to_pylist()
