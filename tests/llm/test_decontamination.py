@@ -2,6 +2,8 @@ import random
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import odd_documents, prose, table
 from tests.support.compare import assert_same_rows, rows
@@ -73,3 +75,10 @@ def test_no_documents_or_no_items(spark, odd_docs, no_docs):
     found = decontamination.find_overlaps(odd_docs, table(spark, [], ITEMS))
     assert rows(found.select("n_hit", "item_ids", "spans")) == [(0, [], [])] * 11
     assert not decontamination.find_overlaps(no_docs, table(spark, [(1, "a")], ITEMS)).collect()
+
+
+@settings(deadline=None, database=None)
+@given(st.text() | st.text("aZ9_ ,\0\x7f\x80é日😀"))
+def test_word_offsets_count_code_points(text):
+    expected = [list(word.span()) for word in decontamination.WORD.finditer(text)]
+    assert decontamination._word_offsets(text.encode()).T.tolist() == expected

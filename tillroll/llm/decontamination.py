@@ -26,6 +26,8 @@ WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 
 # The same rule for UTF-8 bytes: A-Z are lowered, and what is no part of a word becomes a space.
 _NORMALISED = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+# Without these, UTF-8 has one byte for each code point.
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
 
@@ -69,7 +71,7 @@ class Scanner:
             own = spelt[2 * (end - size) : 2 * end]
             matches = list(self._automaton.iter(own)) if self._owners else []
             found = matches or before
-            findings.append(self._locate(text.as_py(), matches, before) if found else (0, [], []))
+            findings.append(self._locate(text, matches, before) if found else (0, [], []))
         return [sizes, *map(list, zip(*findings))]
 
     def _spell(self, words: pa.Array) -> str:
@@ -78,9 +80,9 @@ class Scanner:
         symbols = np.column_stack([1 + high, 1 + self._base + low])
         return symbols.astype("<u2").tobytes().decode("utf-16-le")
 
-    def _locate(self, text: str, matches: list[tuple[int, int]], before: dict | None) -> tuple:
+    def _locate(self, text: pa.Scalar, matches: list[tuple], before: dict | None) -> tuple:
         """The number of words hit, the items, and the runs of hit words as offsets in ``text``."""
-        starts, ends = np.array([word.span() for word in WORD.finditer(text)]).T
+        starts, ends = _word_offsets(text.as_buffer().to_pybytes())
         last_symbols, windows = np.array(matches, np.int64).reshape(-1, 2).T
         stops = last_symbols // 2 + 1
         opened = np.bincount(stops - self._sizes[windows], minlength=len(starts) + 1)
@@ -153,6 +155,12 @@ def scan(
     return known.withColumn(name, _findings(spark, block, window, F.col(name))), name
 
 
+def _word_offsets(text: bytes) -> np.ndarray:
+    """The starts and the ends of all words of UTF-8 text, in code points."""
+    in_word = np.frombuffer(text.translate(_NORMALISED, _CONTINUATION_BYTES), np.uint8) != ord(" ")
+    return np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+
+
 def _findings(spark: SparkSession, items: list[Item], window: int, *earlier: Column) -> Column:
     shared = spark.sparkContext.broadcast(items)
     scanner = frames.once_per_worker(spark, lambda: Scanner(shared.value, window))
