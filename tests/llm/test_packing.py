@@ -1,6 +1,7 @@
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,13 @@ def test_cached_words_give_the_tokenizers_own_ids(encoder, tokenizer, texts):
     assert_encodes_alike(encoder, tokenizer, texts)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(AWKWARD + [" "] * 6)).map("".join)), st.integers(1, 9))
+def test_ids_are_the_same_wherever_a_text_is_cut(encoder, tokenizer, texts, size):
+    with patch("tillroll.llm.words.STRETCH_BYTES", size):
+        assert_encodes_alike(encoder, tokenizer, texts)
+
+
 def test_ids_stay_right_when_the_cache_overflows(encoder, tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 50)
     for seed in range(4):

@@ -2,19 +2,22 @@
 
 import json
 import os
+import re
 import string
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillroll.llm.words import distinct, utf8
+from tillroll.llm.words import chunks, distinct, stretches, utf8
 
 _CACHED_WORDS = 600_000
 _CACHED_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 4000
 _SENTENCE_MARKS = ".,:;!?"
+_SPACE_AFTER_VISIBLE = re.compile(rb"(?<=[!-~])[ \t\n\r]")
 
 
 def default_tokenizer_path() -> str:
@@ -46,7 +49,14 @@ class Encoder:
         """The ids of each text."""
         if not self._by_words:
             return [self._encode(text) for text in texts.to_pylist()]
-        words, text_ends = _cut_into_words(utf8(texts))
+        by_text = [list(stretches(text, _SPACE_AFTER_VISIBLE)) for text in utf8(texts)]
+        parts = list(chain.from_iterable(by_text))
+        runs = (parts[run] for run in chunks(pa.array(parts, pa.binary())))
+        encoded = chain.from_iterable(map(self._encode_by_words, runs))
+        return [np.concatenate(list(islice(encoded, len(own)))) for own in by_text]
+
+    def _encode_by_words(self, texts: list[bytes]) -> list[np.ndarray]:
+        words, text_ends = _cut_into_words(texts)
         known, places = distinct(pa.concat_arrays([self._words, words]))
         places, new = places[len(self._words) :], known[len(self._words) :]
         calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
