@@ -84,6 +84,15 @@ def test_padding_stays_low_even_if_no_two_documents_fit_together():
     assert windows.filled == 2000 * 55 and windows.filled / (100 * windows.opened) > 0.94
 
 
+@pytest.mark.parametrize("max_padding", [0, 0.05])
+def test_a_short_stream_leaves_no_stock_of_gaps_behind(spark, max_padding):
+    docs = table(spark, ((n, " a" * 54) for n in range(30))).coalesce(1)
+    pieces = packing.pack(docs, window=100, max_padding=max_padding).collect()
+    opened = len({piece.sequence_id for piece in pieces})
+    assert sum(piece.length for piece in pieces) == 30 * 55
+    assert opened - 30 * 55 / 100 <= max_padding * opened + 1
+
+
 def test_pieces_give_back_every_document_and_fill_sequences_without_gaps(spark, tokenizer):
     texts = dict(enumerate([None, "", prose(0, 900), *(prose(n, n % 37) for n in range(600))]))
     pieces = packing.pack(table(spark, texts.items()), window=64).coalesce(1)

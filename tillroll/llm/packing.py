@@ -6,6 +6,7 @@ stock, so that most pieces close one exactly (Csirik et al., "On the sum-of-squa
 bin packing", 2006). Each partition is a stream of its own, so nothing is shuffled.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -23,7 +24,7 @@ _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _WINDOWS_PER_STREAM = 2**33
 _NO_WINDOW = 2**30
-# The rule needs a stock of gaps to choose from, so this many windows' room is always allowed.
+# The rule needs a stock of gaps to choose from, so a young stream may hold this many windows' room.
 _SPARE_WINDOWS = 16
 
 
@@ -38,17 +39,18 @@ class Windows:
         self._leaving = np.append(0, np.full(capacity, _NO_WINDOW)).astype(np.int32)
         self._entering = np.append(np.ones(capacity), 0).astype(np.int32)
 
-    def place(self, size: int) -> tuple[int, int, int]:
+    def place(self, size: int, to_come: float = math.inf) -> tuple[int, int, int]:
         """Place the first of ``size`` tokens: their window, their offset there, and how many.
 
         Up to a window's worth stay together. They are only cut, to fill the widest gap, if they
-        would open a window while the gaps already exceed ``max_padding``.
+        would open a window while the gaps already exceed ``max_padding``. A few windows' more room
+        is allowed as long as enough tokens are ``to_come`` to fill it.
         """
         size = min(size, self.capacity)
         highest = self.capacity - size
         changes = self._leaving[: highest + 1] + self._entering[size:]
         level = highest - int(changes[::-1].argmin())
-        if level == 0 and highest and self._too_much_room():
+        if level == 0 and highest and self._too_much_room(to_come):
             level = 1 + int((self._leaving[1:] != _NO_WINDOW).argmax())
             size = min(size, self.capacity - level)
 
@@ -63,9 +65,9 @@ class Windows:
         self.filled += size
         return window, level, size
 
-    def _too_much_room(self) -> bool:
-        room = self.opened - self.filled / self.capacity
-        return room > max(_SPARE_WINDOWS, self.max_padding * self.opened)
+    def _too_much_room(self, to_come: float) -> bool:
+        room, allowed = self.opened - self.filled / self.capacity, self.max_padding * self.opened
+        return room > min(max(allowed, _SPARE_WINDOWS), allowed + to_come / self.capacity)
 
     def _recount(self, level: int) -> None:
         count = len(self._at_level[level])
@@ -85,12 +87,16 @@ def pack(
 
     The columns are ``doc_id``, ``start`` (the document's ids before the piece), ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence) and ``ids`` (little-endian
-    unsigned 32-bit numbers). Sequence ids are unique but not consecutive.
+    unsigned 32-bit numbers). Sequence ids are unique but not consecutive. Padding comes to at most
+    the share ``max_padding``, plus one window for each partition.
 
     Every document ends with ``end_id``, so a null or empty text is one token. A long one fills
     whole windows and its rest is packed. Repeated rows are each packed, a null id stays null, and
     other columns are ignored. Among equally good levels, the fullest wins. The tokenizer file is
-    read where the job is started and sent to the tasks.
+    read where the job is started and sent to the tasks. An empty table gives no pieces.
+
+    Places follow the order of the rows, so give stored data: a task that is run again then packs
+    the same way.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text("utf-8")
 
@@ -128,13 +134,15 @@ def _place_documents(
     docs: pa.RecordBatch, encoder: Encoder, windows: Windows, end_id: int
 ) -> pa.RecordBatch:
     first_window = docs["stream"][0].as_py() * _WINDOWS_PER_STREAM
-    pieces = []
-    for doc_id, ids in zip(docs["doc_id"].to_pylist(), encoder.encode(docs["text"]), strict=True):
+    pieces, encoded = [], encoder.encode(docs["text"])
+    to_come = sum((len(ids) + 1) % windows.capacity for ids in encoded)
+    for doc_id, ids in zip(docs["doc_id"].to_pylist(), encoded, strict=True):
         data = ids.astype("<u4", copy=False).tobytes() + end_id.to_bytes(4, "little")
         start, tokens = 0, len(ids) + 1
         while start < tokens:
-            window, offset, length = windows.place(tokens - start)
+            window, offset, length = windows.place(tokens - start, to_come)
             piece = data[4 * start : 4 * (start + length)]
             pieces.append((doc_id, start, length, tokens, first_window + window, offset, piece))
             start += length
+            to_come -= length % windows.capacity
     return pa.record_batch([list(values) for values in zip(*pieces)], schema=_PIECES)
