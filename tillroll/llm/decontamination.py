@@ -105,7 +105,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     words, in code points of the original text with the end excluded.
 
     Null texts and items have no words. Items that share an id count as one, and a null id is the
-    empty text. For the ``options`` see :func:`scan`.
+    empty text. Texts of any length are read whole, repeated rows are each scanned, an empty table
+    stays empty, and columns with a result's name are replaced. For ``options`` see :func:`scan`.
     """
     scanned, name = scan(docs, benchmark, **options)
     return frames.annotate(scanned, F.col(name)).drop(name)

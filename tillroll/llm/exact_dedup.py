@@ -58,7 +58,8 @@ def duplicate_groups(docs: DataFrame, **options) -> DataFrame:
     Texts are equal if they are identical without their ASCII white space; null counts as empty.
     Of equal texts the one with the most code points stays, then the smallest id, a null id last.
     Exactly one row of a group is ``kept``, even among repeated rows. Other columns are ignored.
-    For the ``options`` see :func:`judge_rows`.
+    Texts of any length are compared whole, and an empty table has no groups. For the ``options``
+    see :func:`judge_rows`.
     """
     return judge_rows(docs, **options).select("doc_id", "keep_id", "group_size", "kept", "digest")
 

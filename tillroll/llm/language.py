@@ -130,7 +130,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     learned no language. Ties go to the first language in alphabetical order; where nothing of a
-    text is known to any language, its score is 0.
+    text is known to any language, its score is 0. Texts of any length are read whole, repeated rows
+    are each judged, an empty table stays empty, and columns with a result's name are replaced.
     """
     return frames.annotate(docs, frames.per_text(model.predict, "lang_pred string, score double"))
 

@@ -57,7 +57,8 @@ def find(docs: DataFrame, **options) -> DataFrame:
     Offsets are code points with the end excluded. The spans of :func:`recognise` all stay, and
     those that bootstrapping adds have the kind ``identifier`` and overlap no other. A null or empty
     text has no spans. Copies of a text get the same spans and lend a pattern no further support.
-    For the ``options`` see :func:`bootstrap`.
+    Texts of any length are read whole, an empty table stays empty, and a column ``spans`` is
+    replaced. For the ``options`` see :func:`bootstrap`.
     """
     name = unused_name("_added", docs)
     known = frames.attach(docs, _discovered_spans(docs, **options), name)

@@ -135,7 +135,9 @@ def train(
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The documents with ``score``, the chance of the label 1, from their whole texts.
 
-    A text without words has the zero vector and gets the score of the biases alone.
+    A text without words, such as a null one, has the zero vector and gets the score of the biases
+    alone. Repeated rows are each scored, an empty table stays empty, and other columns are kept
+    unless they are called ``score``.
     """
     # The softmax of two labels depends on one linear margin, so tasks need a number per row.
     margins = model.embeddings @ (model.output[1] - model.output[0])

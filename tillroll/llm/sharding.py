@@ -40,7 +40,8 @@ def assign_shards(
 
     ``dimensions`` name columns of numbers, text or times; null ranks lowest. Rows that share a
     cell of the grid are ordered by a hash, and a cut may fall between them or between repeated
-    rows, so a hot value cannot swell a shard.
+    rows, so a hot value cannot swell a shard. An empty table stays empty, and columns with a
+    result's name are replaced.
     """
     if law not in ("bytes", "rows") or shards < 1 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Need the law bytes or rows, a shard or more, and 1 to 63 bits in all")

@@ -59,7 +59,8 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the smallest id that links lead to, or null if there are only null ids. Exactly one row of each
     component is ``kept``, even among repeated rows. Null and empty texts have the fingerprint zero
-    and link like any other. Other columns are ignored.
+    and link like any other. Texts of any length are read whole, an empty table has no groups, and
+    other columns are ignored.
     """
     return _judge_rows(docs, shingle_words, max_distance).drop("row", "grouped")
 

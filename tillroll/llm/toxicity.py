@@ -116,7 +116,9 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The documents with ``score`` from 0 to 1, ``density`` and the matched ``terms``.
 
     Terms match whole words, in any case and as often as they occur. A text without a match, such
-    as a null or empty one, has density 0 and the lowest score.
+    as a null or empty one, has density 0 and the lowest score. Texts of any length are read whole,
+    repeated rows are each scored, an empty table stays empty, and columns with a result's name are
+    replaced.
     """
 
     def measure(texts: pa.Array) -> tuple:

@@ -40,7 +40,8 @@ def judge(
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with A-Z lowered, and
     the path on to ``?`` or ``#``. Both are empty for a null url or one without ``://``. The pages
-    are read twice and must give the same urls each time.
+    are read twice and must give the same urls each time. Repeated pages are each judged, an empty
+    table stays empty, and columns with a result's name are replaced.
     """
     rules = _normalise(rules)
     shapes = rules.select("labels", "path_length").distinct().collect()
