@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import frames
-from tillroll.llm.words import Spellings, chunks, distinct, letter_words
+from tillroll.llm.words import Spellings, chunks, distinct, letter_words, release_memory
 from tillroll.operators.joins import join_lookup
 from tillroll.storage.workspace import checkpoint
 
@@ -104,6 +104,7 @@ def train(
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _count_words(batches):
             yield from _count_features(words, longest_ngram)
+            release_memory()
 
     labelled = docs.select(F.col("lang").cast("string"), frames.text()).toDF("lang", "text")
     partial = labelled.dropna().mapInArrow(count, "lang string, length int, key long, n long")

@@ -22,7 +22,13 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
     starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
-    return (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
+    yield from (slice(*bounds) for bounds in pairwise([*starts, len(texts)]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand Arrow's free pages back, which a worker would otherwise carry into its next tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def stretches(text: bytes, cut_before: re.Pattern = _WHITE_SPACE) -> Iterator[bytes]:
