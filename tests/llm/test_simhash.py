@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import odd_documents, prose, table
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_same_rows, physical_plan, rows
 from tillroll.llm import queries, simhash
 
 
@@ -66,6 +66,18 @@ def test_meeting_balls_connect_what_comparing_all_pairs_connects(spark, radius):
     assert components(values, links) == components(values, within(values, radius))
 
 
+def test_tasks_that_take_many_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "_VARIANTS_AT_ONCE", 2_000)
+    rng = random.Random(0)
+    centres = [rng.getrandbits(64) for _ in range(200)]
+    twins = [centre ^ sum(1 << bit for bit in rng.sample(range(64), 3)) for centre in centres]
+    stored = table(spark, ((signed(value),) for value in centres + twins), "fingerprint long")
+    links = simhash.links(stored, max_tasks=4)
+    assert "Sort [bucket" in physical_plan(links)
+    found = {frozenset((a % 2**64, b % 2**64)) for a, b in rows(links)}
+    assert found == set(map(frozenset, zip(centres, twins)))
+
+
 def test_components_take_the_smallest_id_without_any_broadcast(spark, large_data):
     documents = [(900 - n, f"{prose(n % 4, 200)} {prose(n, n % 9)}") for n in range(120)]
     documents += [(n, "hot copy") for n in range(60)] + [(-1, None), (-2, "")]

@@ -7,8 +7,9 @@ be hot: it is shared by at most as many fingerprints as a ball holds.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations, islice, repeat
-from math import comb
+from itertools import combinations, groupby, islice, repeat
+from math import ceil, comb
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,7 @@ SEED = 42
 
 _VARIANTS_AT_ONCE = 2_000_000
 _BUCKETS_FED_BY_A_TASK = 8
+_BLOCKS = "bucket int, block binary"
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -72,31 +74,46 @@ def drop_near_duplicates(
     return frames.keep_rows(docs, _judge_rows(docs, shingle_words, max_distance).where("grouped"))
 
 
-def links(fingerprints: DataFrame, max_distance: int = 3) -> DataFrame:
+def links(fingerprints: DataFrame, max_distance: int = 3, max_tasks: int = 2**15) -> DataFrame:
     """Pairs (``a``, ``b``) within ``max_distance`` that connect whatever all such pairs connect.
 
-    ``fingerprints`` is stored data with a column ``fingerprint`` of different values.
+    ``fingerprints`` is stored data with a column ``fingerprint`` of different values. Variants meet
+    in buckets of a fixed size, one to a task. Beyond ``max_tasks`` buckets, or the session's shuffle
+    partitions if those are more, the shuffle gets no wider: a task then cuts its share into
+    buckets, lets Spark sort those on disk, and still holds only one at a time.
     """
     ball = Ball(max_distance)
     needed = fingerprints.count() * ball.mean_size // _VARIANTS_AT_ONCE + 1
     partitions = shuffle_partitions(fingerprints.sparkSession)
-    buckets = max(partitions, needed)
+    emitters = max(partitions, min(needed // _BUCKETS_FED_BY_A_TASK, max_tasks))
+    tasks = max(partitions, min(needed, max_tasks))
+    buckets = tasks * ceil(needed / tasks)
+
+    def records(blocks: Iterable[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(blocks), ball.record)
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(_VARIANTS_AT_ONCE // ball.mean_size, 1)
         for batch in batches:
             centres = batch["fingerprint"].to_numpy().view(np.uint64)
             for start in range(0, len(centres), step):
-                yield _in_blocks(ball.variants(centres[start : start + step]), buckets)
+                yield _in_blocks(ball.variants(centres[start : start + step]), tasks)
+
+    def cut_finer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield _in_blocks(records(batch["block"].to_pylist()), buckets)
 
-    def meet(blocks: pa.Table) -> pa.Table:
-        pairs = ball.collisions(np.frombuffer(b"".join(blocks["block"].to_pylist()), ball.record))
-        return pa.table(list(pairs.view(np.int64).T), ["a", "b"])
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["bucket"].to_numpy(), batch["block"]))
+        for _, bucket in groupby(rows, itemgetter(0)):
+            pairs = ball.collisions(records(block.as_buffer() for _, block in bucket))
+            yield pa.record_batch(list(pairs.view(np.int64).T), ["a", "b"])
 
-    emitters = max(partitions, needed // _BUCKETS_FED_BY_A_TASK)
     centres = fingerprints.select("fingerprint").repartition(emitters, "fingerprint")
-    blocks = centres.mapInArrow(emit, "bucket int, block binary").repartitionById(buckets, "bucket")
-    return blocks.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
+    blocks = centres.mapInArrow(emit, _BLOCKS).repartitionById(tasks, "bucket")
+    if buckets > tasks:
+        blocks = blocks.mapInArrow(cut_finer, _BLOCKS).sortWithinPartitions("bucket")
+    return blocks.mapInArrow(meet, "a long, b long").distinct()
 
 
 class Ball:
