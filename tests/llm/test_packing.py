@@ -1,3 +1,4 @@
+import json
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -54,6 +55,37 @@ def test_ids_stay_right_when_the_cache_overflows(encoder, tokenizer, monkeypatch
         assert_encodes_alike(encoder, tokenizer, [prose(seed, 300), ""])
 
 
+def test_words_glued_from_tokens_merge_as_in_the_tokenizer(encoder, tokenizer):
+    rng = random.Random(0)
+    tokens = [tokenizer.decode([number]) for number in range(tokenizer.get_vocab_size())]
+    letters = [token.strip() for token in tokens if token.strip().isalpha()]
+    glued = ["".join(rng.choices(letters, k=rng.randint(2, 4))) for _ in range(20_000)]
+    assert encoder._ranks
+    assert_encodes_alike(encoder, tokenizer, [" ".join(letters + glued), "\n".join(glued)])
+
+
+def test_every_sign_of_the_basic_plane_is_encoded_alike_inside_a_word(encoder, tokenizer):
+    signs = map(chr, [*range(0xD800), *range(0xE000, 0x10000)])
+    assert_encodes_alike(encoder, tokenizer, [" ".join(f"a{sign}s" for sign in signs)])
+
+
+@pytest.mark.parametrize(
+    ("merges", "tokens"),
+    [
+        (["b c", "a b"], ["ab", "bc"]),
+        (["b c", "a b", "ab c"], ["bc", "ab", "abc"]),
+    ],
+    ids=["ids out of order", "a token that its own text never reaches"],
+)
+def test_a_vocabulary_that_ranks_cannot_follow_keeps_its_own_ids(tokenizer, merges, tokens):
+    definition = json.loads(tokenizer.to_str()) | {"added_tokens": []}
+    signs = [token for token in definition["model"]["vocab"] if len(token) == 1]
+    vocabulary = {token: number for number, token in enumerate(signs + tokens)}
+    definition["model"] |= {"vocab": vocabulary, "merges": merges}
+    small = json.dumps(definition)
+    assert_encodes_alike(tokenizing.Encoder(small), Tokenizer.from_str(small), ["abc cabc"])
+
+
 def test_other_kinds_of_tokenizer_get_whole_texts():
     path = Path(tokenizing.default_tokenizer_path()).with_name("word_bpe_49k.json")
     other = Tokenizer.from_file(str(path))

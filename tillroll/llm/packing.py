@@ -98,12 +98,11 @@ def pack(
     Places follow the order of the rows, so give stored data: a task that is run again then packs
     the same way.
     """
-    definition = Path(tokenizer_path or default_tokenizer_path()).read_text("utf-8")
+    encoder = Encoder(Path(tokenizer_path or default_tokenizer_path()).read_text("utf-8"))
 
     def pack_stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows = None, Windows(window, max_padding)
+        windows = Windows(window, max_padding)
         for batch in batches:
-            encoder = encoder or Encoder(definition)
             for part in chunks(batch["text"]):
                 yield _place_documents(batch[part], encoder, windows, end_id)
 

@@ -4,20 +4,29 @@ import json
 import os
 import re
 import string
-from itertools import chain, islice
+from functools import cached_property
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from tillroll.llm.words import chunks, distinct, stretches, utf8
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 100_000
 _CACHED_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 4000
 _SENTENCE_MARKS = ".,:;!?"
 _SPACE_AFTER_VISIBLE = re.compile(rb"(?<=[!-~])[ \t\n\r]")
+# Latin, Greek, Cyrillic, kana, Han and Hangul signs that all versions of Unicode count as letters.
+_SETTLED_LETTERS = "À-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁぁ-ゖァ-ヺ一-龥가-힣"
+_PLAIN_WORD = f"^[ \n]?[!-~{_SETTLED_LETTERS}]+$"
+# The pieces into which byte-level tokenizers cut plain words; a null character parts two words.
+_PLAIN_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?[0-9]+| ?[[:punct:]]+|\n"
+# Merging by rank takes quadratic time, so longer words are left to the tokenizer itself.
+_PLAIN_WORD_BYTES = 200
 
 
 def default_tokenizer_path() -> str:
@@ -31,20 +40,38 @@ class Encoder:
     """Gives exactly the ids of a ``tokenizers`` definition, adding no special tokens.
 
     A plain byte-level tokenizer never merges across the start of a word. Its texts are therefore
-    cut into words, and a word is only tokenised if a bounded cache doesn't hold it yet.
+    cut into words, and a word is only tokenised if a bounded cache doesn't hold it yet. New words
+    of common characters are merged by ``tiktoken``, which is about three times as fast, provided
+    that the vocabulary is one for which both libraries must agree.
+
+    The definition is examined when an encoder is made, so make one and send it to the tasks.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_words = _keeps_words_apart(json.loads(definition))
+        parsed, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+        self._definition = definition
+        self._by_words = _keeps_words_apart(parsed)
+        self._ranks = _merge_ranks(parsed, tokenizer) if self._by_words else None
+        self._added = "|".join(re.escape(token["content"]) for token in parsed["added_tokens"])
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        vocabulary = self._tokenizer.get_vocab()
+        vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "words", pat_str=_PLAIN_PIECE, mergeable_ranks=self._ranks, special_tokens={}
+        )
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         if not self._by_words:
@@ -72,20 +99,56 @@ class Encoder:
         return np.array(encoding.ids, np.uint32)
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
-        """Tokenise words in one call, and share the ids out by the bytes that they stand for."""
-        # A word that starts with its space can follow any other, and fewer strings cost less.
-        follows = pc.match_substring_regex(words[1:], r"^ [!-~\pL]").to_numpy(zero_copy_only=False)
-        bounds = np.flatnonzero(np.concatenate([[True], ~follows, [True]]))
-        runs = pc.binary_join(pa.ListArray.from_arrays(bounds, words), "").to_pylist()
+        """A list of ids for each word."""
+        if self._ranks is None:
+            return self._tokenised(words)
+        short = pc.less_equal(pc.binary_length(words), _PLAIN_WORD_BYTES)
+        plain = pc.and_(short, pc.match_substring_regex(words, _PLAIN_WORD)).to_numpy(False)
+        if self._added:
+            plain &= ~pc.match_substring_regex(words, self._added).to_numpy(False)
+        both = [self._tokenised(words.filter(~plain)), self._merged(words.filter(plain))]
+        return pa.concat_arrays(both).take(plain.argsort(stable=True).argsort(stable=True))
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        joined = "\0".join(words.to_numpy(zero_copy_only=False))
+        return self._share_out(self._merger.encode_to_numpy(joined), words)
+
+    def _tokenised(self, words: pa.Array) -> pa.Array:
         [encoding] = self._tokenizer.encode_batch_fast(
-            [runs], is_pretokenized=True, add_special_tokens=False
+            [words.to_pylist()], is_pretokenized=True, add_special_tokens=False
         )
-        ids = np.array(encoding.ids, np.uint32)
+        return self._share_out(np.array(encoding.ids, np.uint32), words)
+
+    def _share_out(self, ids: np.ndarray, words: pa.Array) -> pa.Array:
+        """Give the ids of consecutive words to each, by the bytes that they stand for."""
         word_ends = np.cumsum(pc.binary_length(words).to_numpy())
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right")
         return pa.ListArray.from_arrays(np.append(0, ends), ids)
 
 
+def _merge_ranks(definition: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The id of each token's bytes, or None if merging by lowest id could give other ids.
+
+    The tokenizer joins only listed pairs, in their order; merging by rank joins any two neighbours
+    that spell a token, lowest id first. If every token is tokenised as itself, the only neighbours
+    that ever spell it are its listed pair. If ids also rise with the list, both merge alike.
+    """
+    model = definition["model"]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids = [model["vocab"][token] for token in merged]
+    if (
+        model.get("ignore_merges")
+        or any(earlier >= later for earlier, later in pairwise(ids))
+        or any(len(tokenizer.model.tokenize(token)) > 1 for token in merged)
+    ):
+        return None
+    # A visible byte is spelt by its own Latin-1 sign, and the others by the signs from 256 on.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    as_bytes = dict(enumerate(hidden, 256))
+    tokens = chain((token for token in model["vocab"] if len(token) == 1), merged)
+    return {token.translate(as_bytes).encode("latin-1"): model["vocab"][token] for token in tokens}
+
+
 def _keeps_words_apart(definition: dict) -> bool:
     """Whether the tokenizer is byte-level BPE with no step that looks across white space."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
