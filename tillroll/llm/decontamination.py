@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import column, unused_name
 from tillroll.llm import frames
-from tillroll.llm.words import split, utf8
+from tillroll.llm.words import portions, split, utf8
 from tillroll.storage.workspace import checkpoint
 
 WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -62,9 +62,12 @@ class Scanner:
 
     def scan(self, texts: pa.Array, earlier: pa.Array | None = None) -> list:
         """The findings for each text, merged with those of ``earlier`` scans."""
-        normalised = pa.array([text.translate(_NORMALISED) for text in utf8(texts)], pa.string())
-        owner, words = split(normalised)
-        spelt, sizes = self._spell(words), np.bincount(owner, minlength=len(texts))
+        spelt, sizes = "", np.zeros(len(texts), np.int64)
+        for source, parts in portions(texts):
+            normalised = [part.translate(_NORMALISED) for part in utf8(parts)]
+            owner, words = split(pa.array(normalised, pa.string()))
+            spelt += self._spell(words)
+            sizes += np.bincount(source[owner], minlength=len(texts))
         befores = [None] * len(texts) if earlier is None else earlier.to_pylist()
         findings = []
         for text, end, size, before in zip(texts, np.cumsum(sizes), sizes, befores):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import frames
-from tillroll.llm.words import Spellings, chunks, distinct, letter_words, release_memory
+from tillroll.llm.words import Spellings, chunks, distinct, letter_words, portions, release_memory
 from tillroll.operators.joins import join_lookup
 from tillroll.storage.workspace import checkpoint
 
@@ -65,12 +65,14 @@ class LanguageModel:
         """The language of each text and the confidence in it."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        owner, words = letter_words(texts)
-        vocabulary, spelling = distinct(words)
-        gains = self._word_gains(vocabulary).T
-        totals = np.stack([np.bincount(owner, gain[spelling], len(texts)) for gain in gains])
+        totals, sizes = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
+        for owner, words in _words(texts):
+            vocabulary, spelling = distinct(words)
+            gains = self._word_gains(vocabulary).T
+            totals += np.stack([np.bincount(owner, gain[spelling], len(texts)) for gain in gains])
+            sizes += np.bincount(owner, minlength=len(texts))
         # Words aren't independent witnesses, so the evidence grows with the root of their number.
-        evidence = totals / np.sqrt(np.maximum(np.bincount(owner, minlength=len(texts)), 1))
+        evidence = totals / np.sqrt(np.maximum(sizes, 1))
         confidence = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
         best = np.array(self.languages, object)[totals.argmax(axis=0)]
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
@@ -155,6 +157,14 @@ def keep_identified(
     return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
 
 
+def _words(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """All words with the numbers of their texts, a bounded amount at a time."""
+    for chunk in chunks(texts):
+        for source, parts in portions(texts[chunk]):
+            part, words = letter_words(parts)
+            yield (chunk.start + source)[part], words
+
+
 def _features(spellings: Spellings, length: int) -> tuple[np.ndarray, np.ndarray]:
     if length != _WHOLE_WORD:
         return spellings.ngrams(length)
@@ -171,9 +181,8 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """A task's counts by language and word, handed on whenever they outgrow a fixed size."""
     held = []
     for batch in batches:
-        for part in chunks(batch["text"]):
-            owner, words = letter_words(batch["text"][part])
-            seen = [batch["lang"][part].take(owner), words, np.ones_like(owner)]
+        for owner, words in _words(batch["text"]):
+            seen = [batch["lang"].take(owner), words, np.ones_like(owner)]
             held.append(_sum_by(pa.table(seen, ["lang", "word", "n"]), "lang", "word"))
             if sum(map(len, held)) > _WORDS_HELD_BY_A_TASK:
                 yield _sum_by(pa.concat_tables(held), "lang", "word")

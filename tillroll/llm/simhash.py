@@ -78,8 +78,8 @@ def links(fingerprints: DataFrame, max_distance: int = 3, max_tasks: int = 2**15
     """Pairs (``a``, ``b``) within ``max_distance`` that connect whatever all such pairs connect.
 
     ``fingerprints`` is stored data with a column ``fingerprint`` of different values. Variants meet
-    in buckets of a fixed size, one to a task. Beyond ``max_tasks`` buckets, or the session's shuffle
-    partitions if those are more, the shuffle gets no wider: a task then cuts its share into
+    in buckets of a fixed size, one to a task. Beyond ``max_tasks`` buckets, or the session's
+    shuffle partitions if those are more, the shuffle gets no wider: a task then cuts its share into
     buckets, lets Spark sort those on disk, and still holds only one at a time.
     """
     ball = Ball(max_distance)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import frames
-from tillroll.llm.words import chunks, distinct, letter_words
+from tillroll.llm.words import chunks, distinct, letter_words, portions
 from tillroll.storage.workspace import checkpoint
 
 # Cyrillic, Greek and phonetic letters that look like Latin ones.
@@ -197,11 +197,16 @@ def _folded_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 def _skeletons(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     """Each text's folded words between single spaces, and their number."""
-    owner, words = _folded_words(texts)
-    sizes = np.bincount(owner, minlength=len(texts))
-    joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), words), " ")
-    # The digit 1 may stand for an i or an l, so the automaton takes them for one letter.
-    return [f" {text} ".replace("l", "i") for text in joined.to_pylist()], sizes
+    pieces, sizes = [[] for _ in range(len(texts))], np.zeros(len(texts), np.int64)
+    for source, parts in portions(texts):
+        owner, words = _folded_words(parts)
+        counts = np.bincount(owner, minlength=len(parts))
+        np.add.at(sizes, source, counts)
+        joined = pc.binary_join(pa.ListArray.from_arrays(np.append(0, counts.cumsum()), words), " ")
+        for number, piece in zip(source[counts > 0], joined.filter(counts > 0).to_pylist()):
+            # The digit 1 may stand for an i or an l, so the automaton takes them for one letter.
+            pieces[number].append(piece.replace("l", "i"))
+    return [" ".join(["", *own, ""]) for own in pieces], sizes
 
 
 def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +43,21 @@ def stretches(text: bytes, cut_before: re.Pattern = _WHITE_SPACE) -> Iterator[by
     yield text[start:]
 
 
+def portions(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """A chunk's texts in parts of bounded total size: the number of each part's text, the parts.
+
+    Unless one of them is longer than a chunk, the texts are a single portion as they are.
+    """
+    if (pc.max(pc.binary_length(texts)).as_py() or 0) <= CHUNK_BYTES:
+        yield np.arange(len(texts)), texts
+        return
+    parts = [list(stretches(text)) for text in utf8(texts)]
+    source = np.repeat(np.arange(len(texts)), list(map(len, parts)))
+    parts = pa.array(chain.from_iterable(parts), pa.string())
+    for run in chunks(parts, CHUNK_BYTES):
+        yield source[run], parts[run]
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text."""
     return texts.cast(pa.binary()).to_pylist()
