@@ -1,4 +1,5 @@
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, so that any use of it shows in the results.
         "spark.sql.session.timeZone": "Europe/London",
@@ -55,6 +57,27 @@ def large_data(configure):
     )
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Run an action, and tell the size of the shuffle files that it wrote."""
+    folders = os.environ.get("SPARK_LOCAL_DIRS", spark.conf.get("spark.local.dir")).split(",")
+
+    def sizes():
+        found = {}
+        for folder in folders:
+            for path in Path(folder).glob("blockmgr-*/*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    found[path] = path.stat().st_size
+        return found
+
+    def measure(action):
+        before = sizes()
+        action()
+        return sum(size for path, size in sizes().items() if path not in before)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at three scales."""

@@ -6,17 +6,16 @@ from a customer's own products, so it never pairs all customers with all product
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import total
 from tillroll.functions.dates import invoice_day
 from tillroll.operators import itemsets
 from tillroll.operators.cleaning import known, sales
-from tillroll.operators.joins import Lookup, spread
+from tillroll.operators.joins import Lookup, hot_keys, is_hot, salted_join, spread
 from tillroll.operators.ordering import top_n_per_group, with_position
 from tillroll.storage.files import child
 from tillroll.storage.sinks import store
@@ -29,6 +28,8 @@ _HALF_LIFE_DAYS = 180
 # ranking is worth one step, so popularity only breaks ties and fills up lists.
 _VOTE_STEP = 2.0**-36
 _POSITIONS_PER_ROW = 10_000
+# Room in a task for the distinct products that a purchase votes for; any more would spill.
+_SCORES_PER_PURCHASE = 4
 _PAIR = ["customer_id", "stock_code"]
 
 
@@ -37,16 +38,16 @@ def orders(lines: DataFrame, cutoff: date) -> DataFrame:
     age = F.datediff(F.lit(cutoff), invoice_day())
     sold = sales(lines, "stock_code", "customer_id", "invoice_ts").withColumn("age", age)
     columns = "customer_id", "invoice_no as basket", "stock_code as item", "age"
-    return checkpoint(sold.selectExpr(*columns).distinct())
+    # Ranges cut up a large customer and keep the lines of all others together, which compress well.
+    together = spread(sold.selectExpr(*columns), "customer_id", "item", in_ranges=True)
+    return checkpoint(together.distinct())
 
 
 def tastes(all_orders: DataFrame) -> DataFrame:
     """Per customer and product: ``interest`` by the cutoff (null if not bought), and ``later``."""
     earlier = F.when(F.col("age") > 0, F.col("age"))
     interest = F.sqrt(F.count(earlier)) * F.pow(0.5, F.min(earlier) / _HALF_LIFE_DAYS)
-    # Ranges cut up a large customer, and let the votes of all others add up before a shuffle.
-    bought = spread(all_orders.withColumnRenamed("item", "stock_code"), *_PAIR, in_ranges=True)
-    pairs = bought.groupBy(*_PAIR)
+    pairs = all_orders.withColumnRenamed("item", "stock_code").groupBy(*_PAIR)
     return checkpoint(pairs.agg(interest.alias("interest"), (F.min("age") <= 0).alias("later")))
 
 
@@ -82,16 +83,12 @@ class Recommender:
 
     def recommend(self, customer_tastes: DataFrame, n: int = 10) -> DataFrame:
         """For each customer with a purchase, the ``n`` best products that they haven't bought."""
-        bought = _bought(customer_tastes)
-        followed = Lookup(self.rules, ["stock_code"], stored=True).join(bought)
-        steps = F.rint(F.col("interest") * F.col("confidence") / _VOTE_STEP)
-        votes = followed.select("customer_id", "bought_with", steps)
-        return _best_unbought(bought, [votes, self._popular(bought, n)], n)
+        return self._best_unbought(_bought(customer_tastes), self.rules, n)
 
     def quality(self, customer_tastes: DataFrame, recommended: DataFrame, n: int = 10) -> dict:
         """Recommendations bought after the cutoff, against recommending by popularity alone."""
-        bought = _bought(customer_tastes)
-        baseline = _best_unbought(bought, [self._popular(bought, n)], n)
+        bought = _bought(customer_tastes).withColumn("interest", F.lit(0.0))
+        baseline = self._best_unbought(bought, self.rules.limit(0), n)
         both = recommended.selectExpr(*_PAIR, "true as ours").union(
             baseline.selectExpr(*_PAIR, "false")
         )
@@ -100,20 +97,44 @@ class Recommender:
         )
         return hits.first().asDict()
 
-    def _popular(self, bought: DataFrame, n: int) -> DataFrame:
-        """For each customer, enough of the most popular products that ``n`` must be new to them."""
-        needed = bought.groupBy("customer_id").agg((F.count("*") + n).alias("last"))
-        runs = needed.selectExpr("*", f"explode(sequence(1, last, {_POSITIONS_PER_ROW})) as first")
-        positions = spread(runs, "customer_id", "first").selectExpr(
-            "customer_id",
-            f"explode(sequence(first, least(last, first + {_POSITIONS_PER_ROW - 1}))) as position",
-        )
+    def _best_unbought(self, bought: DataFrame, rules: DataFrame, n: int) -> DataFrame:
+        """Each customer's ``n`` best new products by the votes of ``rules`` and of popularity.
+
+        Votes far outnumber purchases. So they travel as one ballot per purchase, with products
+        named by their position in the ranking, and are unpacked in the task that adds them up.
+        A merge join leaves a product's equal ballots side by side, where they compress to little.
+        """
         ranking = Lookup(self.popularity, ["position"], stored=True)
-        return ranking.join(positions).select(*_PAIR, ranking.row_count - F.col("position") + 1)
+        lists, on = self._by_product(rules).hint("merge"), ["stock_code"]
+        followed = salted_join(bought.drop("later"), lists, on, hot_keys(bought, on)).drop(*on)
+        ballots = followed.unionByName(_popular_runs(bought, n), allowMissingColumns=True)
+        scores = bought.count() * _SCORES_PER_PURCHASE
+
+        large = hot_keys(bought, ["customer_id"])
+        is_large = is_hot(["customer_id"], large)
+        gathered = spread(ballots.where(~is_large), "customer_id", size=scores)
+        leaders = _leaders(gathered, ranking.row_count, n)
+        if large.num_rows:
+            dealt = spread(ballots.where(is_large), "customer_id", "first", "positions")
+            leaders = leaders.union(_leaders(dealt, ranking.row_count, n))
+        named = ranking.join(checkpoint(leaders)).drop("position")
+        best = top_n_per_group(named, ["customer_id"], [F.desc("score"), "stock_code"], n)
+        return best.select("customer_id", "rank", "stock_code", "score")
+
+    def _by_product(self, rules: DataFrame) -> DataFrame:
+        """The ``positions`` that a product votes for and their ``confidences``; none for itself."""
+        places = Lookup(self.popularity, ["stock_code"], stored=True)
+        others = places.join(rules, stock_code="bought_with")
+        entries = others.unionByName(self.popularity, allowMissingColumns=True)
+        listed = F.sort_array(F.collect_list(F.struct("confidence", "position"))).alias("rules")
+        lists = entries.groupBy("stock_code").agg(listed)
+        columns = "stock_code", "rules.position as positions", "rules.confidence as confidences"
+        return lists.selectExpr(*columns)
 
 
 def _find_rules(training: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
-    members = checkpoint(known(training, "basket").select("basket", "item").distinct())
+    listed = known(training, "basket").select("basket", "item")
+    members = checkpoint(spread(listed, "basket", "item", in_ranges=True).distinct())
     items = itemsets.frequent_items(members, min_baskets)
     pairs = checkpoint(itemsets.frequent_pairs(members, min_baskets, items))
     both_ways = pairs.selectExpr("stack(2, a, b, b, a) as (item, bought_with)", "baskets as joint")
@@ -129,17 +150,28 @@ def _bought(customer_tastes: DataFrame) -> DataFrame:
     return customer_tastes.where(F.col("interest").isNotNull())
 
 
-def _best_unbought(bought: DataFrame, votes: list[DataFrame], n: int) -> DataFrame:
-    """Add up votes, each a customer, a product and its steps; a purchase is a vote without any."""
-    vetoes = bought.select(*_PAIR, F.lit(None).cast("double").alias("steps"))
+def _popular_runs(bought: DataFrame, n: int) -> DataFrame:
+    """Per customer, enough leading positions, ``first`` to ``last``, that ``n`` must be new."""
+    needed = bought.groupBy("customer_id").agg((F.count("*") + n).alias("last"))
+    runs = needed.selectExpr("*", f"explode(sequence(1, last, {_POSITIONS_PER_ROW})) as first")
+    return runs.withColumn("last", F.least("last", F.col("first") + _POSITIONS_PER_ROW - 1))
+
+
+def _leaders(ballots: DataFrame, products: int, n: int) -> DataFrame:
+    """Each customer's ``n`` best positions, and all that tie; a vote without steps is a veto."""
+    by_rule = F.rint(F.col("interest") * F.get("confidences", "index") / _VOTE_STEP)
+    steps = F.when(F.isnull("first"), by_rule).otherwise(products - F.col("position") + 1)
+    listed = "posexplode(coalesce(positions, sequence(first, last))) as (index, position)"
     scores = (
-        reduce(DataFrame.union, votes, vetoes)
-        .groupBy(*_PAIR)
+        ballots.selectExpr("*", listed)
+        .where(F.col("position") <= products)
+        .withColumn("steps", steps)
+        .groupBy("customer_id", "position")
         .agg(
             (total("steps") * _VOTE_STEP).alias("score"),
             F.bool_or(F.isnull("steps")).alias("owned"),
         )
         .where("not owned")
     )
-    best = top_n_per_group(scores, ["customer_id"], [F.desc("score"), "stock_code"], n)
-    return best.select("customer_id", "rank", "stock_code", "score")
+    place = F.rank().over(Window.partitionBy("customer_id").orderBy(F.desc("score")))
+    return scores.withColumn("place", place).where(F.col("place") <= n).drop("owned", "place")

@@ -4,19 +4,25 @@ Both operators take one row per ``basket`` and distinct ``item``, stored or chec
 they read it several times.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.aggregates import sums
+from tillroll.functions.aggregates import sums, total
 from tillroll.functions.evaluation import once
-from tillroll.operators.joins import Lookup, join_lookup, spread
+from tillroll.operators.joins import Lookup, join_lookup, rows_per_task, spread
+from tillroll.operators.ordering import with_position
 from tillroll.storage.workspace import checkpoint
 
 TILE_ITEMS = 512
 # Each basket set aside lowers the bar for proposed pairs; large baskets beyond these are tiled.
 _MOST_SET_ASIDE = 8
+# Large baskets are sized from a sample. The counts are the same for any number of tiles.
+_SAMPLED_PER_TILE = 32
 
 
 def frequent_items(members: DataFrame, min_baskets: int) -> Lookup:
@@ -40,29 +46,18 @@ def frequent_pairs(
       propose no pairs; they are only asked about the pairs that the others propose.
     * Any other large basket is cut into tiles, and a task sees two tiles of it at a time.
 
-    Counts are combined in the map tasks, so each task shuffles a pair once.
+    Pairs are not shuffled one by one. Items are numbered, commonest first, and each gets a list of
+    the commoner items from every basket it is in. A pair is thus counted in full where its rarer
+    item goes, and only frequent pairs leave that task.
     """
     items = items or frequent_items(members, min_baskets)
-    members = items.join(members, "left_semi")
-    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / tile_items).alias("tiles"))
-    large = Lookup(sizes.where(F.col("tiles") > 1), ["basket"])
-    if not large.row_count:
-        counts = _count_in_tiles(members.withColumn("tiles", F.lit(1)))
-        return counts.where(F.col("baskets") >= min_baskets)
-
-    largest = large.rows.orderBy(F.desc("tiles"), "basket")
-    aside = [row.basket for row in largest.take(min(min_baskets - 1, _MOST_SET_ASIDE))]
-    is_aside = F.col("basket").isin(aside)
-    tiled = large.join(members.where(~is_aside), "left").fillna({"tiles": 1})
-    proposed = _count_in_tiles(tiled).where(F.col("baskets") >= min_baskets - len(aside))
+    ranked = with_position(items.rows, [], [F.desc("baskets"), "item"])
+    numbers = Lookup(ranked.selectExpr("item", "int(position) as number"), ["item"])
+    counts = checkpoint(_count_pairs(members, items, numbers, min_baskets, tile_items))
 
-    holders = members.where(is_aside).groupBy("item").agg(F.collect_list("basket").alias("held_by"))
-    held = Lookup(holders, ["item"])
-    asked = held.join(proposed, "left", item="a", held_by="with_a")
-    asked = held.join(asked, "left", item="b", held_by="with_b")
-    baskets = F.col("baskets") + F.zeroifnull(F.array_size(F.array_intersect("with_a", "with_b")))
-    counts = asked.select("a", "b", baskets.alias("baskets"))
-    return counts.where(F.col("baskets") >= min_baskets)
+    names = Lookup(numbers.rows, ["number"], stored=True)
+    named = names.join(names.join(counts, item="x"), number="partner", item="y")
+    return named.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "baskets")
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -96,31 +91,104 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
 
-def _count_in_tiles(members: DataFrame) -> DataFrame:
-    """Count pairs cell by cell, a cell being one tile of a basket or two different ones."""
+def _count_pairs(
+    members: DataFrame, items: Lookup, numbers: Lookup, min_baskets: int, tile_items: int
+) -> DataFrame:
+    """``baskets`` for each frequent pair of an item's ``number`` and a lower ``partner``."""
+    per_tile = min(tile_items, _SAMPLED_PER_TILE)
+    sample = numbers.join(members.sample(per_tile / tile_items, seed=0), "left_semi")
+    sizes = sample.groupBy("basket").agg(F.ceil(F.count("*") / per_tile).alias("tiles"))
+    large = Lookup(sizes.where(F.col("tiles") > 1), ["basket"])
+    if not large.row_count:
+        whole = numbers.join(members).withColumn("tiles", F.lit(1))
+        return _count_in_tiles(whole, items, min_baskets)
+
+    largest = large.rows.orderBy(F.desc("tiles"), "basket")
+    aside = [row.basket for row in largest.take(min(min_baskets - 1, _MOST_SET_ASIDE))]
+    is_aside = F.col("basket").isin(aside)
+    tiled = large.join(numbers.join(members.where(~is_aside)), "left").fillna({"tiles": 1})
+    proposed = _count_in_tiles(tiled, items, min_baskets - len(aside))
+
+    holders = numbers.join(members.where(is_aside)).groupBy("number")
+    held = Lookup(holders.agg(F.collect_list("basket").alias("held_by")), ["number"])
+    asked = held.join(proposed, "left", held_by="with_a")
+    asked = held.join(asked, "left", number="partner", held_by="with_b")
+    baskets = F.col("baskets") + F.zeroifnull(F.array_size(F.array_intersect("with_a", "with_b")))
+    counts = asked.select("number", "partner", baskets.alias("baskets"))
+    return counts.where(F.col("baskets") >= min_baskets)
+
+
+def _count_in_tiles(members: DataFrame, items: Lookup, min_baskets: int) -> DataFrame:
+    """The frequent pairs of tiled baskets. An item in very many baskets is counted in parts."""
+    task_rows = rows_per_task(members.sparkSession)
+    size, hot_items, most = items.rows.agg(
+        total("baskets"), F.count_if(F.col("baskets") > task_rows), F.max("baskets")
+    ).first()
+    part = F.pmod(F.xxhash64("basket"), F.lit((most or 0) // task_rows + 1))
+    lists = _partner_lists(members, size).select(
+        "number", "partners", F.when(F.col("number") <= hot_items, part).alias("part")
+    )
+    gathered = spread(lists, "number", "part", size=size).drop("part")
+    counts = _tally(gathered, min_baskets, hot_items)
+    if hot_items:
+        counts = counts.groupBy("number", "partner").agg(*sums("baskets"))
+    return counts.where(F.col("baskets") >= min_baskets)
+
+
+def _partner_lists(members: DataFrame, size: int) -> DataFrame:
+    """Each ``number`` with its lower ``partners`` in a cell: one tile of a basket, or two."""
     placed = members.selectExpr(
         "basket",
-        "item",
-        "pmod(xxhash64(item), tiles) as tile",
+        "number",
+        "pmod(xxhash64(number), tiles) as tile",
         "explode(sequence(0, tiles - 1)) as facing",
     ).withColumns({"low": F.least("tile", "facing"), "high": F.greatest("tile", "facing")})
     cell = ["basket", "low", "high"]
     cells = (
-        spread(placed, *cell)
+        spread(placed, *cell, size=size)
         .groupBy(*cell)
         .agg(
-            F.expr("collect_list(item) filter (where tile = low) as lows"),
-            F.expr("collect_list(item) filter (where tile != low) as highs"),
+            F.expr("sort_array(collect_list(number) filter (where tile = low)) as lows"),
+            F.expr("collect_list(number) filter (where tile != low) as highs"),
         )
     )
+    across = "filter(if(index < size(lows), highs, lows), other -> other < number)"
+    partners = F.expr(f"if(low = high, slice(lows, 1, index), {across})")
     return (
-        cells.selectExpr("*", "posexplode(lows) as (index, item)")
-        .selectExpr("item", "explode(if(low = high, slice(lows, 1, index), highs)) as partner")
-        .groupBy(F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
-        .agg(F.count("*").alias("baskets"))
+        cells.selectExpr("*", "posexplode(concat(lows, highs)) as (index, number)")
+        .where("low != high or index > 0")
+        .select("basket", "number", partners.alias("partners"))
     )
 
 
+def _tally(lists: DataFrame, min_baskets: int, hot_items: int) -> DataFrame:
+    """How often a partition lists each partner of a number, if that could be often enough.
+
+    The lists are read in order, so a task holds one batch and the counts of one number.
+    """
+
+    def frequent(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        kept = (counts >= min_baskets) | (pairs >> 32 <= hot_items)
+        number, partner = (half.astype(np.int32) for half in np.divmod(pairs[kept], 2**32))
+        return pa.record_batch({"number": number, "partner": partner, "baskets": counts[kept]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_pairs = open_counts = np.empty(0, np.int64)
+        for batch in filter(len, batches):
+            numbers, partners = batch["number"].to_numpy().astype(np.int64), batch["partners"]
+            listed = np.repeat(numbers << 32, partners.value_lengths().to_numpy())
+            listed |= partners.flatten().to_numpy()
+            pairs, counts = np.unique(np.concatenate([open_pairs, listed]), return_counts=True)
+            counts[np.searchsorted(pairs, open_pairs)] += open_counts - 1
+            done = np.searchsorted(pairs, numbers[-1] << 32)
+            yield frequent(pairs[:done], counts[:done])
+            open_pairs, open_counts = pairs[done:], counts[done:]
+        yield frequent(open_pairs, open_counts)
+
+    ordered = lists.sortWithinPartitions("number")
+    return ordered.mapInArrow(count, "number int, partner int, baskets bigint")
+
+
 def _step_into_tails(tails: DataFrame) -> DataFrame:
     """Move each item of a tail to the prefix in turn, leaving the items after it as the tail."""
     return tails.selectExpr("*", "posexplode(tail) as (index, item)").selectExpr(

@@ -1,5 +1,6 @@
 """Join many facts to a table with few rows per key, whatever its size and however hot a key is."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ _DEFAULTS = {BROADCAST_BYTES_SETTING: 64 * 2**20, HOT_KEY_ROWS_SETTING: 500_000}
 _HOT_KEY_SLOTS = 2**20
 _SAMPLED_ROWS_PER_TASK = 100
 _ROW_OVERHEAD_BYTES = 32
+# A task sorts or groups this many narrow rows without spilling.
+_ROWS_PER_PARTITION = 2_000_000
 
 
 class Lookup:
@@ -117,14 +120,21 @@ def salted_join(
     return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
-def spread(rows: DataFrame, *keys: str, in_ranges: bool = False) -> DataFrame:
+def is_hot(keys: Sequence[str], hot: pa.Table) -> Column:
+    """Whether a row's key is among the :func:`hot_keys`."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_HOT_KEY_SLOTS)).isin(hot["slot"].to_pylist())
+
+
+def spread(rows: DataFrame, *keys: str, in_ranges: bool = False, size: float = 0) -> DataFrame:
     """Share rows out over all shuffle partitions ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input and would merge such partitions into a few.
-    Keys are hashed, unless ``in_ranges`` asks to keep neighbouring ones together.
+    Keys are hashed, unless ``in_ranges`` asks to keep neighbouring ones together. Given the
+    ``size`` of that step in rows, more rows get more tasks and not larger ones.
     """
     repartition = rows.repartitionByRange if in_ranges else rows.repartition
-    return repartition(shuffle_partitions(rows.sparkSession), *keys)
+    needed = math.ceil(size / _ROWS_PER_PARTITION)
+    return repartition(max(shuffle_partitions(rows.sparkSession), needed), *keys)
 
 
 def _setting(spark: SparkSession, name: str) -> int:
