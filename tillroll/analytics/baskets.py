@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import graph, itemsets
 from tillroll.operators.cleaning import sales
+from tillroll.operators.joins import spread
 from tillroll.operators.similarity import similar_baskets
 from tillroll.storage.workspace import checkpoint
 
@@ -14,7 +15,9 @@ MIN_PAIR_BASKETS = 5
 def basket_members(lines: DataFrame) -> DataFrame:
     """One checkpointed row per ``basket`` and ``item`` in it."""
     sold = sales(lines, "invoice_no", "stock_code")
-    return checkpoint(sold.selectExpr("invoice_no as basket", "stock_code as item").distinct())
+    listed = sold.selectExpr("invoice_no as basket", "stock_code as item")
+    # Ranges cut up a large basket and keep all others together, so they add up before a shuffle.
+    return checkpoint(spread(listed, "basket", "item", in_ranges=True).distinct())
 
 
 def pair_rules(lines: DataFrame, min_baskets: int = MIN_PAIR_BASKETS) -> DataFrame:

@@ -7,10 +7,18 @@ catalogue stays the same as the baskets multiply. No basket is ever collected in
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import hot_keys, join_lookup, salted_join, spread
+from tillroll.operators.joins import (
+    Lookup,
+    hot_keys,
+    is_hot,
+    join_lookup,
+    rows_per_task,
+    salted_join,
+    spread,
+)
 from tillroll.operators.ordering import with_position
 from tillroll.storage.workspace import checkpoint
 
@@ -37,7 +45,8 @@ def similar_baskets(members: DataFrame, threshold: float, min_items: int) -> Dat
             F.min("basket").alias("basket"), F.count("*").alias("copies")
         )
     )
-    items = join_lookup(members, contents.select("basket", "size", "parity"), ["basket"])
+    compared = Lookup(contents.select("basket", "size", "parity"), ["basket"], stored=True)
+    items = checkpoint(compared.join(members))
     wanted = min(max(int(math.log10(contents.count() + 1)), _NARROWEST_KEY), _WIDEST_KEY)
     width = max(1, min(wanted, math.ceil(min_items * threshold * (1 - _SLACK))))
     keys = checkpoint(join_keys(items, threshold, width))
@@ -57,7 +66,8 @@ def join_keys(items: DataFrame, threshold: float, width: int) -> DataFrame:
     classes. Of the rarest ``m * (k - 1) + 1`` items that two baskets share, *k* must fall into one
     class, and all are among the rarest of either basket. So the keys are the combinations of *k*
     rare items of a class. Larger baskets get more classes, which keeps keys to a few per item.
-    ``width`` is *k*, and may not exceed the items that any two similar baskets share.
+    ``width`` is *k*, and may not exceed the items that any two similar baskets share. Most keys
+    belong to one basket alone, and are left out before they are shuffled.
     """
     fewest_shared = F.ceil(F.col("size") * threshold * (1 - _SLACK))
 
@@ -68,22 +78,68 @@ def join_keys(items: DataFrame, threshold: float, width: int) -> DataFrame:
     # The smaller basket of a pair sets its classes, so a basket serves each possible partner.
     levels = F.sequence(class_bits(fewest_shared), class_bits(F.col("size")))
     rarity = items.groupBy("item").agg(F.count("*").alias("holders"))
-    ordered = with_position(join_lookup(items, rarity, ["item"]), ["basket"], ["holders", "item"])
+    ordered = _rarest_first(items, Lookup(rarity, ["item"]))
     classes, basket = F.col("classes"), items.drop("item").columns
     rare_enough = F.col("position") <= F.col("size") - fewest_shared + classes * (width - 1) + 1
+    pick = F.hash(classes, "item").alias("pick")
     chosen = (
         ordered.withColumn("level", F.explode(levels))
         .withColumn("classes", F.expr("shiftleft(1, int(level))"))
         .where(rare_enough & (F.col("holders") > 1))
         .groupBy(*basket, classes, F.pmod(F.xxhash64("item"), classes).alias("item_class"))
-        .agg(F.collect_list(F.xxhash64(classes, "item")).alias("rest"), F.expr("0L as key"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", pick)))["pick"].alias("rest"))
+        .where(F.size("rest") >= width)
+        .selectExpr(*basket, "0L as key", "rest")
     )
-    chosen = spread(chosen, "basket", "item_class")
-    for _ in range(width):
-        picks = chosen.selectExpr(*basket, "key", "rest", "posexplode(rest) as (place, pick)")
-        rest = "slice(rest, place + 2, size(rest)) as rest"
-        chosen = picks.selectExpr(*basket, "key ^ pick as key", rest)
-    return chosen.drop("rest")
+    return _shared_combinations(checkpoint(chosen), width)
+
+
+def _rarest_first(items: DataFrame, rarity: Lookup) -> DataFrame:
+    """Add each item's ``holders`` and its ``position`` in its basket. No task sorts a huge one."""
+    order, huge = ["holders", "item"], F.col("size") > rows_per_task(items.sparkSession)
+    size, in_huge = items.agg(F.count("*"), F.count_if(huge)).first()
+    usual = spread(rarity.join(items.where(~huge)), "basket", size=size)
+    position = F.row_number().over(Window.partitionBy("basket").orderBy(*order))
+    ordered = usual.withColumn("position", position)
+    if not in_huge:
+        return ordered
+    in_blocks = with_position(rarity.join(items.where(huge)), ["basket"], order)
+    return ordered.unionByName(in_blocks.drop("positions"))
+
+
+def _shared_combinations(chosen: DataFrame, width: int) -> DataFrame:
+    """A ``key`` for each ``width`` entries of ``rest``, unless no other row can have them too.
+
+    Equal combinations have the same first entry, their *lead*. So the lists are shuffled by lead,
+    and multiplied out in the task that can tell which keys repeat. A lead that is too common for
+    one task keeps all its keys.
+    """
+    combinations = math.prod((F.size("rest") - n) / (n + 1) for n in range(width))
+    all_keys, leads = chosen.agg(F.sum(combinations), F.sum(F.size("rest") - width + 1)).first()
+    led = _pick(chosen, width - 1).withColumn("lead", F.col("key"))
+
+    def completed(rows: DataFrame) -> DataFrame:
+        for to_come in reversed(range(width - 1)):
+            rows = _pick(rows, to_come)
+        return rows.drop("rest")
+
+    task_leads = math.ceil(rows_per_task(chosen.sparkSession) * (leads or 1) / (all_keys or 1))
+    common = hot_keys(led, ["lead"], task_leads)
+    is_common = is_hot(["lead"], common)
+    keys = completed(spread(led.where(~is_common), "lead", size=all_keys or 0))
+    uses = F.count("*").over(Window.partitionBy("key", "lead"))
+    shared = keys.withColumn("uses", uses).where("uses > 1").drop("uses")
+    if common.num_rows:
+        shared = shared.unionByName(completed(spread(led.where(is_common), "basket", "lead")))
+    return shared.drop("lead")
+
+
+def _pick(rows: DataFrame, to_come: int) -> DataFrame:
+    """Move each entry of ``rest`` into the ``key`` in turn, if ``to_come`` more follow it."""
+    kept = rows.drop("key", "rest").columns
+    options = f"posexplode(slice(rest, 1, size(rest) - {to_come})) as (place, pick)"
+    rest = "slice(rest, place + 2, size(rest)) as rest"
+    return rows.selectExpr("*", options).selectExpr(*kept, "xxhash64(key, pick) as key", rest)
 
 
 def _signatures(members: DataFrame) -> DataFrame:
@@ -115,6 +171,8 @@ def _candidates(keys: DataFrame, threshold: float) -> DataFrame:
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Look each item of ``x`` up in ``y``. A basket with many candidates is split in both joins."""
+    named = candidates.selectExpr("explode(array(x, y)) as basket").distinct()
+    members = checkpoint(Lookup(named, ["basket"]).join_sparse(members, "left_semi"))
     busy = hot_keys(candidates, ["x"], _COPIES_PER_RUN * 4)
     in_x = salted_join(candidates, members.selectExpr("basket as x", "item"), ["x"], busy)
     of_y, on = members.selectExpr("basket as y", "item"), ["y", "item"]
