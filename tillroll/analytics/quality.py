@@ -10,7 +10,7 @@ from tillroll.functions.money import amount_total, line_amount, whole_cents
 from tillroll.functions.parsing import PARSERS, parse_int, parse_iso_time, parse_number, parse_time
 from tillroll.functions.text import ascii_upper
 from tillroll.operators.cleaning import known
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import Lookup, join_lookup, spread
 from tillroll.operators.ordering import accumulate, fill_calendar
 from tillroll.schema import RAW_COLUMNS
 from tillroll.storage.workspace import checkpoint
@@ -66,11 +66,29 @@ def faulty_lines(raw: DataFrame) -> DataFrame:
 def duplicate_lines(raw: DataFrame) -> DataFrame:
     """Each raw line that was recorded more than once, and the money its extra copies add."""
     amount = line_amount(parse_int(F.col("quantity")), parse_number(F.col("unit_price")))
-    repeated = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies")).where("copies > 1")
+    # Only lines whose digest repeats are shuffled with their texts, which then decide.
+    digested = raw.select(*RAW_COLUMNS, F.xxhash64(*RAW_COLUMNS).alias("digest"))
+    digests = checkpoint(_repeats(digested.select("digest"), raw.count()))
+    suspects = Lookup(digests.select("digest"), ["digest"], stored=True)
+    lines = suspects.join_sparse(digested, "left_semi").select(*RAW_COLUMNS)
+    repeated = _repeats(lines, digests.agg(total("copies")).first()[0])
     extra = whole_cents((F.col("copies") - 1) * F.col("amount"))
     return repeated.withColumn("amount", amount).withColumn("excess_amount", extra).drop("amount")
 
 
+def _repeats(rows: DataFrame, size: int) -> DataFrame:
+    """The ``copies`` of each of ``size`` rows that comes more than once, in tasks of bounded size.
+
+    A plain grouping would hold every distinct row of an input split in memory. Here rows are first
+    counted apart for each split that they came from, so that no task gets all copies of one row.
+    """
+    keys = rows.columns
+    dealt = spread(rows.withColumn("split", F.spark_partition_id()), *keys, "split", size=size)
+    parts = dealt.groupBy(*keys, "split").count().drop("split")
+    counts = spread(parts, *keys, size=size).groupBy(*keys).agg(total("count").alias("copies"))
+    return counts.where("copies > 1")
+
+
 def inconsistent_invoices(lines: DataFrame) -> DataFrame:
     """The invoices whose lines name more than one customer, country or time."""
     variants = known(lines, "invoice_no").groupBy(
