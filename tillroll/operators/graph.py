@@ -9,10 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import Lookup, hot_keys, join_lookup, rows_per_task, salted_join
+from tillroll.operators.joins import (
+    Lookup,
+    hot_keys,
+    join_lookup,
+    rows_per_task,
+    salted_join,
+    spread,
+)
 from tillroll.storage.workspace import checkpoint
 
 _STEPS_PER_CHECKPOINT = 5
+_ARCS_PER_ROW = 1000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -71,32 +79,29 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     real eigenvalues, so Chebyshev acceleration applies and saves two thirds of the passes.
     """
     arcs = checkpoint(links).selectExpr("stack(2, a, b, b, a) as (node, target)", "weight")
-    nodes = checkpoint(
-        arcs.groupBy("node").agg(
-            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-        )
+    degrees = arcs.groupBy("node").agg(
+        F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
     )
+    nodes = checkpoint(degrees.withColumn("id", F.monotonically_increasing_id()))
     size, all_weight = nodes.agg(F.count("*"), F.sum("strength")).first()
     if not size:
         return nodes.select("node", "neighbours", F.lit(0.0).alias("score"))
 
-    # A weightless arc from each node to itself carries the node's own values through a step, so
-    # a step reads the scores once and several steps make one linear plan.
-    loops = nodes.selectExpr("node", "node as target", "0 as weight", "strength as own_strength")
-    arcs = arcs.unionByName(loops, allowMissingColumns=True)
-    hubs = hot_keys(arcs, ["node"])
+    lists = checkpoint(_adjacency_lists(arcs, nodes))
+    hubs = hot_keys(lists, ["id"], math.ceil(rows_per_task(links.sparkSession) / _ARCS_PER_ROW))
     floor = (1 - damping) / size
 
     def step(scores: DataFrame, boost: float) -> DataFrame:
-        sent = salted_join(arcs, scores.hint("shuffle_hash"), ["node"], hubs)
-        received = sent.groupBy(F.col("target").alias("node")).agg(
-            F.expr(f"{floor}D + {damping}D * sum(score * weight / strength) as implied"),
-            F.expr("max(if(node = target, score, null)) as score"),
-            F.expr("max(if(node = target, previous, null)) as previous"),
-            F.expr("max(own_strength) as strength"),
+        joined = salted_join(lists, scores.hint("shuffle_hash"), ["id"], hubs)
+        sent = joined.selectExpr("*", "posexplode(targets) as (index, target)")
+        received = sent.groupBy(F.col("target").alias("id")).agg(
+            F.expr(f"{floor}D + {damping}D * sum(score * weights[index] / strength) as implied"),
+            F.expr("max(if(id = target, score, null)) as score"),
+            F.expr("max(if(id = target, previous, null)) as previous"),
+            F.expr("max(if(id = target, strength, null)) as strength"),
         )
         return received.selectExpr(
-            "node",
+            "id",
             "strength",
             f"previous + {boost}D * (implied - previous) as score",
             "score as previous",
@@ -104,7 +109,7 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         )
 
     guess = floor + damping * F.col("strength") / all_weight
-    scores = nodes.select("node", "strength", guess.alias("score"), guess.alias("previous"))
+    scores = nodes.select("id", "strength", guess.alias("score"), guess.alias("previous"))
     # A relative residual can grow into an error by at most the mean length of the walks that end
     # at a node, and walks longer than log(size) / -log(damping) fade out geometrically.
     allowed = tolerance / (math.log(size) / -math.log(damping) + 2 / (1 - damping))
@@ -116,8 +121,29 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         scores = checkpoint(scores)
         if not scores.where(unsettled).count():
             break
-    settled = scores.select("node", F.col("implied").alias("score"))
-    return nodes.select("node", "neighbours").join(settled, "node")
+    settled = scores.select("id", F.col("implied").alias("score"))
+    return nodes.join(settled, "id").select("node", "neighbours", "score")
+
+
+def _adjacency_lists(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows of a node's ``id`` with its ``targets`` and their ``weights``; a hub has several.
+
+    A step then joins about one row per node, and unpacks the arcs as it adds them up.
+    """
+    # A weightless arc from each node to itself carries the node's own values through a step, so
+    # a step reads the scores once and several steps make one linear plan.
+    arcs = arcs.unionByName(nodes.selectExpr("node", "node as target", "0 as weight"))
+    lists = F.ceil(F.col("neighbours") / _ARCS_PER_ROW).alias("lists")
+    ids = Lookup(nodes.select("node", "id", lists), ["node"], stored=True)
+    aimed = ids.join(arcs, node="target", id="to").select("node", "to", "weight")
+    numbered = ids.join(aimed).selectExpr("id", "to", "weight", "pmod(xxhash64(to), lists) as list")
+    size = nodes.agg(F.sum("neighbours")).first()[0]
+    return (
+        spread(numbered, "id", "list", size=size)
+        .groupBy("id", "list")
+        .agg(F.collect_list(F.struct("to", "weight")).alias("arcs"))
+        .selectExpr("id", "arcs.to as targets", "arcs.weight as weights")
+    )
 
 
 def _chebyshev_boosts(radius: float) -> Iterator[float]:
