@@ -18,7 +18,7 @@ from tillroll.functions.aggregates import sums
 from tillroll.functions.money import amount_sum, amount_total, ratio
 from tillroll.models.clustering import fit_centres, nearest
 from tillroll.operators.itemsets import frequent_pairs
-from tillroll.operators.joins import Lookup, hot_keys, join_lookup, salted_join
+from tillroll.operators.joins import Lookup, join_lookup, spread
 from tillroll.operators.ordering import top_n_per_group
 from tillroll.storage.workspace import checkpoint
 
@@ -95,9 +95,11 @@ def _place_words(links: DataFrame, dimensions: int) -> DataFrame:
     degrees = checkpoint(links.groupBy("word").agg(F.sum("count").alias("degree")))
     damping = degrees.agg(F.avg("degree")).first()[0] or 0.0
     words = degrees.withColumn("mass", F.col("degree") + damping)
-    weighed = Lookup(words, ["word"], stored=True).join(links)
+    # Ranges cut up a common word, and let the pulls on all others add up before a shuffle.
+    by_word = spread(links, "word", "other", in_ranges=True)
+    weighed = Lookup(words, ["word"], stored=True).join(by_word)
     shares = checkpoint(weighed.selectExpr("word", "other", "count / mass as share"))
-    hubs, axes = hot_keys(shares, ["other"]), range(dimensions)
+    axes = range(dimensions)
 
     at = [f"double(xxhash64({axis}, word) % {_GRID})" for axis in axes]
     pull = F.expr(_array(f"sum(rint(share * at[{axis}]))" for axis in axes)).alias("pull")
@@ -105,7 +107,7 @@ def _place_words(links: DataFrame, dimensions: int) -> DataFrame:
     place = np.eye(2 * dimensions + 1, dimensions)
     for _ in range(_STEPS):
         placed = words.selectExpr("word", "degree", "mass", f"{_array(at)} as at")
-        sent = salted_join(shares, placed.selectExpr("word as other", "at"), ["other"], hubs)
+        sent = Lookup(placed.select("word", "at"), ["word"], stored=True).join(shares, word="other")
         pulled = placed.join(sent.groupBy("word").agg(pull), "word")
         state = f"concat(at, pull, array(degree / mass * {_GRID})) as state"
         words = checkpoint(pulled.selectExpr("word", "degree", "mass", state))
@@ -115,8 +117,8 @@ def _place_words(links: DataFrame, dimensions: int) -> DataFrame:
         # Chance pulls towards the mean place by links, and links make up half of all mass.
         surplus[-1] = -2 * products[-1, :dimensions]
         moved = surplus + _INERTIA * place
-        spread, directions = np.linalg.eigh(moved.T @ products @ moved)
-        scale = (spread > _NEGLIGIBLE) / np.sqrt(np.maximum(spread, _NEGLIGIBLE))
+        extent, directions = np.linalg.eigh(moved.T @ products @ moved)
+        scale = (extent > _NEGLIGIBLE) / np.sqrt(np.maximum(extent, _NEGLIGIBLE))
         at = _blends(moved @ directions * scale)
 
     strengths, directions = np.linalg.eigh(place.T @ products @ surplus)
