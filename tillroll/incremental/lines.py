@@ -18,8 +18,12 @@ class LineTable:
         self.table = StoredTable(spark, path, partition_by="year_month")
 
     def start_from(self, history: DataFrame) -> None:
-        """Store the cleaned history, unless that was done before."""
-        self.table.append(history.withColumn("line_id", F.lit(None).cast("bigint")), HISTORY)
+        """Store the cleaned history, unless that was done before.
+
+        A history that is roughly in date order is written by the tasks that read it.
+        """
+        lines = history.withColumn("line_id", F.lit(None).cast("bigint"))
+        self.table.append(lines, HISTORY, clustered=True)
 
     def apply(self, deliveries: DataFrame, load: str) -> None:
         """Add the messages of a feed load that aren't stored yet, each to its own month.

@@ -18,7 +18,8 @@ is never removed; :meth:`StoredTable.unused_folders` lists that for housekeeping
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,9 @@ _NO_COMMIT = {"number": 0, "loads": [], "batch": -1, "schema": None, "folders":
 _FOLDERS_PER_MERGE = 8
 # A reader has this many further commits to finish before the folders it reads may go.
 _KEPT_COMMITS = 10
+# Every open Parquet file has its own buffers and dictionaries, so a task keeps only a few.
+_OPEN_FILES_PER_TASK = 16
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # The versions that hold rows of each partition, oldest first.
 Folders = dict[str, list[str]]
@@ -94,9 +98,13 @@ class StoredTable:
         values = rows.select(self.partition_by).distinct()
         return [row[0] for row in values.select(values[0].cast("string")).collect()]
 
-    def append(self, rows: DataFrame, load: str | int) -> None:
-        """Add rows. A partition's first load is never rewritten; later ones are merged in tiers."""
-        self.replace(rows, load, partitions=[])
+    def append(self, rows: DataFrame, load: str | int, clustered: bool = False) -> None:
+        """Add rows. A partition's first load is never rewritten; later ones are merged in tiers.
+
+        ``clustered`` says that the rows of a partition are likely to lie together already. They
+        are read once more to make sure, and if so are written without a shuffle.
+        """
+        self.replace(rows, load, partitions=[], clustered=clustered)
         for tier in count():
             head, crowded = self._head(), {}
             for name, versions in head["folders"].items():
@@ -107,12 +115,18 @@ class StoredTable:
                 return
             self._commit(head, self._condense(self._read(head, crowded)), crowded, tier + 1)
 
-    def replace(self, rows: DataFrame, load: str | int, partitions: Iterable | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        load: str | int,
+        partitions: Iterable | None = None,
+        clustered: bool = False,
+    ) -> None:
         """Put ``rows`` in place of the given partitions, or of the whole table."""
         head = self._head()
         if not _contains(head, load):
             done = {"batch": load} if isinstance(load, int) else {"loads": [*head["loads"], load]}
-            self._commit(head | done, rows, self._folders(head, partitions))
+            self._commit(head | done, rows, self._folders(head, partitions), clustered=clustered)
 
     def merge(
         self, changes: DataFrame, load: str | int, combine: Callable[[DataFrame], DataFrame]
@@ -185,12 +199,13 @@ class StoredTable:
             self._last_seen = json.loads(files.read_text(self.spark, self._commit_file(number)))
         return self._last_seen
 
-    def _commit(self, head: dict, rows: DataFrame, replaced: Folders, tier: int = 0) -> None:
+    def _commit(
+        self, head: dict, rows: DataFrame, replaced: Folders, tier: int = 0, clustered: bool = False
+    ) -> None:
         """Write rows as a new version that takes the place of the ``replaced`` folders."""
         version = f"version=v{uuid.uuid4().hex}-{tier}"
         if self.partition_by:
-            together = rows.hint("rebalance", self.partition_by)
-            together.write.partitionBy(self.partition_by).parquet(self._data(version))
+            self._write_partitions(rows, self._data(version), clustered)
             written = files.list_names(self.spark, self._data(version))
         else:
             rows.write.parquet(self._data(version))
@@ -210,6 +225,18 @@ class StoredTable:
         self._last_seen = commit
         self._tidy(commit, replaced)
 
+    def _write_partitions(self, rows: DataFrame, folder: str, clustered: bool) -> None:
+        if clustered and self._most_partitions_in_a_task(rows) <= _OPEN_FILES_PER_TASK:
+            with _files_kept_open(rows.sparkSession):
+                rows.write.partitionBy(self.partition_by).parquet(folder)
+        else:
+            together = rows.hint("rebalance", self.partition_by)
+            together.write.partitionBy(self.partition_by).parquet(folder)
+
+    def _most_partitions_in_a_task(self, rows: DataFrame) -> int:
+        held = rows.select(self.partition_by).withColumn("_task", F.spark_partition_id()).distinct()
+        return held.groupBy("_task").count().agg(F.max("count")).first()[0] or 0
+
     def _tidy(self, commit: dict, replaced: Folders) -> None:
         """Note what of this object's own writing a commit outdates, and remove what is overdue."""
         unused = self._own_versions - _versions(commit["folders"])
@@ -229,6 +256,21 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).where(F.lit(False))
 
 
+@contextmanager
+def _files_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to its partitions side by side, instead of sorting all its rows first."""
+    before = spark.conf.get(_OPEN_FILES_SETTING, None)
+    # Spark goes back to sorting as soon as this number is reached.
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES_PER_TASK + 1)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_OPEN_FILES_SETTING)
+        else:
+            spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def _versions(folders: Folders) -> set[str]:
     return {version for versions in folders.values() for version in versions}
 
