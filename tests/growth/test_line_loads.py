@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_same_rows, rows
-from tests.support.tables import cleaned, line
+from tests.support.tables import cleaned, frame, line, message
 from tillroll.incremental.lines import LineTable, month_totals
 from tillroll.storage.workspace import checkpoint
 
@@ -41,3 +41,43 @@ def test_undated_and_repeated_history_lines_stay(spark, tmp_path, configure, cop
     expected = [("2023-01", 2, 0, 5.0, 0.0), (None, 2, 0, 5.0, 0.0)] if copies else []
     assert_same_rows(month_totals(table.read()), expected)
     assert spark.conf.get(OPEN_FILES) == "3"
+
+
+def deliveries(spark, ids):
+    return checkpoint(frame(spark, "feed", [message(n, invoice_no=n) for n in ids]).coalesce(2))
+
+
+@pytest.mark.parametrize("repeats", [0, 50])
+def test_a_feed_load_is_shuffled_once(spark, tmp_path, configure, shuffled_bytes, repeats):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = LineTable(spark, str(tmp_path))
+    table.apply(deliveries(spark, range(1000)), "first")
+    load = deliveries(spark, range(1000 - repeats, 20_000))
+    one_shuffle = shuffled_bytes(lambda: checkpoint(load.repartition("line_id")))
+    assert shuffled_bytes(lambda: table.apply(load, "second")) < 1.5 * one_shuffle
+    assert table.read().count() == 20_000
+
+
+def test_the_late_lines_of_a_load_get_one_file_per_month(spark, tmp_path, large_data):
+    late = [message(number, invoice_date=in_month(number % 3)) for number in range(90)]
+    table = LineTable(spark, str(tmp_path))
+    table.apply(frame(spark, "feed", [*late, *map(message, range(90, 300))]), "load")
+    late_months = table.table.read(["2020-01", "2020-02", "2020-03"])
+    assert (len(late_months.inputFiles()), table.read().count()) == (3, 300)
+
+
+def test_gaps_nulls_and_clashing_ids_across_loads(spark, tmp_path, large_data):
+    no_id, undated = message(None), message(5, invoice_date=None)
+    # Made up for the test: deliveries that share an id without being copies.
+    clashing = [message(7), message(7, quantity="1.0")]
+    loads = {
+        "first": [message(1), message(1), undated, no_id, message(9, unit_price=None)],
+        "empty": [],
+        "second": [message(0), message(1), message(3), undated, no_id, no_id, *clashing],
+    }
+    table = LineTable(spark, str(tmp_path))
+    for name, load in loads.items():
+        table.apply(frame(spark, "feed", load), name)
+    dated = [(line_id, "2023-01") for line_id in (None, None, 0, 1, 3, 7, 7)]
+    assert_same_rows(table.read().select("line_id", "year_month"), [*dated, (5, None)])
+    assert table.table.loads() == list(loads)

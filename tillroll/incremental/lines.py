@@ -1,6 +1,6 @@
 """The cleaned lines as a table partitioned by month, growing with the feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.aggregates import is_return, is_sale
@@ -29,15 +29,21 @@ class LineTable:
         """Add the messages of a feed load that aren't stored yet, each to its own month.
 
         A message delivered again belongs to the same month as before, so only the ids in this
-        load's months are read. No file of the history is rewritten.
+        load's months and range of ids are read. No file of the history is rewritten.
+
+        Most lines of a load share one month and lie outside the range of those stored ids. They are
+        written where they are, and only the others are looked up and regrouped by month.
         """
         if self.table.has(load):
             return
         lines = checkpoint(clean(deliveries.distinct(), keep=["line_id"]))
         stored = self.table.read(self.table.partitions_of(lines), like=lines)
-        stored_ids = stored.select("line_id").where(F.col("line_id").isNotNull())
-        fresh = lines.join(stored_ids, "line_id", "left_anti")
-        self.table.append(fresh.select(*stored.columns), load)
+        stored_ids = stored.select("line_id").where(_in_id_range(lines))
+        main_month = lines.agg(F.mode("year_month")).first()[0]
+        stays = F.col("year_month").eqNullSafe(main_month) & ~_in_id_range(stored_ids)
+        others = lines.where(~stays).join(stored_ids, "line_id", "left_anti")
+        fresh = lines.where(stays).unionByName(checkpoint(others.hint("rebalance", "year_month")))
+        self.table.append(fresh.select(*stored.columns), load, clustered=True)
 
     def read(self) -> DataFrame:
         """All stored lines."""
@@ -52,3 +58,10 @@ def month_totals(stored: DataFrame) -> DataFrame:
         amount_total("amount", is_sale()).alias("sales_total"),
         amount_total("amount", is_return()).alias("return_total"),
     )
+
+
+def _in_id_range(rows: DataFrame) -> Column:
+    """Whether ``line_id`` lies between the lowest and highest among some rows; never null."""
+    line_id = F.col("line_id")
+    low, high = rows.agg(F.min(line_id), F.max(line_id)).first()
+    return F.lit(False) if low is None else line_id.isNotNull() & line_id.between(low, high)
