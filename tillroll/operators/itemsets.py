Shuffle narrower partner lists when counting pairs

Symptom: basket_pair_rules shuffled 252 MB for 46 MB of lines.
Evidence: 148 MB of it were 4.1 million lists of partners, at four bytes a partner, each with a number column and a salt column that only hot items use.
Fix: Send just the list, ending in its own number, as smallints wherever they fit. Hot items get their own salted branch, so other lists carry no salt and their finished counts are not shuffled again. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1092 -> 965 s, shuffle 4.10 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 604 -> 84 MB; at 6 GB of input CPU 4181 -> 4017 s, shuffle 23.01 -> 14.43 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 571 -> 336 MB; with hot keys, at 1 GB of input CPU 885 -> 918 s, shuffle 4.11 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 604 -> 84 MB.

@@ -23,6 +23,7 @@ TILE_ITEMS = 512
 _MOST_SET_ASIDE = 8
 # Large baskets are sized from a sample. The counts are the same for any number of tiles.
 _SAMPLED_PER_TILE = 32
+_LARGEST_SMALLINT = 2**15 - 1
 
 
 def frequent_items(members: DataFrame, min_baskets: int) -> Lookup:
@@ -124,19 +125,39 @@ def _count_in_tiles(members: DataFrame, items: Lookup, min_baskets: int) -> Data
     size, hot_items, most = items.rows.agg(
         total("baskets"), F.count_if(F.col("baskets") > task_rows), F.max("baskets")
     ).first()
-    part = F.pmod(F.xxhash64("basket"), F.lit((most or 0) // task_rows + 1))
-    lists = _partner_lists(members, size).select(
-        "number", "partners", F.when(F.col("number") <= hot_items, part).alias("part")
-    )
-    gathered = spread(lists, "number", "part", size=size).drop("part")
-    counts = _tally(gathered, min_baskets, hot_items)
-    if hot_items:
-        counts = counts.groupBy("number", "partner").agg(*sums("baskets"))
+    lists = _partner_lists(members, size).where(F.col("number") > hot_items)
+    counts = _tally(_gather(lists, size), min_baskets, hot_items)
+    # Partners are commoner items, so those of a hot item are hot too, and the commonest has none.
+    if hot_items > 1:
+        hot_lists = _partner_lists(members.where(F.col("number") <= hot_items), size)
+        part = F.pmod(F.xxhash64("basket"), F.lit(most // task_rows + 1))
+        gathered = _gather(hot_lists.withColumn("part", part), size, "part")
+        parts = _tally(gathered, min_baskets, hot_items)
+        counts = counts.union(parts.groupBy("number", "partner").agg(*sums("baskets")))
     return counts.where(F.col("baskets") >= min_baskets)
 
 
+def _gather(lists: DataFrame, size: int, *parts: str) -> DataFrame:
+    """Bring all lists of ``partners`` of a ``number`` to one task, or to one for each part.
+
+    These lists are the bulk of all that is shuffled. So a row holds just the list, which ends in
+    its number, and as smallints wherever that number, its highest, allows.
+    """
+    is_short = F.col("number") <= _LARGEST_SMALLINT
+    narrow = lists.select(
+        F.when(is_short, F.col("listed").cast("array<smallint>")).alias("short"),
+        F.when(~is_short, F.col("listed")).alias("wide"),
+        *parts,
+    )
+    number = F.coalesce(F.element_at("short", -1), F.element_at("wide", -1))
+    gathered = spread(narrow, number, *parts, size=size)
+    return gathered.selectExpr("coalesce(short, wide) as listed").selectExpr(
+        "element_at(listed, -1) as number", "slice(listed, 1, size(listed) - 1) as partners"
+    )
+
+
 def _partner_lists(members: DataFrame, size: int) -> DataFrame:
-    """Each ``number`` with its lower ``partners`` in a cell: one tile of a basket, or two."""
+    """Each ``number``, ``listed`` after its lower partners in a cell: a basket's tile, or two."""
     placed = members.selectExpr(
         "basket",
         "number",
@@ -153,11 +174,11 @@ def _partner_lists(members: DataFrame, size: int) -> DataFrame:
         )
     )
     across = "filter(if(index < size(lows), highs, lows), other -> other < number)"
-    partners = F.expr(f"if(low = high, slice(lows, 1, index), {across})")
+    listed = F.expr(f"if(low = high, slice(lows, 1, index + 1), concat({across}, array(number)))")
     return (
         cells.selectExpr("*", "posexplode(concat(lows, highs)) as (index, number)")
         .where("low != high or index > 0")
-        .select("basket", "number", partners.alias("partners"))
+        .select("basket", "number", listed.alias("listed"))
     )
 
 

@@ -125,7 +125,9 @@ def is_hot(keys: Sequence[str], hot: pa.Table) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(_HOT_KEY_SLOTS)).isin(hot["slot"].to_pylist())
 
 
-def spread(rows: DataFrame, *keys: str, in_ranges: bool = False, size: float = 0) -> DataFrame:
+def spread(
+    rows: DataFrame, *keys: Column | str, in_ranges: bool = False, size: float = 0
+) -> DataFrame:
     """Share rows out over all shuffle partitions ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input and would merge such partitions into a few.
