Lay out session batches by day before storing them

Symptom: stream_customer_sessions took 1271 CPU seconds per GB of feed.
Evidence: Writing two small tables by day and reading one back took 52 of 71 task seconds. A stateful stream runs without adaptive execution, so the table's rebalance was ignored and every task wrote a file for every day it saw.
Fix: Share the rows out in ranges of day, customer and time before the write. A quiet day gets one file, and a busy day is still split over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1227 -> 570 s, shuffle 0.78 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.30 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2585 -> 1801 s, shuffle 4.78 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.74 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1299 -> 714 s, shuffle 0.90 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.31 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -15,7 +15,7 @@ from tillroll.functions.aggregates import invoice_count, is_return, is_sale, sum
 from tillroll.functions.dates import invoice_day
 from tillroll.functions.money import amount_sums, amount_total
 from tillroll.operators.cleaning import clean, known
-from tillroll.operators.joins import Lookup, join_lookup
+from tillroll.operators.joins import Lookup, join_lookup, spread
 from tillroll.operators.ordering import accumulate
 from tillroll.storage.workspace import checkpoint
 from tillroll.streaming.job import LiveJob, each_message_once
@@ -40,9 +40,9 @@ class CustomerSessions(LiveJob):
 
     def apply(self, changes: DataFrame, batch: int | str) -> None:
         arrived = checkpoint(self._condense(changes))
-        self.activity.append(arrived, batch)
+        self.activity.append(_by_day(arrived), batch)
         if not self.table.exists():
-            self.table.replace(self._sessions(arrived), batch)
+            self.table.replace(_by_day(self._sessions(arrived)), batch)
             return
 
         scope = self._scope(arrived)
@@ -173,6 +173,15 @@ class QuickReturns(LiveJob):
         )
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Lay out a batch's activity or sessions so that a quiet day gets one file, a busy one several.
+
+    A stateful stream runs without adaptive execution, so Spark ignores the table's own rebalance,
+    and every task would write a file for every day.
+    """
+    return spread(rows, "day", "customer_id", "first_ts", in_ranges=True)
+
+
 def _days(first: Column, last: Column) -> Column:
     """One row for each ``day`` from one time to another."""
     return F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("day")

@@ -98,7 +98,7 @@ class LiveJob(ABC):
 
     def _run_batch(self, changes: DataFrame, batch: int) -> None:
         # Writing the batch out runs the stateful operators once and in full, however often
-        # ``apply`` reads it, and hands it to a session in which adaptive execution is on.
+        # ``apply`` reads it. It stays in the stream's session.
         with ScratchFolder(self.spark, shared_folder(self.spark)) as scratch:
             self.apply(store(changes, child(scratch, "changes")), batch)
 
